@@ -1,11 +1,13 @@
 """Statistics and window means over all history, from the lake to the store."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.functions.times import DAY, period
+from dockpulse.functions.times import utc_date
 from dockpulse.operators.clean import clean_feed, clean_table
 from dockpulse.operators.stats import add_totals, capacity_stats, station_stats, station_totals
 from dockpulse.operators.windows import sliding_means
@@ -49,20 +51,20 @@ def backfill_windows(records: DataFrame, store: Store) -> DataFrame:
     return store.overwrite(sliding_means(clean_feed(records)), BACKFILLED_WINDOWS)
 
 
-def arrival_days(snapshots: DataFrame) -> list[int]:
-    """The UTC days, counted from the epoch, on which any snapshot landed."""
-    return sorted(snapshots.agg(F.collect_set(period("landed_at", DAY))).first()[0])
+def arrival_days(snapshots: DataFrame) -> list[date]:
+    """The UTC dates on which any snapshot landed, in order."""
+    return sorted(snapshots.agg(F.collect_set(utc_date("landed_at"))).first()[0])
 
 
-def merge_arrivals(snapshots: DataFrame, days: list[int], table: KeyedTable) -> DataFrame:
-    """Merge each day's arrivals into the stored totals and return the current statistics.
+def merge_arrivals(snapshots: DataFrame, days: Sequence[date], table: KeyedTable) -> DataFrame:
+    """Merge each UTC day's arrivals into the stored totals and return the current statistics.
 
     A day that the table has already taken in is skipped without reading it, so give only days
     that are over. The others are read through a range on ``landed_at``, which skips the files
     and row groups of other days.
     """
     for day in days:
-        start, end = (F.timestamp_seconds(F.lit(bound * DAY)) for bound in (day, day + 1))
-        arrivals = snapshots.where((F.col("landed_at") >= start) & (F.col("landed_at") < end))
-        table.merge(station_totals(clean_table(arrivals)), f"day-{day}", add_totals)
+        start, landed_at = datetime.combine(day, time.min, UTC), F.col("landed_at")
+        arrivals = snapshots.where((landed_at >= start) & (landed_at < start + timedelta(days=1)))
+        table.merge(station_totals(clean_table(arrivals)), day.isoformat(), add_totals)
     return station_stats(table.read(station_totals(clean_table(snapshots)).schema))

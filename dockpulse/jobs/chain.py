@@ -8,15 +8,19 @@ from dockpulse.operators.windows import load_windows
 from dockpulse.sources.lake import stream_lake
 from dockpulse.sources.store import Store
 from dockpulse.streaming.aggregates import start_window_means
+from dockpulse.streaming.replay import replay_run
 from dockpulse.streaming.run import StreamRun
 
 
-def polls_to_series(polls: DataFrame, lake: str, store: Store, run: StreamRun) -> DataFrame:
+def polls_to_series(
+    polls: DataFrame, lake: str, store: Store, checkpoint: str, *, one_off: bool = False
+) -> DataFrame:
     """Land ``polls``, store the windows that became final, and return the dashboard's series.
 
-    Calling it again with newer polls and the same lake, store and finite ``run`` carries on
-    where the last call stopped.
+    Calling it again with newer polls carries on where the last call stopped. ``one_off`` says
+    that no more polls will follow, so that the stream's state can be sized to these.
     """
-    land_polls(polls, lake)
+    landing = land_polls(polls, lake)
+    run = replay_run(checkpoint, landing.records_written) if one_off else StreamRun(checkpoint)
     stored = start_window_means(stream_lake(polls.sparkSession, lake), store, run).result()
     return occupancy_by_time(load_windows(stored), count_stations=True)

@@ -4,12 +4,13 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.operators.polls import check_polls, stamped_lines
+from dockpulse.operators.polls import check_polls, poll_ledger, stamped_lines
 from dockpulse.schemas import STATION_RECORD
 from dockpulse.sources.lake import append_lines
+from dockpulse.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
@@ -32,29 +33,23 @@ class Landing:
 def land_polls(polls: DataFrame, lake: str) -> Landing:
     """Append the records of every good poll to its contract's folder.
 
-    A failed poll lands nothing and stops nothing. The counts are observed during the write,
-    so the responses are read once.
+    A failed poll lands nothing and stops nothing. The written records are counted in the new
+    files themselves, so the report shows a loss and is not inflated by retried tasks.
     """
-    received, written = Observation(), Observation()
-    checked = check_polls(polls).observe(
-        received,
-        F.count("*").alias("polls"),
-        F.count_if(~F.col("outcome").isin("landed", "empty")).alias("failed_polls"),
-        F.coalesce(F.sum(F.size("records")), F.lit(0)).alias("records_received"),
-    )
-    lines = stamped_lines(checked).observe(written, F.count("*").alias("records_written"))
-    files = append_lines(lines, lake, load_id=uuid.uuid4().hex)
-
-    counts = {**received.get, **written.get}
+    spark = polls.sparkSession
+    with cached(check_polls(polls)) as checked:
+        files = append_lines(stamped_lines(checked), lake, load_id=uuid.uuid4().hex)
+        counts = poll_ledger(checked).agg(
+            F.count("*").alias("polls"),
+            F.count_if(~F.col("outcome").isin("landed", "empty")).alias("failed_polls"),
+            F.coalesce(F.sum("records_landed"), F.lit(0)).alias("records_received"),
+        )
+        report = {**counts.first().asDict(), "records_written": spark.read.text(files).count()}
     logger.info(
         "%(polls)d polls, %(failed_polls)d failed; "
         "%(records_received)d records received, %(records_written)d written",
-        counts,
+        report,
     )
-    return Landing(**counts, preview=_preview(polls.sparkSession, files))
-
-
-def _preview(spark: SparkSession, files: list[str]) -> DataFrame:
     # No landed file is empty, so this many files hold enough records.
-    records = spark.read.schema(STATION_RECORD).json(files[:PREVIEW_RECORDS])
-    return records.select(*PREVIEW_COLUMNS).limit(PREVIEW_RECORDS)
+    landed = spark.read.schema(STATION_RECORD).json(files[:PREVIEW_RECORDS])
+    return Landing(**report, preview=landed.select(*PREVIEW_COLUMNS).limit(PREVIEW_RECORDS))

@@ -7,13 +7,12 @@ from dockpulse.jobs.chain import polls_to_series
 from dockpulse.jobs.collector import land_polls
 from dockpulse.operators.clean import flat_records
 from dockpulse.plans import sql_terms as sql
-from dockpulse.sources.files import Folder
 from dockpulse.sources.lake import read_lake
 from dockpulse.sources.scratch import scratch_folder, temporary_folder
 from dockpulse.sources.store import scratch_store
-from dockpulse.sources.tables import read_table, table_path
+from dockpulse.sources.tables import read_table
 from dockpulse.streaming.collector import start_collector
-from dockpulse.streaming.replay import SMALL_PARQUET_BYTES, finite_run, halves, replay_rows
+from dockpulse.streaming.replay import halves, replay_rows
 
 
 def collector_land_polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +46,9 @@ FROM polls"""
 def polls_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the polls through lake, stream and store, and return the dashboard's time series."""
     polls = read_table(spark, data_dir, "poll_payloads")
-    source = Folder(spark, table_path(data_dir, "poll_payloads"))
     with temporary_folder(spark) as work:
-        run = finite_run(work, source, SMALL_PARQUET_BYTES)
-        return polls_to_series(polls, (work / "lake").path, scratch_store(spark), run)
+        lake, checkpoint = (work / "lake").path, (work / "checkpoint").path
+        return polls_to_series(polls, lake, scratch_store(spark), checkpoint, one_off=True)
 
 
 SERIES_FROM_POLLS_SQL = f"""

@@ -36,10 +36,6 @@ class Folder:
         """Remove the folder when the application ends. Only for folders this run has made."""
         self._fs.deleteOnExit(self._path)
 
-    def size(self) -> int:
-        """The bytes in all files below the folder."""
-        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
-
     def subfolders(self) -> list[str]:
         """The names of the folders directly inside, hidden ones aside."""
         return [name for name, is_folder in self._entries() if is_folder]

@@ -39,6 +39,10 @@ class Store:
         rows = spark.read.load(format=self.format, schema=schema, **self._address(collection))
         return rows if keep_id else rows.drop(DOCUMENT_ID)
 
+    def read_stream(self, spark: SparkSession, collection: str, schema: StructType) -> DataFrame:
+        """A collection's documents as a stream, in the order in which they are stored."""
+        return spark.readStream.load(format=self.format, schema=schema, **self._address(collection))
+
     def append(self, rows: DataFrame, collection: str) -> DataFrame:
         """Add rows to a collection and return the collection as stored."""
         return self._write(rows, collection, "append")

@@ -147,7 +147,7 @@ def start_full_empty_pairs(
             F.col("ts").alias(f"{kind}_ts"),
             "position.*",
         )
-        return rows.withWatermark(f"{kind}_ts", lateness).dropDuplicates()
+        return run.watermarked(rows, f"{kind}_ts", lateness).dropDuplicates()
 
     slot = 2 * seconds
     empty = side((bikes == 0) & (stands > 0), "empty").withColumn("slot", period("empty_ts", slot))
@@ -158,12 +158,9 @@ def start_full_empty_pairs(
     in_time = F.col("full_ts").between(F.col("empty_ts") - reach, F.col("empty_ts") + reach)
     differ = F.col("empty_station") != F.col("full_station")
     near = pairs_within(full, empty, metres, ["contract", "slot"])
-    pairs = near.where(in_time & differ).select(
-        "contract",
-        "empty_station",
-        "empty_ts",
-        "full_station",
-        # A stream may have one event-time column only; computing a copy drops the mark.
-        F.timestamp_micros(F.unix_micros("full_ts")).alias("full_ts"),
-    )
-    return run.append(pairs.dropDuplicates(), store, FULL_EMPTY_PAIRS, key=pairs.columns)
+    key = ["contract", "empty_station", "empty_ts", "full_station", "full_ts"]
+    matches = near.where(in_time & differ).select(*key)
+    # A station seen at two positions at once matches twice. Dropping that needs one event time.
+    distinct = matches.withColumn("full_ts", run.plain_time("full_ts")).dropDuplicates()
+    pairs = distinct.withColumn("empty_ts", run.plain_time("empty_ts"))
+    return run.append(pairs, store, FULL_EMPTY_PAIRS, key)

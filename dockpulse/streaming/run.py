@@ -3,12 +3,19 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dockpulse.functions.times import DAY
 from dockpulse.session import session_settings
 from dockpulse.sources.store import Store
 
+# The state of this many rows fits on the heap of any executor.
+SMALL_STATE_ROWS = 1_000_000
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _REQUIRED_SETTINGS = {
     # Emit the windows that the last delivery closed without waiting for another one.
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
@@ -47,13 +54,26 @@ class StreamRun:
         checkpoint: Folder on shared storage from which the job resumes. One per job.
         interval: Time between the micro-batches of a live run, such as '1 minute'. Without
             it the run is finite: it takes everything that has arrived as one batch, and stops.
-        small_state: Keep state on the heap, in one partition per core, instead of in RocksDB.
-            Only for input of a known, small size.
+        input_rows: The size of the whole input, if it is known. State then gets no more
+            partitions than it can fill, and a small state stays on the heap instead of in RocksDB.
+        clock_shift_days: Added to event times inside the query and taken off its output.
+            Spark's first watermark is the epoch, so without a shift a row from a clock that was
+            reset to 1970 is late even in the first batch. Fixed for the life of a checkpoint.
     """
 
     checkpoint: str
     interval: str | None = None
-    small_state: bool = False
+    input_rows: int | None = None
+    clock_shift_days: int = 0
+
+    def watermarked(self, rows: DataFrame, column: str, lateness: str) -> DataFrame:
+        """Make ``column`` the event time, waiting this long for late rows."""
+        shifted = F.timestamp_seconds(F.unix_seconds(column) + self.clock_shift_days * DAY)
+        return rows.withColumn(column, shifted).withWatermark(column, lateness)
+
+    def plain_time(self, column: str) -> Column:
+        """An event time, or a window bound derived from it, as an ordinary timestamp again."""
+        return F.timestamp_seconds(F.unix_seconds(column) - self.clock_shift_days * DAY)
 
     def append(
         self, rows: DataFrame, store: Store, collection: str, key: Sequence[str] = ()
@@ -84,8 +104,9 @@ class StreamRun:
             return writer.start()
 
     def _state_settings(self, spark: SparkSession) -> dict[str, str]:
-        if self.small_state:
-            partitions = "spark.sql.shuffle.partitions"
-            cores = spark.sparkContext.defaultParallelism
-            return {partitions: str(min(cores, int(spark.conf.get(partitions))))}
-        return {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        on_disk = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        if self.input_rows is None:
+            return on_disk
+        needed = max(spark.sparkContext.defaultParallelism, self.input_rows // SMALL_STATE_ROWS)
+        partitions = {_PARTITIONS: str(min(needed, int(spark.conf.get(_PARTITIONS))))}
+        return partitions if self.input_rows <= SMALL_STATE_ROWS else {**on_disk, **partitions}
