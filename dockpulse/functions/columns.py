@@ -13,6 +13,12 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def by_hour_of_day(hour: str, value: str) -> Column:
+    """Aggregate over at most one row per ``hour``: an array of 24 values, null where none is."""
+    cells = ", ".join(f"max({value}) FILTER (WHERE {hour} = {at})" for at in range(24))
+    return F.expr(f"array({cells})")
+
+
 def sum_where(condition: Column, value: Column) -> Column:
     """Aggregate: the sum of ``value`` over the rows that meet ``condition``, 0 if none does."""
     return F.sum(F.when(condition, value).otherwise(0))

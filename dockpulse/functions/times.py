@@ -65,23 +65,23 @@ def poll_stamp(ts: Column | str) -> Column:
     )
 
 
+def stamp_number() -> Column:
+    """A well-formed ``collection_timestamp`` as a 14-digit number, which sorts as time does."""
+    stamp = F.col("collection_timestamp")
+    return F.when(stamp.rlike(_POLL_STAMP), F.replace(stamp, F.lit("_")).cast("bigint"))
+
+
 def with_poll_time(records: DataFrame) -> DataFrame:
     """Add ``ts``, the instant that ``collection_timestamp`` names, or null if it names none.
 
-    The stamp is read as one 14-digit number and taken apart arithmetically. That is strict, and
-    several times cheaper than a date formatter on a step that nearly every job runs per row.
+    The stamp is read as one number and taken apart arithmetically. That is strict, and costs
+    less than half as much as a date formatter on a step that nearly every job runs per row.
     """
-    stamp = F.col("collection_timestamp")
-    as_number = F.when(stamp.rlike(_POLL_STAMP), F.replace(stamp, F.lit("_")).cast("bigint"))
-
-    def digits(lowest: int, count: int = 2) -> Column:
-        return (F.floor(F.col("ts") / 10**lowest) % 10**count).cast("int")
-
-    first_of_month = F.make_date(digits(10, count=4), digits(8), F.lit(1))
-    day = digits(6)
-    days = F.unix_date(first_of_month).cast("bigint") + day - 1
-    seconds = days * DAY + digits(4) * HOUR + digits(2) * MINUTE + digits(0)
-    day_exists = (day <= 28) | (day <= F.day(F.last_day(first_of_month)))
-    return records.withColumn("ts", evaluated_once(as_number)).withColumn(
-        "ts", F.when(day_exists, F.timestamp_seconds(seconds))
-    )
+    first_of_month = "make_date(int(ts div 10000000000), int(ts div 100000000 % 100), 1)"
+    day = "ts div 1000000 % 100"
+    clock = f"ts div 10000 % 100 * {HOUR} + ts div 100 % 100 * {MINUTE} + ts % 100"
+    instant = f"""
+        CASE WHEN {day} <= 28 OR {day} <= day(last_day({first_of_month}))
+        THEN timestamp_seconds((unix_date({first_of_month}) + {day} - 1) * {DAY} + {clock}) END"""
+    numbered = records.withColumn("ts", evaluated_once(stamp_number()))
+    return numbered.withColumn("ts", F.expr(instant))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from dockpulse.functions.times import utc_date
 from dockpulse.operators.clean import clean_feed, clean_table
 from dockpulse.operators.stats import add_totals, capacity_stats, station_stats, station_totals
 from dockpulse.operators.windows import sliding_means
+from dockpulse.session import side_by_side
 from dockpulse.sources.keyed_table import KeyedTable
 from dockpulse.sources.lake import read_lake
 from dockpulse.sources.scratch import materialize
@@ -40,10 +41,12 @@ def run_batch(
     """Replace the per-station and the global statistics, from one pass over the lake."""
     clean = clean_table(read_lake(spark, lake, contract, strict=strict))
     totals = materialize(station_totals(clean))
-    return StoredStats(
-        by_station=store.overwrite(station_stats(totals).drop("n_rows"), STATION_STATS),
-        capacity=store.overwrite(capacity_stats(totals), CAPACITY_STATS),
+    stored = side_by_side(
+        spark,
+        lambda: store.overwrite(station_stats(totals).drop("n_rows"), STATION_STATS),
+        lambda: store.overwrite(capacity_stats(totals), CAPACITY_STATS),
     )
+    return StoredStats(*stored)
 
 
 def backfill_windows(records: DataFrame, store: Store) -> DataFrame:
@@ -53,18 +56,28 @@ def backfill_windows(records: DataFrame, store: Store) -> DataFrame:
 
 def arrival_days(snapshots: DataFrame) -> list[date]:
     """The UTC dates on which any snapshot landed, in order."""
-    return sorted(snapshots.agg(F.collect_set(utc_date("landed_at"))).first()[0])
+    return sorted(day for (day,) in snapshots.select(utc_date("landed_at")).distinct().collect())
 
 
 def merge_arrivals(snapshots: DataFrame, days: Sequence[date], table: KeyedTable) -> DataFrame:
     """Merge each UTC day's arrivals into the stored totals and return the current statistics.
 
     A day that the table has already taken in is skipped without reading it, so give only days
-    that are over. The others are read through a range on ``landed_at``, which skips the files
-    and row groups of other days.
+    that are over. All others are totalled in one scan, through a range on ``landed_at`` that
+    skips the files and row groups of earlier days, and are then merged one by one.
     """
-    for day in days:
-        start, landed_at = datetime.combine(day, time.min, UTC), F.col("landed_at")
-        arrivals = snapshots.where((landed_at >= start) & (landed_at < start + timedelta(days=1)))
-        table.merge(station_totals(clean_table(arrivals)), day.isoformat(), add_totals)
+    due = sorted({day for day in days if not table.has_loaded(day.isoformat())})
+    if due:
+        increments = materialize(_daily_totals(snapshots, due[0], due[-1]))
+        for day in due:
+            increment = increments.where(F.col("day") == day).drop("day")
+            table.merge(increment, day.isoformat(), add_totals)
     return station_stats(table.read(station_totals(clean_table(snapshots)).schema))
+
+
+def _daily_totals(snapshots: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    in_range = F.col("landed_at").between(
+        datetime.combine(first_day, time.min, UTC), datetime.combine(last_day, time.max, UTC)
+    )
+    arrivals = clean_table(snapshots.where(in_range), utc_date("landed_at").alias("day"))
+    return station_totals(arrivals, "day")

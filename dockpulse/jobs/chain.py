@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from dockpulse.jobs.collector import land_polls
-from dockpulse.operators.panels import occupancy_by_time
+from dockpulse.operators.panels import occupancy_by_time, tally
 from dockpulse.operators.windows import load_windows
 from dockpulse.sources.lake import stream_lake
 from dockpulse.sources.store import Store
@@ -20,7 +20,7 @@ def polls_to_series(
     Calling it again with newer polls carries on where the last call stopped. ``one_off`` says
     that no more polls will follow, so that the stream's state can be sized to these.
     """
-    landing = land_polls(polls, lake)
-    run = replay_run(checkpoint, landing.records_written) if one_off else StreamRun(checkpoint)
-    stored = start_window_means(stream_lake(polls.sparkSession, lake), store, run).result()
-    return occupancy_by_time(load_windows(stored), count_stations=True)
+    spark, landed = polls.sparkSession, land_polls(polls, lake).records_written
+    run = replay_run(spark, checkpoint, landed) if one_off else StreamRun(checkpoint)
+    stored = start_window_means(stream_lake(spark, lake), store, run).result()
+    return occupancy_by_time(tally(load_windows(stored)), count_stations=True)

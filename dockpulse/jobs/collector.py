@@ -4,13 +4,12 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from dockpulse.operators.polls import check_polls, poll_ledger, stamped_lines
+from dockpulse.operators.polls import check_polls, has_failed, stamped_lines
 from dockpulse.schemas import STATION_RECORD
-from dockpulse.sources.lake import append_lines
-from dockpulse.sources.scratch import cached
+from dockpulse.sources.lake import append_lines, by_folder
 
 logger = logging.getLogger(__name__)
 
@@ -31,25 +30,27 @@ class Landing:
 
 
 def land_polls(polls: DataFrame, lake: str) -> Landing:
-    """Append the records of every good poll to its contract's folder.
+    """Append the records of every good poll to its contract's folder, in one pass.
 
-    A failed poll lands nothing and stops nothing. The written records are counted in the new
-    files themselves, so the report shows a loss and is not inflated by retried tasks.
+    A failed poll lands nothing and stops nothing. The counts are taken in the tasks that write,
+    each of which Spark counts once however often it is retried.
     """
-    spark = polls.sparkSession
-    with cached(check_polls(polls)) as checked:
-        files = append_lines(stamped_lines(checked), lake, load_id=uuid.uuid4().hex)
-        counts = poll_ledger(checked).agg(
-            F.count("*").alias("polls"),
-            F.count_if(~F.col("outcome").isin("landed", "empty")).alias("failed_polls"),
-            F.coalesce(F.sum("records_landed"), F.lit(0)).alias("records_received"),
-        )
-        report = {**counts.first().asDict(), "records_written": spark.read.text(files).count()}
+    counts = Observation()
+    lines = by_folder(stamped_lines(check_polls(polls))).observe(
+        counts,
+        F.count_if(F.coalesce("record_no", F.lit(0)) == 0).alias("polls"),
+        F.count_if(has_failed()).alias("failed_polls"),
+        F.count("record_no").alias("records_received"),
+        F.count("line").alias("records_written"),
+    )
+    files = append_lines(lines.dropna(subset="line"), lake, load_id=uuid.uuid4().hex)
+
+    # No landed file is empty, so this many files hold enough records.
+    landed = polls.sparkSession.read.schema(STATION_RECORD).json(files[:PREVIEW_RECORDS])
+    landing = Landing(**counts.get, preview=landed.select(*PREVIEW_COLUMNS).limit(PREVIEW_RECORDS))
     logger.info(
         "%(polls)d polls, %(failed_polls)d failed; "
         "%(records_received)d records received, %(records_written)d written",
-        report,
+        vars(landing),
     )
-    # No landed file is empty, so this many files hold enough records.
-    landed = spark.read.schema(STATION_RECORD).json(files[:PREVIEW_RECORDS])
-    return Landing(**report, preview=landed.select(*PREVIEW_COLUMNS).limit(PREVIEW_RECORDS))
+    return landing

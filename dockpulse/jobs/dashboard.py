@@ -1,12 +1,13 @@
 """The dashboard's data refresh: from the stored windows to one small table per panel."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.operators import panels
 from dockpulse.operators.windows import load_windows
+from dockpulse.session import side_by_side
 from dockpulse.sources.scratch import materialize
 from dockpulse.sources.store import Store
 
@@ -22,34 +23,41 @@ def refresh(
 ) -> dict[str, DataFrame]:
     """Replace each panel's collection ``dashboard_<panel>``, and return the stored panels.
 
-    The documents are read once, into a typed columnar copy. All panels therefore show the same
-    moment while the stream goes on appending, and each reads only its own columns. ``station``
-    narrows every panel except the station list.
+    The documents are reduced to tallies per name, station and hour of day. Those serve five of
+    the panels, so only the time series and the preview read the documents again, each just its
+    own columns. ``station`` narrows every panel except the station list.
     """
-    windows = materialize(load_windows(documents, keep_id=True))
-    chosen = panels.choose_station(windows, station)
-    tables = {
-        "stations": panels.station_options(windows),
-        "kpi": panels.kpi_totals(chosen),
-        "time": panels.occupancy_by_time(chosen),
-        "top": panels.top_stations(chosen),
-        "stack": panels.stacked_long(chosen),
-        "heat": panels.hour_heatmap(chosen),
-        "preview": panels.raw_preview(chosen),
+    windows = load_windows(documents, keep_id=True)
+    by_name = materialize(panels.add_up(panels.tally(windows), "name", "stationcode", "hour"))
+    chosen_windows = panels.choose_station(windows, station)
+    chosen = panels.choose_station(by_name, station)
+    sources = {
+        "stations": (panels.station_options, by_name),
+        "kpi": (panels.kpi_totals, chosen),
+        "time": (panels.occupancy_by_time, panels.tally(chosen_windows)),
+        "top": (panels.top_stations, chosen),
+        "stack": (panels.stacked_long, chosen),
+        "heat": (panels.hour_heatmap, chosen),
+        "preview": (panels.raw_preview, chosen_windows),
     }
-    return {name: target.overwrite(rows, f"dashboard_{name}") for name, rows in tables.items()}
+
+    def deliver(name: str) -> DataFrame:
+        panel, rows = sources[name]
+        return target.overwrite(panel(rows), f"dashboard_{name}")
+
+    stored = side_by_side(documents.sparkSession, *(partial(deliver, name) for name in sources))
+    return dict(zip(sources, stored))
 
 
 def shown_values(tables: dict[str, DataFrame]) -> DataFrame:
     """Every number on the tiles and charts of a :func:`refresh`, as one long table."""
     heat = tables["heat"].unpivot("name", list(panels.HOUR_COLUMNS), "hour", "value")
+    stack = tables["stack"].select("name", "type", "valeur").toDF("name", "measure", "value")
     values = {
         "kpi": _long(tables["kpi"], [], ["stations", "bikes", "stands", "share"]),
         "time": _long(tables["time"], ["window_start"], ["bikes", "stands"]),
         "top": _long(tables["top"], ["name"], ["bikes"]),
-        "stack": tables["stack"].toDF("name", "measure", "value").replace(
-            _SHOWN_AS, subset="measure"
-        ),
+        "stack": stack.replace(_SHOWN_AS, subset="measure"),
         "heat": heat.dropna(subset="value").withColumns(
             {"measure": F.lit("bikes"), "hour": F.substring("hour", 2, 2).cast("int")}
         ),

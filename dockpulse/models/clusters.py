@@ -1,13 +1,17 @@
 """Groups of stations with a similar daily rhythm."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockpulse.functions.columns import by_hour_of_day
 from dockpulse.functions.numbers import share
 from dockpulse.functions.times import utc_hour
 from dockpulse.schemas import STATION
+from dockpulse.session import side_by_side
 from dockpulse.sources.scratch import materialize
 
 _HOURS = range(24)
@@ -15,11 +19,10 @@ _HOURS = range(24)
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
     """Each station's mean fill in the 24 UTC hours of day. Stations that lack one drop out."""
-    fills = readings.withColumns(
-        {"hour": utc_hour("ts"), "fill": share(F.col("bikes"), F.col("stands"))}
-    )
-    means = [F.avg(F.when(F.col("hour") == hour, F.col("fill"))) for hour in _HOURS]
-    profiles = fills.groupBy(*STATION).agg(F.array(*means).alias("profile"))
+    by_hour = readings.groupBy(*STATION, utc_hour("ts").alias("hour"))
+    fills = by_hour.agg(F.avg(share(F.col("bikes"), F.col("stands"))).alias("fill"))
+    by_station = fills.repartition(*STATION).groupBy(*STATION)
+    profiles = by_station.agg(by_hour_of_day("hour", "fill").alias("profile"))
     return profiles.where(F.forall("profile", lambda fill: fill.isNotNull()))
 
 
@@ -46,8 +49,9 @@ def _with_cluster(profiles: DataFrame, clusters: int, restarts: int) -> DataFram
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    kmeans = KMeans(k=clusters, predictionCol="cluster", initSteps=clusters, maxIter=50)
-    models = [kmeans.setSeed(seed).fit(points) for seed in range(restarts)]
+    kmeans = partial(KMeans, k=clusters, predictionCol="cluster", initSteps=clusters, maxIter=50)
+    starts = (partial(kmeans(seed=seed).fit, points) for seed in range(restarts))
+    models = side_by_side(points.sparkSession, *starts)
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
 

@@ -1,4 +1,8 @@
-"""Thin helpers around MLlib that fall back to a plain rule when there is too little to learn from."""
+"""Helpers around MLlib that fall back to a plain rule when there is too little to learn from.
+
+Rows carry their features in one array column. A fitted model comes back as an expression over
+that column, so scoring stays inside whole-stage code generation.
+"""
 
 from collections.abc import Sequence
 
@@ -8,6 +12,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from dockpulse.sources.scratch import materialize
+
 MIN_TRAINING_ROWS = 30
 
 # No station holds this many bikes. Rows beyond it are scored, but would wreck a squared loss.
@@ -24,43 +30,35 @@ def mean_of_others(value: Column, group: WindowSpec, prior_rows: float = 0) -> C
     return F.try_divide(total, F.count(value).over(group) - own_count + prior_rows)
 
 
-def fit_linear(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """Fit a ridge regression in one pass; return its prediction as an expression, or else 0."""
-    examples = _examples(training, features, label)
-    if not _can_learn_from(examples):
-        return F.lit(0.0)
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
-    return _weighted_sum(features, model.coefficients, model.intercept)
+def with_features(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
+    """Add the array ``features``, in which a missing value is 0."""
+    filled = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
+    return rows.withColumn("features", F.array(*filled))
 
 
-def fit_logistic(
-    training: DataFrame, features: Sequence[Column], label: Column, fallback: Column
-) -> Column:
-    """Fit a logistic regression; return its probability as an expression, or else ``fallback``."""
-    examples = _examples(training, features, label)
-    if not _can_learn_from(examples):
-        return fallback
-    model = LogisticRegression(regParam=1e-4, maxIter=40, tol=1e-4).fit(examples)
-    return 1 / (1 + F.exp(-_weighted_sum(features, model.coefficients, model.intercept)))
+def fit_linear(training: DataFrame, label: Column) -> Column:
+    """Fit a ridge regression; return its prediction as an expression, or else 0."""
+    prediction = _fit(LinearRegression(solver="normal", regParam=1e-3), training, label)
+    return F.lit(0.0) if prediction is None else prediction
 
 
-def _examples(training: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
-    inputs, target = [_filled(feature) for feature in features], label.cast("double")
-    plausible = F.greatest(*map(F.abs, [*inputs, target])) <= PLAUSIBLE_BIKES
-    return training.where(target.isNotNull() & plausible).select(
-        array_to_vector(F.array(*inputs)).alias("features"), target.alias("label")
-    )
+def fit_logistic(training: DataFrame, label: Column, fallback: Column) -> Column:
+    """Fit a logistic regression; return its probability as an expression, or else ``fallback``."""
+    log_odds = _fit(LogisticRegression(regParam=1e-4, maxIter=40, tol=1e-4), training, label)
+    return fallback if log_odds is None else 1 / (1 + F.exp(-log_odds))
 
 
-def _can_learn_from(examples: DataFrame) -> bool:
+def _fit(
+    estimator: LinearRegression | LogisticRegression, training: DataFrame, label: Column
+) -> Column | None:
+    """The fitted model's weighted sum of ``features``; None if there is too little to learn."""
+    examples = materialize(training.select("features", label.cast("double").alias("label")))
+    extreme = F.greatest(F.array_max("features"), -F.array_min("features"), F.abs("label"))
+    usable = examples.where(F.col("label").isNotNull() & (extreme <= PLAUSIBLE_BIKES))
     enough = (F.count("*") >= MIN_TRAINING_ROWS) & (F.min("label") < F.max("label"))
-    return examples.agg(enough).first()[0]
-
-
-def _weighted_sum(features: Sequence[Column], weights: Sequence[float], intercept: float) -> Column:
-    terms = (_filled(feature) * float(weight) for feature, weight in zip(features, weights))
-    return sum(terms, F.lit(intercept))
-
-
-def _filled(feature: Column) -> Column:
-    return F.coalesce(feature.cast("double"), F.lit(0.0))
+    if not usable.agg(enough).first()[0]:
+        return None
+    model = estimator.fit(usable.withColumn("features", array_to_vector("features")))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.get("features", index) * weight for index, weight in enumerate(weights))
+    return sum(terms, F.lit(model.intercept))

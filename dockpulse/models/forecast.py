@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dockpulse.functions.times import DAY, HOUR, is_weekend, seconds_between, utc_hour
-from dockpulse.models.fitting import fit_linear, fit_logistic, mean_of_others
+from dockpulse.models.fitting import fit_linear, fit_logistic, mean_of_others, with_features
 from dockpulse.schemas import STATION
 from dockpulse.sources.scratch import materialize
 
@@ -47,7 +47,7 @@ def forecast_bikes(hourly: DataFrame, test_from: datetime) -> DataFrame:
 
     One linear model for all stations learns how far the hour will lie from the last reading.
     """
-    hours, last = _hours_ahead(hourly, test_from), F.col("last")
+    last = F.col("last")
     features = [
         last - F.col("previous"),
         F.col("previous") - F.col("before_previous"),
@@ -57,7 +57,8 @@ def forecast_bikes(hourly: DataFrame, test_from: datetime) -> DataFrame:
         F.exp(-last / 2),
         F.exp(-F.col("room") / 2),
     ]
-    change = fit_linear(hours.where(~F.col("is_test")), features, F.col("bikes") - last)
+    hours = with_features(_hours_ahead(hourly, test_from), features)
+    change = fit_linear(hours.where(~F.col("is_test")), F.col("bikes") - last)
     predicted = F.greatest(last + F.least(change, "room"), F.lit(0.0))
     return hours.where("is_test").select(
         *STATION,
@@ -70,7 +71,7 @@ def forecast_bikes(hourly: DataFrame, test_from: datetime) -> DataFrame:
 
 def predict_empty(hourly: DataFrame, test_from: datetime) -> DataFrame:
     """The chance that a station is found empty during an hour, from what is known at its start."""
-    hours, last = _hours_ahead(hourly, test_from), F.col("last")
+    last, was_empty = F.col("last"), F.col("empty_share") > 0
     expected = F.greatest(last + F.col("usual_change"), F.lit(0.0))
     features = [
         last == 0,
@@ -82,10 +83,9 @@ def predict_empty(hourly: DataFrame, test_from: datetime) -> DataFrame:
         F.col("day_type_change"),
         F.col("usually_empty"),
     ]
-    was_empty = F.col("empty_share") > 0
-    probability = fit_logistic(
-        hours.where(~F.col("is_test")), features, was_empty, fallback=0.9 * F.exp(-last)
-    )
+    hours = with_features(_hours_ahead(hourly, test_from), features)
+    training = hours.where(~F.col("is_test"))
+    probability = fit_logistic(training, was_empty, fallback=0.9 * F.exp(-last))
     return hours.where("is_test").select(
         *STATION, "hour_start", was_empty.alias("was_empty"), probability.alias("probability")
     )

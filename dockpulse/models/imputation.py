@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions.times import HOUR, period
-from dockpulse.models.fitting import fit_linear, mean_of_others
+from dockpulse.models.fitting import fit_linear, mean_of_others, with_features
 from dockpulse.schemas import STATION
 from dockpulse.sources.scratch import materialize
 
@@ -27,16 +27,12 @@ def impute_hours(
     practice = _between_known(grid.dropna(subset="known"), _PRACTICE_DISTANCES, max_gap_hours)
     gaps = _between_known(grid, (1,), max_gap_hours).where(F.col("known").isNull())
 
-    line, narrow = _across("known", "known"), 2 / F.col("span")
-    bend = F.col("usual") - _across("usual", "usual")
-    edges = _across("last_bikes", "first_bikes") - line
-    features = [bend, bend * narrow, edges, edges * narrow, (F.col("usual") - line) * (1 - narrow)]
-    correction = fit_linear(practice, features, F.col("known") - line)
+    correction = fit_linear(practice, F.col("known") - F.col("line"))
     return gaps.select(
         *STATION,
         F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"),
         "actual",
-        F.greatest(line + correction, F.lit(0.0)).alias("estimate"),
+        F.greatest(F.col("line") + correction, F.lit(0.0)).alias("estimate"),
     )
 
 
@@ -63,7 +59,7 @@ def _hour_grid(hourly: DataFrame, hide_every: int | None, max_gap_hours: int) ->
 
 
 def _between_known(grid: DataFrame, distances: tuple[int, ...], max_gap_hours: int) -> DataFrame:
-    """Per row and distance, the known hours that many ``before`` and ``after`` it."""
+    """Per row and distance, the ``line`` and the features from the known hours that far away."""
     in_order = Window.partitionBy(*STATION).orderBy("hour")
     known = F.when(
         F.col("known").isNotNull(), F.struct("hour", "known", "usual", "first_bikes", "last_bikes")
@@ -80,7 +76,18 @@ def _between_known(grid: DataFrame, distances: tuple[int, ...], max_gap_hours: i
     ]
     bounded = grid.withColumn("bounds", F.array(*bounds)).select("*", F.inline("bounds"))
     spanned = bounded.withColumn("span", F.col("after.hour") - F.col("before.hour"))
-    return spanned.where(F.col("span") <= max_gap_hours)
+    lines = spanned.where(F.col("span") <= max_gap_hours).withColumns(
+        {
+            "line": _across("known", "known"),
+            "usual_line": _across("usual", "usual"),
+            "edge_line": _across("last_bikes", "first_bikes"),
+        }
+    )
+
+    line, usual, narrow = F.col("line"), F.col("usual"), 2 / F.col("span")
+    bend, edges = usual - F.col("usual_line"), F.col("edge_line") - line
+    features = [bend, bend * narrow, edges, edges * narrow, (usual - line) * (1 - narrow)]
+    return with_features(lines, features)
 
 
 def _across(before: str, after: str) -> Column:

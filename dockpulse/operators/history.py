@@ -18,17 +18,20 @@ def station_history(records: DataFrame) -> DataFrame:
     one row per day. ``valid_to`` is null for the current version.
     """
     described = F.col("name").isNotNull() & has_capacity() & is_valid_position(F.col("position"))
-    state = F.struct(
-        "name",
-        F.col("bike_stands").cast("int").alias("capacity"),
-        F.col("position.lat").alias("lat"),
-        F.col("position.lng").alias("lon"),
-    )
-    by_time = sightings(records.where(described)).groupBy(*STATION, "ts")
-    states = by_time.agg(F.max(state).alias("state"))
+    fields = {
+        "name": F.col("name"),
+        "capacity": F.col("bike_stands").cast("int"),
+        "lat": F.col("position.lat"),
+        "lon": F.col("position.lng"),
+    }
+    flat = records.where(described).withColumns(fields)
+    reports = flat.select("contract", "number", "collection_timestamp", *fields).distinct()
+    rivals = sightings(reports).select(*STATION, "ts", F.struct(*fields).alias("state"))
+    is_greatest = ~F.col("ts").eqNullSafe(F.lead("ts").over(within_block().orderBy("ts", "state")))
+    states = in_day_blocks(rivals).withColumn("is_greatest", is_greatest).where("is_greatest")
 
     whole_station = Window.partitionBy(*STATION).orderBy("ts")
-    versions = _changes(_changes(in_day_blocks(states), within_block()), whole_station)
+    versions = _changes(_changes(states, within_block()), whole_station)
     return versions.select(
         *STATION,
         F.row_number().over(whole_station).alias("version"),

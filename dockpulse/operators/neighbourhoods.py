@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockpulse.functions.columns import by_hour_of_day
 from dockpulse.functions.geo import hilbert_index, millimetres
 from dockpulse.functions.times import DAY, HOUR, period, period_start, seconds_between, utc_hour
 from dockpulse.operators.components import with_component
@@ -10,7 +11,7 @@ from dockpulse.operators.numbering import with_ordered_id
 from dockpulse.operators.proximity import SPOT, pairs_within
 from dockpulse.operators.timeline import MAX_STEP_SECONDS, in_day_blocks, within_block
 from dockpulse.schemas import STATION
-from dockpulse.sources.scratch import materialize
+from dockpulse.sources.scratch import materialize, materialize_all
 
 WALK_METRES = 500
 SHORT_WALK_METRES = 300
@@ -24,8 +25,7 @@ def empty_station_alternatives(
     Each question "what did this neighbour have then?" is sorted in among the neighbour's own
     readings and takes the last one before it: an as-of join whose cost is linear in both.
     """
-    stations = materialize(positions)
-    stock = materialize(readings.drop("stands"))
+    stock, stations = materialize_all(readings.drop("stands"), positions)
     empties = stock.where(F.col("bikes") == 0).join(stations, list(STATION))
 
     nearby = pairs_within(stations.select(*SPOT).distinct(), stations, metres, ["contract"])
@@ -60,12 +60,14 @@ def neighbour_correlation(
     A station's day travels as one array of 24 means, so the joins move a row per pair and day
     instead of one per pair and hour.
     """
-    means = [F.avg(F.when(F.col("hour") == hour, F.col("bikes"))) for hour in range(24)]
-    by_day = readings.withColumn("hour", utc_hour("ts")).groupBy(
-        *STATION, period("ts", DAY).alias("day")
+    station_day = [*STATION, "day"]
+    # Gathered first, so that readings are shuffled instead of 24 mostly empty sums for each.
+    gathered = readings.withColumn("day", period("ts", DAY)).repartition(*station_day)
+    hours = gathered.groupBy(*station_day, utc_hour("ts").alias("hour"))
+    by_day = hours.agg(F.avg("bikes").alias("bikes")).groupBy(*station_day)
+    days, stations = materialize_all(
+        by_day.agg(by_hour_of_day("hour", "bikes").alias("means")), positions
     )
-    days = materialize(by_day.agg(F.array(*means).alias("means")))
-    stations = materialize(positions)
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.withColumnsRenamed({"stationcode": f"station_{name}", "means": name})

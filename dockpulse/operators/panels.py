@@ -1,4 +1,7 @@
-"""The dashboard's tiles, charts and lists, each computed from the loaded windows.
+"""The dashboard's tiles, charts and lists.
+
+Tiles and charts are computed from tallies: a sum and a count per measure. Tallies add up, so a
+panel gives the same result on single windows and on a much smaller :func:`add_up` of them.
 
 Means are unweighted means of window means and skip nulls. Rows without the key of a chart are
 left out of that chart, but still count on the tiles. Names sort by code point.
@@ -22,30 +25,45 @@ PREVIEW_ROWS = 500
 
 HOUR_COLUMNS = tuple(f"h{hour:02d}" for hour in range(24))
 
+_TALLIED = dict(zip(("bikes", "stands"), MEASURES))
+
+
+def tally(windows: DataFrame) -> DataFrame:
+    """Each window with ``<measure>_sum`` and ``<measure>_n`` in place of its two means."""
+    sums = {measure: f"{name}_sum" for name, measure in _TALLIED.items()}
+    counts = {f"{name}_n": F.isnotnull(f"{name}_sum").cast("bigint") for name in _TALLIED}
+    return windows.withColumnsRenamed(sums).withColumns(counts)
+
+
+def add_up(tallies: DataFrame, *key: str) -> DataFrame:
+    """One tally per ``key``. Null keys form groups, so nothing is lost."""
+    columns = [f"{name}_{part}" for name in _TALLIED for part in ("sum", "n")]
+    return tallies.groupBy(*key).agg(*(F.sum(column).alias(column) for column in columns))
 
-def station_options(windows: DataFrame) -> DataFrame:
+
+def station_options(rows: DataFrame) -> DataFrame:
     """The station list: the label for all stations at ``ord`` 0, then every name in order."""
-    names = with_position(windows.select("name").dropna().distinct(), "ord", ["name"])
-    label = windows.sparkSession.range(1, numPartitions=1).select(
+    names = with_position(rows.select("name").dropna().distinct(), "ord", ["name"])
+    label = rows.sparkSession.range(1, numPartitions=1).select(
         F.col("id").alias("ord"), F.lit(ALL_STATIONS).alias("name")
     )
     return label.unionByName(names)
 
 
-def choose_station(windows: DataFrame, station: str) -> DataFrame:
-    """The windows of exactly this name; the label for all stations keeps every row."""
-    return windows if station == ALL_STATIONS else windows.where(F.col("name") == station)
+def choose_station(rows: DataFrame, station: str) -> DataFrame:
+    """The rows of exactly this name; the label for all stations keeps every row."""
+    return rows if station == ALL_STATIONS else rows.where(F.col("name") == station)
 
 
-def kpi_totals(windows: DataFrame) -> DataFrame:
+def kpi_totals(tallies: DataFrame) -> DataFrame:
     """The four tiles, summed over every stored window: stations, bikes, stands, bike share."""
-    tiles = windows.agg(F.count_distinct("stationcode").alias("stations"), *_stock_tiles())
+    tiles = tallies.agg(F.count_distinct("stationcode").alias("stations"), *_stock_tiles())
     return tiles.withColumn("bike_share_text", percent_text(F.col("bike_share")))
 
 
-def kpi_by_station(windows: DataFrame) -> DataFrame:
+def kpi_by_station(tallies: DataFrame) -> DataFrame:
     """The tiles for every name at once, so that choosing a station needs no scan."""
-    by_name = windows.dropna(subset="name").groupBy("name")
+    by_name = tallies.dropna(subset="name").groupBy("name")
     return by_name.agg(F.count_distinct("stationcode").alias("stations"), *_stock_tiles())
 
 
@@ -59,52 +77,49 @@ def kpi_latest(windows: DataFrame, max_age_seconds: int = HALF_HOUR) -> DataFram
     newest_start = known.agg(F.max(start)).scalar()
     recent = known.where(start >= newest_start - max_age_seconds * 1_000_000)
     newest = keep_greatest(recent, ["stationcode", "name"], ["window_start", "object_id"])
-    return newest.agg(
+    return tally(newest).agg(
         F.max("window_start").alias("as_of"), F.count("*").alias("stations"), *_stock_tiles()
     )
 
 
-def occupancy_by_time(windows: DataFrame, *, count_stations: bool = False) -> DataFrame:
+def occupancy_by_time(tallies: DataFrame, *, count_stations: bool = False) -> DataFrame:
     """The time series: mean bikes and free stands per window start."""
     stations = [F.count_distinct("stationcode").alias("stations")] if count_stations else []
-    return windows.dropna(subset="window_start").groupBy("window_start").agg(*stations, *_means())
+    return tallies.dropna(subset="window_start").groupBy("window_start").agg(*stations, *_means())
 
 
-def top_stations(windows: DataFrame, count: int = TOP_NAMES) -> DataFrame:
+def top_stations(tallies: DataFrame, count: int = TOP_NAMES) -> DataFrame:
     """The names with the most bikes on average. Means equal at nine decimals rank by name."""
     order = [F.round("avg_available_bikes", 9).desc_nulls_last(), F.col("name")]
-    leaders = _means_by_name(windows).orderBy(*order).limit(count)
+    leaders = _means_by_name(tallies).orderBy(*order).limit(count)
     rank = F.row_number().over(Window.orderBy(*order))
     return leaders.select(rank.alias("rank"), "name", "avg_available_bikes")
 
 
-def stacked_long(windows: DataFrame, count: int = STACKED_NAMES) -> DataFrame:
+def stacked_long(tallies: DataFrame, count: int = STACKED_NAMES) -> DataFrame:
     """The stacked bars: both means of the first names, one row per name and measure."""
-    first_names = _means_by_name(windows).orderBy("name").limit(count)
+    first_names = _means_by_name(tallies).orderBy("name").limit(count)
     return first_names.unpivot("name", list(MEASURES), "type", "valeur")
 
 
-def heatmap_cells(windows: DataFrame) -> DataFrame:
-    """Mean bikes per name and hour of day, and the number of values behind each mean."""
-    by_hour = windows.dropna(subset=["name", "hour"]).groupBy("name", "hour")
-    cells = by_hour.agg(
-        F.count("avg_available_bikes").alias("n_docs"),
-        F.avg("avg_available_bikes").alias("avg_available_bikes"),
-    )
-    return cells.where(F.col("n_docs") > 0)
+def hourly_tallies(tallies: DataFrame) -> DataFrame:
+    """One tally per name and hour of day."""
+    return add_up(tallies.dropna(subset=["name", "hour"]), "name", "hour")
 
 
-def add_heatmap_cells(cells: DataFrame) -> DataFrame:
-    """Combine the cells of several loads into one row per name and hour."""
-    bikes = F.sum(F.col("avg_available_bikes") * F.col("n_docs"))
-    return cells.groupBy("name", "hour").agg(
-        F.sum("n_docs").alias("n_docs"), (bikes / F.sum("n_docs")).alias("avg_available_bikes")
+def heatmap_cells(hourly: DataFrame) -> DataFrame:
+    """The :func:`hourly_tallies` that have a value, as mean bikes and the number of values."""
+    return hourly.where(F.col("bikes_n") > 0).select(
+        "name",
+        "hour",
+        F.col("bikes_n").alias("n_docs"),
+        F.try_divide("bikes_sum", "bikes_n").alias("avg_available_bikes"),
     )
 
 
-def hour_heatmap(windows: DataFrame, count: int = HEATMAP_NAMES) -> DataFrame:
+def hour_heatmap(tallies: DataFrame, count: int = HEATMAP_NAMES) -> DataFrame:
     """The heat map of the first names that have any cell, always with all 24 hour columns."""
-    by_hour = heatmap_cells(windows).groupBy("name").pivot("hour", list(range(24)))
+    by_hour = heatmap_cells(hourly_tallies(tallies)).groupBy("name").pivot("hour", list(range(24)))
     grid = by_hour.agg(F.first("avg_available_bikes")).toDF("name", *HOUR_COLUMNS)
     return grid.orderBy("name").limit(count)
 
@@ -117,7 +132,7 @@ def raw_preview(windows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def _stock_tiles() -> list[Column]:
-    bikes, stands = (F.coalesce(F.sum(measure), F.lit(0.0)) for measure in MEASURES)
+    bikes, stands = (F.coalesce(F.sum(f"{name}_sum"), F.lit(0.0)) for name in _TALLIED)
     return [
         whole_units(bikes).alias("bikes"),
         whole_units(stands).alias("stands"),
@@ -126,8 +141,11 @@ def _stock_tiles() -> list[Column]:
 
 
 def _means() -> list[Column]:
-    return [F.avg(measure).alias(measure) for measure in MEASURES]
+    return [
+        F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_n")).alias(measure)
+        for name, measure in _TALLIED.items()
+    ]
 
 
-def _means_by_name(windows: DataFrame) -> DataFrame:
-    return windows.dropna(subset="name").groupBy("name").agg(*_means())
+def _means_by_name(tallies: DataFrame) -> DataFrame:
+    return tallies.dropna(subset="name").groupBy("name").agg(*_means())

@@ -1,6 +1,6 @@
 """From the vendor's raw responses to the lines that the collector lands."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
@@ -9,6 +9,7 @@ from dockpulse.functions.json_text import add_text_field, with_parsed
 from dockpulse.functions.times import poll_stamp
 
 FIRST_ERROR_STATUS = 400
+FAILURES = ("no_response", "http_error", "bad_body")
 
 
 def check_polls(polls: DataFrame) -> DataFrame:
@@ -41,11 +42,19 @@ def check_polls(polls: DataFrame) -> DataFrame:
     )
 
 
+def has_failed() -> Column:
+    """Whether a checked poll failed. One that found no stations did not."""
+    return F.col("outcome").isin(*FAILURES)
+
+
 def stamped_lines(checked: DataFrame) -> DataFrame:
-    """One JSON ``line`` per record of a good poll, with the poll's time as its last field."""
-    records = checked.select("contract", "collection_timestamp", F.explode("records").alias("json"))
+    """One JSON ``line`` per record, with the poll's time as its last field.
+
+    A poll without records keeps one row, in which ``record_no`` and ``line`` are null.
+    """
+    records = checked.select("*", F.posexplode_outer("records").alias("record_no", "json"))
     line = add_text_field(F.col("json"), "collection_timestamp", F.col("collection_timestamp"))
-    return records.select("contract", line.alias("line"))
+    return records.select("contract", "outcome", "record_no", line.alias("line"))
 
 
 def poll_ledger(checked: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ from dockpulse.functions.times import HOUR, period_start, with_poll_time
 from dockpulse.operators.latest import keep_greatest
 from dockpulse.schemas import STATION
 
+STOCK_FIELDS = ("contract", "number", "status", "available_bikes", "available_bike_stands")
+READING_FIELDS = (*STOCK_FIELDS, "collection_timestamp")
+
 
 def has_counts() -> Column:
     """Whether a record gives both its counts, and neither is negative."""
@@ -43,11 +46,15 @@ def sightings(records: DataFrame) -> DataFrame:
 
 
 def readings(records: DataFrame) -> DataFrame:
-    """One row per open station and ``ts``, with the greatest ``bikes`` and ``stands`` reported."""
-    usable = sightings(records.where(is_open() & has_counts()))
-    return usable.groupBy(*STATION, "ts").agg(
+    """One row per open station and ``ts``, with the greatest ``bikes`` and ``stands`` reported.
+
+    An instant has just one valid stamp, so rows are grouped by the text and parsed afterwards.
+    """
+    usable = records.where(is_open() & has_counts() & F.col("number").isNotNull())
+    greatest = usable.groupBy("contract", "number", "collection_timestamp").agg(
         F.max("available_bikes").alias("bikes"), F.max("available_bike_stands").alias("stands")
     )
+    return sightings(greatest).select(*STATION, "ts", "bikes", "stands")
 
 
 def hourly_values(readings: DataFrame) -> DataFrame:

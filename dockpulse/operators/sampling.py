@@ -5,29 +5,50 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockpulse.sources.scratch import materialize
+
+# A group has this many lots per row asked for, so about one row in so many is ever shuffled.
+_LOTS_PER_PICK = 32
+
 
 def sample_per_group(rows: DataFrame, group: Sequence[str], size: int, seed: int = 0) -> DataFrame:
-    """Draw ``size`` rows from each group without replacement, every row with the same chance.
+    """Draw ``size`` rows per non-null ``group`` without replacement, all with the same chance.
 
-    Each row gets an exponential waiting time from a hash of its content, and the earliest win,
-    so the sample depends on neither the order nor the partitioning of the input. Equal rows
-    need times of their own. The k-th earliest of n follows the one before it after a wait of
-    rate n - k + 1, so only the first ``size`` are ever generated, however many copies there are.
+    This is a systematic sample: a group's rows are lined up by a hash of their content, and
+    picked at even steps from a random start. So neither their order nor their partitioning
+    changes it, and a row with many copies gets its fair share.
+
+    The line is never built. It is cut into lots, which one pass counts. The counts tell which
+    lots hold a pick, and a second pass sorts just those.
     """
-    content = F.to_json(F.struct(*rows.columns), {"timeZone": "UTC"})
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    # A plain hash skips nulls, and would give (null, 5) the same time as (5, null).
-    hashed = counted.withColumn("hash", F.xxhash64(F.lit(seed), content, *rows.columns))
+    # A plain hash skips nulls, and would give (null, 5) the same place as (5, null).
+    content = F.xxhash64(F.lit(seed), *map(F.isnull, rows.columns), *rows.columns)
+    in_lots, lot = rows.withColumn("lot", F.pmod(content, size * _LOTS_PER_PICK)), [*group, "lot"]
+    picks = _picks_before("before + count", size) - _picks_before("before", size)
 
-    def wait(copy: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("hash", copy), 11) + 1) / 2**53
-        return -F.log(uniform) / (F.col("copies") - copy + 1)
+    total = F.sum("count").over(Window.partitionBy(*group))
+    lots = in_lots.groupBy(*lot).count()
+    lined_up = lots.withColumns(
+        {
+            "before": _rows_before(group, ["lot"]),
+            "total": total,
+            "start": F.pmod(F.xxhash64(F.lit(seed), *group), total),
+        }
+    )
+    opened = in_lots.join(materialize(lined_up.where(picks > 0).drop("count")), lot)
 
-    copies = hashed.withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size))))
+    copies = opened.groupBy(*opened.columns).count()
+    before = F.col("before") + _rows_before(lot, [content, *rows.columns])
+    picked = copies.withColumn("before", before).withColumn(
+        "pick", F.explode(F.array_repeat(F.lit(0), picks.cast("int")))
     )
-    time = F.aggregate(F.sequence(F.lit(1), "copy"), F.lit(0.0), lambda t, copy: t + wait(copy))
-    # Spark keeps only each task's first rows of a group before it shuffles for this window.
-    place = F.row_number().over(Window.partitionBy(*group).orderBy("time", "hash"))
-    drawn = copies.withColumn("time", time).withColumn("place", place)
-    return drawn.where(F.col("place") <= size).select(*rows.columns)
+    return picked.select(*rows.columns)
+
+
+def _rows_before(within: Sequence[str], order: Sequence[Column | str]) -> Column:
+    return F.sum("count").over(Window.partitionBy(*within).orderBy(*order)) - F.col("count")
+
+
+def _picks_before(place: str, size: int) -> Column:
+    """How many of a group's picks fall on the rows before ``place`` in its line."""
+    return F.expr(f"(CAST({place} AS DECIMAL(20)) * least({size}, total) + start) div total")

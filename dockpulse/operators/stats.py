@@ -12,13 +12,13 @@ _MEASURES = {"capacity": "capacity", "bikes": "available_bikes", "stands": "avai
 _ADDITIVE = ("n_rows", *(f"{measure}_{part}" for measure in _MEASURES for part in ("sum", "n")))
 
 
-def station_totals(clean: DataFrame) -> DataFrame:
+def station_totals(clean: DataFrame, *also_by: str) -> DataFrame:
     """Sums, counts and capacity range per (stationcode, name). Null keys form groups."""
     totals = [F.count("*").alias("n_rows")]
     for measure, column in _MEASURES.items():
         totals.append(F.sum(F.col(column).cast("double")).alias(f"{measure}_sum"))
         totals.append(F.count(column).alias(f"{measure}_n"))
-    return clean.groupBy(*_KEY).agg(
+    return clean.groupBy(*_KEY, *also_by).agg(
         F.min("capacity").alias("min_capacity"), F.max("capacity").alias("max_capacity"), *totals
     )
 

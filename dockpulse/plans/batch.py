@@ -13,8 +13,8 @@ from dockpulse.operators.clean import clean_table
 from dockpulse.operators.windows import flatten_windows
 from dockpulse.plans import sql_terms as sql
 from dockpulse.sources.keyed_table import KeyedTable
-from dockpulse.sources.lake import append_lines, write_records
-from dockpulse.sources.scratch import scratch_folder, temporary_folder
+from dockpulse.sources.lake import append_lines, by_folder, restore_lake
+from dockpulse.sources.scratch import ScratchFolder
 from dockpulse.sources.store import scratch_store
 from dockpulse.sources.tables import read_snapshots, read_table
 
@@ -58,8 +58,8 @@ def batch_one_contract(
     spark: SparkSession, data_dir: str, contract: str = "Brumevanne"
 ) -> DataFrame:
     """Run the batch job on one contract's folder of raw lines, damaged ones included."""
-    with temporary_folder(spark) as lake:
-        append_lines(read_table(spark, data_dir, "lake_lines"), lake.path, "archive")
+    with ScratchFolder(spark) as lake:
+        append_lines(by_folder(read_table(spark, data_dir, "lake_lines")), lake.path, "archive")
         return run_batch(spark, lake.path, scratch_store(spark), contract, strict=True).by_station
 
 
@@ -74,8 +74,9 @@ def station_stats_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the per-station statistics day by day, then offer the last day again as a retry."""
     snapshots = read_snapshots(spark, data_dir)
     days = arrival_days(snapshots)
-    table = KeyedTable(spark, scratch_folder(spark).path)
-    return merge_arrivals(snapshots, days + days[-1:], table)
+    table = KeyedTable(spark, ScratchFolder(spark).path)
+    merge_arrivals(snapshots, days, table)
+    return merge_arrivals(snapshots, days[-1:], table)
 
 
 COUNTED_STATION_STATS_SQL = f"""
@@ -92,6 +93,6 @@ WITH {sql.SNAPSHOTS}, feed AS (FROM snapshots), {sql.IN_WINDOWS} {sql.WINDOW_MEA
 
 
 def _run_over_snapshot_lake(spark: SparkSession, data_dir: str) -> StoredStats:
-    with temporary_folder(spark) as lake:
-        write_records(read_snapshots(spark, data_dir), lake.path)
+    with ScratchFolder(spark) as lake:
+        restore_lake(read_snapshots(spark, data_dir), lake.path)
         return run_batch(spark, lake.path, scratch_store(spark))

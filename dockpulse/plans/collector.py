@@ -8,16 +8,16 @@ from dockpulse.jobs.collector import land_polls
 from dockpulse.operators.clean import flat_records
 from dockpulse.plans import sql_terms as sql
 from dockpulse.sources.lake import read_lake
-from dockpulse.sources.scratch import scratch_folder, temporary_folder
+from dockpulse.sources.scratch import ScratchFolder
 from dockpulse.sources.store import scratch_store
 from dockpulse.sources.tables import read_table
 from dockpulse.streaming.collector import start_collector
-from dockpulse.streaming.replay import halves, replay_rows
+from dockpulse.streaming.replay import replay_table
 
 
 def collector_land_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every good poll in a new lake, and return the lake's records."""
-    lake = scratch_folder(spark).path
+    lake = ScratchFolder(spark).path
     land_polls(read_table(spark, data_dir, "poll_payloads"), lake)
     return flat_records(read_lake(spark, lake))
 
@@ -27,12 +27,14 @@ LANDED_RECORDS_SQL = f"WITH {sql.POLL_RECORDS} SELECT {sql.RECORD_FIELDS} FROM d
 
 def collector_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the polls as a stream that is stopped half-way, and return the account of each."""
-    polls = read_table(spark, data_dir, "poll_payloads")
-    lake, ledger = scratch_folder(spark).path, scratch_folder(spark).path
-    return replay_rows(
-        polls,
-        halves(polls, F.col("poll_id")),
-        lambda stream, run: start_collector(stream, lake, ledger, run),
+    lake, ledger = ScratchFolder(spark).path, ScratchFolder(spark).path
+    return replay_table(
+        spark,
+        data_dir,
+        "poll_payloads",
+        lambda polls, run: start_collector(polls, lake, ledger, run),
+        order=F.col("poll_id"),
+        restarts=1,
     )
 
 
@@ -46,7 +48,7 @@ FROM polls"""
 def polls_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the polls through lake, stream and store, and return the dashboard's time series."""
     polls = read_table(spark, data_dir, "poll_payloads")
-    with temporary_folder(spark) as work:
+    with ScratchFolder(spark) as work:
         lake, checkpoint = (work / "lake").path, (work / "checkpoint").path
         return polls_to_series(polls, lake, scratch_store(spark), checkpoint, one_off=True)
 

@@ -49,7 +49,7 @@ ONE_STATION_WINDOWS_SQL = f"{LOADED_WINDOWS_SQL} WHERE name = '500 - PARVIS OLMI
 
 def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four tiles, summed over all stored windows."""
-    return panels.kpi_totals(_windows(spark, data_dir))
+    return panels.kpi_totals(_tallies(spark, data_dir))
 
 
 TILES_SQL = f"""
@@ -75,7 +75,7 @@ SELECT max(window_start) AS as_of, count(*) AS stations, {_STOCK_TILES} FROM new
 
 def kpi_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tiles for every name in the station list."""
-    return panels.kpi_by_station(_windows(spark, data_dir))
+    return panels.kpi_by_station(_tallies(spark, data_dir))
 
 
 TILES_BY_NAME_SQL = f"""
@@ -86,7 +86,7 @@ FROM windows WHERE name IS NOT NULL GROUP BY name"""
 
 def occupancy_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time series of mean bikes and free stands."""
-    return panels.occupancy_by_time(_windows(spark, data_dir))
+    return panels.occupancy_by_time(_tallies(spark, data_dir))
 
 
 TIME_SERIES_SQL = f"""
@@ -98,7 +98,7 @@ FROM windows WHERE window_start IS NOT NULL GROUP BY window_start"""
 
 def top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten names with the most bikes on average."""
-    return panels.top_stations(_windows(spark, data_dir))
+    return panels.top_stations(_tallies(spark, data_dir))
 
 
 TOP_NAMES_SQL = f"""
@@ -112,7 +112,7 @@ FROM means QUALIFY rank <= 10"""
 
 def stacked_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stacked bars of the first twenty names, in long form."""
-    return panels.stacked_long(_windows(spark, data_dir))
+    return panels.stacked_long(_tallies(spark, data_dir))
 
 
 STACKED_BARS_SQL = f"""
@@ -127,7 +127,7 @@ FROM means"""
 
 def hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean bikes by hour of day for the first fifteen names."""
-    return panels.hour_heatmap(_windows(spark, data_dir))
+    return panels.hour_heatmap(_tallies(spark, data_dir))
 
 
 _HOUR_MEANS = ", ".join(
@@ -175,3 +175,7 @@ SELECT panel, measure, name, window_start, hour, value FROM (
 
 def _windows(spark: SparkSession, data_dir: str, *, keep_id: bool = False) -> DataFrame:
     return load_windows(read_table(spark, data_dir, "window_docs"), keep_id=keep_id)
+
+
+def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.tally(_windows(spark, data_dir))

@@ -1,11 +1,15 @@
 """Spark session helpers. The library never chooses a master: that is up to spark-submit."""
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
-from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
+
+Result = TypeVar("Result")
 
 
 def get_session(app_name: str) -> SparkSession:
@@ -33,6 +37,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions at once, so that cores one leaves idle serve the others."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
+def on_all_cores(scan: DataFrame, *keep_together: Column | str) -> DataFrame:
+    """Spread a file scan that has too few splits for costly work. A large one is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, *keep_together)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,40 +15,29 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._as_path(self.path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
+        if name in ("", ".", "..") or "/" in name:
+            raise ValueError(f"{name!r} does not name an entry of {self.path}")
         return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._fs.exists(self._path)
 
-    def create(self) -> None:
-        """Make the folder and its parents."""
+    def create(self) -> Folder:
+        """Make the folder and its parents, unless they are there."""
         self._fs.mkdirs(self._path)
-
-    def remove(self) -> None:
-        """Remove the folder with its content. Only for folders that this run has made."""
-        self._fs.delete(self._path, True)
-
-    def remove_on_exit(self) -> None:
-        """Remove the folder when the application ends. Only for folders this run has made."""
-        self._fs.deleteOnExit(self._path)
+        return self
 
     def subfolders(self) -> list[str]:
         """The names of the folders directly inside, hidden ones aside."""
         return [name for name, is_folder in self._entries() if is_folder]
 
-    def seal(self) -> None:
-        """Record that the folder has been written completely."""
-        (self / "_sealed").create()
-
-    def is_sealed(self) -> bool:
-        """Whether :meth:`seal` was reached, in this run or an earlier one."""
-        return (self / "_sealed").exists()
+    def move_to(self, target: Folder) -> None:
+        """Rename the folder to ``target``, whose parent must exist."""
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.path} to {target.path}")
 
     def publish_to(self, target: Folder, rename: Callable[[str], str] = str) -> list[str]:
         """Move the data files into the same subfolders of ``target``; return their new paths."""
@@ -55,14 +46,19 @@ class Folder:
         for name, is_folder in self._entries():
             if is_folder:
                 published += (self / name).publish_to(target / name, rename)
-                continue
-            destination = f"{target.path}/{rename(name)}"
-            source = self._as_path(f"{self.path}/{name}")
-            if not self._fs.rename(source, self._as_path(destination)):
-                raise OSError(f"Could not move {self.path}/{name} to {destination}")
-            published.append(destination)
+            else:
+                (self / name).move_to(target / rename(name))
+                published.append((target / rename(name)).path)
         return published
 
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def _entries(self) -> list[tuple[str, bool]]:
         statuses = self._fs.listStatus(self._path) if self.exists() else []
         entries = [(status.getPath().getName(), status.isDirectory()) for status in statuses]
@@ -83,7 +79,8 @@ def append_once(
     writers from readers. Returns the paths that this attempt added.
     """
     staged = target / "_loads" / load_id
-    if not staged.is_sealed():
+    complete = staged / "_complete"
+    if not complete.exists():
         write(staged.path)
-        staged.seal()
+        complete.create()
     return staged.publish_to(target, rename)

@@ -20,17 +20,15 @@ def day_shard(day_number: Column) -> Column:
 
 
 def read_shards(folder: Folder, schema: StructType) -> DataFrame:
-    """The rows below a folder that is partitioned by shard; none if it is not there yet."""
+    """The rows below a folder that is partitioned by shard."""
     columns = [column for column in schema if column.name != SHARD]
     sharded = StructType([*columns, StructField(SHARD, IntegerType())])
-    if not folder.exists():
-        return folder.spark.createDataFrame([], sharded).limit(0)
     return folder.spark.read.schema(sharded).parquet(folder.path)
 
 
 def read_touched_shards(folder: Folder, changes: DataFrame) -> DataFrame:
     """The stored rows of just those shards, at most ``DAY_SHARDS``, that ``changes`` name."""
-    touched = changes.agg(F.collect_set(SHARD)).first()[0]
+    touched = [row[SHARD] for row in changes.select(SHARD).distinct().collect()]
     return read_shards(folder, changes.schema).where(F.col(SHARD).isin(touched))
 
 
@@ -38,14 +36,16 @@ class KeyedTable:
     """A table with one row per key, into which one writer merges each load exactly once.
 
     ``rows`` below the path is ordinary Parquet that any tool can read. A merge is written to
-    ``pending`` before it replaces anything, so an interrupted one can always be completed, and
+    ``staged`` before it replaces anything, so an interrupted one can always be completed, and
     ``loads`` remembers the finished ones.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         root = Folder(spark, path)
-        self._rows = root / "rows"
-        self._pending = root / "pending"
+        self._spark = spark
+        self._rows = (root / "rows").create()
+        self._staged = root / "staged"
+        self._staged_load = self._staged / "_load"
         self._loads = root / "loads"
 
     def read(self, schema: StructType) -> DataFrame:
@@ -65,32 +65,28 @@ class KeyedTable:
     ) -> None:
         """Merge ``changes`` into the table, unless ``load_id`` has been merged before.
 
-        ``combine`` reduces stored and new rows to one row per key. A table that grows with time
-        derives a :func:`day_shard` from its key, so that a load reads and rewrites only the
-        days it touches.
+        ``combine`` reduces stored and new rows to one row per key. A large table derives a
+        ``shard`` from its key, such as the :func:`day_shard`, so that a load reads and rewrites
+        only the shards it touches.
         """
-        self._complete_interrupted()
+        self._publish_staged(changes.schema)
         if self.has_loaded(load_id):
             return
         if shard is None:
-            stored, shard = read_shards(self._rows, changes.schema), F.lit(0)
+            merged = combine(self.read(changes.schema).unionByName(changes))
+            merged = merged.withColumn(SHARD, F.lit(0))
         else:
             stored = read_touched_shards(self._rows, changes.withColumn(SHARD, shard))
-        merged = combine(stored.drop(SHARD).unionByName(changes)).withColumn(SHARD, shard)
-
-        staged = self._pending / load_id
-        merged.write.mode("overwrite").parquet(staged.path)
-        staged.seal()
-        self._publish(staged.spark.read.schema(merged.schema).parquet(staged.path), load_id)
-        staged.remove()
-
-    def _complete_interrupted(self) -> None:
-        for load_id in self._pending.subfolders():
-            staged = self._pending / load_id
-            if staged.is_sealed() and not self.has_loaded(load_id):
-                self._publish(staged.spark.read.parquet(staged.path), load_id)
-
-    def _publish(self, merged: DataFrame, load_id: str) -> None:
-        writer = merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(SHARD).parquet(self._rows.path)
-        (self._loads / load_id).create()
+            merged = combine(stored.drop(SHARD).unionByName(changes))
+            merged = merged.withColumn(SHARD, shard).hint("rebalance", SHARD)
+        merged.write.mode("overwrite").parquet(self._staged.path)
+        (self._staged_load / load_id).create()
+        self._publish_staged(changes.schema)
+
+    def _publish_staged(self, schema: StructType) -> None:
+        for load_id in self._staged_load.subfolders():
+            if not self.has_loaded(load_id):
+                writer = read_shards(self._staged, schema).write.partitionBy(SHARD)
+                writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+                writer.parquet(self._rows.path)
+                (self._loads / load_id).create()

@@ -1,58 +1,67 @@
 """Scratch space on shared storage, where intermediate results outlive any executor."""
 
+from __future__ import annotations
+
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockpulse.session import side_by_side
 from dockpulse.sources.files import Folder
 
 
+class ScratchFolder(Folder):
+    """A new, empty folder on shared storage: the only kind that the library ever removes.
+
+    It lasts until the application ends or, as a context manager, until the block ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{shared_root(spark)}/dockpulse-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._path)
+
+    def __enter__(self) -> ScratchFolder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._fs.delete(self._path, True)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
-        return root
-    if context.master == "local" or context.master.startswith("local["):
+        return root.rstrip("/")
+    if context.master.startswith("local"):
         return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
-    """A new, empty folder on shared storage that lasts until the application ends."""
-    folder = Folder(spark, shared_root(spark)) / f"dockpulse-{uuid.uuid4().hex}"
-    folder.create()
-    folder.remove_on_exit()
-    return folder
-
-
-@contextmanager
-def temporary_folder(spark: SparkSession) -> Iterator[Folder]:
-    """A new, empty folder on shared storage that lasts until the block ends."""
-    folder = scratch_folder(spark)
-    try:
-        yield folder
-    finally:
-        folder.remove()
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
     This cuts lineage in a way that survives the loss of executors. It also gives the optimizer
     the true size of the rows, so it broadcasts them only if they are under its threshold.
     """
-    path = (scratch_folder(rows.sparkSession) / "rows").path
+    path = (ScratchFolder(rows.sparkSession) / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` several independent tables at once."""
+    return side_by_side(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the writes inside the block. Lost partitions are recomputed."""
+    """Keep ``rows`` for the actions inside the block. Lost partitions are recomputed."""
     rows.persist()
     try:
         yield rows

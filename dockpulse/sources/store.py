@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from dockpulse.sources.scratch import scratch_folder
+from dockpulse.sources.scratch import ScratchFolder
 
 # The field by which document stores identify a document.
 DOCUMENT_ID = "_id"
@@ -76,4 +76,4 @@ class Store:
 
 def scratch_store(spark: SparkSession) -> Store:
     """An empty Parquet store on shared storage that lasts until the application ends."""
-    return Store(scratch_folder(spark).path)
+    return Store(ScratchFolder(spark).path)

@@ -1,24 +1,19 @@
-"""Streams that call for action: lasting shortages, unusual stock, and lopsided neighbours."""
+"""Alerts for stations that stay empty, carried from batch to batch in a keyed table."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from dockpulse.functions.geo import is_valid_position
-from dockpulse.functions.times import HALF_HOUR, MINUTE, period, seconds_between, utc_hour
+from dockpulse.functions.times import HALF_HOUR, seconds_between
 from dockpulse.operators.latest import keep_greatest
-from dockpulse.operators.proximity import pairs_within
-from dockpulse.operators.readings import is_open, readings, sightings
-from dockpulse.operators.windows import LATENESS, load_windows
+from dockpulse.operators.readings import READING_FIELDS, readings
+from dockpulse.operators.timeline import in_day_blocks, within_block
 from dockpulse.schemas import STATION
 from dockpulse.sources.files import Folder, append_once
 from dockpulse.sources.keyed_table import KeyedTable
-from dockpulse.sources.scratch import cached, materialize
-from dockpulse.sources.store import Store
+from dockpulse.sources.scratch import cached
 from dockpulse.streaming.run import StartedJob, StreamRun
 
-BASELINE_DEVIATIONS = "baseline_deviations"
-FULL_EMPTY_PAIRS = "full_empty_pairs"
-
 _EVENT = "contract string, stationcode bigint, ts timestamp, event string, bikes bigint"
 # A station's last reading, the start of the empty run it belongs to, and its last event.
 _ALERT_STATE = f"{_EVENT}, empty_since timestamp"
@@ -39,14 +34,13 @@ def start_empty_alerts(
     shows which alerts are open. Readings older than a station's last one are ignored.
     """
     spark = records.sparkSession
-    events = Folder(spark, path) / "events"
-    events.create()
+    events = (Folder(spark, path) / "events").create()
     stations = KeyedTable(spark, f"{path}/stations")
-    state_schema = spark.createDataFrame([], _ALERT_STATE).schema
+    state_schema = StructType.fromDDL(_ALERT_STATE)
 
     def advance(batch: DataFrame, load_id: str) -> None:
-        carried = stations.read(state_schema)
-        steps = _alert_steps(carried, readings(batch), patience_seconds, restocked_bikes)
+        fresh = _turning_points(readings(batch), patience_seconds, restocked_bikes)
+        steps = _alert_steps(stations.read(state_schema), fresh, patience_seconds, restocked_bikes)
         with cached(steps):
             new_events = steps.where("is_event").select(*STATION, "ts", "event", "bikes")
             # Events go first: once the stations have moved on, they cannot be derived again.
@@ -57,19 +51,35 @@ def start_empty_alerts(
                 lambda rows: keep_greatest(rows, STATION, ["ts"]),
             )
 
+    # A batch's columns are no longer pruned once it is handed over, so choose them here.
+    stock = records.select(*READING_FIELDS)
     return StartedJob(
-        run.each_batch(records, advance), lambda: spark.read.schema(_EVENT).parquet(events.path)
+        run.each_batch(stock, advance), lambda: spark.read.schema(_EVENT).parquet(events.path)
+    )
+
+
+def _turning_points(readings: DataFrame, patience_seconds: int, restocked_bikes: int) -> DataFrame:
+    """Thin each station's day to the readings that could change an alert, and its last one.
+
+    Those are the changes between empty, low and restocked, and an empty run up to the reading
+    at which patience has surely ended. That leaves little of even the busiest station.
+    """
+    day, bikes = within_block(), F.col("bikes")
+    level = F.when(bikes == 0, "empty").when(bikes < restocked_bikes, "low").otherwise("restocked")
+    waited = seconds_between(F.max("ran_empty_at").over(day), F.lag("ts").over(day))
+    matters = (
+        ~level.eqNullSafe(F.lag(level).over(day))
+        | ((bikes == 0) & (waited < patience_seconds))
+        | F.lead("ts").over(day).isNull()
     )
+    marked = in_day_blocks(readings).withColumn("ran_empty_at", _ran_empty_at(day))
+    return marked.withColumn("matters", matters).where("matters").select(*STATION, "ts", "bikes")
 
 
 def _alert_steps(
     carried: DataFrame, fresh: DataFrame, patience_seconds: int, restocked_bikes: int
 ) -> DataFrame:
-    """The readings at which an alert changes, and each station's last, with the state after it.
-
-    A station's partition holds its carried row and at most one reading per second of the batch,
-    however often it was polled.
-    """
+    """The readings at which an alert changes, and each station's last, with the state after it."""
     station = Window.partitionBy(*STATION)
     in_order = station.orderBy("ts")
     is_carried, empty = F.col("event").isNotNull(), F.col("bikes") == 0
@@ -78,8 +88,7 @@ def _alert_steps(
     rows = rows.withColumn("resume_at", F.max(F.when(is_carried, F.col("ts"))).over(station))
     rows = rows.where(is_carried | F.col("resume_at").isNull() | (F.col("ts") > F.col("resume_at")))
 
-    ran_empty = empty & ~F.lag(empty, default=False).over(in_order)
-    run_start = F.coalesce("empty_since", F.when(ran_empty, F.col("ts")))
+    run_start = F.coalesce("empty_since", _ran_empty_at(in_order))
     rows = rows.withColumn("empty_since", F.when(empty, F.max(run_start).over(in_order)))
 
     signal = (
@@ -96,71 +105,7 @@ def _alert_steps(
     ).where(F.col("is_event") | F.col("is_last"))
 
 
-def start_baseline_deviations(
-    records: DataFrame,
-    documents: DataFrame,
-    store: Store,
-    run: StreamRun,
-    *,
-    threshold: float = 10,
-) -> StartedJob:
-    """Flag snapshots that are ``threshold`` bikes or more from the station's usual stock.
-
-    The baseline is the mean of the stored windows in ``documents`` for that UTC hour of day.
-    It is written down once at the start. By its measured size Spark then broadcasts it, or
-    shuffles each batch and splits the partitions of a busy station.
-    """
-    key = ["stationcode", "name", "hour"]
-    usual = load_windows(documents).groupBy(*key).agg(
-        F.avg("avg_available_bikes").alias("baseline")
-    )
-    live = sightings(records).where(F.col("available_bikes") >= 0)
-    matched = live.withColumn("hour", utc_hour("ts")).join(materialize(usual.dropna()), key)
-    deviation = F.col("available_bikes") - F.col("baseline")
-    flagged = matched.where(F.round(F.abs(deviation), 6) >= threshold).select(
-        *STATION, "name", "ts", "available_bikes", "baseline", deviation.alias("deviation")
-    )
-    return run.append(flagged, store, BASELINE_DEVIATIONS)
-
-
-def start_full_empty_pairs(
-    records: DataFrame,
-    store: Store,
-    run: StreamRun,
-    *,
-    metres: float = 1000,
-    seconds: int = 10 * MINUTE,
-    lateness: str = LATENESS,
-) -> StartedJob:
-    """Append each pair of an empty and a full station that are close in place and time, once.
-
-    The two streams meet on map cell and time slot, never on the contract alone, and the
-    watermark drops their state as soon as no partner can arrive any more.
-    """
-    bikes, stands = F.col("available_bikes"), F.col("available_bike_stands")
-    usable = is_open() & is_valid_position(F.col("position"))
-
-    def side(condition: Column, kind: str) -> DataFrame:
-        rows = sightings(records.where(usable & condition)).select(
-            "contract",
-            F.col("stationcode").alias(f"{kind}_station"),
-            F.col("ts").alias(f"{kind}_ts"),
-            "position.*",
-        )
-        return run.watermarked(rows, f"{kind}_ts", lateness).dropDuplicates()
-
-    slot = 2 * seconds
-    empty = side((bikes == 0) & (stands > 0), "empty").withColumn("slot", period("empty_ts", slot))
-    slots = F.sequence(period("full_ts", slot, -seconds), period("full_ts", slot, seconds))
-    full = side((stands == 0) & (bikes > 0), "full").withColumn("slot", F.explode(slots))
-
-    reach = F.expr(f"INTERVAL {seconds} SECONDS")
-    in_time = F.col("full_ts").between(F.col("empty_ts") - reach, F.col("empty_ts") + reach)
-    differ = F.col("empty_station") != F.col("full_station")
-    near = pairs_within(full, empty, metres, ["contract", "slot"])
-    key = ["contract", "empty_station", "empty_ts", "full_station", "full_ts"]
-    matches = near.where(in_time & differ).select(*key)
-    # A station seen at two positions at once matches twice. Dropping that needs one event time.
-    distinct = matches.withColumn("full_ts", run.plain_time("full_ts")).dropDuplicates()
-    pairs = distinct.withColumn("empty_ts", run.plain_time("empty_ts"))
-    return run.append(pairs, store, FULL_EMPTY_PAIRS, key)
+def _ran_empty_at(in_order: WindowSpec) -> Column:
+    """``ts`` for the reading that opens a run without bikes, else null."""
+    empty = F.col("bikes") == 0
+    return F.when(empty & ~F.lag(empty, default=False).over(in_order), F.col("ts"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from dockpulse.operators.polls import check_polls, poll_ledger, stamped_lines
 from dockpulse.sources.files import Folder, append_once
-from dockpulse.sources.lake import append_lines
+from dockpulse.sources.lake import append_lines, by_folder
 from dockpulse.sources.scratch import cached
 from dockpulse.streaming.run import StartedJob, StreamRun
 
@@ -16,12 +16,11 @@ def start_collector(polls: DataFrame, lake: str, ledger: str, run: StreamRun) ->
     twice. A failed poll is recorded with its outcome, and the job goes on.
     """
     spark = polls.sparkSession
-    ledger_folder = Folder(spark, ledger)
-    ledger_folder.create()
+    ledger_folder = Folder(spark, ledger).create()
 
     def land(batch: DataFrame, load_id: str) -> None:
         with cached(batch):
-            append_lines(stamped_lines(batch), lake, load_id)
+            append_lines(by_folder(stamped_lines(batch).dropna(subset="line")), lake, load_id)
             append_once(ledger_folder, load_id, poll_ledger(batch).write.mode("overwrite").parquet)
 
     checked = check_polls(polls)

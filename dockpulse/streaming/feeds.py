@@ -25,7 +25,7 @@ def start_terminal_updates(records: DataFrame, path: str, run: StreamRun) -> Sta
     The table itself is the memory instead: it is sharded by the day of the report, and each
     batch is checked against just the days it mentions.
     """
-    table = Folder(records.sparkSession, path)
+    table = Folder(records.sparkSession, path).create()
     reports = records.dropna(subset=["number", "last_update"]).select(
         "contract",
         F.col("number").alias("stationcode"),

@@ -1,13 +1,15 @@
 """Streams that keep a keyed table current."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockpulse.operators.latest import keep_greatest
-from dockpulse.operators.panels import add_heatmap_cells, heatmap_cells
+from dockpulse.operators.panels import heatmap_cells, hourly_tallies, tally
 from dockpulse.operators.readings import sightings
 from dockpulse.operators.windows import load_windows
 from dockpulse.schemas import STATION
 from dockpulse.sources.keyed_table import KeyedTable
+from dockpulse.sources.scratch import cached
 from dockpulse.streaming.run import StartedJob, StreamRun
 
 _NEWEST = ("ts", "last_update", "available_bikes", "available_bike_stands", "status", "name")
@@ -32,14 +34,17 @@ def start_latest_state(records: DataFrame, path: str, run: StreamRun) -> Started
 def start_heatmap_cells(documents: DataFrame, path: str, run: StreamRun) -> StartedJob:
     """Keep the heat map of all names in the keyed table at ``path`` as windows are stored.
 
-    Each delivery's cells are added to the stored ones, once. No document is too late.
+    Each delivery's tallies are added to the stored ones, once, and only the hours of day that
+    it touches are rewritten. No document is too late.
     """
     table = KeyedTable(documents.sparkSession, path)
-    windows = load_windows(documents)
+    tallies = tally(load_windows(documents))
 
     def upsert(batch: DataFrame, load_id: str) -> None:
-        table.merge(heatmap_cells(batch), load_id, add_heatmap_cells)
+        with cached(hourly_tallies(batch)) as changes:
+            table.merge(changes, load_id, hourly_tallies, shard=F.col("hour"))
 
     return StartedJob(
-        run.each_batch(windows, upsert), lambda: table.read(heatmap_cells(windows).schema)
+        run.each_batch(tallies, upsert),
+        lambda: heatmap_cells(table.read(hourly_tallies(tallies).schema)),
     )

@@ -1,7 +1,7 @@
 """Starting a streaming job: its checkpoint, trigger and state settings."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,20 +11,7 @@ from dockpulse.functions.times import DAY
 from dockpulse.session import session_settings
 from dockpulse.sources.store import Store
 
-# The state of this many rows fits on the heap of any executor.
-SMALL_STATE_ROWS = 1_000_000
-
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
-_REQUIRED_SETTINGS = {
-    # Emit the windows that the last delivery closed without waiting for another one.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
-    # Fold a busy station's rows into sessions before they are shuffled to its state.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
-# Applied only where the session says nothing else.
-_STATE_ON_DISK = {
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -32,6 +19,10 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
+# Folds a busy station's rows into sessions before they are shuffled to its state.
+_LOCAL_SESSIONS = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 
 @dataclass(frozen=True)
 class StartedJob:
@@ -53,9 +44,9 @@ class StreamRun:
     Attributes:
         checkpoint: Folder on shared storage from which the job resumes. One per job.
         interval: Time between the micro-batches of a live run, such as '1 minute'. Without
-            it the run is finite: it takes everything that has arrived as one batch, and stops.
-        input_rows: The size of the whole input, if it is known. State then gets no more
-            partitions than it can fill, and a small state stays on the heap instead of in RocksDB.
+            it the run is finite: it takes everything that has arrived, and stops.
+        defaults: SQL settings for the query, used where the session says nothing else.
+        partitions: Shuffle and state partitions, in place of the session's number.
         clock_shift_days: Added to event times inside the query and taken off its output.
             Spark's first watermark is the epoch, so without a shift a row from a clock that was
             reset to 1970 is late even in the first batch. Fixed for the life of a checkpoint.
@@ -63,7 +54,8 @@ class StreamRun:
 
     checkpoint: str
     interval: str | None = None
-    input_rows: int | None = None
+    defaults: Mapping[str, str] = field(default_factory=STATE_ON_DISK.copy)
+    partitions: int | None = None
     clock_shift_days: int = 0
 
     def watermarked(self, rows: DataFrame, column: str, lateness: str) -> DataFrame:
@@ -76,15 +68,25 @@ class StreamRun:
         return F.timestamp_seconds(F.unix_seconds(column) - self.clock_shift_days * DAY)
 
     def append(
-        self, rows: DataFrame, store: Store, collection: str, key: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        store: Store,
+        collection: str,
+        key: Sequence[str] = (),
+        *,
+        flush: bool = True,
     ) -> StartedJob:
-        """Append a stream's rows to a collection; ``key`` names the columns that identify one."""
+        """Append a stream's rows to a collection; ``key`` names the columns that identify one.
+
+        With ``flush``, an extra batch emits what a delivery made final without waiting for the
+        next one. A job that holds no result back for the watermark can do without.
+        """
         spark = rows.sparkSession
-        query = self._start(spark, store.stream_writer(rows, collection, key))
+        query = self._start(spark, store.stream_writer(rows, collection, key), flush=flush)
         return StartedJob(query, lambda: store.read(spark, collection, rows.schema))
 
     def each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append"
+        self, rows: DataFrame, handle: Callable[[DataFrame, str], None]
     ) -> StreamingQuery:
         """Call ``handle(batch, load_id)`` per micro-batch. A repeated batch has the same id."""
         spark = rows.sparkSession
@@ -94,19 +96,16 @@ class StreamRun:
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(batch, f"{query_id}-{batch_id}")
 
-        return self._start(spark, rows.writeStream.outputMode(mode).foreachBatch(handle_load))
+        return self._start(spark, rows.writeStream.foreachBatch(handle_load), flush=False)
 
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(
+        self, spark: SparkSession, writer: DataStreamWriter, *, flush: bool
+    ) -> StreamingQuery:
+        settings = {key: spark.conf.get(key, value) for key, value in self.defaults.items()}
+        settings |= {_BATCHES_WITHOUT_DATA: str(flush).lower(), _LOCAL_SESSIONS: "true"}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
         # A query takes its own copy of the session's settings when it starts.
-        with session_settings(spark, {**self._state_settings(spark), **_REQUIRED_SETTINGS}):
-            return writer.start()
-
-    def _state_settings(self, spark: SparkSession) -> dict[str, str]:
-        on_disk = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
-        if self.input_rows is None:
-            return on_disk
-        needed = max(spark.sparkContext.defaultParallelism, self.input_rows // SMALL_STATE_ROWS)
-        partitions = {_PARTITIONS: str(min(needed, int(spark.conf.get(_PARTITIONS))))}
-        return partitions if self.input_rows <= SMALL_STATE_ROWS else {**on_disk, **partitions}
+        with session_settings(spark, settings):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
