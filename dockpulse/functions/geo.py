@@ -1,9 +1,12 @@
 """Positions and distances on a spherical Earth."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_METRES = 6_371_000
+METRES_PER_DEGREE = EARTH_RADIUS_METRES * math.pi / 180
 
 # The Hilbert curve as a state machine, indexed by 4 * orientation + 2 * x bit + y bit: the
 # quadrant's place along the curve, and the curve's orientation inside that quadrant.
@@ -26,17 +29,19 @@ def great_circle_metres(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Colu
     return 2 * EARTH_RADIUS_METRES * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
+def longitude_reach(lat: Column, arc: Column) -> Column:
+    """How many degrees east a circle of ``arc`` degrees reaches; all the way if it holds a pole."""
+    ratio = F.sin(F.radians(arc)) / F.cos(F.radians(lat))
+    return F.when(F.abs(lat) + arc < 89.999999, F.degrees(F.asin(ratio))).otherwise(180.0)
+
+
 def millimetres(metres: Column) -> Column:
     """A distance as it is ranked: to the millimetre, so that float noise breaks no tie."""
     return F.floor(metres * 1000 + 0.5)
 
 
 def cartesian(lat: Column, lng: Column) -> dict[str, Column]:
-    """A position as ``x``, ``y`` and ``z`` metres from the Earth's centre.
-
-    A grid over these axes has no seam at the date line and no pinch at the poles, and two
-    points are never further apart along an axis than along the surface.
-    """
+    """A position as ``x``, ``y`` and ``z`` metres from the Earth's centre, which have no seam."""
     ring = EARTH_RADIUS_METRES * F.cos(F.radians(lat))
     return {
         "x": ring * F.cos(F.radians(lng)),

@@ -27,18 +27,17 @@ def refresh(
     the panels, so only the time series and the preview read the documents again, each just its
     own columns. ``station`` narrows every panel except the station list.
     """
-    windows = load_windows(documents, keep_id=True)
-    by_name = materialize(panels.add_up(panels.tally(windows), "name", "stationcode", "hour"))
-    chosen_windows = panels.choose_station(windows, station)
+    tallies = panels.tally(load_windows(documents))
+    by_name = materialize(panels.add_up(tallies, "name", "stationcode", "hour"))
     chosen = panels.choose_station(by_name, station)
     sources = {
         "stations": (panels.station_options, by_name),
         "kpi": (panels.kpi_totals, chosen),
-        "time": (panels.occupancy_by_time, panels.tally(chosen_windows)),
+        "time": (panels.occupancy_by_time, panels.choose_station(tallies, station)),
         "top": (panels.top_stations, chosen),
         "stack": (panels.stacked_long, chosen),
         "heat": (panels.hour_heatmap, chosen),
-        "preview": (panels.raw_preview, chosen_windows),
+        "preview": (panels.raw_preview, panels.choose_station(documents, station)),
     }
 
     def deliver(name: str) -> DataFrame:

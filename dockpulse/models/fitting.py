@@ -6,9 +6,8 @@ that column, so scoring stays inside whole-stage code generation.
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -38,26 +37,28 @@ def with_features(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
 
 def fit_linear(training: DataFrame, label: Column) -> Column:
     """Fit a ridge regression; return its prediction as an expression, or else 0."""
-    prediction = _fit(LinearRegression(solver="normal", regParam=1e-3), training, label)
+    prediction = _fit(training, label, family="gaussian", ridge=1e-3)
     return F.lit(0.0) if prediction is None else prediction
 
 
 def fit_logistic(training: DataFrame, label: Column, fallback: Column) -> Column:
     """Fit a logistic regression; return its probability as an expression, or else ``fallback``."""
-    log_odds = _fit(LogisticRegression(regParam=1e-4, maxIter=40, tol=1e-4), training, label)
+    log_odds = _fit(training, label, family="binomial", ridge=1e-4)
     return fallback if log_odds is None else 1 / (1 + F.exp(-log_odds))
 
 
-def _fit(
-    estimator: LinearRegression | LogisticRegression, training: DataFrame, label: Column
-) -> Column | None:
-    """The fitted model's weighted sum of ``features``; None if there is too little to learn."""
+def _fit(training: DataFrame, label: Column, *, family: str, ridge: float) -> Column | None:
+    """The fitted model's weighted sum of ``features``; None if there is too little to learn.
+
+    With few features Newton's method is the cheapest: one pass for a line, a handful otherwise.
+    """
     examples = materialize(training.select("features", label.cast("double").alias("label")))
     extreme = F.greatest(F.array_max("features"), -F.array_min("features"), F.abs("label"))
     usable = examples.where(F.col("label").isNotNull() & (extreme <= PLAUSIBLE_BIKES))
     enough = (F.count("*") >= MIN_TRAINING_ROWS) & (F.min("label") < F.max("label"))
     if not usable.agg(enough).first()[0]:
         return None
+    estimator = GeneralizedLinearRegression(family=family, regParam=ridge, maxIter=12, tol=1e-2)
     model = estimator.fit(usable.withColumn("features", array_to_vector("features")))
     weights = model.coefficients.toArray().tolist()
     terms = (F.get("features", index) * weight for index, weight in enumerate(weights))

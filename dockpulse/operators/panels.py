@@ -14,7 +14,7 @@ from dockpulse.functions.numbers import percent_text, share, whole_units
 from dockpulse.functions.times import HALF_HOUR
 from dockpulse.operators.latest import keep_greatest
 from dockpulse.operators.numbering import with_position
-from dockpulse.operators.windows import MEASURES
+from dockpulse.operators.windows import MEASURES, load_windows, with_usual_names
 
 # The station list's label for "no filter", and how many rows each panel shows.
 ALL_STATIONS = "Toutes"
@@ -124,11 +124,15 @@ def hour_heatmap(tallies: DataFrame, count: int = HEATMAP_NAMES) -> DataFrame:
     return grid.orderBy("name").limit(count)
 
 
-def raw_preview(windows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
-    """The windows stored first: by ``object_id``, or by time where the store gives no ids."""
-    has_ids = "object_id" in windows.columns
-    order = ["object_id"] if has_ids else ["window_start", "stationcode", "name"]
-    return windows.orderBy(*order).limit(count).drop("object_id")
+def raw_preview(documents: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
+    """The windows stored first: by the store's id, or by time where it gives none.
+
+    This panel takes the stored documents, so that only those it shows are parsed.
+    """
+    documents = with_usual_names(documents)
+    has_ids = "object_id" in documents.columns
+    order = ["object_id"] if has_ids else ["time_window.start", "stationcode", "name"]
+    return load_windows(documents.orderBy(*order).limit(count))
 
 
 def _stock_tiles() -> list[Column]:

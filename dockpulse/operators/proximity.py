@@ -1,6 +1,7 @@
 """Finding what is near without comparing everything with everything.
 
-Space is cut into cubes, and a search becomes an equi-join on the few cubes it can reach.
+The globe is cut into bands of latitude, and each band into about square cells that wrap round at
+the date line. A search becomes an equi-join on the four or so cells it can reach.
 """
 
 from collections.abc import Sequence
@@ -8,7 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockpulse.functions.geo import cartesian, great_circle_metres, hilbert_index, millimetres
+from dockpulse.functions.geo import (
+    METRES_PER_DEGREE,
+    great_circle_metres,
+    hilbert_index,
+    longitude_reach,
+    millimetres,
+)
 from dockpulse.operators.numbering import with_position
 from dockpulse.schemas import STATION
 from dockpulse.sources.scratch import materialize
@@ -19,7 +26,6 @@ SPOT = ("contract", "lat", "lng")
 # Added to every reach, to cover float error and distances that tie at the millimetre.
 _SLACK_METRES = 0.01
 _STRETCH_STATIONS = 4096
-_CUBE = ("cube_x", "cube_y", "cube_z")
 
 
 def pairs_within(
@@ -27,25 +33,42 @@ def pairs_within(
     right: DataFrame,
     reach: float | Column,
     on: Sequence[str],
-    cube_metres: Column | None = None,
+    cell_metres: Column | None = None,
 ) -> DataFrame:
     """Join the rows that agree ``on`` these columns and lie at most ``reach`` metres apart.
 
     Both sides, tables or streams, have ``lat`` and ``lng``; the result keeps the left's and adds
-    the distance ``metres``. If ``reach`` is a column of the left side, ``cube_metres`` must give
-    a cube size of about twice as much from the ``on`` columns.
+    the distance ``metres``. If ``reach`` is a column of the left side, ``cell_metres`` must give
+    a cell size of about twice as much from the ``on`` columns.
     """
-    margin = F.lit(reach) + _SLACK_METRES
-    size = 2 * margin if cube_metres is None else cube_metres
-    for name, axis in zip(_CUBE, cartesian(F.col("lat"), F.col("lng")).values()):
-        reached = F.sequence(F.floor((axis - margin) / size), F.floor((axis + margin) / size))
-        left = left.withColumn(name, F.explode(reached))
-        right = right.withColumn(name, F.floor(axis / size))
-
-    right = right.withColumnsRenamed({"lat": "other_lat", "lng": "other_lng"})
-    metres = great_circle_metres(*map(F.col, ("lat", "lng", "other_lat", "other_lng")))
-    pairs = left.join(right, [*on, *_CUBE]).withColumn("metres", metres)
-    return pairs.where(F.col("metres") <= reach).drop("other_lat", "other_lng", *_CUBE)
+    lat, lng, band, cells = map(F.col, ("lat", "lng", "band", "band_cells"))
+    arc = (F.lit(reach) + _SLACK_METRES) / METRES_PER_DEGREE
+    height = 2 * arc if cell_metres is None else cell_metres / METRES_PER_DEGREE
+    band_length = 360 * F.cos(F.radians((band + 0.5) * height))
+    band_cells = F.greatest(F.floor(band_length / height), F.lit(1))
+
+    bands = F.sequence(F.floor((lat - arc) / height), F.floor((lat + arc) / height))
+    sideways = longitude_reach(lat, arc)
+    searching = (
+        left.withColumn("band", F.explode(bands))
+        .withColumn("band_cells", band_cells)
+        .withColumn("west", F.floor((lng - sideways) / 360 * cells))
+        .withColumn("east", F.floor((lng + sideways) / 360 * cells))
+        .withColumn("cell", F.expr("explode(sequence(west, least(east, west + band_cells - 1)))"))
+        .withColumn("cell", F.pmod("cell", cells))
+        .drop("west", "east", "band_cells")
+    )
+    placed = (
+        right.withColumn("band", F.floor(lat / height))
+        .withColumn("band_cells", band_cells)
+        .withColumn("cell", F.pmod(F.floor(lng / 360 * cells), cells))
+        .withColumnsRenamed({"lat": "other_lat", "lng": "other_lng"})
+    )
+
+    metres = great_circle_metres(lat, lng, F.col("other_lat"), F.col("other_lng"))
+    pairs = searching.join(placed, [*on, "band", "cell"]).withColumn("metres", metres)
+    near = pairs.where(F.col("metres") <= reach)
+    return near.drop("other_lat", "other_lng", "band", "cell", "band_cells")
 
 
 def nearest_stations(positions: DataFrame, count: int = 5) -> DataFrame:

@@ -13,9 +13,6 @@ LATENESS = "10 minutes"
 
 MEASURES = ("avg_available_bikes", "avg_available_stands")
 
-# Other names under which collections hold the window and the document's id.
-_ALIASES = {"window": "time_window", "_id": "object_id"}
-
 
 def sliding_means(
     feed: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE
@@ -31,9 +28,14 @@ def sliding_means(
     return means.withColumnRenamed("window", "time_window")
 
 
+def with_usual_names(documents: DataFrame) -> DataFrame:
+    """Accept collections that hold the window under Spark's name and the id under the store's."""
+    return documents.withColumnsRenamed({"window": "time_window", "_id": "object_id"})
+
+
 def flatten_windows(documents: DataFrame) -> DataFrame:
     """Stored windows with flat bounds and finite measures, and ``object_id`` if they have one."""
-    documents = documents.withColumnsRenamed(_ALIASES)
+    documents = with_usual_names(documents)
     measures = [
         finite_number(F.col(name), documents.schema[name].dataType).alias(name)
         for name in MEASURES

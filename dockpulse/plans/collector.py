@@ -7,6 +7,7 @@ from dockpulse.jobs.chain import polls_to_series
 from dockpulse.jobs.collector import land_polls
 from dockpulse.operators.clean import flat_records
 from dockpulse.plans import sql_terms as sql
+from dockpulse.session import on_all_cores
 from dockpulse.sources.lake import read_lake
 from dockpulse.sources.scratch import ScratchFolder
 from dockpulse.sources.store import scratch_store
@@ -18,7 +19,7 @@ from dockpulse.streaming.replay import replay_table
 def collector_land_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every good poll in a new lake, and return the lake's records."""
     lake = ScratchFolder(spark).path
-    land_polls(read_table(spark, data_dir, "poll_payloads"), lake)
+    land_polls(_polls(spark, data_dir), lake)
     return flat_records(read_lake(spark, lake))
 
 
@@ -47,7 +48,7 @@ FROM polls"""
 
 def polls_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the polls through lake, stream and store, and return the dashboard's time series."""
-    polls = read_table(spark, data_dir, "poll_payloads")
+    polls = _polls(spark, data_dir)
     with ScratchFolder(spark) as work:
         lake, checkpoint = (work / "lake").path, (work / "checkpoint").path
         return polls_to_series(polls, lake, scratch_store(spark), checkpoint, one_off=True)
@@ -64,3 +65,7 @@ SELECT window_start, count(DISTINCT stationcode) AS stations,
        avg(avg_available_bikes) AS avg_available_bikes,
        avg(avg_available_stands) AS avg_available_stands
 FROM stored GROUP BY window_start"""
+
+
+def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "poll_payloads"))

@@ -142,7 +142,7 @@ GROUP BY name ORDER BY name LIMIT 15"""
 
 def raw_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 500 windows that were stored first."""
-    return panels.raw_preview(_windows(spark, data_dir, keep_id=True))
+    return panels.raw_preview(read_table(spark, data_dir, "window_docs"))
 
 
 FIRST_WINDOWS_SQL = f"{LOADED_WINDOWS_SQL} ORDER BY object_id LIMIT 500"

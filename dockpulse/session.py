@@ -8,6 +8,7 @@ from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
@@ -49,7 +50,8 @@ def on_all_cores(scan: DataFrame, *keep_together: Column | str) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if 2 * scan.rdd.getNumPartitions() > cores:
         return scan
-    return scan.repartition(cores, *keep_together)
+    # A row's place in its split is the same on a retry, and needs no sort as round robin does.
+    return scan.repartition(cores, *(keep_together or [F.monotonically_increasing_id()]))
 
 
 def ship_with_tasks(module_name: str) -> None:

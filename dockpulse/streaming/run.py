@@ -15,10 +15,13 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Commits only the changes to the state, and leaves snapshots to a background task. A finite run
+# ends before that task comes round, so each of its restarts would replay the job's whole past.
+_WHEN_LIVE = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+
 _BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 # Folds a busy station's rows into sessions before they are shuffled to its state.
 _LOCAL_SESSIONS = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
@@ -101,7 +104,8 @@ class StreamRun:
     def _start(
         self, spark: SparkSession, writer: DataStreamWriter, *, flush: bool
     ) -> StreamingQuery:
-        settings = {key: spark.conf.get(key, value) for key, value in self.defaults.items()}
+        defaults = {**(_WHEN_LIVE if self.interval else {}), **self.defaults}
+        settings = {key: spark.conf.get(key, value) for key, value in defaults.items()}
         settings |= {_BATCHES_WITHOUT_DATA: str(flush).lower(), _LOCAL_SESSIONS: "true"}
         if self.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)

@@ -70,10 +70,11 @@ def start_full_empty_pairs(
         )
         return run.watermarked(rows, f"{kind}_ts", lateness).dropDuplicates()
 
+    # One side is copied into the time slots it can reach, the other into the map cells.
     slot = 2 * seconds
-    empty = side((bikes == 0) & (stands > 0), "empty").withColumn("slot", period("empty_ts", slot))
-    slots = F.sequence(period("full_ts", slot, -seconds), period("full_ts", slot, seconds))
-    full = side((stands == 0) & (bikes > 0), "full").withColumn("slot", F.explode(slots))
+    slots = F.sequence(period("empty_ts", slot, -seconds), period("empty_ts", slot, seconds))
+    empty = side((bikes == 0) & (stands > 0), "empty").withColumn("slot", F.explode(slots))
+    full = side((stands == 0) & (bikes > 0), "full").withColumn("slot", period("full_ts", slot))
 
     reach = F.expr(f"INTERVAL {seconds} SECONDS")
     in_time = F.col("full_ts").between(F.col("empty_ts") - reach, F.col("empty_ts") + reach)
