@@ -8,15 +8,16 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockpulse import schemas
 from dockpulse.jobs import batch, chain, collector, dashboard, upkeep
 from dockpulse.operators.panels import ALL_STATIONS
+from dockpulse.operators.quality import without_clocks_ahead
 from dockpulse.plans.catalog import PLANS
 from dockpulse.session import get_session
 from dockpulse.sources.keyed_table import KeyedTable
 from dockpulse.sources.lake import read_lake, read_lines, stream_lake
+from dockpulse.sources.polls import RESPONSE_FILES, read_polls, stream_polls
 from dockpulse.sources.store import Store
-from dockpulse.streaming import aggregates, alerts, feeds, live_tables
+from dockpulse.streaming import aggregates, alerts, feeds, live_tables, signals
 from dockpulse.streaming.collector import start_collector
 from dockpulse.streaming.run import StreamRun
 
@@ -26,7 +27,7 @@ STORE_STREAMS = {
     "clean": feeds.start_clean_feed,
     "totals": aggregates.start_contract_totals,
     "sessions": aggregates.start_reporting_sessions,
-    "pairs": alerts.start_full_empty_pairs,
+    "pairs": signals.start_full_empty_pairs,
 }
 TABLE_STREAMS = {
     "updates": feeds.start_terminal_updates,
@@ -52,7 +53,7 @@ def _collect(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _collect_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land polls as they arrive, with an account of each."""
-    polls = spark.readStream.schema(schemas.POLL).format(args.polls_format).load(args.polls)
+    polls = stream_polls(spark, args.polls, args.polls_format)
     return start_collector(polls, args.lake, args.table, _run(args)).result()
 
 
@@ -75,7 +76,8 @@ def _track(spark: SparkSession, args: Namespace) -> DataFrame:
 def _deviations(spark: SparkSession, args: Namespace) -> DataFrame:
     """Flag arriving snapshots that are far from the stored windows' hourly average."""
     arrivals, documents = _arrivals(spark, args), _documents(spark, args)
-    return alerts.start_baseline_deviations(arrivals, documents, _store(args), _run(args)).result()
+    job = signals.start_baseline_deviations(arrivals, documents, _store(args), _run(args))
+    return job.result()
 
 
 def _heatmap(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -137,7 +139,7 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _polls(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.schema(schemas.POLL).format(args.polls_format).load(args.polls)
+    return read_polls(spark, args.polls, args.polls_format)
 
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -145,7 +147,10 @@ def _records(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _arrivals(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_lake(spark, args.lake, args.contract, strict=args.strict)
+    records = stream_lake(
+        spark, args.lake, args.contract, strict=args.strict, files_per_batch=args.files_per_batch
+    )
+    return without_clocks_ahead(records) if args.skip_clocks_ahead else records
 
 
 def _documents(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -182,13 +187,13 @@ def _parser() -> ArgumentParser:
     command(_merge_stats, _lake_options, _table_option).add_argument(
         "days", nargs="+", type=date.fromisoformat, metavar="DAY", help="UTC date of arrival"
     )
-    command(_stream, _lake_options, _store_options, _stream_options).add_argument(
+    command(_stream, _arrivals_options, _store_options, _stream_options).add_argument(
         "job", nargs="?", choices=STORE_STREAMS, default="windows"
     )
-    command(_track, _lake_options, _table_option, _stream_options).add_argument(
+    command(_track, _arrivals_options, _table_option, _stream_options).add_argument(
         "job", choices=TABLE_STREAMS
     )
-    command(_deviations, _lake_options, _windows_options, _stream_options)
+    command(_deviations, _arrivals_options, _windows_options, _stream_options)
     command(_heatmap, _windows_options, _table_option, _stream_options)
     command(_dashboard, _windows_options).add_argument(
         "--station", default=ALL_STATIONS, help="show this station name only"
@@ -208,7 +213,9 @@ def _parser() -> ArgumentParser:
 
 def _polls_options(parser: ArgumentParser) -> None:
     parser.add_argument("--polls", required=True, help="folder of raw poll responses")
-    parser.add_argument("--polls-format", default="parquet")
+    parser.add_argument(
+        "--polls-format", default="parquet", help=f"a Spark file format, or '{RESPONSE_FILES}'"
+    )
     parser.add_argument("--lake", required=True, help="lake to append to")
 
 
@@ -218,6 +225,14 @@ def _lake_options(parser: ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="take one JSON object per line only")
 
 
+def _arrivals_options(parser: ArgumentParser) -> None:
+    _lake_options(parser)
+    parser.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
+    parser.add_argument(
+        "--skip-clocks-ahead", action="store_true", help="leave out rows stamped after they landed"
+    )
+
+
 def _store_options(parser: ArgumentParser) -> None:
     parser.add_argument("--store", help="folder of the collections; leave out for a connector")
     parser.add_argument("--store-format", default="parquet", help="any Spark data source")

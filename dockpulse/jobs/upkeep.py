@@ -65,9 +65,12 @@ def upsert_windows(documents: DataFrame, table: KeyedTable, load_id: str) -> Dat
     """Merge window documents into a keyed table, and return the table.
 
     Per (window_start, stationcode, name) the document written last wins, whichever load brings
-    it. Documents without a window start are skipped.
+    it. Documents without a window start are skipped. Those from a store that gives no ids take
+    ``load_id`` as theirs, so name such loads in rising order.
     """
     windows = flatten_windows(documents).dropna(subset="window_start")
+    if "object_id" not in windows.columns:
+        windows = windows.withColumn("object_id", F.lit(load_id))
     table.merge(
         windows,
         load_id,

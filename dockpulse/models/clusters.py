@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,9 +49,13 @@ def _with_cluster(profiles: DataFrame, clusters: int, restarts: int) -> DataFram
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    kmeans = partial(KMeans, k=clusters, predictionCol="cluster", initSteps=clusters, maxIter=50)
-    starts = (partial(kmeans(seed=seed).fit, points) for seed in range(restarts))
-    models = side_by_side(points.sparkSession, *starts)
+
+    def fit(seed: int) -> KMeansModel:
+        # The block solver fails where fewer profiles differ than clusters are asked for.
+        kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=50, solver="row", seed=seed)
+        return kmeans.setPredictionCol("cluster").fit(points)
+
+    models = side_by_side(points.sparkSession, *(partial(fit, seed) for seed in range(restarts)))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
 

@@ -37,7 +37,7 @@ def impute_hours(
 
 
 def _hour_grid(hourly: DataFrame, hide_every: int | None, max_gap_hours: int) -> DataFrame:
-    """A row for each hour with a value or in a short gap, with the ``usual`` value on other days."""
+    """A row for each hour with a value or in a short gap, and the ``usual`` value on other days."""
     own, hour = F.col("own"), F.col("hour")
     following = F.lead(own).over(Window.partitionBy(*STATION).orderBy(own))
     spans = hourly.withColumn("own", period("hour_start", HOUR)).withColumn(

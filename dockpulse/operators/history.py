@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from dockpulse.functions.geo import is_valid_position
 from dockpulse.functions.times import utc_date
-from dockpulse.operators.readings import has_capacity, sightings
-from dockpulse.operators.timeline import in_day_blocks, within_block
+from dockpulse.operators.readings import has_capacity, is_open, sightings
+from dockpulse.operators.timeline import in_day_blocks, state_runs, within_block
 from dockpulse.schemas import STATION
 from dockpulse.sources.scratch import materialize
 
@@ -61,6 +61,17 @@ def roster_changes(records: DataFrame) -> DataFrame:
     return compared.select(*changes.columns)
 
 
+def closures(records: DataFrame) -> DataFrame:
+    """Every unbroken run of polls in which the vendor listed a station as closed.
+
+    Other statuses than 'OPEN' and 'CLOSED' say nothing, and if two reports of one instant
+    disagree the station counts as open.
+    """
+    known = sightings(records.where(F.col("status").isin("OPEN", "CLOSED")))
+    polls = known.groupBy(*STATION, "ts").agg(F.when(~F.bool_or(is_open()), True).alias("state"))
+    return state_runs(polls).drop("state").withColumnRenamed("n_rows", "polls")
+
+
 def _changes(states: DataFrame, window: WindowSpec) -> DataFrame:
     repeats = F.col("state").eqNullSafe(F.lag("state").over(window))
     return states.withColumn("repeats", repeats).where(~F.col("repeats"))

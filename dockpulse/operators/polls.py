@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from dockpulse.functions.columns import evaluated_once
 from dockpulse.functions.json_text import add_text_field, with_parsed
-from dockpulse.functions.times import poll_stamp
+from dockpulse.functions.times import HOUR, period_start, poll_stamp
 
 FIRST_ERROR_STATUS = 400
 FAILURES = ("no_response", "http_error", "bad_body")
@@ -66,3 +66,15 @@ def poll_ledger(checked: DataFrame) -> DataFrame:
         "outcome",
         F.size("records").cast("bigint").alias("records_landed"),
     )
+
+
+def hourly_health(checked: DataFrame) -> DataFrame:
+    """Per contract and UTC hour: the polls by outcome, and the records that they brought."""
+    outcomes = (*FAILURES, "empty", "landed")
+    by_hour = checked.groupBy("contract", period_start("polled_at", HOUR).alias("hour_start"))
+    return by_hour.agg(
+        F.count("*").alias("polls"),
+        *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes),
+        F.sum(F.size("records")).alias("records"),
+        F.avg(has_failed().cast("int")).alias("failed_share"),
+    )

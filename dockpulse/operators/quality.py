@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from dockpulse.functions.columns import sum_where
 from dockpulse.functions.geo import is_valid_position
 from dockpulse.functions.times import (
+    DAY,
     HOUR,
     MINUTE,
     QUARTER_HOUR,
     period,
+    period_start,
     seconds_between,
     utc_date,
     with_poll_time,
@@ -24,6 +26,9 @@ from dockpulse.sources.scratch import materialize
 POLL_INTERVAL_SECONDS = QUARTER_HOUR
 CANDIDATE_DELAYS_MINUTES = (0, 10, 30, 60, 360, 1440)
 
+# Two sound clocks differ by less than this.
+MAX_CLOCK_LEAD = 5 * MINUTE
+
 # A smaller last_update is a placeholder or counts seconds instead of milliseconds.
 MIN_EPOCH_MILLIS = 1_000_000_000_000
 
@@ -84,23 +89,24 @@ def lateness_report(
     """Per contract and candidate watermark delay, how many rows would have come too late.
 
     A row is as late as its ``ts`` is behind the greatest one that landed before it. That running
-    maximum is taken within each hour of arrival, and over the hours' own maxima between them,
-    so no task sorts a whole contract.
+    maximum is taken within each minute of arrival, and over the minutes' own maxima between
+    them, so no task sorts a whole contract.
     """
     timed = with_poll_time(snapshots).dropna(subset="ts")
-    timed = timed.withColumn("hour", period("landed_at", HOUR))
+    timed = timed.withColumn("minute", period("landed_at", MINUTE))
 
     def newest_before(partition: Sequence[str], order: Column) -> Column:
         window = Window.partitionBy(*partition).orderBy(order)
         return F.max("ts").over(window.rangeBetween(Window.unboundedPreceding, -1))
 
-    arrivals = materialize(timed.groupBy("contract", "hour", "landed_at", "ts").count())
-    hours = arrivals.groupBy("contract", "hour").agg(F.max("ts").alias("ts"))
-    earlier_hours = hours.select(
-        "contract", "hour", newest_before(["contract"], F.col("hour")).alias("carried")
+    arrivals = materialize(timed.groupBy("contract", "minute", "landed_at", "ts").count())
+    minutes = arrivals.groupBy("contract", "minute").agg(F.max("ts").alias("ts"))
+    earlier = minutes.select(
+        "contract", "minute", newest_before(["contract"], F.col("minute")).alias("carried")
     )
-    newest = F.greatest("carried", newest_before(["contract", "hour"], F.unix_micros("landed_at")))
-    late = arrivals.join(earlier_hours, ["contract", "hour"]).select(
+    this_minute = newest_before(["contract", "minute"], F.unix_micros("landed_at"))
+    newest = F.greatest("carried", this_minute)
+    late = arrivals.join(earlier, ["contract", "minute"]).select(
         "contract", "count", seconds_between("ts", newest).alias("lateness")
     )
 
@@ -112,6 +118,32 @@ def lateness_report(
     return counts.withColumn("late_share", F.col("late_rows") / F.col("n_rows"))
 
 
+def clock_faults(
+    snapshots: DataFrame, max_lead_seconds: int = MAX_CLOCK_LEAD, max_lag_seconds: int = 30 * DAY
+) -> DataFrame:
+    """Per contract and arrival hour, the rows whose poll time cannot be true.
+
+    A clock is 'ahead' if it stamps rows later than they land, which pushes the watermark of a
+    stream forward and makes all sound rows late. It is 'reset' if its stamps are older than any
+    delay explains. ``offset_seconds`` is the furthest stamp minus its time of arrival.
+    """
+    offset = seconds_between("landed_at", "ts")
+    fault = F.when(offset > max_lead_seconds, "ahead").when(offset < -max_lag_seconds, "reset")
+    faulty = with_poll_time(snapshots).withColumn("fault", fault).dropna(subset="fault")
+    hour = period_start("landed_at", HOUR).alias("hour_start")
+    return faulty.groupBy("contract", hour, "fault").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("number").alias("stations"),
+        F.max_by(offset, F.abs(offset)).alias("offset_seconds"),
+    )
+
+
+def without_clocks_ahead(snapshots: DataFrame, max_lead_seconds: int = MAX_CLOCK_LEAD) -> DataFrame:
+    """An optional guard for a stream's watermark: leave out rows stamped after they landed."""
+    ahead = seconds_between("landed_at", "ts") > max_lead_seconds
+    return with_poll_time(snapshots).where(~ahead.eqNullSafe(True)).drop("ts")
+
+
 def stale_terminals(records: DataFrame, after_seconds: int = 2 * HOUR) -> DataFrame:
     """Per station and report, the polls that repeated it long after the terminal had sent it."""
     report = F.col("last_update")

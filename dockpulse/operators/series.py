@@ -15,11 +15,11 @@ from dockpulse.functions.times import (
 )
 from dockpulse.operators.readings import occupancy_state
 from dockpulse.operators.timeline import (
-    MAX_STEP_SECONDS,
     held_time,
     in_day_blocks,
     is_own_row,
     seam,
+    state_runs,
     with_next,
     with_previous,
     within_block,
@@ -63,30 +63,9 @@ def fleet_in_use(readings: DataFrame) -> DataFrame:
 
 
 def empty_full_episodes(readings: DataFrame) -> DataFrame:
-    """Every unbroken run of readings in which a station was empty, or was full.
-
-    Runs are found day by day. Only the pieces that touch midnight are then joined up.
-    """
-    stated = with_previous(readings.withColumn("state", occupancy_state()), ["state"])
-    opens_episode = ~F.col("state").eqNullSafe(F.col("previous_state"))
-    # start_ts stays null in a piece that goes on from the day before.
-    members = stated.where(F.col("state") != "normal").withColumn(
-        "start_ts", F.max(F.when(opens_episode, F.col("ts"))).over(within_block())
-    )
-    pieces = members.groupBy(*STATION, "block", "start_ts", "state").agg(
-        F.max("ts").alias("end_ts"), F.count("*").alias("readings")
-    )
-
-    may_go_on = period("end_ts", DAY, MAX_STEP_SECONDS) > F.col("block")
-    along_seam = Window.partitionBy(*STATION, "seam").orderBy("end_ts")
-    joined = pieces.withColumn("seam", seam(F.col("start_ts").isNull() | may_go_on)).withColumn(
-        "start_ts", F.max("start_ts").over(along_seam)
-    )
-    episodes = joined.groupBy(*STATION, "seam", "start_ts", "state").agg(
-        F.max("end_ts").alias("end_ts"), F.sum("readings").alias("readings")
-    )
-    seconds = seconds_between("start_ts", "end_ts").alias("seconds")
-    return episodes.select(*STATION, "start_ts", "end_ts", "state", seconds, "readings")
+    """Every unbroken run of readings in which a station was empty, or was full."""
+    blocked = F.nullif(occupancy_state(), F.lit("normal"))
+    return state_runs(readings.withColumn("state", blocked)).withColumnRenamed("n_rows", "readings")
 
 
 def service_level_daily(readings: DataFrame) -> DataFrame:
@@ -137,6 +116,38 @@ def rebalancing_events(readings: DataFrame, min_jump: int = TRUCK_JUMP) -> DataF
     )
 
 
+def capacity_advice(readings: DataFrame, share_of_days: float = 0.9) -> DataFrame:
+    """How many stands and bikes each station needs to get through a day without a truck.
+
+    Riders' net flow is followed from each UTC midnight, with truck visits taken out. Its lowest
+    point is the stock to start with, and its whole swing is the room required. The advice covers
+    ``share_of_days`` of the station's days. Riders who were turned away leave no trace in the
+    flow, so for a station that is often empty or full it is a lower bound.
+    """
+    change = F.col("change")
+    net_flow = sum_where(F.abs(change) < TRUCK_JUMP, change).over(within_block())
+    by_day = _steps(readings).withColumn("net_flow", net_flow).groupBy(*STATION, "block")
+    lowest, highest = F.least(F.min("net_flow"), F.lit(0)), F.greatest(F.max("net_flow"), F.lit(0))
+    days = by_day.agg(
+        (-lowest).alias("stock"),
+        (highest - lowest).alias("swing"),
+        F.max(F.try_add("bikes", "stands")).alias("working_stands"),
+    )
+
+    def enough(column: str) -> Column:
+        quantile = f"percentile_disc({share_of_days}) WITHIN GROUP (ORDER BY {column})"
+        return F.expr(quantile).cast("bigint")
+
+    advice = days.groupBy(*STATION).agg(
+        F.count("*").alias("days"),
+        F.max_by("working_stands", "block").alias("working_stands"),
+        enough("swing").alias("stands_needed"),
+        enough("stock").alias("bikes_at_midnight"),
+    )
+    lacking = F.greatest(F.col("stands_needed") - F.col("working_stands"), F.lit(0))
+    return advice.withColumn("stands_lacking", lacking)
+
+
 def rolling_anomalies(
     readings: DataFrame, history_seconds: int = 6 * HOUR, min_history: int = 12, max_z: float = 3
 ) -> DataFrame:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.functions.times import utc_date, with_poll_time
-from dockpulse.operators.latest import keep_greatest
 from dockpulse.operators.quality import MIN_EPOCH_MILLIS
+from dockpulse.sources.scratch import materialize
 
 # 2**14 HyperLogLog buckets: at most 16 kB per sketch, and a standard error of 0.8%.
 HLL_LOG2_BUCKETS = 14
 
-# A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the rows.
-QUANTILE_ACCURACY = 2000
+# KLL sketches of this size take about 50 kB, and miss a rank by under 0.15% in 99 cases of 100.
+KLL_SIZE = 2000
 AGE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 _DISTINCT = {
@@ -48,18 +48,22 @@ def distinct_counts(sketches: DataFrame) -> DataFrame:
     )
 
 
-def feed_age_quantiles(records: DataFrame) -> DataFrame:
-    """How many seconds old a terminal's report is when polled, per contract and (null) overall."""
-    reports = with_poll_time(records.where(F.col("last_update") >= MIN_EPOCH_MILLIS))
+def feed_age_quantiles(snapshots: DataFrame) -> DataFrame:
+    """How many seconds old a terminal's report is when polled, per contract and (null) overall.
+
+    Sketches are merged by arrival day first, so no task merges those of every input split.
+    """
+    reports = with_poll_time(snapshots.where(F.col("last_update") >= MIN_EPOCH_MILLIS))
     age = (F.unix_millis("ts").cast("double") - F.col("last_update")) / 1000
-    quantiles = F.percentile_approx("age", list(AGE_QUANTILES.values()), QUANTILE_ACCURACY)
-    ages = reports.dropna(subset="ts").select("contract", age.alias("age"))
-    found = ages.rollup("contract").agg(
-        F.count("*").alias("n_rows"),
-        *(quantiles[index].alias(name) for index, name in enumerate(AGE_QUANTILES)),
-    )
-    # A rollup of no rows has no total, so a total of zero rows stands by.
-    nothing = records.sparkSession.range(1, numPartitions=1).toDF("n_rows")
-    return keep_greatest(
-        found.unionByName(nothing, allowMissingColumns=True), ["contract"], ["n_rows"]
-    )
+    by_day = reports.dropna(subset="ts").groupBy("contract", utc_date("landed_at"))
+    daily = by_day.agg(F.kll_sketch_agg_double(age, KLL_SIZE).alias("ages"))
+
+    merged = F.kll_merge_agg_double("ages", KLL_SIZE).alias("ages")
+    by_contract = materialize(daily.groupBy("contract").agg(merged))
+    sketches = by_contract.unionByName(by_contract.agg(merged), allowMissingColumns=True)
+    n_rows = F.kll_sketch_get_n_double("ages")
+    quantiles = [
+        F.when(n_rows > 0, F.kll_sketch_get_quantile_double("ages", F.lit(rank))).alias(name)
+        for name, rank in AGE_QUANTILES.items()
+    ]
+    return sketches.select("contract", n_rows.alias("n_rows"), *quantiles)

@@ -61,6 +61,33 @@ def with_next(
     return in_day_blocks(readings, look_ahead=within).withColumns(following).where(is_own_row())
 
 
+def state_runs(stated: DataFrame) -> DataFrame:
+    """Every unbroken run of a station's rows with the same non-null ``state``; one row per ``ts``.
+
+    Runs are found day by day. Only the pieces that touch midnight are then joined up.
+    """
+    opens_run = ~F.col("state").eqNullSafe(F.col("previous_state"))
+    members = with_previous(stated, ["state"]).dropna(subset="state")
+    # start_ts stays null in a piece that goes on from the day before.
+    start_ts = F.max(F.when(opens_run, F.col("ts"))).over(within_block())
+    pieces = (
+        members.withColumn("start_ts", start_ts)
+        .groupBy(*STATION, "block", "start_ts", "state")
+        .agg(F.max("ts").alias("end_ts"), F.count("*").alias("n_rows"))
+    )
+
+    may_go_on = period("end_ts", DAY, MAX_STEP_SECONDS) > F.col("block")
+    along_seam = Window.partitionBy(*STATION, "seam").orderBy("end_ts")
+    joined = pieces.withColumn("seam", seam(F.col("start_ts").isNull() | may_go_on)).withColumn(
+        "start_ts", F.max("start_ts").over(along_seam)
+    )
+    runs = joined.groupBy(*STATION, "seam", "start_ts", "state").agg(
+        F.max("end_ts").alias("end_ts"), F.sum("n_rows").alias("n_rows")
+    )
+    seconds = seconds_between("start_ts", "end_ts").alias("seconds")
+    return runs.select(*STATION, "start_ts", "end_ts", "state", seconds, "n_rows")
+
+
 def held_time(readings: DataFrame, split_seconds: int) -> DataFrame:
     """Split the time for which each reading holds among clock periods of ``split_seconds``.
 

@@ -195,6 +195,28 @@ SELECT contract, stationcode, ts, if(change > 0, 'refill', 'removal') AS kind, b
 FROM steps WHERE abs(change) >= 8 {sql.BY_STATION}"""
 
 
+def station_capacity_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stands and bikes that would take each station through nine days in ten unaided."""
+    return series.capacity_advice(_readings(spark, data_dir))
+
+
+CAPACITY_ADVICE_SQL = f"""
+WITH {sql.READINGS}, {_STEPS},
+flows AS (
+  SELECT *, sum(if(abs(change) < 8, change, 0)) OVER (
+    PARTITION BY contract, stationcode, ts::DATE ORDER BY ts) AS net_flow
+  FROM steps),
+days AS (
+  SELECT contract, stationcode, ts::DATE AS day, -least(min(net_flow), 0) AS stock,
+         greatest(max(net_flow), 0) + stock AS swing, max(bikes + stands) AS room
+  FROM flows GROUP BY contract, stationcode, day)
+SELECT contract, stationcode, count(*) AS days, arg_max(room, day) AS working_stands,
+       quantile_disc(swing, 0.9)::BIGINT AS stands_needed,
+       quantile_disc(stock, 0.9)::BIGINT AS bikes_at_midnight,
+       greatest(stands_needed - working_stands, 0) AS stands_lacking
+FROM days GROUP BY contract, stationcode"""
+
+
 def rolling_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that are far from what the station showed in the six hours before."""
     return series.rolling_anomalies(_readings(spark, data_dir))

@@ -17,7 +17,7 @@ from dockpulse.plans import (
     upkeep,
 )
 
-_MODULES = (collector, batch, upkeep, streams, dashboard, quality, availability, geography, learning)
+_MODULES = collector, batch, upkeep, streams, dashboard, quality, availability, geography, learning
 
 PLANS: dict[str, Callable[..., DataFrame]] = {
     name: plan

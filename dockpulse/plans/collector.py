@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dockpulse.jobs.chain import polls_to_series
 from dockpulse.jobs.collector import land_polls
 from dockpulse.operators.clean import flat_records
+from dockpulse.operators.polls import check_polls, hourly_health
 from dockpulse.plans import sql_terms as sql
 from dockpulse.session import on_all_cores
 from dockpulse.sources.lake import read_lake
@@ -46,6 +47,23 @@ SELECT poll_id, contract, stamp AS collection_timestamp, outcome,
 FROM polls"""
 
 
+def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each contract's polls ended hour by hour, to tell vendor trouble from a dead poller."""
+    return hourly_health(check_polls(_polls(spark, data_dir)))
+
+
+POLL_OUTCOMES_SQL = f"""
+WITH {sql.POLL_RECORDS}
+SELECT contract, date_trunc('hour', make_timestamp(epoch_us(polled_at))) AS hour_start,
+       count(*) AS polls, count(*) FILTER (outcome = 'no_response') AS no_response,
+       count(*) FILTER (outcome = 'http_error') AS http_error,
+       count(*) FILTER (outcome = 'bad_body') AS bad_body,
+       count(*) FILTER (outcome = 'empty') AS empty, count(*) FILTER (outcome = 'landed') AS landed,
+       sum(if(outcome = 'landed', len(items), 0))::BIGINT AS records,
+       (no_response + http_error + bad_body) / count(*) AS failed_share
+FROM polls GROUP BY contract, hour_start"""
+
+
 def polls_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the polls through lake, stream and store, and return the dashboard's time series."""
     polls = _polls(spark, data_dir)

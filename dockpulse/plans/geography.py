@@ -131,6 +131,13 @@ def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfer_plan(imbalances(*_readings_and_positions(spark, data_dir)))
 
 
+# What the transfers start from. The sweep itself is sequential, and beyond plain SQL.
+IMBALANCES_SQL = f"""
+WITH {_DISTANCES}
+SELECT contract, stationcode, lat, lng, arg_max(bikes - (bikes + stands) // 2, ts) AS surplus
+FROM readings JOIN positions USING (contract, stationcode) GROUP BY ALL"""
+
+
 def rebalancing_truck_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Truck tours, stop by stop, that bring every station back to half full."""
     return truck_tours(imbalances(*_readings_and_positions(spark, data_dir)))

@@ -65,6 +65,20 @@ FROM (SELECT *, unnest([0, 10, 30, 60, 360, 1440]) AS delay_minutes FROM late)
 GROUP BY contract, delay_minutes"""
 
 
+def clock_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and where a collector's clock ran ahead or was reset."""
+    return quality.clock_faults(read_snapshots(spark, data_dir))
+
+
+CLOCK_FAULTS_SQL = f"""
+WITH {sql.SNAPSHOTS},
+offsets AS (SELECT *, date_diff('second', date_trunc('second', landed_at), ts) AS s FROM snapshots)
+SELECT contract, date_trunc('hour', landed_at) AS hour_start, if(s > 0, 'ahead', 'reset') AS fault,
+       count(*) AS n_rows, count(DISTINCT number) AS stations,
+       if(max(s) > 0, max(s), min(s)) AS offset_seconds
+FROM offsets WHERE s > 300 OR s < -30 * 86400 GROUP BY ALL"""
+
+
 def stale_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terminals whose old report the feed kept repeating for over two hours."""
     return quality.stale_terminals(read_snapshots(spark, data_dir))
@@ -95,6 +109,26 @@ SELECT *, 'removed'
 FROM (FROM yesterday EXCEPT FROM today) SEMI JOIN today USING (contract, change_date)"""
 
 
+def station_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which stations were closed, which the availability reports leave out."""
+    return history.closures(read_snapshots(spark, data_dir))
+
+
+CLOSURES_SQL = f"""
+WITH {sql.SNAPSHOTS},
+polls AS (
+  SELECT contract, stationcode, ts, max(status) AS status
+  FROM sightings WHERE status IN ('OPEN', 'CLOSED') GROUP BY ALL),
+marked AS (
+  SELECT *, (status = lag(status) OVER station
+             AND ts <= lag(ts) OVER station + INTERVAL 30 MINUTE) IS NOT TRUE AS opens
+  FROM polls {sql.BY_STATION}),
+runs AS (SELECT *, count_if(opens) OVER station AS run FROM marked {sql.BY_STATION})
+SELECT contract, stationcode, min(ts) AS start_ts, max(ts) AS end_ts,
+       date_diff('second', min(ts), max(ts)) AS seconds, count(*) AS polls
+FROM runs WHERE status = 'CLOSED' GROUP BY contract, stationcode, run"""
+
+
 def out_of_service_stands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a station had unusable stands throughout, for maintenance."""
     return quality.out_of_service_stands(read_snapshots(spark, data_dir))

@@ -39,8 +39,10 @@ def start_empty_alerts(
     state_schema = StructType.fromDDL(_ALERT_STATE)
 
     def advance(batch: DataFrame, load_id: str) -> None:
-        fresh = _turning_points(readings(batch), patience_seconds, restocked_bikes)
-        steps = _alert_steps(stations.read(state_schema), fresh, patience_seconds, restocked_bikes)
+        carried = stations.read(state_schema)
+        fresh = _newer_than(carried, readings(batch))
+        turns = _turning_points(fresh, patience_seconds, restocked_bikes)
+        steps = _alert_steps(carried, turns, patience_seconds, restocked_bikes)
         with cached(steps):
             new_events = steps.where("is_event").select(*STATION, "ts", "event", "bikes")
             # Events go first: once the stations have moved on, they cannot be derived again.
@@ -58,6 +60,12 @@ def start_empty_alerts(
     )
 
 
+def _newer_than(carried: DataFrame, readings: DataFrame) -> DataFrame:
+    followed = carried.select(*STATION, F.col("ts").alias("followed_until"))
+    joined = readings.join(followed, list(STATION), "left")
+    return joined.where("followed_until IS NULL OR ts > followed_until").drop("followed_until")
+
+
 def _turning_points(readings: DataFrame, patience_seconds: int, restocked_bikes: int) -> DataFrame:
     """Thin each station's day to the readings that could change an alert, and its last one.
 
@@ -80,14 +88,10 @@ def _alert_steps(
     carried: DataFrame, fresh: DataFrame, patience_seconds: int, restocked_bikes: int
 ) -> DataFrame:
     """The readings at which an alert changes, and each station's last, with the state after it."""
-    station = Window.partitionBy(*STATION)
-    in_order = station.orderBy("ts")
+    in_order = Window.partitionBy(*STATION).orderBy("ts")
     is_carried, empty = F.col("event").isNotNull(), F.col("bikes") == 0
 
     rows = carried.unionByName(fresh, allowMissingColumns=True)
-    rows = rows.withColumn("resume_at", F.max(F.when(is_carried, F.col("ts"))).over(station))
-    rows = rows.where(is_carried | F.col("resume_at").isNull() | (F.col("ts") > F.col("resume_at")))
-
     run_start = F.coalesce("empty_since", _ran_empty_at(in_order))
     rows = rows.withColumn("empty_since", F.when(empty, F.max(run_start).over(in_order)))
 

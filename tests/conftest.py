@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from dockpulse.session import session_settings
 from dockpulse.sources.store import Store
 from dockpulse.streaming.run import StreamRun
 from tests import awkward
@@ -25,6 +26,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -72,4 +75,16 @@ def table_path(tmp_path: Path) -> str:
 
 @pytest.fixture
 def run(tmp_path: Path) -> StreamRun:
-    return StreamRun(str(tmp_path / "checkpoint"), input_rows=100)
+    return StreamRun(str(tmp_path / "checkpoint"), partitions=2)
+
+
+@pytest.fixture
+def many_tasks(spark: SparkSession) -> Iterator[None]:
+    """Keep even tiny shuffles apart and broadcast nothing, as if the tables were large."""
+    settings = {
+        "spark.sql.shuffle.partitions": "7",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings):
+        yield

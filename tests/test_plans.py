@@ -19,6 +19,7 @@ from tests.compare import assert_same_table, run_sql
 STATEMENTS = {
     collector.collector_land_polls: collector.LANDED_RECORDS_SQL,
     collector.collector_stream_resume: collector.POLL_LEDGER_SQL,
+    collector.collector_health: collector.POLL_OUTCOMES_SQL,
     collector.polls_to_dashboard: collector.SERIES_FROM_POLLS_SQL,
     batch.clean_batch: batch.CLEAN_TABLE_SQL,
     batch.batch_station_stats: batch.STATION_STATS_SQL,
@@ -48,8 +49,10 @@ STATEMENTS = {
     quality.snapshot_quality_report: quality.FAULT_COUNTS_SQL,
     quality.poll_gaps: quality.POLL_GAPS_SQL,
     quality.watermark_delay_report: quality.LATE_ROWS_SQL,
+    quality.clock_fault_report: quality.CLOCK_FAULTS_SQL,
     quality.stale_stations: quality.STALE_TERMINALS_SQL,
     quality.station_roster_changes: quality.ROSTER_CHANGES_SQL,
+    quality.station_closures: quality.CLOSURES_SQL,
     quality.out_of_service_stands: quality.LOST_STANDS_SQL,
     availability.availability_rollup: availability.REGIONAL_ROLLUP_SQL,
     availability.local_hour_profile: availability.LOCAL_HOURS_SQL,
@@ -62,6 +65,7 @@ STATEMENTS = {
     availability.service_level_daily: availability.SERVICE_LEVEL_SQL,
     availability.station_flows: availability.HOURLY_FLOWS_SQL,
     availability.rebalancing_events: availability.TRUCK_VISITS_SQL,
+    availability.station_capacity_advice: availability.CAPACITY_ADVICE_SQL,
     availability.rolling_anomalies: availability.ANOMALIES_SQL,
     geography.nearest_stations: geography.NEAREST_STATIONS_SQL,
     geography.empty_station_alternatives: geography.ALTERNATIVES_SQL,
@@ -71,6 +75,7 @@ STATEMENTS = {
     streams.clean_stream: streams.CLEAN_FEED_SQL,
     streams.stream_window_avg: streams.FINAL_WINDOWS_SQL,
     streams.stream_window_late_restart: streams.WINDOWS_WITHOUT_LATE_ROWS_SQL,
+    streams.stream_window_audit: streams.WINDOW_AUDIT_SQL,
     streams.stream_contract_totals: streams.CONTRACT_TOTALS_SQL,
     streams.stream_reporting_sessions: streams.CLOSED_SESSIONS_SQL,
     streams.stream_dedup_updates: streams.TERMINAL_UPDATES_SQL,
