@@ -15,11 +15,6 @@ HALF_HOUR = 30 * MINUTE
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# The collector's time stamp, yyyyMMdd_HHmmss, with every field in its range.
-_POLL_STAMP = (
-    r"\A(?!0000)\d{4}(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|3[01])_(?:[01]\d|2[0-3])[0-5]\d[0-5]\d\z"
-)
-
 
 def period(ts: Column | str, seconds: int, shift: int = 0) -> Column:
     """How many whole periods of ``seconds`` lie between the epoch and ``ts`` plus ``shift``."""
@@ -66,22 +61,32 @@ def poll_stamp(ts: Column | str) -> Column:
 
 
 def stamp_number() -> Column:
-    """A well-formed ``collection_timestamp`` as a 14-digit number, which sorts as time does."""
-    stamp = F.col("collection_timestamp")
-    return F.when(stamp.rlike(_POLL_STAMP), F.replace(stamp, F.lit("_")).cast("bigint"))
+    """``collection_timestamp`` as the number yyyyMMddHHmmss, which sorts as time does.
+
+    Anything but eight digits, an underscore and six digits gives null or a negative number.
+    """
+    # Behind a leading 1, only fourteen true digits reach 10**14. A pattern costs twice as much.
+    return F.expr(
+        f"""
+        CASE WHEN octet_length(collection_timestamp) = 15 AND instr(collection_timestamp, '_') = 9
+        THEN try_cast('1' || replace(collection_timestamp, '_') AS BIGINT) - {10**14} END"""
+    )
 
 
 def with_poll_time(records: DataFrame) -> DataFrame:
     """Add ``ts``, the instant that ``collection_timestamp`` names, or null if it names none.
 
-    The stamp is read as one number and taken apart arithmetically. That is strict, and costs
-    less than half as much as a date formatter on a step that nearly every job runs per row.
+    The stamp is read as one number and taken apart arithmetically. That is strict, and several
+    times cheaper than a date formatter on a step that nearly every job runs per row.
     """
-    first_of_month = "make_date(int(ts div 10000000000), int(ts div 100000000 % 100), 1)"
-    day = "ts div 1000000 % 100"
-    clock = f"ts div 10000 % 100 * {HOUR} + ts div 100 % 100 * {MINUTE} + ts % 100"
+    year = f"ts div {10**10}"
+    month, day, hour, minute, second = (f"ts div {10**place} % 100" for place in (8, 6, 4, 2, 0))
+    first_of_month = f"make_date(int({year}), int({month}), 1)"
     instant = f"""
-        CASE WHEN {day} <= 28 OR {day} <= day(last_day({first_of_month}))
-        THEN timestamp_seconds((unix_date({first_of_month}) + {day} - 1) * {DAY} + {clock}) END"""
-    numbered = records.withColumn("ts", evaluated_once(stamp_number()))
-    return numbered.withColumn("ts", F.expr(instant))
+        CASE WHEN {year} < 1 OR {month} NOT BETWEEN 1 AND 12 OR {day} < 1
+                  OR {hour} > 23 OR {minute} > 59 OR {second} > 59 THEN NULL
+             WHEN {day} <= 28 OR {day} <= day(last_day({first_of_month}))
+             THEN timestamp_seconds((unix_date({first_of_month}) + {day} - 1) * {DAY}
+                                    + {hour} * {HOUR} + {minute} * {MINUTE} + {second}) END"""
+    numbered = records.withColumn("ts", stamp_number())
+    return numbered.withColumn("ts", evaluated_once(F.expr(instant)))

@@ -1,6 +1,6 @@
 """Finding what is near without comparing everything with everything.
 
-The globe is cut into bands of latitude, and each band into about square cells that wrap round at
+The globe is cut into bands of latitude, and each band into about square cells that wrap at
 the date line. A search becomes an equi-join on the four or so cells it can reach.
 """
 

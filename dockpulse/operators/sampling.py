@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockpulse.sources.scratch import materialize
 
 # A group has this many lots per row asked for, so about one row in so many is ever shuffled.
-_LOTS_PER_PICK = 32
+_LOTS_PER_PICK = 16
 
 
 def sample_per_group(rows: DataFrame, group: Sequence[str], size: int, seed: int = 0) -> DataFrame:
@@ -26,14 +26,11 @@ def sample_per_group(rows: DataFrame, group: Sequence[str], size: int, seed: int
     in_lots, lot = rows.withColumn("lot", F.pmod(content, size * _LOTS_PER_PICK)), [*group, "lot"]
     picks = _picks_before("before + count", size) - _picks_before("before", size)
 
-    total = F.sum("count").over(Window.partitionBy(*group))
     lots = in_lots.groupBy(*lot).count()
-    lined_up = lots.withColumns(
-        {
-            "before": _rows_before(group, ["lot"]),
-            "total": total,
-            "start": F.pmod(F.xxhash64(F.lit(seed), *group), total),
-        }
+    lined_up = (
+        lots.withColumn("before", _rows_before(group, ["lot"]))
+        .withColumn("total", F.sum("count").over(Window.partitionBy(*group)))
+        .withColumn("start", F.pmod(F.xxhash64(F.lit(seed), *group), "total"))
     )
     opened = in_lots.join(materialize(lined_up.where(picks > 0).drop("count")), lot)
 
@@ -51,4 +48,4 @@ def _rows_before(within: Sequence[str], order: Sequence[Column | str]) -> Column
 
 def _picks_before(place: str, size: int) -> Column:
     """How many of a group's picks fall on the rows before ``place`` in its line."""
-    return F.expr(f"(CAST({place} AS DECIMAL(20)) * least({size}, total) + start) div total")
+    return F.expr(f"(({place}) * least({size}, total) + start) div total")

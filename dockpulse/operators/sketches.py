@@ -14,6 +14,8 @@ HLL_LOG2_BUCKETS = 14
 KLL_SIZE = 2000
 AGE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+_MERGE_TASKS = 512
+
 _DISTINCT = {
     "stations": ("contract", "number"),
     "updates": ("contract", "number", "last_update"),
@@ -51,15 +53,16 @@ def distinct_counts(sketches: DataFrame) -> DataFrame:
 def feed_age_quantiles(snapshots: DataFrame) -> DataFrame:
     """How many seconds old a terminal's report is when polled, per contract and (null) overall.
 
-    Sketches are merged by arrival day first, so no task merges those of every input split.
+    Sketches are merged in two steps, so no task merges those of every input split.
     """
     reports = with_poll_time(snapshots.where(F.col("last_update") >= MIN_EPOCH_MILLIS))
     age = (F.unix_millis("ts").cast("double") - F.col("last_update")) / 1000
-    by_day = reports.dropna(subset="ts").groupBy("contract", utc_date("landed_at"))
-    daily = by_day.agg(F.kll_sketch_agg_double(age, KLL_SIZE).alias("ages"))
+    salted = reports.dropna(subset="ts").withColumn("salt", F.spark_partition_id() % _MERGE_TASKS)
+    sketch = F.kll_sketch_agg_double(age, KLL_SIZE).alias("ages")
+    partial = salted.groupBy("contract", "salt").agg(sketch)
 
     merged = F.kll_merge_agg_double("ages", KLL_SIZE).alias("ages")
-    by_contract = materialize(daily.groupBy("contract").agg(merged))
+    by_contract = materialize(partial.groupBy("contract").agg(merged))
     sketches = by_contract.unionByName(by_contract.agg(merged), allowMissingColumns=True)
     n_rows = F.kll_sketch_get_n_double("ages")
     quantiles = [

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockpulse.functions.columns import sum_where
 from dockpulse.functions.geo import hilbert_index, millimetres
 from dockpulse.operators.proximity import SPOT, pairs_within
 from dockpulse.session import ship_with_tasks
@@ -15,6 +16,9 @@ from dockpulse.sources.scratch import materialize
 
 TRANSFER_METRES = 1000
 
+# More stations than this on one spot are not paired up, but settled in a single merge.
+CROWD_STATIONS = 16
+
 
 def transfer_plan(imbalances: DataFrame, metres: float = TRANSFER_METRES) -> DataFrame:
     """Go through all surplus-need pairs in reach by distance, each moving as much as it can.
@@ -25,7 +29,12 @@ def transfer_plan(imbalances: DataFrame, metres: float = TRANSFER_METRES) -> Dat
     into the next pass, with the stock that is left.
     """
     ship_with_tasks(__name__)
-    stations, surplus = materialize(imbalances), F.col("surplus")
+    stations, surplus, moves = materialize(imbalances), F.col("surplus"), []
+    crowds = stations.groupBy(*SPOT).count().where(F.col("count") > CROWD_STATIONS)
+    if not crowds.isEmpty():
+        on_the_spot, stations = _settle_crowds(stations, crowds)
+        moves.append(on_the_spot)
+
     givers = stations.where(surplus > 0).select(
         *SPOT,
         F.col("stationcode").alias("from_station"),
@@ -37,11 +46,41 @@ def transfer_plan(imbalances: DataFrame, metres: float = TRANSFER_METRES) -> Dat
     )
     pairs = pairs_within(givers, takers, metres, ["contract"]).drop("lat", "lng")
 
-    passes = [_sweep(pairs)]
-    while not passes[-1].where(F.col("bikes_moved").isNull()).isEmpty():
-        passes.append(_sweep(_still_open(passes[-1])))
-    moves = reduce(DataFrame.unionByName, passes).where(F.col("bikes_moved") > 0)
-    return moves.select("contract", "from_station", "to_station", "bikes_moved", "metres")
+    moves.append(_sweep(pairs))
+    while not moves[-1].where(F.col("bikes_moved").isNull()).isEmpty():
+        moves.append(_sweep(_still_open(moves[-1])))
+    columns = ["contract", "from_station", "to_station", "bikes_moved", "metres"]
+    plan = reduce(DataFrame.union, (part.select(*columns) for part in moves))
+    return plan.where(F.col("bikes_moved") > 0)
+
+
+def _settle_crowds(stations: DataFrame, crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The moves within crowded spots, and all stations with the surplus that those leave.
+
+    Such pairs come first and go by number. That is the same as laying a spot's spare bikes and
+    its needs out in two queues, and cutting both wherever a station ends in either.
+    """
+    # Stations a hair's breadth away tie with the crowd's own, so such a spot is swept as usual.
+    around = pairs_within(crowds, stations.select(*SPOT), 0.001, ["contract"])
+    apart = around.groupBy(*SPOT, "count").agg(F.count("*").alias("found")).where("found = count")
+
+    spot, size, gives = Window.partitionBy(*SPOT), F.abs("surplus"), F.col("surplus") > 0
+    in_queue = Window.partitionBy(*SPOT, gives).orderBy("stationcode")
+    queues = stations.join(apart, list(SPOT), "semi").withColumn("end", F.sum(size).over(in_queue))
+
+    from_behind = spot.orderBy(F.desc("end"))
+    moves = queues.select(
+        "contract",
+        F.min(F.when(gives, F.col("stationcode"))).over(from_behind).alias("from_station"),
+        F.min(F.when(~gives, F.col("stationcode"))).over(from_behind).alias("to_station"),
+        (F.col("end") - F.lead("end", default=0).over(from_behind)).alias("bikes_moved"),
+        F.lit(0.0).alias("metres"),
+    )
+    moved = F.least(sum_where(gives, size).over(spot), sum_where(~gives, size).over(spot))
+    left = F.least(size, F.greatest(F.col("end") - moved, F.lit(0)))
+    settled = queues.withColumn("surplus", F.when(gives, left).otherwise(-left)).drop("end")
+    others = stations.join(apart, list(SPOT), "anti")
+    return moves.dropna(), materialize(settled.unionByName(others))
 
 
 def _sweep(pairs: DataFrame) -> DataFrame:

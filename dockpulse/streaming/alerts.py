@@ -80,7 +80,9 @@ def _turning_points(readings: DataFrame, patience_seconds: int, restocked_bikes:
         | ((bikes == 0) & (waited < patience_seconds))
         | F.lead("ts").over(day).isNull()
     )
-    marked = in_day_blocks(readings).withColumn("ran_empty_at", _ran_empty_at(day))
+    # After a join by station, Spark would otherwise leave all of a station's days in one task.
+    blocks = in_day_blocks(readings).repartition(*STATION, "block")
+    marked = blocks.withColumn("ran_empty_at", _ran_empty_at(day))
     return marked.withColumn("matters", matters).where("matters").select(*STATION, "ts", "bikes")
 
 

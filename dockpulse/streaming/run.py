@@ -19,7 +19,7 @@ STATE_ON_DISK = {
 }
 
 # Commits only the changes to the state, and leaves snapshots to a background task. A finite run
-# ends before that task comes round, so each of its restarts would replay the job's whole past.
+# ends before that task has its turn, so each of its restarts would replay the job's whole past.
 _WHEN_LIVE = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 
 _BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"

@@ -1,5 +1,8 @@
 """Streams that flag snapshots as they come: unusual stock, and lopsided neighbours."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from dockpulse.operators.proximity import pairs_within
 from dockpulse.operators.readings import is_open, sightings
 from dockpulse.operators.windows import LATENESS, load_windows
 from dockpulse.schemas import STATION
+from dockpulse.session import ship_with_tasks
 from dockpulse.sources.scratch import materialize
 from dockpulse.sources.store import Store
 from dockpulse.streaming.run import StartedJob, StreamRun
@@ -58,6 +62,7 @@ def start_full_empty_pairs(
     The two streams meet on map cell and time slot, never on the contract alone, and the
     watermark drops their state as soon as no partner can arrive any more.
     """
+    ship_with_tasks(__name__)
     bikes, stands = F.col("available_bikes"), F.col("available_bike_stands")
     usable = is_open() & is_valid_position(F.col("position"))
 
@@ -68,7 +73,8 @@ def start_full_empty_pairs(
             F.col("ts").alias(f"{kind}_ts"),
             "position.*",
         )
-        return run.watermarked(rows, f"{kind}_ts", lateness).dropDuplicates()
+        folded = rows.mapInArrow(_fold_copies, rows.schema)
+        return run.watermarked(folded, f"{kind}_ts", lateness).dropDuplicates()
 
     # One side is copied into the time slots it can reach, the other into the map cells.
     slot = 2 * seconds
@@ -86,3 +92,10 @@ def start_full_empty_pairs(
     distinct = matches.withColumn("full_ts", run.plain_time("full_ts")).dropDuplicates()
     pairs = distinct.withColumn("empty_ts", run.plain_time("empty_ts"))
     return run.append(pairs, store, FULL_EMPTY_PAIRS, key, flush=False)
+
+
+def _fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop repeats before the shuffle. A stream's own deduplication sends all to one task."""
+    for batch in batches:
+        copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from copies.aggregate([]).to_batches()

@@ -35,6 +35,7 @@ def test_poll_time_is_read_strictly(spark):
     stamps = [f"{year:04d}{month:02d}{day:02d}_235959" for year, month, day in dates]
     stamps += [f"20250330_{clock}" for clock in ("023000", "240000", "126000", "120060", "12000")]
     stamps += ["", "n/a", " 20250330_120000", "20250330_120000\n", "20250330T120000"]
+    stamps += ["20250330_12000 ", "20250330_1200_0", "20250330_1200.0", "-0250330_120000"]
     stamps += ["+0250330_120000", "٢٠٢٥0330_120000"]
     timed = with_poll_time(frame(spark, zip(stamps), "collection_timestamp string"))
     read = dict(tuples(timed.withColumn("ts", F.unix_seconds("ts"))))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import pairwise, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from dockpulse.functions.geo import EARTH_RADIUS_METRES
 from dockpulse.operators.components import with_component
@@ -29,7 +30,7 @@ def metres(a, b):
     return 2 * EARTH_RADIUS_METRES * math.asin(math.sqrt(min(1, haversine)))
 
 
-def stations_round_the_globe():
+def worldwide_stations():
     """Crowds at the poles, on the date line and on one spot, and outposts far from all."""
     rng = random.Random(3)
     spots = [(90.0, 0.0), (-90.0, 77.0), (3.0, 180.0), (3.0, -180.0)] + [(45.0, 5.0)] * 12
@@ -55,6 +56,11 @@ def town(stations, seed):
     return [("Aven", number, degrees(), degrees(), rng.choice(sizes)) for number in range(stations)]
 
 
+def imbalances(data_dir):
+    rows = run_sql(geography.IMBALANCES_SQL, data_dir).to_pylist()
+    return sorted(tuple(row.values()) for row in rows)
+
+
 def transfers_one_by_one(stations):
     left = {station: abs(station[4]) for station in stations}
     pairs = [
@@ -71,7 +77,7 @@ def transfers_one_by_one(stations):
 
 @pytest.mark.parametrize("reach", [0, 500, 3_000_000, 25_000_000])
 def test_the_grid_finds_every_pair_in_reach_once(spark, reach):
-    stations = stations_round_the_globe()
+    stations = worldwide_stations()
     placed = frame(spark, stations, PLACED)
     others = placed.withColumnRenamed("stationcode", "other")
     found = pairs_within(placed, others, reach, ["contract"])
@@ -83,7 +89,7 @@ def test_the_grid_finds_every_pair_in_reach_once(spark, reach):
 
 
 def test_the_nearest_stations_are_found_however_far_they_are(spark):
-    stations, expected = stations_round_the_globe(), []
+    stations, expected = worldwide_stations(), []
     for a in stations:
         others = [b for b in stations if b[0] == a[0] and b != a]
         nearest = sorted((round(metres(a, b), 3), b[1]) for b in others)[:5]
@@ -107,13 +113,34 @@ def test_parallel_transfers_equal_one_sequential_sweep(spark):
     assert tuples(planned) == sorted(transfers_one_by_one(stations))
 
 
+def test_crowds_on_one_spot_are_settled_as_the_sweep_would_settle_them(spark):
+    hair = 1e-9
+    spots = [(45.0, 45.0), (45.002, 45.0), (45.02, 45.02), (45.02 + hair, 45.02)]
+    stations = [
+        (*station[:2], *spots[index % 4], station[4]) if index % 5 else station
+        for index, station in enumerate(town(200, seed=6))
+    ]
+    planned = transfer_plan(frame(spark, stations, IMBALANCE)).drop("metres")
+    assert tuples(planned) == sorted(transfers_one_by_one(stations))
+
+
+def test_a_huge_crowd_is_settled_without_pairing_it_up(spark):
+    crowd = [("Aven", number, 45.0, 5.0, 3 if number % 2 else -2) for number in range(60_000)]
+    planned = transfer_plan(frame(spark, crowd, IMBALANCE))
+    assert planned.groupBy().sum("bikes_moved").first()[0] == 60_000
+
+
 @pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables"])
 def test_the_transfer_plan_starts_from_each_station_s_latest_reading(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    imbalances = run_sql(geography.IMBALANCES_SQL, data_dir)
-    stations = [tuple(row.values()) for row in imbalances.to_pylist()]
     planned = tuples(geography.rebalancing_plan(spark, data_dir).drop("metres"))
-    assert planned and planned == sorted(transfers_one_by_one(stations))
+    assert planned and planned == sorted(transfers_one_by_one(imbalances(data_dir)))
+
+
+def test_tours_serve_stations_at_the_pole_and_on_the_date_line(spark, awkward_tables):
+    stops = geography.rebalancing_truck_routes(spark, awkward_tables)
+    moved = stops.groupBy("contract", "stationcode").agg(F.sum(stops.bikes_loaded * stops.trips))
+    assert tuples(moved) == [(*row[:2], row[4]) for row in imbalances(awkward_tables) if row[4]]
 
 
 def test_tours_balance_every_station_within_the_truck_s_limits(spark):

@@ -13,6 +13,7 @@ from dockpulse.models.forecast import forecast_bikes, predict_empty
 from dockpulse.models.imputation import impute_hours
 from dockpulse.models.outlook import STATES, state_outlook
 from dockpulse.operators.readings import hourly_values, readings
+from dockpulse.operators.series import service_level_daily
 from dockpulse.plans.learning import TEST_FROM
 from dockpulse.sources.scratch import materialize
 from dockpulse.sources.tables import read_snapshots
@@ -92,6 +93,14 @@ def test_a_forecast_knows_nothing_of_its_own_hour_or_later_ones(hourly, model, o
     assert_same_table(honest, misled)
 
 
+@pytest.mark.parametrize("model", [forecast_bikes, predict_empty])
+def test_patchy_series_are_scored_wherever_an_hour_follows_another(awkward_readings, model):
+    hours = hourly_values(awkward_readings)
+    scored = table(model(hours, TEST_FROM))
+    assert keys(scored) == keys(hours_to_score(hours))
+    assert scored.notna().all(axis=None)
+
+
 @pytest.mark.parametrize("test_from", [at(0), at(60 * 100)], ids=["untrained", "trained"])
 def test_forecasts_stay_in_range_without_history_and_with_absurd_counts(spark, test_from):
     sound = [("Aven", 1, at(60 * hour), hour % 5, 9) for hour in range(120)]
@@ -183,6 +192,14 @@ def test_lost_rentals_match_the_riders_who_were_turned_away(spark):
     assert (days.lost_returns == 0).all()
 
 
+def test_demand_is_lost_only_in_the_time_that_a_station_was_blocked(awkward_readings):
+    days = unmet_demand(awkward_readings)
+    blocked = [*STATION, "service_date", "empty_seconds", "full_seconds"]
+    assert_same_table(days.select(blocked), service_level_daily(awkward_readings).select(blocked))
+    assert days.where("lost_rentals < 0 OR (lost_rentals > 0 AND empty_seconds = 0)").isEmpty()
+    assert days.where("lost_returns < 0 OR (lost_returns > 0 AND full_seconds = 0)").isEmpty()
+
+
 def test_a_station_that_never_served_has_no_estimate(spark):
     rows = [("Aven", 1, at(minutes), 0, 9) for minutes in (0, 15)]
     days = unmet_demand(frame(spark, rows, READING))
