@@ -162,7 +162,7 @@ def _store(args: Namespace) -> Store:
 
 
 def _run(args: Namespace) -> StreamRun:
-    return StreamRun(args.checkpoint, args.interval)
+    return StreamRun(args.checkpoint, args.interval, partitions=args.partitions)
 
 
 def _parser() -> ArgumentParser:
@@ -260,6 +260,7 @@ def _checkpoint_option(parser: ArgumentParser) -> None:
 def _stream_options(parser: ArgumentParser) -> None:
     _checkpoint_option(parser)
     parser.add_argument("--interval", help="run live at this pace, like '1 minute'; else run once")
+    parser.add_argument("--partitions", type=int, help="state partitions; fixed by the first run")
 
 
 def _key_value(text: str) -> tuple[str, str]:

@@ -73,9 +73,8 @@ def kpi_latest(windows: DataFrame, max_age_seconds: int = HALF_HOUR) -> DataFram
     Of two copies of a window the one written last counts, so ``windows`` needs ``object_id``.
     """
     known = windows.dropna(subset=["stationcode", "name", "window_start"])
-    start = F.unix_micros("window_start")
-    newest_start = known.agg(F.max(start)).scalar()
-    recent = known.where(start >= newest_start - max_age_seconds * 1_000_000)
+    oldest_start = F.max("window_start") - F.expr(f"INTERVAL {max_age_seconds} SECONDS")
+    recent = known.where(F.col("window_start") >= known.agg(oldest_start).scalar())
     newest = keep_greatest(recent, ["stationcode", "name"], ["window_start", "object_id"])
     return tally(newest).agg(
         F.max("window_start").alias("as_of"), F.count("*").alias("stations"), *_stock_tiles()

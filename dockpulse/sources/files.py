@@ -25,6 +25,10 @@ class Folder:
         """Whether the folder is there."""
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file instead."""
+        return self._fs.isFile(self._path)
+
     def create(self) -> Folder:
         """Make the folder and its parents, unless they are there."""
         self._fs.mkdirs(self._path)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse import schemas
+from dockpulse.sources.files import Folder
 
 SCHEMAS = {
     "station_snapshots": schemas.SNAPSHOT,
@@ -19,8 +20,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table, read with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """A whole table with its fixed columns, however it is partitioned into folders."""
+    schema = SCHEMAS[name]
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).selectExpr(schema.names)
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,5 +32,8 @@ def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table's files as a stream, read in place."""
-    # A file stream takes a folder or a pattern, but no single file: the braces make a pattern.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    path = table_path(data_dir, name)
+    if Folder(spark, path).is_file():
+        # A file stream takes a folder or a pattern, but no single file: braces make a pattern.
+        path = table_path(data_dir, f"{{{name}}}")
+    return spark.readStream.schema(SCHEMAS[name]).parquet(path).selectExpr(SCHEMAS[name].names)

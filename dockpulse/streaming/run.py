@@ -22,6 +22,9 @@ STATE_ON_DISK = {
 # ends before that task has its turn, so each of its restarts would replay the job's whole past.
 _WHEN_LIVE = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 
+# Streams read many small files. Weighing each as 4 MB, as Spark does, packs tasks poorly.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "1m"}
+
 _BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 # Folds a busy station's rows into sessions before they are shuffled to its state.
 _LOCAL_SESSIONS = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
@@ -104,7 +107,7 @@ class StreamRun:
     def _start(
         self, spark: SparkSession, writer: DataStreamWriter, *, flush: bool
     ) -> StreamingQuery:
-        defaults = {**(_WHEN_LIVE if self.interval else {}), **self.defaults}
+        defaults = {**_SMALL_FILES, **(_WHEN_LIVE if self.interval else {}), **self.defaults}
         settings = {key: spark.conf.get(key, value) for key, value in defaults.items()}
         settings |= {_BATCHES_WITHOUT_DATA: str(flush).lower(), _LOCAL_SESSIONS: "true"}
         if self.partitions:

@@ -1,7 +1,11 @@
 """Every plan against the SQL that states its result, on ordinary, awkward and empty tables."""
 
+from functools import partial
+from pathlib import Path
+
 import pytest
 
+from dockpulse.jobs.upkeep import compact
 from dockpulse.plans import (
     availability,
     batch,
@@ -14,6 +18,8 @@ from dockpulse.plans import (
     upkeep,
 )
 from dockpulse.plans.catalog import PLANS
+from dockpulse.session import side_by_side
+from dockpulse.sources.tables import read_snapshots, table_path
 from tests.compare import assert_same_table, run_sql
 
 STATEMENTS = {
@@ -89,11 +95,30 @@ STATEMENTS = {
 WITHOUT_STATEMENT = [plan for plan in PLANS.values() if plan not in STATEMENTS]
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "awkward_tables", "empty_tables"])
 @pytest.mark.parametrize("plan", STATEMENTS)
-def test_plan_returns_what_its_statement_says(spark, request, plan, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_table(plan(spark, data_dir), run_sql(STATEMENTS[plan], data_dir))
+def test_plan_returns_what_its_statement_says(
+    spark, small_tables, awkward_tables, empty_tables, plan
+):
+    def compare(data_dir):
+        assert_same_table(plan(spark, data_dir), run_sql(STATEMENTS[plan], data_dir))
+
+    folders = (small_tables, awkward_tables, empty_tables)
+    side_by_side(spark, *(partial(compare, data_dir) for data_dir in folders))
+
+
+@pytest.mark.parametrize(
+    "plan", [availability.station_flows, streams.clean_stream, streams.stream_latest_state]
+)
+def test_plan_runs_over_an_archive_that_compaction_wrote(spark, small_tables, tmp_path, plan):
+    compacted, plain = (str(tmp_path / name) for name in ("compacted", "plain"))
+    compact(read_snapshots(spark, small_tables), table_path(compacted, "station_snapshots"))
+    read_snapshots(spark, compacted).write.parquet(table_path(plain, "station_snapshots"))
+    assert_same_table(plan(spark, compacted), plan(spark, plain))
+
+
+def test_every_plan_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "plans.md").read_text(encoding="utf-8")
+    assert [name for name in PLANS if f"`{name}`" not in guide] == []
 
 
 @pytest.mark.parametrize("plan", WITHOUT_STATEMENT)
