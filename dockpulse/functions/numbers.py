@@ -18,8 +18,8 @@ def finite_number(value: Column, data_type: DataType) -> Column:
     else:
         text = value.cast("string")
         number = F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
-    # Zero times an infinity is NaN, which folds both cases into one test.
-    return F.nanvl(number + 0.0 * number, F.lit(None))
+    # An infinity less itself is NaN, which folds both cases into one test.
+    return F.nanvl(number + (number - number), F.lit(None))
 
 
 def whole_units(total: Column) -> Column:

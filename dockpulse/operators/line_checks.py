@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
 from dockpulse.functions.geo import is_valid_position
-from dockpulse.functions.json_text import is_blank, json_type, tag_strings, untagged, with_parsed
+from dockpulse.functions.json_text import (
+    is_blank,
+    json_type,
+    tag_strings,
+    untagged,
+    with_parsed,
+    with_shape,
+)
 from dockpulse.functions.numbers import INT_MAX
 from dockpulse.functions.times import with_poll_time
 from dockpulse.schemas import STATION_RECORD
@@ -39,15 +46,18 @@ def schema_profile(lines: DataFrame) -> DataFrame:
 
     Fields are the keys of a line's object and of the objects directly below it. ``merged_type``
     is the type that a reader would need for the field over the whole lake.
+
+    Most lines have one of a few shapes, so only one line of each shape is taken apart.
     """
-    filled = lines.where(~is_blank(F.col("line")))
-    parsed = with_parsed(filled, "members", tag_strings(F.col("line")), _MEMBERS)
-    corrupt = F.array(_field(F.lit(CORRUPT_FIELD), F.lit("string")))
-    fields = parsed.select(
-        "contract", "landed_at", F.inline(F.coalesce(_fields(F.col("members")), corrupt))
+    filled = with_shape(lines.where(~is_blank(F.col("line"))), "shape", F.col("line"))
+    examples = filled.groupBy("contract", "shape").agg(
+        F.min("line").alias("line"), F.count("*").alias("lines"), F.min("landed_at").alias("since")
     )
+    parsed = with_parsed(examples, "members", tag_strings(F.col("line")), _MEMBERS)
+    corrupt = F.array(_field(F.lit(CORRUPT_FIELD), F.lit("string")))
+    fields = parsed.select("*", F.inline(F.coalesce(_fields(F.col("members")), corrupt)))
     seen = fields.groupBy("contract", "field", "json_type").agg(
-        F.count("*").alias("n_lines"), F.min("landed_at").alias("first_landed_at")
+        F.sum("lines").alias("n_lines"), F.min("since").alias("first_landed_at")
     )
     types = F.sort_array(
         F.collect_set(F.nullif("json_type", F.lit("null"))).over(Window.partitionBy("field"))

@@ -183,7 +183,9 @@ def rolling_anomalies(
         F.sqrt(F.try_divide(spread.cast("double"), n * (n - 1))).alias("stddev_bikes"),
     )
     z = F.try_divide(F.col("bikes") - F.col("mean_bikes"), "stddev_bikes")
-    return described.withColumn("z", z).where(F.round(F.abs("z"), 6) > max_z)
+    # Rounding is slow, so the plain comparison goes first.
+    far = (F.abs("z") > max_z - 1e-6) & (F.round(F.abs("z"), 6) > max_z)
+    return described.withColumn("z", z).where(far)
 
 
 def _steps(readings: DataFrame) -> DataFrame:

@@ -58,6 +58,12 @@ def on_all_cores(scan: DataFrame, *keep_together: Column | str) -> DataFrame:
     return scan.repartition(cores, *(keep_together or [F.monotonically_increasing_id()]))
 
 
+def cache_bytes(spark: SparkSession) -> int:
+    """How much the smallest executor can cache on its heap; 0 while none has reported."""
+    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    return min((executor.totalOnHeapStorageMemory() for executor in executors), default=0)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

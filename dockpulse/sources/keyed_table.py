@@ -13,6 +13,9 @@ SHARD = "shard"
 # Days share a folder only if they are years apart, and stray dates cannot multiply the folders.
 DAY_SHARDS = 2048
 
+# A task writes one file per shard that it holds. Beyond this many, a shuffle is the lesser cost.
+_SHARDS_PER_TASK = 4
+
 
 def day_shard(day_number: Column) -> Column:
     """The folder for a day, counted from the epoch."""
@@ -26,10 +29,9 @@ def read_shards(folder: Folder, schema: StructType) -> DataFrame:
     return folder.spark.read.schema(sharded).parquet(folder.path)
 
 
-def read_touched_shards(folder: Folder, changes: DataFrame) -> DataFrame:
-    """The stored rows of just those shards, at most ``DAY_SHARDS``, that ``changes`` name."""
-    touched = [row[SHARD] for row in changes.select(SHARD).distinct().collect()]
-    return read_shards(folder, changes.schema).where(F.col(SHARD).isin(touched))
+def touched_shards(changes: DataFrame, shard: Column) -> list[int]:
+    """The numbers of the shards, at most ``DAY_SHARDS``, in which ``changes`` fall."""
+    return [number for (number,) in changes.select(shard).distinct().collect()]
 
 
 class KeyedTable:
@@ -72,13 +74,12 @@ class KeyedTable:
         self._publish_staged(changes.schema)
         if self.has_loaded(load_id):
             return
-        if shard is None:
-            merged = combine(self.read(changes.schema).unionByName(changes))
-            merged = merged.withColumn(SHARD, F.lit(0))
-        else:
-            stored = read_touched_shards(self._rows, changes.withColumn(SHARD, shard))
-            merged = combine(stored.drop(SHARD).unionByName(changes))
-            merged = merged.withColumn(SHARD, shard).hint("rebalance", SHARD)
+        touched = [0] if shard is None else touched_shards(changes, shard)
+        stored = read_shards(self._rows, changes.schema).where(F.col(SHARD).isin(touched))
+        merged = combine(stored.drop(SHARD).unionByName(changes))
+        merged = merged.withColumn(SHARD, F.lit(0) if shard is None else shard)
+        if len(touched) > _SHARDS_PER_TASK:
+            merged = merged.hint("rebalance", SHARD)
         merged.write.mode("overwrite").parquet(self._staged.path)
         (self._staged_load / load_id).create()
         self._publish_staged(changes.schema)

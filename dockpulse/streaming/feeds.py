@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockpulse.functions.times import DAY
 from dockpulse.operators.clean import clean_feed
 from dockpulse.sources.files import Folder, append_once
-from dockpulse.sources.keyed_table import SHARD, day_shard, read_shards, read_touched_shards
+from dockpulse.sources.keyed_table import SHARD, day_shard, read_shards, touched_shards
 from dockpulse.sources.store import Store
 from dockpulse.streaming.run import StartedJob, StreamRun
 
@@ -38,7 +38,8 @@ def start_terminal_updates(records: DataFrame, path: str, run: StreamRun) -> Sta
 
     def append_new(batch: DataFrame, load_id: str) -> None:
         def write(staging: str) -> None:
-            known = read_touched_shards(table, batch).withColumn("known", F.lit(True))
+            touched = F.col(SHARD).isin(touched_shards(batch, F.col(SHARD)))
+            known = read_shards(table, batch.schema).where(touched).withColumn("known", F.lit(True))
             offered = known.unionByName(batch.withColumn("known", F.lit(False)))
             # Grouping, unlike an anti join, folds a report's copies before the shuffle.
             distinct = offered.groupBy(*batch.columns).agg(F.max("known").alias("known"))

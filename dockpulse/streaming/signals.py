@@ -1,8 +1,5 @@
 """Streams that flag snapshots as they come: unusual stock, and lopsided neighbours."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +9,6 @@ from dockpulse.operators.proximity import pairs_within
 from dockpulse.operators.readings import is_open, sightings
 from dockpulse.operators.windows import LATENESS, load_windows
 from dockpulse.schemas import STATION
-from dockpulse.session import ship_with_tasks
 from dockpulse.sources.scratch import materialize
 from dockpulse.sources.store import Store
 from dockpulse.streaming.run import StartedJob, StreamRun
@@ -20,6 +16,9 @@ from dockpulse.streaming.run import StartedJob, StreamRun
 BASELINE_DEVIATIONS = "baseline_deviations"
 FULL_EMPTY_PAIRS = "full_empty_pairs"
 
+# A stream drops duplicates only after the shuffle, so a row's copies are split this many ways.
+_SALTS = 32
+
 
 def start_baseline_deviations(
     records: DataFrame,
@@ -42,7 +41,9 @@ def start_baseline_deviations(
     live = sightings(records).where(F.col("available_bikes") >= 0)
     matched = live.withColumn("hour", utc_hour("ts")).join(materialize(usual.dropna()), key)
     deviation = F.col("available_bikes") - F.col("baseline")
-    flagged = matched.where(F.round(F.abs(deviation), 6) >= threshold).select(
+    # Rounding is slow, so the plain comparison goes first.
+    far = (F.abs(deviation) > threshold - 1e-6) & (F.round(F.abs(deviation), 6) >= threshold)
+    flagged = matched.where(far).select(
         *STATION, "name", "ts", "available_bikes", "baseline", deviation.alias("deviation")
     )
     return run.append(flagged, store, BASELINE_DEVIATIONS)
@@ -62,7 +63,6 @@ def start_full_empty_pairs(
     The two streams meet on map cell and time slot, never on the contract alone, and the
     watermark drops their state as soon as no partner can arrive any more.
     """
-    ship_with_tasks(__name__)
     bikes, stands = F.col("available_bikes"), F.col("available_bike_stands")
     usable = is_open() & is_valid_position(F.col("position"))
 
@@ -73,8 +73,8 @@ def start_full_empty_pairs(
             F.col("ts").alias(f"{kind}_ts"),
             "position.*",
         )
-        folded = rows.mapInArrow(_fold_copies, rows.schema)
-        return run.watermarked(folded, f"{kind}_ts", lateness).dropDuplicates()
+        salted = rows.withColumn("salt", F.spark_partition_id() % _SALTS)
+        return run.watermarked(salted, f"{kind}_ts", lateness).dropDuplicates().drop("salt")
 
     # One side is copied into the time slots it can reach, the other into the map cells.
     slot = 2 * seconds
@@ -88,14 +88,7 @@ def start_full_empty_pairs(
     near = pairs_within(full, empty, metres, ["contract", "slot"])
     key = ["contract", "empty_station", "empty_ts", "full_station", "full_ts"]
     matches = near.where(in_time & differ).select(*key)
-    # A station seen at two positions at once matches twice. Dropping that needs one event time.
+    # A row matches once per salt and position. Dropping those repeats needs a single event time.
     distinct = matches.withColumn("full_ts", run.plain_time("full_ts")).dropDuplicates()
     pairs = distinct.withColumn("empty_ts", run.plain_time("empty_ts"))
     return run.append(pairs, store, FULL_EMPTY_PAIRS, key, flush=False)
-
-
-def _fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop repeats before the shuffle. A stream's own deduplication sends all to one task."""
-    for batch in batches:
-        copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-        yield from copies.aggregate([]).to_batches()

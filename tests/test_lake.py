@@ -112,6 +112,13 @@ def test_the_profile_takes_the_last_of_a_repeated_key_and_merges_types(spark):
     ]
 
 
+def test_lines_that_only_look_alike_are_profiled_apart(spark):
+    long = "1" * 20
+    lines = ['{"n":1}', '{"n":2}', '{"n":3} x', '{"n":4.0}', f'{{"n":{long}}}', f'{{"n":{long}.0}}']
+    profile = schema_profile(frame(spark, [{"line": line} for line in lines], LAKE_LINE))
+    assert tuples(profile, "json_type", "n_lines") == [("double", 2), ("integer", 3), ("string", 1)]
+
+
 def test_compaction_keeps_first_copies_and_replaces_only_its_own_days(spark, table_path):
     monday = [
         snapshot(0, 1, position=None),
