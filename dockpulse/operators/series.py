@@ -1,4 +1,7 @@
-"""What happens at a station over time. Every function here takes the station readings."""
+"""What happens at a station over time. Every function here takes the station readings.
+
+A total that absurd counts push beyond 64 bits is null, so that one such row stops no job.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,8 +58,8 @@ def fleet_in_use(readings: DataFrame) -> DataFrame:
     by_mark = grid_fill(readings).groupBy("contract", "mark")
     docked = by_mark.agg(
         F.count("*").alias("stations"),
-        F.sum("bikes").alias("docked_bikes"),
-        F.sum("stands").alias("free_stands"),
+        F.try_sum("bikes").alias("docked_bikes"),
+        F.try_sum("stands").alias("free_stands"),
     )
     peak = F.max("docked_bikes").over(Window.partitionBy("contract", utc_date("mark")))
     return docked.withColumn("bikes_away", peak - F.col("docked_bikes"))
@@ -88,12 +91,12 @@ def hourly_flows(readings: DataFrame) -> DataFrame:
     by_hour = _steps(readings).groupBy(
         *STATION, "block", period_start("ts", HOUR).alias("hour_start")
     )
-    return by_hour.agg(
+    flows = by_hour.agg(
         F.count("*").alias("n_steps"),
-        sum_where(change < 0, -change).alias("pickups"),
-        sum_where(change > 0, change).alias("returns"),
-        F.sum(change).alias("net_change"),
-    ).drop("block")
+        F.try_sum(F.greatest(-change, F.lit(0))).alias("pickups"),
+        F.try_sum(F.greatest(change, F.lit(0))).alias("returns"),
+    )
+    return flows.withColumn("net_change", F.col("returns") - F.col("pickups")).drop("block")
 
 
 def rebalancing_events(readings: DataFrame, min_jump: int = TRUCK_JUMP) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams that remember: alerts, pairs, terminal updates and live tables."""
 
 import random
+from dataclasses import replace
 from datetime import timedelta
 from itertools import pairwise
 
@@ -81,6 +82,17 @@ def test_rows_of_different_deliveries_pair_up_once(spark, lake, store, run):
     assert tuples(pairs) == [("Aven", 1, at(15), 2, at(5)), ("Aven", 1, at(15), 3, at(25))]
 
 
+def test_the_pair_stream_forgets_rows_that_can_find_no_more_partners(spark, lake, store, run):
+    on_heap, state_rows = replace(run, defaults={}), []
+    for minutes in range(0, 600, 120):
+        land(spark, lake, snapshot(minutes, 0), snapshot(minutes, 9, 0, number=2))
+        job = start_full_empty_pairs(stream_lake(spark, lake), store, on_heap)
+        pairs = job.result()
+        state_rows.append(sum(step.numRowsTotal for step in job.query.lastProgress.stateOperators))
+    assert pairs.count() == 5
+    assert 0 < state_rows[-1] <= state_rows[-3]
+
+
 def test_an_update_is_stored_once_however_late_it_is_repeated(deliver, run):
     report = snapshot(0, None)
     deliver(start_terminal_updates, report, report)

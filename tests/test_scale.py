@@ -1,6 +1,7 @@
 """What the plans must look like, and how they must spread a hot station, to hold at scale."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +9,12 @@ from pyspark.sql import functions as F
 from dockpulse.operators.readings import readings
 from dockpulse.operators.timeline import with_previous
 from dockpulse.plans import availability, dashboard, geography, quality, upkeep
-from dockpulse.session import on_all_cores
+from dockpulse.schemas import SNAPSHOT, WINDOW_MEAN
+from dockpulse.session import on_all_cores, session_settings
 from dockpulse.sources.tables import read_snapshots
+from dockpulse.streaming.signals import start_baseline_deviations
 from tests.compare import assert_same_table, run_sql
+from tests.rows import at, frame, snapshot, snapshots
 from tests.test_plans import STATEMENTS
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -97,6 +101,24 @@ def test_a_station_with_all_the_rows_is_spread_over_the_tasks(spark):
     assert tasks.value_counts(normalize=True).max() < 1 / 3
 
 
+def test_a_baseline_too_large_to_broadcast_still_splits_a_hot_station(
+    spark, store, run, table_path, capsys
+):
+    hub = snapshots(spark, *(snapshot(0, 30 + extra) for extra in range(4000)))
+    hub.repartition(4).write.parquet(table_path)
+    documents = frame(spark, [((at(0), at(10)), 1, "Quay", 5.0, 5.0)], WINDOW_MEAN)
+    arrivals = spark.readStream.schema(SNAPSHOT).parquet(table_path)
+    tiny_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, tiny_tasks):
+        job = start_baseline_deviations(arrivals, documents, store, replace(run, partitions=7))
+    assert job.result().count() == 4000
+    job.query.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_only_a_scan_with_too_few_splits_is_spread(spark, small_tables):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(100, numPartitions=cores)
