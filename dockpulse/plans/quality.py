@@ -53,11 +53,14 @@ def watermark_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATE_ROWS_SQL = f"""
 WITH {sql.SNAPSHOTS},
+arrivals AS (
+  SELECT contract, landed_at, max(max(ts)) OVER (
+    PARTITION BY contract ORDER BY landed_at
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+  FROM snapshots GROUP BY contract, landed_at),
 late AS (
-  SELECT contract, date_diff('second', ts, max(ts) OVER (
-    PARTITION BY contract ORDER BY epoch_us(landed_at)
-    RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS lateness
-  FROM snapshots WHERE ts IS NOT NULL)
+  SELECT contract, date_diff('second', ts, newest_before) AS lateness
+  FROM snapshots JOIN arrivals USING (contract, landed_at) WHERE ts IS NOT NULL)
 SELECT contract, delay_minutes, count(*) AS n_rows,
        count(*) FILTER (lateness > 60 * delay_minutes) AS late_rows,
        late_rows / n_rows AS late_share
