@@ -65,7 +65,9 @@ def _batch(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stream the lake into a collection: by default the dashboard's sliding windows."""
-    return STORE_STREAMS[args.job](_arrivals(spark, args), _store(args), _run(args)).result()
+    start = STORE_STREAMS[args.job]
+    settings = _settings(start, args, "lateness", "length", "slide")
+    return start(_arrivals(spark, args), _store(args), _run(args), **settings).result()
 
 
 def _track(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -93,7 +95,8 @@ def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _chain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Take raw polls through lake, stream and store to the dashboard's time series."""
-    return chain.polls_to_series(_polls(spark, args), args.lake, _store(args), args.checkpoint)
+    run = StreamRun(args.checkpoint, partitions=args.partitions)
+    return chain.polls_to_series(_polls(spark, args), args.lake, _store(args), run)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -123,19 +126,24 @@ def _upsert(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _check_store(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Append the lake's names and counts to the store, and read them back."""
-    return upkeep.check_store(_records(spark, args), _store(args), appends=1)
+    """Append two probe rows to the store, and read them back."""
+    return upkeep.probe_store(spark, _store(args))
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a plan over a folder of archived tables, and store its result under the plan's name."""
     plan = PLANS[args.plan]
-    settings = {name: getattr(args, name) for name in ("contract", "station", "test_from")}
-    given = {name: value for name, value in settings.items() if value is not None}
-    unknown = given.keys() - inspect.signature(plan).parameters.keys()
+    settings = _settings(plan, args, "contract", "station", "test_from")
+    return _store(args).overwrite(plan(spark, args.tables, **settings), args.plan)
+
+
+def _settings(job: Callable, args: Namespace, *names: str) -> dict[str, object]:
+    """Those of the named options that were given. One that ``job`` does not take is an error."""
+    given = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
+    unknown = given.keys() - inspect.signature(job).parameters.keys()
     if unknown:
-        raise SystemExit(f"{args.plan} has no setting {', '.join(sorted(unknown))}")
-    return _store(args).overwrite(plan(spark, args.tables, **given), args.plan)
+        raise SystemExit(f"This job has no setting {', '.join(sorted(unknown))}")
+    return given
 
 
 def _polls(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -181,15 +189,19 @@ def _parser() -> ArgumentParser:
     command(_collect, _polls_options)
     command(_collect_stream, _polls_options, _table_option, _stream_options)
     command(_chain, _polls_options, _store_options, _checkpoint_option)
-    for job in (_batch, _backfill, _quarantine, _check_store):
+    for job in (_batch, _backfill, _quarantine):
         command(job, _lake_options, _store_options)
+    command(_check_store, _store_options)
     command(_compact, _lake_options, _table_option)
     command(_merge_stats, _lake_options, _table_option).add_argument(
         "days", nargs="+", type=date.fromisoformat, metavar="DAY", help="UTC date of arrival"
     )
-    command(_stream, _arrivals_options, _store_options, _stream_options).add_argument(
-        "job", nargs="?", choices=STORE_STREAMS, default="windows"
-    )
+
+    stream = command(_stream, _arrivals_options, _store_options, _stream_options)
+    stream.add_argument("job", nargs="?", choices=STORE_STREAMS, default="windows")
+    stream.add_argument("--lateness", help="how long to wait for late rows, like '10 minutes'")
+    stream.add_argument("--length", help="for windows: how long each lasts")
+    stream.add_argument("--slide", help="for windows: how often one starts")
     command(_track, _arrivals_options, _table_option, _stream_options).add_argument(
         "job", choices=TABLE_STREAMS
     )
@@ -255,12 +267,12 @@ def _table_option(parser: ArgumentParser) -> None:
 
 def _checkpoint_option(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="the job's folder on shared storage")
+    parser.add_argument("--partitions", type=int, help="state partitions; fixed by the first run")
 
 
 def _stream_options(parser: ArgumentParser) -> None:
     _checkpoint_option(parser)
     parser.add_argument("--interval", help="run live at this pace, like '1 minute'; else run once")
-    parser.add_argument("--partitions", type=int, help="state partitions; fixed by the first run")
 
 
 def _key_value(text: str) -> tuple[str, str]:

@@ -14,7 +14,7 @@ from dockpulse.operators.windows import sliding_means
 from dockpulse.session import side_by_side
 from dockpulse.sources.keyed_table import KeyedTable
 from dockpulse.sources.lake import read_lake
-from dockpulse.sources.scratch import materialize
+from dockpulse.sources.scratch import materialize, scratch_scope
 from dockpulse.sources.store import Store
 
 STATION_STATS = "station_stats"
@@ -40,12 +40,13 @@ def run_batch(
 ) -> StoredStats:
     """Replace the per-station and the global statistics, from one pass over the lake."""
     clean = clean_table(read_lake(spark, lake, contract, strict=strict))
-    totals = materialize(station_totals(clean))
-    stored = side_by_side(
-        spark,
-        lambda: store.overwrite(station_stats(totals).drop("n_rows"), STATION_STATS),
-        lambda: store.overwrite(capacity_stats(totals), CAPACITY_STATS),
-    )
+    with scratch_scope(spark):
+        totals = materialize(station_totals(clean))
+        stored = side_by_side(
+            spark,
+            lambda: store.overwrite(station_stats(totals).drop("n_rows"), STATION_STATS),
+            lambda: store.overwrite(capacity_stats(totals), CAPACITY_STATS),
+        )
     return StoredStats(*stored)
 
 
@@ -68,10 +69,11 @@ def merge_arrivals(snapshots: DataFrame, days: Sequence[date], table: KeyedTable
     """
     due = sorted({day for day in days if not table.has_loaded(day.isoformat())})
     if due:
-        increments = materialize(_daily_totals(snapshots, due[0], due[-1]))
-        for day in due:
-            increment = increments.where(F.col("day") == day).drop("day")
-            table.merge(increment, day.isoformat(), add_totals)
+        with scratch_scope(snapshots.sparkSession):
+            increments = materialize(_daily_totals(snapshots, due[0], due[-1]))
+            for day in due:
+                increment = increments.where(F.col("day") == day).drop("day")
+                table.merge(increment, day.isoformat(), add_totals)
     return station_stats(table.read(station_totals(clean_table(snapshots)).schema))
 
 

@@ -6,6 +6,7 @@ from dockpulse.jobs.collector import land_polls
 from dockpulse.operators.panels import occupancy_by_time, tally
 from dockpulse.operators.windows import load_windows
 from dockpulse.sources.lake import stream_lake
+from dockpulse.sources.scratch import ScratchFolder
 from dockpulse.sources.store import Store
 from dockpulse.streaming.aggregates import start_window_means
 from dockpulse.streaming.replay import replay_run
@@ -13,14 +14,15 @@ from dockpulse.streaming.run import StreamRun
 
 
 def polls_to_series(
-    polls: DataFrame, lake: str, store: Store, checkpoint: str, *, one_off: bool = False
+    polls: DataFrame, lake: str, store: Store, run: StreamRun | None = None
 ) -> DataFrame:
     """Land ``polls``, store the windows that became final, and return the dashboard's series.
 
-    Calling it again with newer polls carries on where the last call stopped. ``one_off`` says
-    that no more polls will follow, so that the stream's state can be sized to these.
+    With a finite ``run``, a later call with newer polls carries on where this one stopped.
+    Without, it is a one-off into a new lake and store, and the stream is sized to these polls.
     """
     spark, landed = polls.sparkSession, land_polls(polls, lake).records_written
-    run = replay_run(spark, checkpoint, landed) if one_off else StreamRun(checkpoint)
-    stored = start_window_means(stream_lake(spark, lake), store, run).result()
+    with ScratchFolder(spark) as checkpoint:
+        run = run or replay_run(spark, checkpoint.path, landed)
+        stored = start_window_means(stream_lake(spark, lake), store, run).result()
     return occupancy_by_time(tally(load_windows(stored)), count_stations=True)

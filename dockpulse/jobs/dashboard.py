@@ -1,5 +1,6 @@
 """The dashboard's data refresh: from the stored windows to one small table per panel."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from dockpulse.operators import panels
 from dockpulse.operators.windows import load_windows
 from dockpulse.session import side_by_side
-from dockpulse.sources.scratch import materialize
+from dockpulse.sources.scratch import materialize, scratch_scope
 from dockpulse.sources.store import Store
 
 _SHOWN_AS = {
@@ -23,30 +24,37 @@ def refresh(
 ) -> dict[str, DataFrame]:
     """Replace each panel's collection ``dashboard_<panel>``, and return the stored panels.
 
+    ``station`` narrows every panel except the station list.
+    """
+
+    def deliver(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return target.overwrite(build(), f"dashboard_{name}")
+
+    with scratch_scope(documents.sparkSession):
+        builders = _panel_builders(documents, station)
+        deliveries = (partial(deliver, name, build) for name, build in builders.items())
+        return dict(zip(builders, side_by_side(documents.sparkSession, *deliveries)))
+
+
+def _panel_builders(documents: DataFrame, station: str) -> dict[str, Callable[[], DataFrame]]:
+    """How to compute each panel.
+
     The documents are reduced to tallies per name, station and hour of day. Those serve five of
-    the panels, so only the time series and the preview read the documents again, each just its
-    own columns. ``station`` narrows every panel except the station list.
+    the panels, so only the time series and the preview read the documents again.
     """
     tallies = panels.tally(load_windows(documents))
     by_name = materialize(panels.add_up(tallies, "name", "stationcode", "hour"))
-    chosen = panels.choose_station(by_name, station)
-    sources = {
-        "stations": (panels.station_options, by_name),
-        "kpi": (panels.kpi_totals, chosen),
-        "time": (panels.occupancy_by_time, panels.choose_station(tallies, station)),
-        "top": (panels.top_stations, chosen),
-        "stack": (panels.stacked_long, chosen),
-        "heat": (panels.hour_heatmap, chosen),
-        "preview": (panels.raw_preview, panels.choose_station(documents, station)),
+    chosen = partial(panels.choose_station, station=station)
+    return {
+        "stations": lambda: panels.station_options(by_name),
+        "kpi": lambda: panels.kpi_totals(chosen(by_name)),
+        "time": lambda: panels.occupancy_by_time(chosen(tallies)),
+        "top": lambda: panels.top_stations(chosen(by_name)),
+        "stack": lambda: panels.stacked_long(chosen(by_name)),
+        "heat": lambda: panels.hour_heatmap(chosen(by_name)),
+        "preview": lambda: panels.raw_preview(chosen(documents)),
     }
 
-    def deliver(name: str) -> DataFrame:
-        panel, rows = sources[name]
-        return target.overwrite(panel(rows), f"dashboard_{name}")
-
-    stored = side_by_side(documents.sparkSession, *(partial(deliver, name) for name in sources))
-    return dict(zip(sources, stored))
-
 
 def shown_values(tables: dict[str, DataFrame]) -> DataFrame:
     """Every number on the tiles and charts of a :func:`refresh`, as one long table."""

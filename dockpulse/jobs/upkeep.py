@@ -1,6 +1,6 @@
 """Housekeeping for the lake and the store: quarantine, compaction and upserts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.functions.times import DAY, period, utc_date, with_poll_time
@@ -86,3 +86,9 @@ def check_store(records: DataFrame, store: Store, appends: int = 2) -> DataFrame
     for _ in range(appends):
         store.append(rows, STORE_CHECK)
     return store.read(records.sparkSession, STORE_CHECK, rows.schema)
+
+
+def probe_store(spark: SparkSession, store: Store) -> DataFrame:
+    """Try a store's address and permissions with two made-up rows, before any lake exists."""
+    rows = spark.createDataFrame([("Probe 1", 1), ("Probe 2", 2)], ["name", "available_bikes"])
+    return check_store(rows, store, appends=1)

@@ -66,10 +66,8 @@ FROM polls GROUP BY contract, hour_start"""
 
 def polls_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the polls through lake, stream and store, and return the dashboard's time series."""
-    polls = _polls(spark, data_dir)
-    with ScratchFolder(spark) as work:
-        lake, checkpoint = (work / "lake").path, (work / "checkpoint").path
-        return polls_to_series(polls, lake, scratch_store(spark), checkpoint, one_off=True)
+    with ScratchFolder(spark) as lake:
+        return polls_to_series(_polls(spark, data_dir), lake.path, scratch_store(spark))
 
 
 SERIES_FROM_POLLS_SQL = f"""

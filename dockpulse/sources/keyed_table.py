@@ -1,5 +1,6 @@
 """Upserts into a plain, partitioned Parquet table."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from dockpulse.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 SHARD = "shard"
 
 # Days share a folder only if they are years apart, and stray dates cannot multiply the folders.
@@ -73,6 +76,7 @@ class KeyedTable:
         """
         self._publish_staged(changes.schema)
         if self.has_loaded(load_id):
+            logger.info("Skipped load %s, which %s already holds", load_id, self._rows.path)
             return
         touched = [0] if shard is None else touched_shards(changes, shard)
         stored = read_shards(self._rows, changes.schema).where(F.col(SHARD).isin(touched))
@@ -88,6 +92,7 @@ class KeyedTable:
         for load_id in self._staged_load.subfolders():
             if not self.has_loaded(load_id):
                 writer = read_shards(self._staged, schema).write.partitionBy(SHARD)
-                writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+                writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 writer.parquet(self._rows.path)
                 (self._loads / load_id).create()
+                logger.info("Merged load %s into %s", load_id, self._rows.path)

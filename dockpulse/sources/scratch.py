@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dockpulse.session import side_by_side
 from dockpulse.sources.files import Folder
 
+_SCOPE: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+
 
 class ScratchFolder(Folder):
     """A new, empty folder on shared storage: the only kind that the library ever removes.
@@ -30,6 +33,7 @@ class ScratchFolder(Folder):
 
     def __exit__(self, *error: object) -> None:
         self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,13 +47,28 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized inside the block when it ends, for a job that stores its results.
+
+    A session that runs the job again and again then leaves nothing behind.
+    """
+    with ScratchFolder(spark) as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
     This cuts lineage in a way that survives the loss of executors. It also gives the optimizer
     the true size of the rows, so it broadcasts them only if they are under its threshold.
     """
-    path = (ScratchFolder(rows.sparkSession) / "rows").path
+    folder = _SCOPE.get() or ScratchFolder(rows.sparkSession)
+    path = (folder / uuid.uuid4().hex).path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -40,7 +40,7 @@ def shown_rows(spark, home, tmp_path, capsys):
         "WINDOWS": f"--store {home}/store",
         "STORE": f"--store {tmp_path}/store",
         "TABLE": f"--table {tmp_path}/table",
-        "CHECKPOINT": f"--checkpoint {tmp_path}/checkpoint",
+        "CHECKPOINT": f"--checkpoint {tmp_path}/checkpoint --partitions 2",
     }
 
     def shown_rows(line):
@@ -66,7 +66,9 @@ def test_polls_reach_the_dashboard(spark, home):
         ("batch LAKE STORE --store-format csv --store-option header=true", 2),
         ("backfill LAKE STORE", 16),
         ("quarantine LAKE STORE", 0),
-        ("check-store LAKE STORE", 8),
+        ("check-store STORE", 2),
+        ("stream LAKE STORE CHECKPOINT --length '1 hour' --slide '1 hour'", 2),
+        ("stream totals LAKE STORE CHECKPOINT --lateness '100 minutes'", 1),
         ("compact LAKE TABLE", 1),
         ("deviations LAKE WINDOWS CHECKPOINT --skip-clocks-ahead", 0),
         ("heatmap WINDOWS TABLE CHECKPOINT", 4),

@@ -102,7 +102,7 @@ def test_the_chain_carries_on_with_newer_polls(spark, lake, store, run):
     def series_after(minutes, bikes):
         body = json.dumps([{"number": 1, "available_bikes": bikes}])
         polls = frame(spark, [(minutes, "Aven", at(minutes), 200, body)], POLL)
-        series = polls_to_series(polls, lake, store, run.checkpoint)
+        series = polls_to_series(polls, lake, store, run)
         return tuples(series, "window_start", "stations", "avg_available_bikes")
 
     assert series_after(0, 2) == series_after(7, 4) == []

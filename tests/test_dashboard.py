@@ -1,5 +1,7 @@
 """The dashboard's rules for missing values, and its choice of station."""
 
+from pathlib import Path
+
 import pytest
 
 from dockpulse.jobs.dashboard import refresh, shown_values
@@ -49,6 +51,13 @@ def test_a_chosen_station_narrows_every_panel_but_the_list(spark, documents, sto
         assert set(tuples(shown[panel], "name")) == {("a",)}
 
 
+def test_a_refresh_leaves_no_scratch_files_behind(spark, documents, store):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    refresh(documents, store)
+    assert set(shared.iterdir()) == before
+
+
 def test_an_unknown_station_leaves_only_tiles_of_zero(documents, store):
     values = shown_values(refresh(documents, store, station="A"))
     assert tuples(values, "measure", "value") == [
