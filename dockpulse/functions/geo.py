@@ -50,6 +50,11 @@ def cartesian(lat: Column, lng: Column) -> dict[str, Column]:
     }
 
 
+def patch(lat: Column, lng: Column, metres: float) -> Column:
+    """A position's cube of space, small enough that all positions in it are within ``metres``."""
+    return F.array(*(F.floor(axis / (metres / 2)) for axis in cartesian(lat, lng).values()))
+
+
 def hilbert_index(lat: Column, lng: Column, bits: int = 24) -> Column:
     """A position's place along a Hilbert curve over the map: near places are near positions."""
     last_cell = 2**bits - 1

@@ -1,7 +1,7 @@
 """Forecasts for the coming hour, and the simple rules that they have to beat.
 
-Every function takes the stations' hourly values, learns from the hours before ``test_from``
-only, and scores the hours from then on.
+Every function takes the stations' hourly values. Those with a ``test_from`` learn from the hours
+before it only, and score the hours from then on beside what really happened.
 """
 
 from datetime import datetime
@@ -43,10 +43,43 @@ def backtest_baselines(hourly: DataFrame, test_from: datetime) -> DataFrame:
 
 
 def forecast_bikes(hourly: DataFrame, test_from: datetime) -> DataFrame:
-    """Forecast each station's mean bikes for an hour, from what is known when it starts.
+    """Forecast each station's mean bikes for an hour, from what is known when it starts."""
+    hours = _with_predicted(_hours_ahead(hourly, F.col("hour_start") >= F.lit(test_from)))
+    return hours.where("is_test").select(
+        *STATION, "hour_start", "previous", F.col("bikes").alias("actual"), "predicted"
+    )
 
-    One linear model for all stations learns how far the hour will lie from the last reading.
-    """
+
+def predict_empty(hourly: DataFrame, test_from: datetime) -> DataFrame:
+    """The chance that a station is found empty during an hour, from what is known at its start."""
+    hours = _with_probability(_hours_ahead(hourly, F.col("hour_start") >= F.lit(test_from)))
+    was_empty = (F.col("empty_share") > 0).alias("was_empty")
+    return hours.where("is_test").select(*STATION, "hour_start", was_empty, "probability")
+
+
+def coming_hour(hourly: DataFrame) -> DataFrame:
+    """Both forecasts for the hour after each station's last one, learned from all history."""
+    hour = F.col("hour_start")
+    is_last = hour == F.max(hour).over(Window.partitionBy(*STATION))
+    own_and_coming = F.when(is_last, F.lit([False, True])).otherwise(F.lit([False]))
+    # The coming hour starts as a copy of the last. Nothing reads a test hour's own values.
+    extended = (
+        hourly.withColumn("is_coming", own_and_coming)
+        .withColumn("is_coming", F.explode("is_coming"))
+        .withColumn("hour_start", F.expr("hour_start + INTERVAL 1 HOUR * int(is_coming)"))
+    )
+    hours = _with_probability(_with_predicted(_hours_ahead(extended, F.col("is_coming"))))
+    return hours.where("is_test").select(
+        *STATION,
+        "hour_start",
+        F.col("last").alias("bikes_now"),
+        F.col("predicted").alias("expected_bikes"),
+        F.col("probability").alias("empty_risk"),
+    )
+
+
+def _with_predicted(hours: DataFrame) -> DataFrame:
+    """One linear model for all stations learns how far an hour lies from the last reading."""
     last = F.col("last")
     features = [
         last - F.col("previous"),
@@ -57,21 +90,14 @@ def forecast_bikes(hourly: DataFrame, test_from: datetime) -> DataFrame:
         F.exp(-last / 2),
         F.exp(-F.col("room") / 2),
     ]
-    hours = with_features(_hours_ahead(hourly, test_from), features)
+    hours = with_features(hours, features)
     change = fit_linear(hours.where(~F.col("is_test")), F.col("bikes") - last)
-    predicted = F.greatest(last + F.least(change, "room"), F.lit(0.0))
-    return hours.where("is_test").select(
-        *STATION,
-        "hour_start",
-        "previous",
-        F.col("bikes").alias("actual"),
-        predicted.alias("predicted"),
-    )
+    return hours.withColumn("predicted", F.greatest(last + F.least(change, "room"), F.lit(0.0)))
 
 
-def predict_empty(hourly: DataFrame, test_from: datetime) -> DataFrame:
-    """The chance that a station is found empty during an hour, from what is known at its start."""
-    last, was_empty = F.col("last"), F.col("empty_share") > 0
+def _with_probability(hours: DataFrame) -> DataFrame:
+    """One logistic model for all stations learns how often an hour has a reading without bikes."""
+    last = F.col("last")
     expected = F.greatest(last + F.col("usual_change"), F.lit(0.0))
     features = [
         last == 0,
@@ -83,15 +109,13 @@ def predict_empty(hourly: DataFrame, test_from: datetime) -> DataFrame:
         F.col("day_type_change"),
         F.col("usually_empty"),
     ]
-    hours = with_features(_hours_ahead(hourly, test_from), features)
+    hours = with_features(hours, features)
     training = hours.where(~F.col("is_test"))
-    probability = fit_logistic(training, was_empty, fallback=0.9 * F.exp(-last))
-    return hours.where("is_test").select(
-        *STATION, "hour_start", was_empty.alias("was_empty"), probability.alias("probability")
-    )
+    probability = fit_logistic(training, F.col("empty_share") > 0, fallback=0.9 * F.exp(-last))
+    return hours.withColumn("probability", probability)
 
 
-def _hours_ahead(hourly: DataFrame, test_from: datetime) -> DataFrame:
+def _hours_ahead(hourly: DataFrame, is_test: Column) -> DataFrame:
     """The hours that directly follow another, each with what was known when it started.
 
     That is the end of the hour before, and the station's habits at this hour on training days.
@@ -103,7 +127,7 @@ def _hours_ahead(hourly: DataFrame, test_from: datetime) -> DataFrame:
         "previous_empty_share": _earlier("empty_share", station, HOUR),
         "last": _earlier("last_bikes", station, HOUR).cast("double"),
         "room": _earlier("last_stands", station, HOUR).cast("double"),
-        "is_test": F.col("hour_start") >= F.lit(test_from),
+        "is_test": is_test,
     }
     hours = hourly.withColumns(recent).dropna(subset="previous")
 

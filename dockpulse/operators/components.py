@@ -24,7 +24,8 @@ def with_component(nodes: DataFrame, edges: DataFrame, chunk_edges: int = CHUNK_
     """
     ship_with_tasks(__name__)
     ends = ["source", "target"]
-    ranged = materialize(edges.select(*ends)).repartitionByRange(*ends).sortWithinPartitions(*ends)
+    proper = materialize(edges.select(*ends).where("source != target"))
+    ranged = proper.repartitionByRange(*ends).sortWithinPartitions(*ends)
     members = materialize(
         ranged.mapInPandas(partial(_pieces, chunk_edges=chunk_edges), "node bigint, piece bigint")
     )

@@ -1,10 +1,12 @@
 """How stations relate to the stations within walking distance."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions.columns import by_hour_of_day
-from dockpulse.functions.geo import hilbert_index, millimetres
+from dockpulse.functions.geo import hilbert_index, millimetres, patch
 from dockpulse.functions.times import DAY, HOUR, period, period_start, seconds_between, utc_hour
 from dockpulse.operators.components import with_component
 from dockpulse.operators.numbering import with_ordered_id
@@ -92,7 +94,8 @@ def neighbour_correlation(
 def walkable_zones(positions: DataFrame, metres: float = SHORT_WALK_METRES) -> DataFrame:
     """Each station's zone: the stations it can reach by a chain of short walks.
 
-    The graph's nodes are spots, so many stations on one spot cost no more than one.
+    The graph's nodes are spots, so many stations on one spot cost no more than one. ``links``
+    counts the other stations within a single walk.
     """
     stations = materialize(positions)
     crowds = stations.groupBy(*SPOT).agg(
@@ -101,12 +104,10 @@ def walkable_zones(positions: DataFrame, metres: float = SHORT_WALK_METRES) -> D
     on_curve = crowds.withColumn("curve", hilbert_index(F.col("lat"), F.col("lng")))
     spots = with_ordered_id(on_curve, "node", ["contract", "curve"])
 
-    sources = spots.select(*SPOT, F.col("node").alias("source"))
-    targets = spots.select(*SPOT, F.col("node").alias("target"), "crowd")
-    walks = pairs_within(sources, targets, metres, ["contract"])
+    walks = materialize(_walks(spots, spots, metres, ["contract"]))
     links = walks.groupBy(F.col("source").alias("node")).agg((F.sum("crowd") - 1).alias("links"))
 
-    zoned = with_component(spots, walks.where(F.col("source") < F.col("target")))
+    zoned = with_component(spots, walks)
     zones = zoned.groupBy("component").agg(
         F.min("first_station").alias("zone_id"), F.sum("crowd").alias("zone_size")
     )
@@ -131,11 +132,12 @@ def shortage_areas(
     in_time = nodes.select(F.when(adjacent, F.lag("node").over(in_order)), "node").dropna()
 
     # One node speaks for its spot and hour; the others there are tied to it alone.
-    speakers = nodes.groupBy(*SPOT, "hour").agg(F.min("node").alias("source"))
-    in_space = pairs_within(speakers, nodes, metres, ["contract", "hour"]).select("source", "node")
-    edges = in_space.union(in_time).toDF("source", "target")
+    speakers = nodes.groupBy(*SPOT, "hour").agg(
+        F.min("node").alias("node"), F.count("*").alias("crowd")
+    )
+    in_space = _walks(nodes, speakers, metres, ["contract", "hour"]).select("source", "target")
 
-    members = with_component(nodes, edges.where(F.col("source") < F.col("target")))
+    members = with_component(nodes, in_space.union(in_time))
     areas = members.groupBy("contract", "component").agg(
         F.min("hour").alias("first_hour"),
         F.min_by("stationcode", "node").alias("first_station"),
@@ -144,3 +146,15 @@ def shortage_areas(
         F.count("*").alias("station_hours"),
     )
     return areas.drop("component")
+
+
+def _walks(nodes: DataFrame, spots: DataFrame, metres: float, on: Sequence[str]) -> DataFrame:
+    """One edge from each node into each patch in reach, with the ``crowd`` it reaches there.
+
+    All spots of a patch reach each other, so one edge connects as much as all would. A node has
+    a few dozen at most, however dense its surroundings.
+    """
+    sources = nodes.select(*on, "lat", "lng", F.col("node").alias("source"))
+    targets = spots.withColumn("patch", patch(F.col("lat"), F.col("lng"), metres))
+    by_patch = pairs_within(sources, targets, metres, on).groupBy("source", "patch")
+    return by_patch.agg(F.min("node").alias("target"), F.sum("crowd").alias("crowd")).drop("patch")

@@ -56,6 +56,11 @@ def predict_empty_next_hour(
     return forecast.predict_empty(hourly_values(_readings(spark, data_dir)), test_from)
 
 
+def coming_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's expected bikes and risk of running empty in the hour after its last poll."""
+    return forecast.coming_hour(hourly_values(_readings(spark, data_dir)))
+
+
 def impute_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each station's missing hours, holding out every tenth hour to show the error."""
     return impute_hours(hourly_values(_readings(spark, data_dir)), hide_every=10)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dockpulse.functions.geo import EARTH_RADIUS_METRES
 from dockpulse.operators.components import with_component
+from dockpulse.operators.neighbourhoods import walkable_zones
 from dockpulse.operators.proximity import nearest_stations, pairs_within
 from dockpulse.operators.tours import TOUR_STOPS, TRUCK_BIKES, truck_tours
 from dockpulse.operators.transfers import transfer_plan
@@ -107,6 +108,18 @@ def test_components_are_joined_up_across_tasks_and_chunks(spark):
     assert dict(tuples(labelled)) == {node: min(group) for group in groups for node in group}
 
 
+def test_zones_in_dense_crowds_equal_a_flood_fill(spark):
+    stations, expected = worldwide_stations(), []
+    near = {a: {b for b in stations if a[0] == b[0] and metres(a, b) <= 300} for a in stations}
+    for station in stations:
+        zone, frontier = set(), {station}
+        while frontier:
+            zone |= frontier
+            frontier = set().union(*(near[member] for member in frontier)) - zone
+        expected.append((*station[:2], min(zone)[1], len(zone), len(near[station]) - 1))
+    assert tuples(walkable_zones(frame(spark, stations, PLACED))) == expected
+
+
 def test_parallel_transfers_equal_one_sequential_sweep(spark):
     stations = town(250, seed=1)
     planned = transfer_plan(frame(spark, stations, IMBALANCE)).drop("metres")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockpulse.models.clusters import daily_profiles, usage_clusters
 from dockpulse.models.demand import unmet_demand
-from dockpulse.models.forecast import forecast_bikes, predict_empty
+from dockpulse.models.forecast import coming_hour, forecast_bikes, predict_empty
 from dockpulse.models.imputation import impute_hours
 from dockpulse.models.outlook import STATES, state_outlook
 from dockpulse.operators.readings import hourly_values, readings
@@ -93,6 +93,23 @@ def test_a_forecast_knows_nothing_of_its_own_hour_or_later_ones(hourly, model, o
     assert_same_table(honest, misled)
 
 
+def test_the_coming_hour_is_forecast_as_the_backtests_would_forecast_it(hourly):
+    live = coming_hour(hourly.where(F.col("hour_start") < TEST_FROM))
+    tested = forecast_bikes(hourly, TEST_FROM).join(predict_empty(hourly, TEST_FROM), STATION_HOUR)
+    both = table(live.join(tested, STATION_HOUR))
+    assert len(both) > 50
+    assert both.expected_bikes.tolist() == pytest.approx(both.predicted.tolist())
+    assert both.empty_risk.tolist() == pytest.approx(both.probability.tolist())
+
+
+def test_every_station_gets_one_coming_hour(awkward_readings):
+    hours = hourly_values(awkward_readings)
+    following = table(hours).groupby(STATION).hour_start.max() + timedelta(hours=1)
+    live = table(coming_hour(hours))
+    assert keys(live) == keys(following.reset_index())
+    assert live.notna().all(axis=None)
+
+
 @pytest.mark.parametrize("model", [forecast_bikes, predict_empty])
 def test_patchy_series_are_scored_wherever_an_hour_follows_another(awkward_readings, model):
     hours = hourly_values(awkward_readings)
