@@ -8,6 +8,7 @@ import pytest
 
 from dockpulse.jobs.chain import polls_to_series
 from dockpulse.jobs.collector import PREVIEW_COLUMNS, land_polls
+from dockpulse.operators.polls import check_polls
 from dockpulse.schemas import POLL
 from dockpulse.sources.files import Folder
 from dockpulse.sources.lake import read_lake, read_lines
@@ -46,6 +47,20 @@ def test_a_run_of_only_failed_polls_lands_nothing(spark, lake):
     assert landing.preview.isEmpty()
 
 
+def test_strings_that_look_like_records_spoil_a_body(spark):
+    outcomes = {
+        '[{"name": "{}"}, { }]': "landed",
+        '[{}, "{}"]': "bad_body",
+        r'[{}, "\u007B}"]': "bad_body",
+        "[{}, null]": "bad_body",
+        "[[{}]]": "bad_body",
+        "{}": "bad_body",
+    }
+    polls = [(index, "Aven", at(0), 200, body) for index, body in enumerate(outcomes)]
+    checked = check_polls(frame(spark, polls, POLL))
+    assert tuples(checked, "poll_id", "outcome") == list(enumerate(outcomes.values()))
+
+
 def test_lines_are_stamped_and_keep_fields_outside_the_schema(spark, lake):
     land_polls(frame(spark, POLLS[:1], POLL), lake)
     landed = [json.loads(line) for (line,) in tuples(read_lines(spark, lake), "line")]
