@@ -4,8 +4,8 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.session import ship_with_tasks
@@ -13,6 +13,8 @@ from dockpulse.sources.scratch import materialize
 
 CHUNK_EDGES = 1_000_000
 
+ship_with_tasks(__name__)
+
 
 def with_component(nodes: DataFrame, edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """Add ``component`` to each row: the smallest ``node`` that chains of edges connect it to.
@@ -22,36 +24,12 @@ def with_component(nodes: DataFrame, edges: DataFrame, chunk_edges: int = CHUNK_
     which is solved the same way. Edges are partitioned by range, so if near nodes have near ids
     even a very long chain takes only a few passes, and no component has to fit into one task.
     """
-    ship_with_tasks(__name__)
-    ends = ["source", "target"]
-    proper = materialize(edges.select(*ends).where("source != target"))
-    ranged = proper.repartitionByRange(*ends).sortWithinPartitions(*ends)
-    members = materialize(
-        ranged.mapInPandas(partial(_pieces, chunk_edges=chunk_edges), "node bigint, piece bigint")
-    )
-    homes = members.groupBy("node").agg(F.min("piece").alias("component"))
-
-    overlaps = members.join(homes, "node").where(F.col("piece") != F.col("component"))
-    if not overlaps.isEmpty():
-        links = overlaps.select("component", "piece").toDF(*ends).distinct()
-        merged = with_component(homes.toDF("member", "node"), links, chunk_edges)
-        homes = merged.select(F.col("member").alias("node"), "component")
-    labelled = nodes.join(homes, "node", "left")
+    labelled = nodes.join(_components(edges, chunk_edges), "node", "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _pieces(batches: Iterator[pd.DataFrame], chunk_edges: int) -> Iterator[pd.DataFrame]:
-    held = np.empty((0, 2), dtype=np.int64)
-    for batch in batches:
-        held = np.concatenate([held, batch.to_numpy(dtype=np.int64)])
-        while len(held) >= chunk_edges:
-            yield _join_up(held[:chunk_edges])
-            held = held[chunk_edges:]
-    yield _join_up(held)
-
-
-def _join_up(edges: np.ndarray) -> pd.DataFrame:
-    """Name each node of these edges after the smallest node that they connect it to."""
+def join_up(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of these edges, and for each the smallest node that the edges connect it to."""
     nodes, ends = np.unique(edges, return_inverse=True)
     ends = ends.reshape(edges.shape)
     root = np.arange(len(nodes))
@@ -59,4 +37,35 @@ def _join_up(edges: np.ndarray) -> pd.DataFrame:
         np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
         while (root != root[root]).any():
             root = root[root]
-    return pd.DataFrame({"node": nodes, "piece": nodes[root]})
+    return nodes, nodes[root]
+
+
+def _components(edges: DataFrame, chunk_edges: int) -> DataFrame:
+    """``node`` and ``component`` for the nodes that have an edge."""
+    ends = ["source", "target"]
+    proper = materialize(edges.select(*ends).where("source != target"))
+    ranged = proper.repartitionByRange(*ends).sortWithinPartitions(*ends)
+    pieces = ranged.mapInArrow(
+        partial(_pieces, chunk_edges=chunk_edges), "node bigint, piece bigint"
+    )
+    # However many edges a node has, it lies in at most one piece of each chunk.
+    home = F.min("piece").over(Window.partitionBy("node"))
+    members = materialize(pieces.withColumn("component", home))
+    homes = members.where("piece = component").select("node", "component").distinct()
+
+    overlaps = members.where("piece != component")
+    if overlaps.isEmpty():
+        return homes
+    links = overlaps.select("component", "piece").toDF(*ends).distinct()
+    merged = with_component(homes.toDF("member", "node"), links, chunk_edges)
+    return merged.select(F.col("member").alias("node"), "component")
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.RecordBatch]:
+    held = np.empty((0, 2), dtype=np.int64)
+    for batch in batches:
+        held = np.concatenate([held, np.column_stack(batch.columns)])
+        while len(held) >= chunk_edges:
+            yield pa.record_batch(list(join_up(held[:chunk_edges])), names=["node", "piece"])
+            held = held[chunk_edges:]
+    yield pa.record_batch(list(join_up(held)), names=["node", "piece"])
