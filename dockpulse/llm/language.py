@@ -128,8 +128,9 @@ def _accepted(
 
 def _balanced_sample(rows: DataFrame, sample_rows: int, seed: int) -> DataFrame:
     """About ``sample_rows`` distinct rows, each with a ``draw`` from 0 to 1 by which to cut them."""
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("count"))
     # No more languages than sample rows can be learned, which bounds the broadcast.
-    sizes = stored(rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_rows))
+    sizes = stored(sizes.orderBy(F.desc("count"), "lang").limit(sample_rows))
     quota = sample_rows / max(sizes.count(), 1)
     uniform = F.xxhash64("text", F.lit(seed)) / 2.0**64 + 0.5
     drawn = rows.join(F.broadcast(sizes), "lang").withColumn("draw", uniform * F.col("count") / quota)

@@ -61,12 +61,14 @@ NOTICES: dict[str, tuple[str, ...]] = {
     ),
     "CC-BY": (
         "CC BY 4.0",
+        "Creative Commons Attribution 4.0",
         "Licensed under CC BY 4.0.",
         "https://creativecommons.org/licenses/by/4.0/",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     ),
     "CC-BY-SA": (
         "CC BY-SA 4.0",
+        "Creative Commons Attribution-ShareAlike 4.0",
         "Licensed under CC BY-SA 4.0.",
         "https://creativecommons.org/licenses/by-sa/4.0/",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
@@ -74,6 +76,7 @@ NOTICES: dict[str, tuple[str, ...]] = {
     ),
     "CC-BY-ND": (
         "CC BY-ND 4.0",
+        "Creative Commons Attribution-NoDerivatives 4.0",
         "Licensed under CC BY-ND 4.0.",
         "https://creativecommons.org/licenses/by-nd/4.0/",
         "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 "
@@ -81,6 +84,7 @@ NOTICES: dict[str, tuple[str, ...]] = {
     ),
     "CC-BY-NC": (
         "CC BY-NC 4.0",
+        "Creative Commons Attribution-NonCommercial 4.0",
         "Licensed under CC BY-NC 4.0.",
         "Licensed under CC BY-NC-SA 4.0.",
         "Licensed under CC BY-NC-ND 4.0.",

@@ -9,6 +9,7 @@ finding is then compared with the wordings of its family.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -37,6 +38,9 @@ _ON_LICENSING = r"(?i)licen[cs]|copyright|rights reserved|public domain|creative
 _PROSE_CHARACTERS = 2000
 
 _COPIES_PER_FAMILY = 300
+_FRAGMENT_WORDS = 7
+# A word that no notice has.
+_FILLER = "etc"
 _STEPS, _STEP_EXAMPLES, _LEARNING_RATE = 400, 128, 0.3
 _CALIBRATE_EVERY = 5
 # The share of unseen notices that must be given their right family among those given any.
@@ -91,6 +95,7 @@ def train_license_model(
     """Fit the classifier to ``notices`` and at most ``sample_paragraphs`` lines of the corpus.
 
     The lines are drawn by hash from all of ``docs``, which may be empty, and stand for prose.
+    ``notices`` gives wordings by family, and must include the family ``unknown``.
     """
     lines = docs.select(F.explode(F.split(whole_text(docs), "\n")).alias("line"))
     lines = lines.where(F.octet_length("line").between(1, _PROSE_CHARACTERS))
@@ -157,23 +162,52 @@ def _examples(
         return prose[random.integers(len(prose))] if random.random() < chance else ""
 
     def scattered(count: int) -> str:
-        return " etc ".join(stray[at] for at in random.integers(len(stray), size=count))
+        return f" {_FILLER} ".join(stray[at] for at in random.integers(len(stray), size=count))
 
     paragraphs = [*prose, *(f"{some_prose(0.5)} {scattered(n % 6)}" for n in range(2 * _COPIES_PER_FAMILY))]
     labels = [0] * len(paragraphs)
-    for label, family in enumerate(notices.values(), start=1):
+    names = _names(notices)
+    taught = {**notices, UNKNOWN: [*notices[UNKNOWN], *_nameless(notices)]}
+    for label, family in enumerate(taught.values(), start=1):
         for copy in range(_COPIES_PER_FAMILY):
-            words = family[copy % len(family)].split()
-            if len(words) > 4 and random.random() < 0.5:
-                words[random.integers(len(words))] = "etc"
-            notice = " ".join(words)
-            if random.random() < 0.2:
-                notice = re.sub(r"icense\b", "icence", notice)
+            notice = _altered(family[copy % len(family)], names, random)
             paragraphs.append(f"{some_prose(0.3)} {notice} {some_prose(0.3)}")
             labels.append(label)
     return paragraphs, np.array(labels)
 
 
+def _altered(notice: str, names: set[str], random: np.random.Generator) -> str:
+    """A fragment of a long notice, or the notice with a word other than ``names`` replaced."""
+    words = notice.split()
+    if len(words) > 2 * _FRAGMENT_WORDS and random.random() < 0.8:
+        length = random.integers(_FRAGMENT_WORDS, 2 * _FRAGMENT_WORDS)
+        start = np.clip(random.integers(len(words)) - length // 2, 0, len(words) - length)
+        return " ".join(words[start : start + length])
+    place = random.integers(len(words))
+    if len(words) > 4 and _bare(words[place]) not in names:
+        words[place] = _FILLER
+    return " ".join(words)
+
+
+def _names(notices: Mapping[str, Sequence[str]]) -> set[str]:
+    """The words that at most a third of the families use, and which therefore tell them apart."""
+    used = ({_bare(word) for word in " ".join(family).split()} for family in notices.values())
+    families = Counter(word for words in used for word in words)
+    return {word for word, count in families.items() if count <= max(len(notices) / 3, 1)}
+
+
+def _nameless(notices: Mapping[str, Sequence[str]]) -> list[str]:
+    """What is left of short notices without their names: the frames of unheard-of licences."""
+    names = _names(notices)
+    split = (notice.split() for family in notices.values() for notice in family)
+    frames = ([_FILLER if _bare(word) in names else word for word in words] for words in split)
+    return [" ".join(frame) for frame in frames if len(frame) >= 3 * max(frame.count(_FILLER), 1)]
+
+
+def _bare(word: str) -> str:
+    return word.lower().strip(".,;:")
+
+
 def _descend(
     examples: np.ndarray, labels: np.ndarray, classes: int, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -208,6 +242,8 @@ def _calibrate(model: LicenseModel, logits: np.ndarray, labels: np.ndarray) -> L
 def _ngrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The paragraph and the hash of every word n-gram."""
     hashes = words.hashes()
+    british, american = Words.of(pa.array(["licence license"]), _WORDS).hashes()
+    hashes[hashes == british] = american
     rows = np.repeat(np.arange(len(words.counts)), words.counts)
     room = words.bounds[rows + 1] - np.arange(len(rows))
     return (
