@@ -27,7 +27,7 @@ def bounds_of(counts: np.ndarray) -> np.ndarray:
 
 
 def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each element of consecutive stretches of these lengths: its stretch and its place in it."""
+    """For each element of consecutive stretches of these lengths: its stretch and place there."""
     owner = np.repeat(np.arange(len(counts)), counts)
     return owner, np.arange(len(owner)) - bounds_of(counts)[owner]
 
@@ -109,7 +109,8 @@ def winnow(symbols: np.ndarray, bounds: np.ndarray, gram: int, window: int) -> A
     row, start, end = (column[start < end] for column in (row, start, end))
     position = (least[start] & _LOW_HALF).astype(np.int64)
     origin = bounds[row]
-    return Anchors(row, hashes[position].view(np.int64), position - origin, start - origin, end - origin)
+    value = hashes[position].view(np.int64)
+    return Anchors(row, value, position - origin, start - origin, end - origin)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

@@ -39,7 +39,8 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     """Arrow arrays, NumPy arrays and lists as one batch with the types of ``schema``."""
-    return pa.record_batch([_typed(columns[field.name], field.type) for field in schema], schema=schema)
+    arrays = [_typed(columns[field.name], field.type) for field in schema]
+    return pa.record_batch(arrays, schema=schema)
 
 
 def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

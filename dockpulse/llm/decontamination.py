@@ -85,7 +85,8 @@ def _contamination(
     windows = {window, *(row.needed for row in tested.select("needed").distinct().collect())}
 
     scan = partial(_scan, grams=_gram_lengths(windows, window, gram), bitmap=_bitmap(tested))
-    scanned = stored(map_slices(keyed_texts(docs), scan, f"doc {DOC_TYPE}, n_words bigint, {_FINGERPRINT}"))
+    schema = f"doc {DOC_TYPE}, n_words bigint, {_FINGERPRINT}"
+    scanned = stored(map_slices(keyed_texts(docs), scan, schema))
     partners = tested.select(
         "fingerprint",
         "item_id",
@@ -93,13 +94,16 @@ def _contamination(
         (F.col("position") - F.col("start")).alias("item_offset"),
         F.col("text").alias("item_text"),
     )
-    seeds = salted_lookup(scanned.where("n_words IS NULL"), partners, "fingerprint", ["doc", "start"])
+    screened = scanned.where("n_words IS NULL")
+    seeds = salted_lookup(screened, partners, "fingerprint", ["doc", "start"])
     hits = stored(map_slices(seeds, _extend, f"doc {DOC_TYPE}, item_id string, start int, end int"))
 
     listed = hits.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
     rows = scanned.where("n_words IS NOT NULL").select("doc", "n_words")
     found = with_spans(rows, hits).join(listed, "doc", "left")
-    found = found.withColumns({"n_hit": total_length("spans"), "items": F.coalesce("items", F.array())})
+    found = found.withColumns(
+        {"n_hit": total_length("spans"), "items": F.coalesce("items", F.array())}
+    )
     enough = 100 * F.col("n_hit") >= percent * F.col("n_words")
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
 
@@ -136,11 +140,12 @@ def _item_fingerprints(batch: pa.RecordBatch, window: int, gram: int) -> Columns
         parts.append(_with_context(words, found, needed[found.row] == length, length))
     prints = pa.concat_batches(parts)
     columns = dict(zip(prints.column_names, prints.columns))
-    return {**columns, "item_id": batch["item_id"].take(prints["row"]), "needed": needed[prints["row"]]}
+    rows = prints["row"]
+    return {**columns, "item_id": batch["item_id"].take(rows), "needed": needed[rows]}
 
 
 def _scan(batch: pa.RecordBatch, grams: dict[int, int], bitmap: Broadcast) -> Columns:
-    """A row with ``n_words`` for each text, then one for each fingerprint that passes the bitmap."""
+    """A row with ``n_words`` for each text, then one for each fingerprint in the bitmap."""
     words = Words.of(batch["text"], ALPHANUMERIC_WORDS)
     hashes = words.hashes()
     parts = [pa.table({"row": np.arange(len(batch)), "n_words": words.counts})]
@@ -154,7 +159,8 @@ def _scan(batch: pa.RecordBatch, grams: dict[int, int], bitmap: Broadcast) -> Co
 
 
 def _extend(batch: pa.RecordBatch) -> Columns:
-    position, start, item_offset, needed = integers(batch, "position", "start", "item_offset", "needed")
+    position, start, needed = integers(batch, "position", "start", "needed")
+    item_offset = batch["item_offset"].to_numpy()
     own, item = (Words.of(batch[name], ALPHANUMERIC_WORDS) for name in ("text", "item_text"))
     row, low, high = common_runs(own, item, item_offset - (position - start))
     row, low, high = (column[high - low >= needed[row]] for column in (row, low, high))

@@ -50,7 +50,8 @@ def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
 
 
 def _judge(rows: DataFrame, identities: DataFrame) -> DataFrame:
-    numbered = stored(rows.join(identities, "doc").withColumn("serial", F.monotonically_increasing_id()))
+    identified = rows.join(identities, "doc")
+    numbered = stored(identified.withColumn("serial", F.monotonically_increasing_id()))
     rank = F.struct("doc.id", "serial")
     summary = F.max(rank).alias("winner"), F.count("*").alias("group_size")
     judged = with_group_summary(numbered, ["level", "name"], *summary, spread_by=["serial"])
@@ -104,7 +105,7 @@ def _name(values: DataFrame) -> DataFrame:
 
 
 def _frequent_names(values: DataFrame) -> DataFrame:
-    """Negative names for the most frequent values. Their hashes are counted, which moves no text."""
+    """Negative names for the most frequent values. Only hashes are counted, so no text moves."""
     hashed = values.select("value", F.xxhash64("value").alias("hash"))
     counts = hashed.groupBy("hash").count().where(F.col("count") >= _FREQUENT_FROM)
     top = counts.orderBy(F.desc("count"), "hash").limit(_FREQUENT_VALUES)

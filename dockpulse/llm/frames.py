@@ -33,7 +33,8 @@ def document_key(docs: DataFrame) -> Column:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``doc``, the document's key, and ``text``, its UTF-8 bytes, for every row."""
-    return docs.select(document_key(docs).alias("doc"), whole_text(docs).cast("binary").alias("text"))
+    text = whole_text(docs).cast("binary")
+    return docs.select(document_key(docs).alias("doc"), text.alias("text"))
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -45,7 +46,8 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``doc`` of ``wanted``."""
     rows = docs.select(document_key(docs).alias("doc"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["doc"]).join(stored(wanted.select("doc")), "doc", "left_semi").select("row.*")
+    keys = stored(wanted.select("doc"))
+    return rows.dropDuplicates(["doc"]).join(keys, "doc", "left_semi").select("row.*")
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -70,7 +72,8 @@ def with_group_summary(
     salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
     used = F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts")
     groups = then(salted.groupBy(*keys).agg(used, *aggregates))
-    salts = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda bit: F.getbit("salts", bit) == 1)
+    all_salts = F.sequence(F.lit(0), F.lit(_SALTS - 1))
+    salts = F.filter(all_salts, lambda salt: F.getbit("salts", salt) == 1)
     copies = groups.withColumn("salt", F.explode(salts)).drop("salts")
     return salted.join(copies, [*keys, "salt"]).drop("salt")
 
@@ -89,7 +92,9 @@ def in_shared_groups(
     )
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]
+) -> DataFrame:
     """An inner join with a table of one row per ``key``, for rows that may pile up on one key."""
     return with_group_summary(
         rows, [key], spread_by=spread_by, then=lambda groups: groups.join(table, key)
@@ -119,4 +124,5 @@ def with_spans(rows: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def total_length(spans: str) -> Column:
     """How much an array of disjoint spans covers."""
-    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda sum_, span: sum_ + span.end - span.start)
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(spans, zero, lambda total, span: total + span.end - span.start)

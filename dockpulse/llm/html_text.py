@@ -54,7 +54,8 @@ def decode(body: bytes, content_type: str) -> str:
 def read_page(markup: str) -> Page:
     """The text has one line for the title and for each block, with white space collapsed."""
     outside = _HIDDEN.split(markup)
-    titles = [inner for name, inner in zip(outside[1::3], outside[2::3]) if (name or "").lower() == "title"]
+    hidden = zip(outside[1::3], outside[2::3])
+    titles = [inner for name, inner in hidden if name and name.lower() == "title"]
     title = _plain(titles[0]) if titles else None
 
     parts = _TAG.split("".join(outside[::3]))

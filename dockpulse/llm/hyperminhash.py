@@ -98,7 +98,9 @@ def expected_collisions(left_sizes: np.ndarray, right_sizes: np.ndarray) -> np.n
 def band_rows(similarity: float, miss: float) -> int:
     """The most registers per band with which a pair this similar shares no band that rarely."""
     fitting = [
-        rows for rows in range(1, BUCKETS + 1) if (1 - similarity**rows) ** (BUCKETS // rows) <= miss
+        rows
+        for rows in range(1, BUCKETS + 1)
+        if (1 - similarity**rows) ** (BUCKETS // rows) <= miss
     ]
     return max(fitting, default=1)
 

@@ -34,7 +34,7 @@ _DIMENSIONS = 16
 _STEPS, _STEP_TEXTS, _STEP_SUBWORDS = 600, 64, 32
 _LEARNING_RATE = 2.0
 _CALIBRATE_EVERY = 5
-# Calibration also sees random excerpts with this many subwords, since short texts are the hard ones.
+# Calibration also sees random excerpts of this many subwords, as short texts are the hard ones.
 _EXCERPT_SUBWORDS = (8, 32, 128)
 
 
@@ -64,13 +64,15 @@ class LanguageModel:
         lettered = pc.match_substring_regex(texts, _LETTER).fill_null(False)
         decided = lettered.to_numpy(zero_copy_only=False) & (self.languages != (UNDETERMINED,))
         words, word_of, buckets, bounds = _subwords(texts)
-        counted = np.column_stack([self.logits[buckets], self.known[buckets], np.ones_like(buckets, bool)])
-        totals = stretch_sums(stretch_sums(counted, bounds).astype(np.float64)[word_of], words.bounds)
+        counted = np.column_stack([self.logits[buckets], self.known[buckets]])
+        by_word = np.column_stack([stretch_sums(counted, bounds), np.diff(bounds)])
+        totals = stretch_sums(by_word[word_of], words.bounds)
         sums, known, subwords = totals[:, :-2], totals[:, -2], totals[:, -1]
         chances = self.probabilities(sums, subwords)
         score = chances.max(axis=1) * decided
+        likeliest = np.array(self.languages, object)[chances.argmax(axis=1)]
         return {
-            "lang_pred": np.where(decided, np.array(self.languages, object)[chances.argmax(axis=1)], UNDETERMINED),
+            "lang_pred": np.where(decided, likeliest, UNDETERMINED),
             "score": score,
             "rejected": ~decided | (score < min_score) | (known < self.min_known * subwords),
         }
@@ -96,7 +98,7 @@ def train_language_model(
 def identify_languages(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """For each row ``doc_id``, ``lang_pred``, its calibrated probability ``score``, and ``rejected``.
+    """For each row ``doc_id``, ``lang_pred``, its calibrated chance ``score``, and ``rejected``.
 
     Only the text decides, and all of it. A text is rejected if its score is under ``min_score``,
     or if far fewer of its subwords are known than is usual, as in a foreign script. A null, empty
@@ -127,13 +129,14 @@ def _accepted(
 
 
 def _balanced_sample(rows: DataFrame, sample_rows: int, seed: int) -> DataFrame:
-    """About ``sample_rows`` distinct rows, each with a ``draw`` from 0 to 1 by which to cut them."""
+    """About ``sample_rows`` distinct rows, each with a ``draw`` from 0 to 1 to cut them by."""
     sizes = rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("count"))
     # No more languages than sample rows can be learned, which bounds the broadcast.
     sizes = stored(sizes.orderBy(F.desc("count"), "lang").limit(sample_rows))
     quota = sample_rows / max(sizes.count(), 1)
     uniform = F.xxhash64("text", F.lit(seed)) / 2.0**64 + 0.5
-    drawn = rows.join(F.broadcast(sizes), "lang").withColumn("draw", uniform * F.col("count") / quota)
+    draw = uniform * F.col("count") / quota
+    drawn = rows.join(F.broadcast(sizes), "lang").withColumn("draw", draw)
     return drawn.where("draw <= 1").select("lang", "draw", "text").distinct()
 
 
@@ -179,7 +182,8 @@ class _Sample:
     def excerpts(self, texts: np.ndarray, size: int) -> np.ndarray:
         """``size`` subwords from anywhere in each of these texts, drawn by their frequency."""
         low, high = (self._running[self.bounds[at]][:, None] for at in (texts, texts + 1))
-        return self.buckets[owners(self._running, self.random.integers(low, high, (len(texts), size)))]
+        drawn = self.random.integers(low, high, (len(texts), size))
+        return self.buckets[owners(self._running, drawn)]
 
     def whole(self, text: int) -> tuple[np.ndarray, np.ndarray]:
         """All buckets of one text, and their counts."""
@@ -199,7 +203,8 @@ def _fit(table: pa.Table, random: np.random.Generator) -> LanguageModel:
 
     for text in fitted:
         known[sample.whole(text)[0]] = True
-    model = LanguageModel(tuple(languages), _descend(sample, fitted, labels) * known[:, None], known)
+    logits = _descend(sample, fitted, labels) * known[:, None]
+    model = LanguageModel(tuple(languages), logits, known)
     return _calibrate(model, sample, held, labels[held]) if len(held) else model
 
 
@@ -221,7 +226,7 @@ def _descend(sample: _Sample, texts: np.ndarray, labels: np.ndarray) -> np.ndarr
 def _calibrate(
     model: LanguageModel, sample: _Sample, texts: np.ndarray, labels: np.ndarray
 ) -> LanguageModel:
-    """Choose the scaling with the least log loss on unseen texts, and the share of known subwords."""
+    """Choose the scaling with the least log loss on unseen texts, and ``min_known``."""
     wholes = [sample.whole(text) for text in texts]
     sums = [np.array([counts @ model.logits[buckets] for buckets, counts in wholes])]
     sizes = [np.array([counts.sum() for _, counts in wholes])]

@@ -60,9 +60,11 @@ def build_batches(
     """
     sequences = _sequences(docs, tokenizer, max_length, with_tokens=True)
     placed = _into_batches(sequences, max_length, buckets, batch_tokens)
-    padding = F.array_repeat(F.lit(tokenizer.end_of_text), F.col("padded_length") - F.col("n_tokens"))
+    missing = F.col("padded_length") - F.col("n_tokens")
+    padding = F.array_repeat(F.lit(tokenizer.end_of_text), missing)
     seat = F.struct("slot", "doc_id", "n_tokens", F.concat("tokens", padding).alias("tokens"))
-    batches = placed.groupBy("batch_id", "padded_length").agg(F.sort_array(F.collect_list(seat)).alias("seats"))
+    seats = F.sort_array(F.collect_list(seat)).alias("seats")
+    batches = placed.groupBy("batch_id", "padded_length").agg(seats)
     return batches.select(
         "batch_id",
         "padded_length",
@@ -91,15 +93,19 @@ def optimal_borders(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> li
     return borders[::-1]
 
 
-def _sequences(docs: DataFrame, tokenizer: Tokenizer, max_length: int, with_tokens: bool) -> DataFrame:
+def _sequences(
+    docs: DataFrame, tokenizer: Tokenizer, max_length: int, with_tokens: bool
+) -> DataFrame:
     cut = partial(_cut, tokenizer=tokenizer, max_length=max_length, with_tokens=with_tokens)
     schema = f"{_SEQUENCE}, tokens array<int>" if with_tokens else _SEQUENCE
     return map_slices(keyed_texts(docs), cut, schema, slice_bytes=1 << 22)
 
 
-def _into_batches(sequences: DataFrame, max_length: int, buckets: int, batch_tokens: int) -> DataFrame:
+def _into_batches(
+    sequences: DataFrame, max_length: int, buckets: int, batch_tokens: int
+) -> DataFrame:
     if buckets < 1 or not 1 <= max_length <= batch_tokens:
-        raise ValueError("There must be a bucket, and a batch must have room for the longest sequence")
+        raise ValueError("There must be a bucket, and a batch must hold the longest sequence")
     sequences = stored(sequences)
     # The histogram has at most ``max_length`` rows.
     histogram = sequences.groupBy("n_tokens").count().toArrow().sort_by("n_tokens")
@@ -123,9 +129,12 @@ def _into_batches(sequences: DataFrame, max_length: int, buckets: int, batch_tok
     )
 
 
-def _cut(batch: pa.RecordBatch, tokenizer: Tokenizer, max_length: int, with_tokens: bool) -> Columns:
+def _cut(
+    batch: pa.RecordBatch, tokenizer: Tokenizer, max_length: int, with_tokens: bool
+) -> Columns:
     if with_tokens:
-        encoded = pa.array([[*tokenizer.encode(text), tokenizer.end_of_text] for text in batch["text"].to_pylist()])
+        texts = batch["text"].to_pylist()
+        encoded = pa.array([[*tokenizer.encode(text), tokenizer.end_of_text] for text in texts])
         totals = encoded.value_lengths().to_numpy()
     else:
         totals = tokenizer.count(batch["text"]) + 1

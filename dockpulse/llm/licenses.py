@@ -34,7 +34,9 @@ _WORDS = ALPHANUMERIC_WORDS.replace(b"0123456789", b"0" * 10)
 _SCREEN_BITS = 18
 
 # Sampled paragraphs count as prose unless they touch on the subject.
-_ON_LICENSING = r"(?i)licen[cs]|copyright|rights reserved|public domain|creative ?commons|\bcc.?(by|0)|gpl\b"
+_ON_LICENSING = (
+    r"(?i)licen[cs]|copyright|rights reserved|public domain|creative ?commons|\bcc.?(by|0)|gpl\b"
+)
 _PROSE_CHARACTERS = 2000
 
 _COPIES_PER_FAMILY = 300
@@ -55,7 +57,9 @@ _FINDING = pa.struct(
         "similarity": pa.float64(),
     }
 )
-_FINDING_TYPE = "struct<start: int, end: int, family: string, probability: double, similarity: double>"
+_FINDING_TYPE = (
+    "struct<start: int, end: int, family: string, probability: double, similarity: double>"
+)
 
 
 @dataclass(frozen=True)
@@ -78,7 +82,8 @@ class LicenseModel:
 
     def probabilities(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The chances of prose and of each family, for paragraphs with these features."""
-        return softmax((stretch_sums(self.weights[features], bounds) + self.bias) / self.temperature)
+        logits = stretch_sums(self.weights[features], bounds) + self.bias
+        return softmax(logits / self.temperature)
 
     def similarity(self, features: np.ndarray, family: int) -> float:
         """The largest share of one of the family's notices that a paragraph contains."""
@@ -104,7 +109,9 @@ def train_license_model(
     return fit_license_model(notices, prose, seed)
 
 
-def scan_licenses(docs: DataFrame, model: LicenseModel, confirm_from: float = CONFIRM_FROM) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, model: LicenseModel, confirm_from: float = CONFIRM_FROM
+) -> DataFrame:
     """Classify every paragraph of every text. A line that ends no sentence runs on into the next.
 
     Returns for each row ``doc_id``, ``n_paragraphs``, ``findings`` and ``license``. A finding has
@@ -144,7 +151,8 @@ def fit_license_model(
     template_families = np.repeat(np.arange(len(notices)), [len(own) for own in notices.values()])
 
     paragraphs, labels = _examples(notices, prose, random)
-    examples = _dense(*_features(Words.of(pa.array(paragraphs), _WORDS), vocabulary), len(vocabulary))
+    words = Words.of(pa.array(paragraphs), _WORDS)
+    examples = _dense(*_features(words, vocabulary), len(vocabulary))
     held = random.integers(_CALIBRATE_EVERY, size=len(labels)) == 0
     weights, bias = _descend(examples[~held], labels[~held], len(notices) + 1, random)
     model = LicenseModel(tuple(notices), vocabulary, templates, template_families, weights, bias)
@@ -154,7 +162,7 @@ def fit_license_model(
 def _examples(
     notices: Mapping[str, Sequence[str]], prose: Sequence[str], random: np.random.Generator
 ) -> tuple[list[str], np.ndarray]:
-    """Paragraphs with their classes: prose, some with stray words of notices, and altered notices."""
+    """Paragraphs and their classes: prose, prose with stray words, and altered notices."""
     prose = ["", *prose]
     stray = " ".join(notice for family in notices.values() for notice in family).split()
 
@@ -164,7 +172,8 @@ def _examples(
     def scattered(count: int) -> str:
         return f" {_FILLER} ".join(stray[at] for at in random.integers(len(stray), size=count))
 
-    paragraphs = [*prose, *(f"{some_prose(0.5)} {scattered(n % 6)}" for n in range(2 * _COPIES_PER_FAMILY))]
+    lookalikes = (f"{some_prose(0.5)} {scattered(n % 6)}" for n in range(2 * _COPIES_PER_FAMILY))
+    paragraphs = [*prose, *lookalikes]
     labels = [0] * len(paragraphs)
     names = _names(notices)
     taught = {**notices, UNKNOWN: [*notices[UNKNOWN], *_nameless(notices)]}
@@ -212,7 +221,8 @@ def _descend(
     examples: np.ndarray, labels: np.ndarray, classes: int, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and bias with little log loss, by adaptive gradient steps on random batches."""
-    inputs, targets = np.column_stack([examples, np.ones(len(labels), bool)]), np.eye(classes)[labels]
+    inputs = np.column_stack([examples, np.ones(len(labels), bool)])
+    targets = np.eye(classes)[labels]
     weights = np.zeros((inputs.shape[1], classes), np.float32)
     squares = np.ones_like(weights)
     for _ in range(_STEPS):

@@ -44,6 +44,7 @@ _ESTIMATE_MARGIN = 6
 _BLOCK_WEIGHT, _NODE_WEIGHT = 500_000, 500
 _TILE_COLUMNS = 2048
 
+_PAIR = "node bigint, leader bigint"
 _LINK = "source bigint, target bigint"
 
 
@@ -71,7 +72,7 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, percent: int = SIMILAR_PERCENT, shingle: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """Exactly one row, with its columns unchanged, of each group of :func:`find_near_duplicates`."""
+    """Exactly one row, unchanged, of each group of :func:`find_near_duplicates`."""
     return one_row_each(docs, _grouped(docs, percent, shingle).where("doc = keeper"))
 
 
@@ -83,7 +84,8 @@ def _grouped(docs: DataFrame, percent: int, shingle: int) -> DataFrame:
     schema = f"doc {DOC_TYPE}, n_shingles bigint, digest binary, sketch binary"
     rows = stored(map_slices(texts, partial(_sketch, shingle=shingle), schema))
     worded = rows.where("n_shingles > 0")
-    nodes = stored(worded.dropDuplicates(["digest"]).withColumn("node", F.monotonically_increasing_id()))
+    distinct = worded.dropDuplicates(["digest"])
+    nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     members = stored(_bucket_members(nodes, percent))
     candidates = nodes.join(members, "node", "left_semi").join(texts.dropDuplicates(["doc"]), "doc")
@@ -117,8 +119,9 @@ def _links_to_leaders(
     members: DataFrame, candidates: DataFrame, percent: int, shingle: int
 ) -> DataFrame:
     pairs = members.where("node != leader").select("node", "leader").distinct()
-    sketched = _with_both(stored(pairs), candidates.select("node", "n_shingles", F.col("sketch").alias("text")))
-    promising = map_slices(sketched, partial(_promising, percent=percent), "node bigint, leader bigint")
+    sketches = candidates.select("node", "n_shingles", F.col("sketch").alias("text"))
+    sketched = _with_both(stored(pairs), sketches)
+    promising = map_slices(sketched, partial(_promising, percent=percent), _PAIR)
     spelled = _with_both(stored(promising), candidates.select("node", "text"))
     return map_slices(spelled, partial(_confirm_pairs, percent=percent, shingle=shingle), _LINK)
 
@@ -150,12 +153,15 @@ def _remaining_links(
     schema = "node bigint, component bigint, shingle bigint"
     shingles = stored(map_slices(nodes, partial(_list_shingles, shingle=shingle), schema))
     shared = _in_mixed_groups(shingles, "shingle").groupBy("node").count()
-    hopeful = shared.join(candidates, "node").where(100 * F.col("count") >= percent * F.col("n_shingles"))
+    enough = 100 * F.col("count") >= percent * F.col("n_shingles")
+    hopeful = shared.join(candidates, "node").where(enough)
 
     members = stored(contested.join(hopeful.select("node", "n_shingles"), "node"))
     seats = _tiles(members).join(candidates.select("node", "text"), "node")
-    tiles = seats.groupBy("tile").agg(F.collect_list(F.struct("component", "asks", "text")).alias("seats"))
-    return tiles.mapInArrow(partial(map, partial(_confirm_tiles, percent=percent, shingle=shingle)), _LINK)
+    seat = F.struct("component", "asks", "text")
+    tiles = seats.groupBy("tile").agg(F.collect_list(seat).alias("seats"))
+    confirm = partial(_confirm_tiles, percent=percent, shingle=shingle)
+    return tiles.mapInArrow(lambda batches: map(confirm, batches), _LINK)
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -185,11 +191,13 @@ def _tiles(members: DataFrame) -> DataFrame:
 
     answering = F.transform(every("rows"), lambda row: place(row, own("columns"), False))
     asking = F.transform(every("columns"), lambda column: place(own("rows"), column, True))
-    places = F.when(F.col("component") == F.col("heaviest"), answering).otherwise(F.concat(answering, asking))
+    is_outside = F.col("component") != F.col("heaviest")
+    places = F.when(is_outside, F.concat(answering, asking)).otherwise(answering)
     seated = shaped.select("bucket", "node", "component", F.inline(places))
     seats = F.sort_array(F.collect_list(F.struct("node", "component", "asks")))
-    tiles = seated.groupBy("bucket", "row", "column").agg(seats.alias("seats")).select("seats").distinct()
-    return stored(tiles.withColumn("tile", F.monotonically_increasing_id())).select("tile", F.inline("seats"))
+    tiles = seated.groupBy("bucket", "row", "column").agg(seats.alias("seats"))
+    distinct = tiles.select("seats").distinct().withColumn("tile", F.monotonically_increasing_id())
+    return stored(distinct).select("tile", F.inline("seats"))
 
 
 def _sketch(batch: pa.RecordBatch, shingle: int) -> Columns:
@@ -203,7 +211,8 @@ def _sketch(batch: pa.RecordBatch, shingle: int) -> Columns:
 
 
 def _promising(batch: pa.RecordBatch, percent: int) -> Columns:
-    sketches = (Texts.of(batch[name]).data.view(REGISTER).reshape(-1, BUCKETS) for name in ("text", "leader_text"))
+    registers = (Texts.of(batch[name]).data.view(REGISTER) for name in ("text", "leader_text"))
+    sketches = (side.reshape(-1, BUCKETS) for side in registers)
     sizes = integers(batch, "n_shingles", "leader_n_shingles")
     estimate, buckets = hyperminhash.estimate_jaccard(*sketches, *sizes)
     threshold = percent / 100
@@ -213,14 +222,15 @@ def _promising(batch: pa.RecordBatch, percent: int) -> Columns:
 
 def _confirm_pairs(batch: pa.RecordBatch, percent: int, shingle: int) -> Columns:
     own, leader = (ShingleSets.of(batch[name], shingle) for name in ("text", "leader_text"))
-    common = [len(np.intersect1d(own[row], leader[row], assume_unique=True)) for row in range(len(batch))]
+    pairs = ((own[row], leader[row]) for row in range(len(batch)))
+    common = [len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs]
     linked = _similar(np.array(common), own.sizes, leader.sizes, percent)
     return {"source": batch["leader"].filter(linked), "target": batch["node"].filter(linked)}
 
 
 def _list_shingles(batch: pa.RecordBatch, shingle: int) -> Columns:
     sets = ShingleSets.of(batch["text"], shingle)
-    node, component = (np.repeat(column, sets.sizes) for column in integers(batch, "node", "component"))
+    node, component = (ids.repeat(sets.sizes) for ids in integers(batch, "node", "component"))
     return {"node": node, "component": component, "shingle": sets.hashes.view(np.int64)}
 
 
@@ -231,7 +241,8 @@ def _confirm_tiles(batch: pa.RecordBatch, percent: int, shingle: int) -> pa.Reco
         _, seats = flattened(batch["seats"].slice(tile, 1))
         sets = ShingleSets.of(seats["text"], shingle)
         asks = seats["asks"].to_numpy(zero_copy_only=False)
-        linked = _similar(_intersections(sets, asks), sets.sizes[asks, None], sets.sizes[~asks], percent)
+        common = _intersections(sets, asks)
+        linked = _similar(common, sets.sizes[asks, None], sets.sizes[~asks], percent)
         asking, answering = np.nonzero(linked)
         components = seats["component"].to_numpy()
         ends = np.column_stack([components[asks][asking], components[~asks][answering]])

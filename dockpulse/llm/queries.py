@@ -36,7 +36,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the bytes lost to 200-byte strings that occur twice, and a digest of the rest."""
+    """Per document, the bytes in 200-byte strings that occur twice, and a digest of the rest."""
     return remove_long_matches(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",

@@ -55,7 +55,8 @@ def remove_repeats(
     ranges = _repeated_windows(texts, window, anchor).withColumn("end", F.col("end") + (window - 1))
     schema = "doc_id bigint, n_words bigint, spans array<struct<start: int, end: int>>, text string"
     kept = map_slices(with_spans(texts, ranges), _cut_words, schema)
-    return kept.select("doc_id", "n_words", total_length("spans").alias("n_removed"), "spans", "text")
+    removed = total_length("spans").alias("n_removed")
+    return kept.select("doc_id", "n_words", removed, "spans", "text")
 
 
 def find_repeats(
@@ -82,8 +83,10 @@ def _repeated_windows(texts: DataFrame, window: int, anchor: int) -> DataFrame:
     chains = stored(merge_ranges(_seeds(anchors), *_DIAGONAL))
 
     schema = f"doc {DOC_TYPE}, source {DOC_TYPE}, shift int, start int, end int, unmatched binary"
-    extended = map_slices(_with_excerpts(chains, texts, window), partial(_extend, window=window), schema)
-    extended = stored(extended.withColumn("anchor", F.unhex(F.sha2("unmatched", 256))).drop("unmatched"))
+    excerpts = _with_excerpts(chains, texts, window)
+    extended = map_slices(excerpts, partial(_extend, window=window), schema)
+    digest = F.unhex(F.sha2("unmatched", 256))
+    extended = stored(extended.withColumn("anchor", digest).drop("unmatched"))
 
     matched = extended.where("anchor IS NULL").drop("anchor")
     unmatched = extended.where("anchor IS NOT NULL").withColumn("position", F.col("start"))
@@ -93,7 +96,8 @@ def _repeated_windows(texts: DataFrame, window: int, anchor: int) -> DataFrame:
 def _seeds(anchors: DataFrame) -> DataFrame:
     """Put every occurrence of an anchor but the earliest on a diagonal with the earliest."""
     place = F.struct("doc", "position")
-    shared = in_shared_groups(anchors, "anchor", F.min(place).alias("first"), spread_by=["doc", "position"])
+    first = F.min(place).alias("first")
+    shared = in_shared_groups(anchors, "anchor", first, spread_by=["doc", "position"])
     return shared.where(place != F.col("first")).select(
         "doc",
         F.col("first.doc").alias("source"),
@@ -106,14 +110,16 @@ def _seeds(anchors: DataFrame) -> DataFrame:
 def _with_excerpts(chains: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     """Add the words under each chain as ``text``, and those of its source as ``source_text``."""
     end = F.col("end") + (window - 1)
-    requests = chains.withColumns({"low": F.col("start") + F.col("shift"), "high": end + F.col("shift")})
+    shift = F.col("shift")
+    requests = chains.withColumns({"low": F.col("start") + shift, "high": end + shift})
     answered = with_group_summary(
         requests,
         ["source", "low", "high"],
         spread_by=["doc", "start"],
         then=lambda distinct: _fetch(distinct, "source", texts),
     )
-    own = answered.withColumnRenamed("text", "source_text").withColumns({"low": F.col("start"), "high": end})
+    answered = answered.withColumnRenamed("text", "source_text")
+    own = answered.withColumns({"low": F.col("start"), "high": end})
     return _fetch(own, "doc", texts)
 
 
@@ -167,7 +173,8 @@ def _cut_words(batch: pa.RecordBatch) -> Columns:
     rows, spans = flattened(batch["spans"])
     first, after = (words.bounds[rows] + place for place in integers(spans, "start", "end"))
     origins = np.append(words.origins, len(texts.data))
-    removed = covered(len(texts.data), origins[first], np.minimum(origins[after], texts.bounds[rows + 1]))
+    ends = np.minimum(origins[after], texts.bounds[rows + 1])
+    removed = covered(len(texts.data), origins[first], ends)
     return {
         "doc_id": batch["doc"].field("id"),
         "n_words": words.counts,

@@ -61,7 +61,7 @@ def remove_long_matches(
     rows. Ids may be null or shared; repeated rows match each other like any other copies.
     """
     if not 1 <= anchor <= length or not 2 * length <= group_bytes <= MAX_SYMBOLS // 2:
-        raise ValueError("An anchor must fit into a match, and two matches into a group and an index")
+        raise ValueError("An anchor must fit into a match, and two matches into a group under 1 MB")
     texts = keyed_texts(docs)
     pieces, identical = _divide_crowds(_shared_pieces(texts, length, anchor), length, group_bytes)
     blocks = pieces.repartition("anchor").sortWithinPartitions("anchor")
@@ -69,7 +69,8 @@ def remove_long_matches(
 
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
     kept = map_slices(with_spans(texts, stored(matches.unionByName(identical))), _cut_bytes, schema)
-    return kept.select("doc_id", "n_bytes", total_length("spans").alias("n_removed"), "spans", "kept")
+    removed = total_length("spans").alias("n_removed")
+    return kept.select("doc_id", "n_bytes", removed, "spans", "kept")
 
 
 def _shared_pieces(texts: DataFrame, length: int, anchor: int) -> DataFrame:
@@ -100,7 +101,9 @@ def _divide_crowds(pieces: DataFrame, length: int, group_bytes: int) -> tuple[Da
             break
         summary = F.count("*").alias("copies"), F.min(place).alias("first")
         crowd = stored(
-            with_group_summary(pieces.where(is_crowded), ["text"], *summary, spread_by=["doc", "start"])
+            with_group_summary(
+                pieces.where(is_crowded), ["text"], *summary, spread_by=["doc", "start"]
+            )
         )
         identical.append(crowd.where("copies > 1"))
         distinct = crowd.where(place == F.col("first"))
@@ -177,7 +180,8 @@ def _mark(
         starts, ends = true_runs(index.matching_statistics() >= length)
         rows = owners(index.bounds, starts)
         shift = block["start"].to_numpy()[rows] - index.bounds[rows]
-        places = {"doc": block["doc"].take(rows), "start": starts + shift, "end": ends + shift + length - 1}
+        starts, ends = starts + shift, ends + shift + (length - 1)
+        places = {"doc": block["doc"].take(rows), "start": starts, "end": ends}
         yield record_batch(places, schema)
 
 

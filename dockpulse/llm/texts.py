@@ -37,7 +37,8 @@ class Texts:
         column = column.cast(pa.large_binary()).fill_null(b"")
         _, offsets, data = column.buffers()
         bounds = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
-        return Texts(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
+        own = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
+        return Texts(own, bounds - bounds[0])
 
     @property
     def lengths(self) -> np.ndarray:

@@ -25,14 +25,15 @@ _REMEMBERED_WORDS, _REMEMBERED_BYTES = 300_000, 64
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """The contents of a rank file. They travel with the job, so executors need not have the file."""
+    """The contents of a rank file. They travel with the job, so executors need not have it."""
 
     ranks: bytes
 
     @staticmethod
     def load(path: str | None = None) -> Tokenizer:
         """Read a rank file; by default the standard one in the folder ``TOKENIZER_DIR``."""
-        return Tokenizer(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes())
+        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+        return Tokenizer(file.read_bytes())
 
     @property
     def end_of_text(self) -> int:
@@ -59,7 +60,8 @@ class Tokenizer:
         cuts = np.flatnonzero(begins)
         words = Texts(data, cuts).to_arrow().dictionary_encode()
         known = self._known_counts
-        counts = [known.get(word) or self._count_word(word) for word in words.dictionary.to_numpy(False)]
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        counts = [known.get(word) or self._count_word(word) for word in distinct]
         per_word = np.array(counts, np.int64)[words.indices.to_numpy()]
         return stretch_sums(per_word, np.searchsorted(cuts, texts.bounds))
 
@@ -81,4 +83,6 @@ class Tokenizer:
     def _encoding(self) -> tiktoken.Encoding:
         lines = map(bytes.split, self.ranks.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )

@@ -60,7 +60,9 @@ def write_derivatives(derived: DataFrame, path: str) -> None:
     records.write.partitionBy("warc_type").text(path, "gzip", lineSep=warc_format.RECORD_END)
 
 
-def _derive_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _derive_batches(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for batch in batches:
         for name, content in zip(batch["archive"].to_pylist(), batch["content"]):
@@ -89,7 +91,8 @@ def _derive_response(record: Message) -> Iterator[dict]:
     except DamagedInput as damage:
         fault = str(damage)
 
-    stated_block, stated_payload = record.get("WARC-Block-Digest"), record.get("WARC-Payload-Digest")
+    stated_block = record.get("WARC-Block-Digest")
+    stated_payload = record.get("WARC-Payload-Digest")
     checks = {
         warc_format.digest_matches(stated_block, record.body),
         warc_format.digest_matches(stated_payload, response.body),
@@ -131,7 +134,9 @@ def _read_payload(response: Message) -> html_text.Page | None:
     if media_type not in (*_HTML_TYPES, "text/plain"):
         return None
     text = html_text.decode(warc_format.decoded_body(response), content_type)
-    return html_text.read_page(text) if media_type in _HTML_TYPES else html_text.Page(text, None, [], [])
+    if media_type in _HTML_TYPES:
+        return html_text.read_page(text)
+    return html_text.Page(text, None, [], [])
 
 
 def _derived_row(

@@ -125,7 +125,9 @@ def _read_record(stream: BinaryIO) -> Message | DamagedInput:
     if not re.fullmatch("[0-9]{1,9}", length):
         return DamagedInput("record without a usable length")
     block = stream.read(int(length))
-    return head._replace(body=block) if len(block) == int(length) else DamagedInput("record cut off")
+    if len(block) < int(length):
+        return DamagedInput("record cut off")
+    return Message(head.headers, block)
 
 
 def _parse_headers(lines: list[bytes]) -> list[tuple[str, str]]:

@@ -87,7 +87,8 @@ def _sketched_pairs(pairs: int, size: int, common: int) -> list[np.ndarray]:
     hashes = np.random.default_rng(size).integers(0, 2**64, (pairs, 2 * size - common), np.uint64)
     sizes = np.full(pairs, size)
     sides = (np.sort(side, axis=1).ravel() for side in (hashes[:, :size], hashes[:, -size:]))
-    return [*(hyperminhash.sketch(ShingleSets(side, bounds_of(sizes))) for side in sides), sizes, sizes]
+    sketches = (hyperminhash.sketch(ShingleSets(side, bounds_of(sizes))) for side in sides)
+    return [*sketches, sizes, sizes]
 
 
 def test_sketches_estimate_the_similarity_of_small_and_large_sets():
@@ -104,7 +105,10 @@ def test_the_correction_matches_the_collisions_between_disjoint_sets():
 
 
 @thorough
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 50), min_size=1, max_size=9), st.integers(1, 4))
+@given(
+    st.dictionaries(st.integers(1, 40), st.integers(1, 50), min_size=1, max_size=9),
+    st.integers(1, 4),
+)
 def test_bucket_borders_pad_least(histogram, buckets):
     lengths = sorted(histogram)
 

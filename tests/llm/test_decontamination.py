@@ -6,7 +6,16 @@ from pyspark.sql import functions as F
 from dockpulse.llm import queries
 from dockpulse.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm import brute_force
-from tests.llm.corpus import Rows, bag, documents, odd_rows, prose, table_rows, with_clashing_columns, words
+from tests.llm.corpus import (
+    Rows,
+    bag,
+    documents,
+    odd_rows,
+    prose,
+    table_rows,
+    with_clashing_columns,
+    words,
+)
 
 
 def _benchmark(spark: SparkSession, items: Rows) -> DataFrame:
@@ -24,7 +33,10 @@ def test_every_span_of_a_window_is_found_and_no_shorter_one(spark, many_tasks):
     items = [(10, " ".join(item)), (9, " ".join(item[20:])), (9, "Two, words"), (None, nameless)]
     items += [(3, "x"), (3, "x"), (4, None), (5, "?!"), (6, prose(30_000, 3))]
     spans = [item[start : start + size] for size in (12, 13, 14) for start in range(27)]
-    rows = [(n, f"{prose(n, 50 + n)} {'; '.join(span)}.{prose(9, 200 + n)}") for n, span in enumerate(spans)]
+    rows = [
+        (n, f"{prose(n, 50 + n)} {'; '.join(span)}.{prose(9, 200 + n)}")
+        for n, span in enumerate(spans)
+    ]
     rows += [(100, f"{nameless} {prose(247, 4)}"), (101, f"{nameless} {prose(248, 4)}")]
     rows += [(None, "TWO-words two"), (None, "two words"), (102, nameless), (102, nameless)]
     rows += [(103, f"{prose(100_000, 5)} {prose(30_000, 3)}"), *odd_rows(200)]

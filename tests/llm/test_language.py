@@ -48,7 +48,9 @@ def test_scores_of_short_excerpts_are_calibrated_and_rejection_pays(model, unsee
 
 
 def test_odd_rows_and_foreign_scripts(spark, model, unseen):
-    english, french = (" ".join(row.text for row in unseen if row.lang == lang) for lang in ("en", "fr"))
+    english, french = (
+        " ".join(row.text for row in unseen if row.lang == lang) for lang in ("en", "fr")
+    )
     accepted = [(None, english), (1, french), (1, french), (2, english[:5000] + french * 20)]
     letterless = [(3, None), (4, ""), (5, "12 + 34 = 46 € 😀")]
     # Made-up sentences in scripts that the corpus lacks.
@@ -59,7 +61,8 @@ def test_odd_rows_and_foreign_scripts(spark, model, unseen):
         [(None, "en"), (1, "fr"), (1, "fr"), (2, "fr")]
     )
     assert bag(found.where("lang_pred = 'und'")) == bag((n, "und", 0.0, True) for n in (3, 4, 5))
-    assert bag(drop_unidentified(docs, model)) == bag(with_clashing_columns(documents(spark, accepted)))
+    expected = with_clashing_columns(documents(spark, accepted))
+    assert bag(drop_unidentified(docs, model)) == bag(expected)
 
 
 def test_a_bounded_sample_ignores_the_order_of_rows(spark, medium_tables):

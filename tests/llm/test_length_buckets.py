@@ -18,7 +18,7 @@ def tokenizer() -> Tokenizer:
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)
-@given(st.lists(st.text("as'1.é語 \n\t\x1c\x85\xa0  à", max_size=30), min_size=1))
+@given(st.lists(st.text("as'1.é語 \n\t\x1c\x85\xa0\u2003\u3000à", max_size=30), min_size=1))
 def test_counting_by_words_equals_encoding_whole_texts(tokenizer, texts):
     expected = [len(tokenizer.encode(text.encode())) for text in texts]
     assert tokenizer.count(pa.array(texts)).tolist() == expected
@@ -32,7 +32,8 @@ def test_batches_give_back_every_token_of_odd_rows(spark, many_tasks, tokenizer)
     for batch in build_batches(docs, tokenizer, *limits).collect():
         assert {len(ids) for ids in batch.input_ids} == {batch.padded_length}
         assert len(batch.input_ids) * batch.padded_length <= 256
-        for slot, (doc_id, size, ids) in enumerate(zip(batch.doc_ids, batch.lengths, batch.input_ids)):
+        sequences = zip(batch.doc_ids, batch.lengths, batch.input_ids)
+        for slot, (doc_id, size, ids) in enumerate(sequences):
             seats[batch.batch_id, slot] = (doc_id, *ids[:size])
 
     plan = plan_batches(docs.repartition(5), tokenizer, *limits).collect()
@@ -49,7 +50,8 @@ def test_empty_table(spark, tokenizer):
 
 def test_query_fills_its_batches_and_pads_little(spark, medium_tables, tokenizer):
     plan = queries.training_batches(spark, medium_tables).toPandas()
-    tokens = {key: len(tokenizer.encode(utf8(text))) + 1 for key, text in table_rows(spark, medium_tables)}
+    rows = table_rows(spark, medium_tables)
+    tokens = {key: len(tokenizer.encode(utf8(text))) + 1 for key, text in rows}
     assert plan.groupby("doc_id")["n_tokens"].sum().to_dict() == tokens
     assert (plan["n_tokens"] <= plan["padded_length"]).all()
     assert plan["padded_length"].sum() < (-(-plan["n_tokens"] // 128) * 128).sum()

@@ -16,7 +16,9 @@ REWORDED = {
     "These files are subject to the Mozilla Public License 1.1.": "MPL",
     "Photos are licensed under CC BY 3.0.": "CC-BY",
     "Text is available under CC BY-SA 3.0.": "CC-BY-SA",
-    "Shared under a Creative Commons Attribution-NonCommercial 3.0 International License.": "CC-BY-NC",
+    "Shared under a Creative Commons Attribution-NonCommercial 3.0 International License.": (
+        "CC-BY-NC"
+    ),
     "This image has been dedicated to the public domain.": "public-domain",
     "(c) 1999 Example Ltd. ALL RIGHTS RESERVED.": "proprietary",
     "Licensed under the Moonbeam Community License, version 7.": "unknown",

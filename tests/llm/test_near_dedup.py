@@ -18,7 +18,9 @@ from tests.llm.corpus import (
 
 
 @pytest.mark.parametrize("percent, block_weight", [(85, 500_000), (80, 5000)])
-def test_borderline_groups_chains_and_odd_rows(spark, many_tasks, monkeypatch, percent, block_weight):
+def test_borderline_groups_chains_and_odd_rows(
+    spark, many_tasks, monkeypatch, percent, block_weight
+):
     monkeypatch.setattr(near_dedup, "_BLOCK_WEIGHT", block_weight)
     base, passage, long = prose(200, 1), prose(60, 2), prose(60_000, 3)
     drifting, tie = words(400, 4, 10**6), words(24, 5, 10**6)

@@ -23,15 +23,17 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, small_tables)
         assert result.dtypes == docs.dtypes
         assert bag(result) <= bag(docs)
         docs = result
-        kept[name] = [(-1 if key is None else key, text) for key, text in docs.select("doc_id", "text").collect()]
+        kept[name] = [tuple(row) for row in docs.select("doc_id", "text").fillna(-1).collect()]
 
     ids = {name: {key for key, _ in rows} for name, rows in kept.items()}
     assert ids["language_id"] & set(range(1000, 1006)) == {1003, 1004, 1005}
-    assert all(key in ids["language_id"] for key, text in kept["input"] if key and len(text or "") > 200)
+    sound = {key for key, text in kept["input"] if key and len(text or "") > 200}
+    assert sound <= ids["language_id"]
     last_ids = {text: key for key, text in sorted(kept["language_id"])}
     assert bag(kept["exact_dedup"]) == bag((key, text) for text, key in last_ids.items())
     groups = brute_force.near_duplicates(kept["exact_dedup"], 80)
-    assert ids["near_dedup"] == {key for key, *_, stays in groups if stays} and 1004 not in ids["near_dedup"]
+    assert ids["near_dedup"] == {key for key, *_, stays in groups if stays}
+    assert 1004 not in ids["near_dedup"]
     verdicts = brute_force.contamination(kept["near_dedup"], items)
     assert ids["decontamination"] == {key for key, *_, leaks in verdicts if not leaks} - {1005}
     batches = corpus_pipeline.pack(spark, docs, small_tables)

@@ -5,7 +5,15 @@ from pyspark.sql import DataFrame
 from dockpulse.llm import queries
 from dockpulse.llm.substring_dedup import find_repeats, remove_repeats
 from tests.llm import brute_force
-from tests.llm.corpus import bag, documents, edited, odd_rows, prose, table_rows, with_clashing_columns
+from tests.llm.corpus import (
+    bag,
+    documents,
+    edited,
+    odd_rows,
+    prose,
+    table_rows,
+    with_clashing_columns,
+)
 
 
 def _outcome(result: DataFrame) -> list[tuple]:

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from dockpulse.llm import queries
 from dockpulse.llm.suffix_dedup import remove_long_matches
 from tests.llm import brute_force
-from tests.llm.corpus import bag, documents, edited, odd_rows, prose, table_rows, with_clashing_columns
+from tests.llm.corpus import (
+    bag,
+    documents,
+    edited,
+    odd_rows,
+    prose,
+    table_rows,
+    with_clashing_columns,
+)
 
 
 def _outcome(result: DataFrame) -> DataFrame:

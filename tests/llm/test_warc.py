@@ -47,15 +47,17 @@ def _parse(record: str) -> warc_format.Message:
 def test_written_derivatives_are_linked_archives_with_right_digests(spark, tmp_path):
     stated = warc_format.digest(PAGE.encode())
     http = "Content-Type: text/html\r\nSet-Cookie: a\r\nSet-Cookie: b\r\n  folded"
-    records = [_record("request", 0, b"GET /"), _response(1, PAGE.encode(), http, f"WARC-Payload-Digest: {stated}")]
+    page = _response(1, PAGE.encode(), http, f"WARC-Payload-Digest: {stated}")
+    records = [_record("request", 0, b"GET /"), page]
     (tmp_path / "crawl").mkdir()
     (tmp_path / "crawl" / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     derived = derive_records(read_archives(spark, str(tmp_path / "crawl")))
-    assert {(row.position, row.source_digest, row.source_intact) for row in derived.collect()} == {(1, stated, True)}
+    sources = derived.select("position", "source_digest", "source_intact")
+    assert set(sources.collect()) == {(1, stated, True)}
 
     write_derivatives(derived, str(tmp_path / "out"))
     files = sorted((tmp_path / "out").glob("*/part-*.gz"))
-    text, metadata = (record for file in files for record in warc_format.read_records(file.read_bytes()))
+    text, metadata = warc_format.read_records(b"".join(file.read_bytes() for file in files))
     for record, kind in ((text, "conversion"), (metadata, "metadata")):
         assert record.get("WARC-Type") == kind
         assert record.get("WARC-Refers-To") == "<urn:test:1>"
@@ -79,9 +81,10 @@ def test_written_derivatives_are_linked_archives_with_right_digests(spark, tmp_p
 def test_encodings_long_pages_and_repeated_responses(spark):
     packed = gzip.compress(PAGE.encode())
     chunked = b"5\r\n%b\r\n%x;x\r\n%b\r\n0\r\n\r\n" % (packed[:5], len(packed) - 5, packed[5:])
+    codings = "Transfer-Encoding: chunked\r\nContent-Encoding: gzip"
     lookalike = b"WARC/1.0\r\nContent-Length: 0\r\n\r\n"
     archive = [
-        _response(1, chunked, "content-type: text/html\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip"),
+        _response(1, chunked, f"content-type: text/html\r\n{codings}"),
         _response(2, PAGE.encode("latin-1"), "Content-Type: text/html; charset=ISO-8859-1"),
         _response(3, PAGE.encode(), "Content-Type: text/html; charset=no-such-set"),
         _response(4, lookalike, "Content-Type: text/plain"),
@@ -104,7 +107,8 @@ def test_damage_is_reported_and_spares_the_other_records(spark):
         good[:-8],
     ]
     derived = _derive(spark, b"".join(archive), None, b"", gzip.compress(good)[:20])
-    assert [tuple(row) for row in derived.select("warc_type", "source_intact", "fault").collect()] == [
+    outcomes = derived.select("warc_type", "source_intact", "fault")
+    assert list(map(tuple, outcomes.collect())) == [
         (None, None, "bytes outside a record"),
         ("metadata", False, None),
         ("metadata", None, "not an HTTP response"),
