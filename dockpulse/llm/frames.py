@@ -24,6 +24,11 @@ def whole_text(docs: DataFrame) -> Column:
     return F.coalesce(docs["text"].cast("string"), F.lit(""))
 
 
+def hashed_fraction(value: Column, seed: int) -> Column:
+    """A number from 0 to 1 that looks random, but is the same for equal values and on a retry."""
+    return F.xxhash64(value, F.lit(seed)) / 2.0**64 + 0.5
+
+
 def document_key(docs: DataFrame) -> Column:
     """What identifies a document. It sorts by id, and joins even where ids are null or repeated."""
     return F.struct(
@@ -95,7 +100,7 @@ def in_shared_groups(
 def salted_lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]
 ) -> DataFrame:
-    """An inner join with a table of one row per ``key``, for rows that may pile up on one key."""
+    """An inner join with a table of few rows per ``key``, for rows that may pile up on one key."""
     return with_group_summary(
         rows, [key], spread_by=spread_by, then=lambda groups: groups.join(table, key)
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dockpulse.llm.arrays import bounds_of, expand, mix, owners, softmax, stretch_sums
 from dockpulse.llm.batches import SLICE_BYTES, Columns, map_slices, slices
-from dockpulse.llm.frames import stored
+from dockpulse.llm.frames import hashed_fraction, stored
 from dockpulse.llm.texts import LETTER_WORDS, Texts, Words
 
 UNDETERMINED = "und"
@@ -134,8 +134,7 @@ def _balanced_sample(rows: DataFrame, sample_rows: int, seed: int) -> DataFrame:
     # No more languages than sample rows can be learned, which bounds the broadcast.
     sizes = stored(sizes.orderBy(F.desc("count"), "lang").limit(sample_rows))
     quota = sample_rows / max(sizes.count(), 1)
-    uniform = F.xxhash64("text", F.lit(seed)) / 2.0**64 + 0.5
-    draw = uniform * F.col("count") / quota
+    draw = hashed_fraction(F.col("text"), seed) * F.col("count") / quota
     drawn = rows.join(F.broadcast(sizes), "lang").withColumn("draw", draw)
     return drawn.where("draw <= 1").select("lang", "draw", "text").distinct()
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dockpulse.llm.arrays import changes, gram_hashes, owners, softmax, stretch_sums
 from dockpulse.llm.batches import Columns, map_slices
-from dockpulse.llm.frames import keyed_texts, whole_text
+from dockpulse.llm.frames import hashed_fraction, keyed_texts, whole_text
 from dockpulse.llm.license_notices import NOTICES, UNKNOWN
 from dockpulse.llm.texts import ALPHANUMERIC_WORDS, Texts, Words
 
@@ -37,7 +37,7 @@ _SCREEN_BITS = 18
 _ON_LICENSING = (
     r"(?i)licen[cs]|copyright|rights reserved|public domain|creative ?commons|\bcc.?(by|0)|gpl\b"
 )
-_PROSE_CHARACTERS = 2000
+_PROSE_BYTES = 2000
 
 _COPIES_PER_FAMILY = 300
 _FRAGMENT_WORDS = 7
@@ -99,12 +99,13 @@ def train_license_model(
 ) -> LicenseModel:
     """Fit the classifier to ``notices`` and at most ``sample_paragraphs`` lines of the corpus.
 
-    The lines are drawn by hash from all of ``docs``, which may be empty, and stand for prose.
-    ``notices`` gives wordings by family, and must include the family ``unknown``.
+    The lines, of up to 2 kB, are drawn by hash from ``docs``, which may be empty. They stand for
+    prose. ``notices`` gives wordings by family, and must include the family ``unknown``.
     """
-    lines = docs.select(F.explode(F.split(whole_text(docs), "\n")).alias("line"))
-    lines = lines.where(F.octet_length("line").between(1, _PROSE_CHARACTERS))
-    sample = lines.orderBy(F.xxhash64("line", F.lit(seed))).limit(sample_paragraphs)
+    drawn = docs.where(hashed_fraction(whole_text(docs), seed) * docs.count() <= sample_paragraphs)
+    lines = drawn.select(F.explode(F.split(whole_text(docs), "\n")).alias("line"))
+    lines = lines.where(F.octet_length("line").between(1, _PROSE_BYTES)).distinct()
+    sample = lines.orderBy(hashed_fraction(F.col("line"), seed)).limit(sample_paragraphs)
     prose = [row.line for row in sample.collect() if not re.search(_ON_LICENSING, row.line)]
     return fit_license_model(notices, prose, seed)
 
