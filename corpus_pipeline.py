@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.llm.decontamination import drop_contaminated
 from dockpulse.llm.exact_dedup import drop_exact_duplicates
-from dockpulse.llm.frames import stored
 from dockpulse.llm.language import drop_unidentified, train_language_model
 from dockpulse.llm.length_buckets import plan_batches
 from dockpulse.llm.near_dedup import drop_near_duplicates
 from dockpulse.llm.queries import read_benchmark, read_documents
 from dockpulse.llm.tokens import Tokenizer
 from dockpulse.session import get_session
+from dockpulse.sources.scratch import ScratchFolder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +57,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each reads the Parquet table of the one before."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's documents. Each reads what the one before has stored."""
+    docs, results = read_documents(spark, sf_dir), ScratchFolder(spark)
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet((results / name).path)
+        docs = spark.read.parquet((results / name).path)
     return docs
 
 
