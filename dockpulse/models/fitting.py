@@ -1,9 +1,10 @@
-"""Helpers around MLlib that fall back to a plain rule when there is too little to learn from.
+"""Fitting one linear model to all rows of all stations with MLlib.
 
 Rows carry their features in one array column. A fitted model comes back as an expression over
 that column, so scoring stays inside whole-stage code generation.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -11,12 +12,19 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from dockpulse.sources.scratch import materialize
+logger = logging.getLogger(__name__)
 
-MIN_TRAINING_ROWS = 30
+# Models count bikes in units of which every station holds this many, whatever its size.
+STATION_UNITS = 20
 
-# No station holds this many bikes. Rows beyond it are scored, but would wreck a squared loss.
-PLAUSIBLE_BIKES = 1000
+# A row with a value beyond this many units is weighted down until it pulls no harder than one
+# at this value. So a faulty counter takes part in the fit, but cannot dominate it.
+_ORDINARY_UNITS = 5.0
+
+
+def bikes_per_unit(stands: Column) -> Column:
+    """The unit of a station with this many working stands."""
+    return F.greatest(stands.cast("double"), F.lit(1.0)) / STATION_UNITS
 
 
 def mean_of_others(value: Column, group: WindowSpec, prior_rows: float = 0) -> Column:
@@ -36,30 +44,34 @@ def with_features(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
 
 
 def fit_linear(training: DataFrame, label: Column) -> Column:
-    """Fit a ridge regression; return its prediction as an expression, or else 0."""
-    prediction = _fit(training, label, family="gaussian", ridge=1e-3)
-    return F.lit(0.0) if prediction is None else prediction
+    """A ridge regression's prediction as an expression; 0 if no row has a label."""
+    return _fit(training, label, family="gaussian", ridge=1e-3)
 
 
-def fit_logistic(training: DataFrame, label: Column, fallback: Column) -> Column:
-    """Fit a logistic regression; return its probability as an expression, or else ``fallback``."""
-    log_odds = _fit(training, label, family="binomial", ridge=1e-4)
-    return fallback if log_odds is None else 1 / (1 + F.exp(-log_odds))
+def fit_logistic(training: DataFrame, label: Column) -> Column:
+    """A logistic regression's probability as an expression; one half if no row has a label."""
+    return 1 / (1 + F.exp(-_fit(training, label, family="binomial", ridge=1e-4)))
 
 
-def _fit(training: DataFrame, label: Column, *, family: str, ridge: float) -> Column | None:
-    """The fitted model's weighted sum of ``features``; None if there is too little to learn.
+def _fit(training: DataFrame, label: Column, *, family: str, ridge: float) -> Column:
+    """The weighted sum of ``features`` that is fitted to every labelled row.
 
     With few features Newton's method is the cheapest: one pass for a line, a handful otherwise.
+    ``training`` should therefore be cheap to read again.
     """
-    examples = materialize(training.select("features", label.cast("double").alias("label")))
-    extreme = F.greatest(F.array_max("features"), -F.array_min("features"), F.abs("label"))
-    usable = examples.where(F.col("label").isNotNull() & (extreme <= PLAUSIBLE_BIKES))
-    enough = (F.count("*") >= MIN_TRAINING_ROWS) & (F.min("label") < F.max("label"))
-    if not usable.agg(enough).first()[0]:
-        return None
-    estimator = GeneralizedLinearRegression(family=family, regParam=ridge, maxIter=12, tol=1e-2)
-    model = estimator.fit(usable.withColumn("features", array_to_vector("features")))
+    examples = training.select("features", label.cast("double").alias("label")).dropna()
+    if examples.isEmpty():
+        logger.warning("No row to learn from: the %s model has only zero weights", family)
+        return F.lit(0.0)
+    extreme = F.greatest(
+        F.array_max("features"), -F.array_min("features"), F.abs("label"), F.lit(_ORDINARY_UNITS)
+    )
+    weighted = examples.withColumns(
+        {"weight": F.pow(_ORDINARY_UNITS / extreme, 2), "features": array_to_vector("features")}
+    )
+    model = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=ridge, maxIter=12, tol=1e-2
+    ).fit(weighted)
     weights = model.coefficients.toArray().tolist()
     terms = (F.get("features", index) * weight for index, weight in enumerate(weights))
     return sum(terms, F.lit(model.intercept))

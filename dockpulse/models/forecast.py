@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dockpulse.functions.times import DAY, HOUR, is_weekend, seconds_between, utc_hour
-from dockpulse.models.fitting import fit_linear, fit_logistic, mean_of_others, with_features
+from dockpulse.models.fitting import (
+    bikes_per_unit,
+    fit_linear,
+    fit_logistic,
+    mean_of_others,
+    with_features,
+)
 from dockpulse.schemas import STATION
 from dockpulse.sources.scratch import materialize
 
@@ -80,41 +86,45 @@ def coming_hour(hourly: DataFrame) -> DataFrame:
 
 def _with_predicted(hours: DataFrame) -> DataFrame:
     """One linear model for all stations learns how far an hour lies from the last reading."""
-    last = F.col("last")
+    last = _in_units("last")
     features = [
-        last - F.col("previous"),
-        F.col("previous") - F.col("before_previous"),
-        F.col("usual_change"),
-        F.col("day_type_change"),
-        F.col("usual_bikes") - last,
+        last - _in_units("previous"),
+        _in_units("previous") - _in_units("before_previous"),
+        _in_units("usual_change"),
+        _in_units("day_type_change"),
+        _in_units("usual_bikes") - last,
         F.exp(-last / 2),
-        F.exp(-F.col("room") / 2),
+        F.exp(-_in_units("room") / 2),
     ]
     hours = with_features(hours, features)
-    change = fit_linear(hours.where(~F.col("is_test")), F.col("bikes") - last)
-    return hours.withColumn("predicted", F.greatest(last + F.least(change, "room"), F.lit(0.0)))
+    change = F.col("unit") * fit_linear(hours.where(~F.col("is_test")), _in_units("bikes") - last)
+    predicted = F.greatest(F.col("last") + F.least(change, "room"), F.lit(0.0))
+    return hours.withColumn("predicted", predicted)
 
 
 def _with_probability(hours: DataFrame) -> DataFrame:
     """One logistic model for all stations learns how often an hour has a reading without bikes."""
-    last = F.col("last")
-    expected = F.greatest(last + F.col("usual_change"), F.lit(0.0))
+    last = _in_units("last")
+    expected = F.greatest(last + _in_units("usual_change"), F.lit(0.0))
     features = [
         last == 0,
         F.log1p(last),
         F.log1p(expected),
-        F.log1p("previous"),
+        F.log1p(_in_units("previous")),
         F.col("previous_empty_share"),
-        F.col("usual_change"),
-        F.col("day_type_change"),
+        _in_units("usual_change"),
+        _in_units("day_type_change"),
         F.col("usually_empty"),
     ]
     hours = with_features(hours, features)
-    training = hours.where(~F.col("is_test"))
-    probability = fit_logistic(training, F.col("empty_share") > 0, fallback=0.9 * F.exp(-last))
+    probability = fit_logistic(hours.where(~F.col("is_test")), F.col("empty_share") > 0)
     return hours.withColumn("probability", probability)
 
 
+def _in_units(column: str) -> Column:
+    return F.col(column) / F.col("unit")
+
+
 def _hours_ahead(hourly: DataFrame, is_test: Column) -> DataFrame:
     """The hours that directly follow another, each with what was known when it started.
 
@@ -137,6 +147,7 @@ def _hours_ahead(hourly: DataFrame, is_test: Column) -> DataFrame:
 
     change = F.col("bikes") - F.col("last")
     habits = {
+        "unit": bikes_per_unit(F.col("last") + F.col("room")),
         "usual_bikes": habit(F.col("bikes")),
         "usual_change": F.coalesce(habit(change, prior_rows=1), F.lit(0.0)),
         "day_type_change": habit(change, is_weekend("hour_start"), prior_rows=1),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions.times import HOUR, period
-from dockpulse.models.fitting import fit_linear, mean_of_others, with_features
+from dockpulse.models.fitting import bikes_per_unit, fit_linear, mean_of_others, with_features
 from dockpulse.schemas import STATION
 from dockpulse.sources.scratch import materialize
 
@@ -27,7 +27,9 @@ def impute_hours(
     practice = _between_known(grid.dropna(subset="known"), _PRACTICE_DISTANCES, max_gap_hours)
     gaps = _between_known(grid, (1,), max_gap_hours).where(F.col("known").isNull())
 
-    correction = fit_linear(practice, F.col("known") - F.col("line"))
+    off_line = ((F.col("known") - F.col("line")) / F.col("unit")).alias("off_line")
+    examples = materialize(practice.select("features", off_line))
+    correction = F.col("unit") * fit_linear(examples, F.col("off_line"))
     return gaps.select(
         *STATION,
         F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"),
@@ -51,6 +53,7 @@ def _hour_grid(hourly: DataFrame, hide_every: int | None, max_gap_hours: int) ->
         "hour",
         "first_bikes",
         "last_bikes",
+        bikes_per_unit(F.col("last_bikes").cast("double") + F.col("last_stands")).alias("unit"),
         F.when((hour == own) & ~hidden, F.col("bikes")).alias("known"),
         F.when((hour == own) & hidden, F.col("bikes")).alias("actual"),
     )
@@ -61,9 +64,8 @@ def _hour_grid(hourly: DataFrame, hide_every: int | None, max_gap_hours: int) ->
 def _between_known(grid: DataFrame, distances: tuple[int, ...], max_gap_hours: int) -> DataFrame:
     """Per row and distance, the ``line`` and the features from the known hours that far away."""
     in_order = Window.partitionBy(*STATION).orderBy("hour")
-    known = F.when(
-        F.col("known").isNotNull(), F.struct("hour", "known", "usual", "first_bikes", "last_bikes")
-    )
+    facts = F.struct("hour", "known", "usual", "first_bikes", "last_bikes", "unit")
+    known = F.when(F.col("known").isNotNull(), facts)
 
     def nth_known(direction: str, distance: int) -> Column:
         skip_nulls = F.lit(True)
@@ -79,6 +81,7 @@ def _between_known(grid: DataFrame, distances: tuple[int, ...], max_gap_hours: i
     lines = spanned.where(F.col("span") <= max_gap_hours).withColumns(
         {
             "line": _across("known", "known"),
+            "unit": _across("unit", "unit"),
             "usual_line": _across("usual", "usual"),
             "edge_line": _across("last_bikes", "first_bikes"),
         }
@@ -87,7 +90,7 @@ def _between_known(grid: DataFrame, distances: tuple[int, ...], max_gap_hours: i
     line, usual, narrow = F.col("line"), F.col("usual"), 2 / F.col("span")
     bend, edges = usual - F.col("usual_line"), F.col("edge_line") - line
     features = [bend, bend * narrow, edges, edges * narrow, (usual - line) * (1 - narrow)]
-    return with_features(lines, features)
+    return with_features(lines, [feature / F.col("unit") for feature in features])
 
 
 def _across(before: str, after: str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dockpulse.models.clusters import daily_profiles, usage_clusters
 from dockpulse.models.demand import unmet_demand
+from dockpulse.models.fitting import fit_linear, with_features
 from dockpulse.models.forecast import coming_hour, forecast_bikes, predict_empty
 from dockpulse.models.imputation import impute_hours
 from dockpulse.models.outlook import STATES, state_outlook
@@ -40,6 +41,19 @@ def hourly(usual_readings):
     return materialize(hourly_values(usual_readings))
 
 
+@pytest.fixture(scope="module", params=["as they are", "times 1000", "with an absurd station"])
+def any_hourly(request, spark, usual_readings, hourly):
+    if request.param == "times 1000":
+        counts = {name: F.col(name) * 1000 for name in ("bikes", "stands")}
+        return materialize(hourly_values(usual_readings.withColumns(counts)))
+    if request.param == "with an absurd station":
+        # It falls silent before the first test hour, and has none of the hours that get hidden.
+        hours = [hour for hour in range(24, 144) if (at(60 * hour).timestamp() // 3600) % 10]
+        rows = [("Aven", 0, at(60 * hour), hour % 3 * 2**61, 1) for hour in hours]
+        return materialize(hourly.union(hourly_values(frame(spark, rows, READING))))
+    return hourly
+
+
 def table(rows):
     return rows.toArrow().to_pandas()
 
@@ -62,8 +76,16 @@ def falsified(hourly, condition):
     return hourly.withColumns({name: F.col(name) + condition.cast("int") for name in measured})
 
 
-def test_the_forecast_beats_repeating_the_previous_hour(hourly):
-    scored, expected = table(forecast_bikes(hourly, TEST_FROM)), hours_to_score(hourly)
+def test_ten_rows_are_fitted_and_so_are_huge_values(spark):
+    for scale in (1, 10**6):
+        rows = with_features(spark.range(1, 11), [F.col("id") * scale])
+        label = (2 * F.col("id") + 1) * scale
+        ratios = table(rows.select((fit_linear(rows, label) / label).alias("ratio"))).ratio
+        assert ratios.tolist() == pytest.approx([1] * 10, abs=0.01)
+
+
+def test_the_forecast_beats_repeating_the_previous_hour(any_hourly):
+    scored, expected = table(forecast_bikes(any_hourly, TEST_FROM)), hours_to_score(any_hourly)
     assert keys(scored) == keys(expected)
     scored = scored.merge(expected)
     assert scored.actual.equals(scored.bikes) and scored.previous.equals(scored.bikes_before)
@@ -71,8 +93,8 @@ def test_the_forecast_beats_repeating_the_previous_hour(hourly):
     assert errors.predicted < 0.8 * errors.previous
 
 
-def test_the_risk_of_running_empty_ranks_well_and_beats_persistence(hourly):
-    scored, expected = table(predict_empty(hourly, TEST_FROM)), hours_to_score(hourly)
+def test_the_risk_of_running_empty_ranks_well_and_beats_persistence(any_hourly):
+    scored, expected = table(predict_empty(any_hourly, TEST_FROM)), hours_to_score(any_hourly)
     assert keys(scored) == keys(expected)
     scored = scored.merge(expected)
     risk, empty = scored.probability.to_numpy(), scored.was_empty.to_numpy()
@@ -127,9 +149,9 @@ def test_forecasts_stay_in_range_without_history_and_with_absurd_counts(spark, t
     assert table(predict_empty(hours, test_from)).probability.between(0, 1).all()
 
 
-def test_imputation_beats_repeating_the_last_known_hour(hourly):
-    hidden = table(impute_hours(hourly, hide_every=10)).dropna().sort_values("hour_start")
-    known = table(hourly.where(f"NOT {IS_HIDDEN}")).sort_values("hour_start")
+def test_imputation_beats_repeating_the_last_known_hour(any_hourly):
+    hidden = table(impute_hours(any_hourly, hide_every=10)).dropna().sort_values("hour_start")
+    known = table(any_hourly.where(f"NOT {IS_HIDDEN}")).sort_values("hour_start")
     scored = pd.merge_asof(hidden, known, on="hour_start", by=STATION)
     errors = scored[["estimate", "bikes"]].sub(scored.actual, axis=0).abs().mean()
     assert len(scored) > 100 and errors.estimate < 0.6 * errors.bikes
@@ -156,6 +178,15 @@ def test_exactly_the_hours_in_gaps_of_up_to_a_day_are_filled(awkward_readings):
     assert filled.estimate.between(0, 1000).all()
 
 
+def spread_after_lloyd(profiles, seed):
+    means = np.random.default_rng(seed).choice(profiles, 4, replace=False)
+    for _ in range(20):
+        squares = ((profiles[:, None] - means) ** 2).sum(axis=2)
+        labels = squares.argmin(axis=1)
+        means = np.stack([profiles[labels == label].mean(axis=0) for label in set(labels)])
+    return squares.min(axis=1).sum()
+
+
 def test_stations_lie_nearest_to_the_mean_of_their_own_cluster(usual_readings):
     stations = table(usage_clusters(usual_readings)).merge(table(daily_profiles(usual_readings)))
     profiles, labels = np.stack(stations.profile), stations.cluster.to_numpy()
@@ -164,6 +195,8 @@ def test_stations_lie_nearest_to_the_mean_of_their_own_cluster(usual_readings):
     assert (distances.argmin(axis=1) == labels).all()
     assert stations.distance.to_numpy() == pytest.approx(distances.min(axis=1))
     assert stations.mean_fill.to_numpy() == pytest.approx(profiles.mean(axis=1))
+    restarts = [spread_after_lloyd(profiles, seed) for seed in range(200)]
+    assert (stations.distance**2).sum() <= 1.5 * min(restarts)
 
 
 @pytest.mark.parametrize("rhythms", [1, 3, 4])
