@@ -6,44 +6,27 @@ the date line. A search becomes an equi-join on the four or so cells it can reac
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.functions.geo import (
-    METRES_PER_DEGREE,
-    great_circle_metres,
-    hilbert_index,
-    longitude_reach,
-    millimetres,
-)
-from dockpulse.operators.numbering import with_position
-from dockpulse.schemas import STATION
-from dockpulse.sources.scratch import materialize
+from dockpulse.functions.geo import METRES_PER_DEGREE, great_circle_metres, longitude_reach
 
 # Stations on one spot have the same surroundings, so they are searched for once.
 SPOT = ("contract", "lat", "lng")
 
 # Added to every reach, to cover float error and distances that tie at the millimetre.
-_SLACK_METRES = 0.01
-_STRETCH_STATIONS = 4096
+SLACK_METRES = 0.01
 
 
-def pairs_within(
-    left: DataFrame,
-    right: DataFrame,
-    reach: float | Column,
-    on: Sequence[str],
-    cell_metres: Column | None = None,
-) -> DataFrame:
+def pairs_within(left: DataFrame, right: DataFrame, reach: float, on: Sequence[str]) -> DataFrame:
     """Join the rows that agree ``on`` these columns and lie at most ``reach`` metres apart.
 
     Both sides, tables or streams, have ``lat`` and ``lng``; the result keeps the left's and adds
-    the distance ``metres``. If ``reach`` is a column of the left side, ``cell_metres`` must give
-    a cell size of about twice as much from the ``on`` columns.
+    the distance ``metres``.
     """
     lat, lng, band, cells = map(F.col, ("lat", "lng", "band", "band_cells"))
-    arc = (F.lit(reach) + _SLACK_METRES) / METRES_PER_DEGREE
-    height = 2 * arc if cell_metres is None else cell_metres / METRES_PER_DEGREE
+    arc = F.lit((reach + SLACK_METRES) / METRES_PER_DEGREE)
+    height = 2 * arc
     band_length = 360 * F.cos(F.radians((band + 0.5) * height))
     band_cells = F.greatest(F.floor(band_length / height), F.lit(1))
 
@@ -69,65 +52,3 @@ def pairs_within(
     pairs = searching.join(placed, [*on, "band", "cell"]).withColumn("metres", metres)
     near = pairs.where(F.col("metres") <= reach)
     return near.drop("other_lat", "other_lng", "band", "cell", "band_cells")
-
-
-def nearest_stations(positions: DataFrame, count: int = 5) -> DataFrame:
-    """Exactly the ``count`` nearest other stations in each station's contract, however far.
-
-    Every spot searches once, within a reach of its own that is known to hold enough stations:
-    short in a city centre, long for an outpost. Equal distances rank by the smaller number.
-    """
-    stations = materialize(positions)
-    # One more than asked for, since a station finds itself among its spot's nearest.
-    wanted = count + 1
-    candidates = _first(stations, SPOT, [F.col("stationcode")], wanted).select(
-        *SPOT, F.col("stationcode").alias("neighbour")
-    )
-
-    spots = materialize(
-        _sufficient_reach(candidates, count).withColumn("scale", F.ceil(F.log2(2 * F.col("reach"))))
-    )
-    # Powers of two between a centimetre and the globe: about thirty at most.
-    scales = spots.agg(F.collect_set("scale")).first()[0]
-    scaled = candidates.withColumn("scale", F.explode(F.lit(scales).cast("array<bigint>")))
-    near = pairs_within(spots, scaled, F.col("reach"), ["contract", "scale"], F.pow(2, "scale"))
-
-    by_distance = [millimetres(F.col("metres")), F.col("neighbour")]
-    shortlists = _first(near, SPOT, by_distance, wanted).select(*SPOT, "neighbour", "metres")
-    others = stations.join(shortlists, list(SPOT)).where(F.col("neighbour") != F.col("stationcode"))
-    return _first(others, STATION, by_distance, count).select(
-        *STATION, "rank", "neighbour", "metres"
-    )
-
-
-def _sufficient_reach(candidates: DataFrame, count: int) -> DataFrame:
-    """Per spot, a distance within which ``count`` other stations lie, or else all there are.
-
-    Any ``count`` stations prove such a distance. Those next to the spot along a Hilbert curve
-    prove a short one.
-    """
-    lat, lng, place = F.col("lat"), F.col("lng"), F.col("place")
-    on_curve = with_position(
-        candidates.withColumn("curve", hilbert_index(lat, lng)),
-        "place",
-        ["curve", "neighbour"],
-        within=["contract"],
-    )
-
-    def stretch(offset: int) -> Column:
-        return F.floor((place + offset) / _STRETCH_STATIONS)
-
-    stretches = on_curve.withColumn(
-        "stretch", F.explode(F.sequence(stretch(-count), stretch(count)))
-    )
-    beside = Window.partitionBy("contract", "stretch").orderBy(place).rowsBetween(-count, count)
-    around = stretches.withColumn("around", F.collect_list(F.struct(lat, lng)).over(beside))
-    distances = F.transform("around", lambda it: great_circle_metres(lat, lng, it.lat, it.lng))
-    enough = F.array_max(F.slice(F.sort_array(distances), 1, count + 1))
-    by_spot = around.where(F.col("stretch") == stretch(0)).groupBy(*SPOT)
-    return by_spot.agg((F.min(enough) + _SLACK_METRES).alias("reach"))
-
-
-def _first(rows: DataFrame, group: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)

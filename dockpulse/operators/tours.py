@@ -1,13 +1,19 @@
 """Truck tours that bring every station back to half full."""
 
-from itertools import accumulate, combinations
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockpulse.functions.geo import cartesian, great_circle_metres, hilbert_index
+from dockpulse.functions.geo import (
+    cartesian,
+    great_circle_metres,
+    hilbert_index,
+    is_valid_position,
+    millimetres,
+)
 from dockpulse.operators.numbering import with_position
 from dockpulse.session import ship_with_tasks
 from dockpulse.sources.scratch import materialize
@@ -16,6 +22,12 @@ TRUCK_BIKES = 30
 TOUR_STOPS = 25
 DISTRICT_STATIONS = 200
 
+# The id of the depot that is assumed for a contract without one.
+CENTRAL_DEPOT = -1
+
+_YARD = ("contract", "depot_id")
+_JOINTS_AT_ONCE = 128
+
 
 def truck_tours(
     imbalances: DataFrame,
@@ -25,12 +37,16 @@ def truck_tours(
     tour_stops: int = TOUR_STOPS,
     district_stations: int = DISTRICT_STATIONS,
 ) -> DataFrame:
-    """Plan tours from each contract's depot that remove every surplus and fill every need.
+    """Plan tours from depots that remove every surplus and fill every need.
 
-    A contract is cut along a Hilbert curve into compact districts of bounded size, which are
-    planned side by side. A truck may leave the depot with bikes and bring bikes back, and never
-    holds more than ``truck_bikes``. ``depots`` has ``contract``, ``depot_lat`` and ``depot_lng``
-    for each contract to plan; by default they lie in the middle of the stations.
+    ``depots`` has ``depot_id``, ``contract``, ``position`` and ``truck_capacity``. A station is
+    served from its contract's nearest usable depot. A contract without one gets a depot in the
+    middle of its stations, with trucks for ``truck_bikes``. A truck may leave with bikes and bring
+    bikes back.
+
+    A depot's stations are cut along a Hilbert curve into districts of bounded size, which are
+    planned side by side. The districts are then shifted by half, each tour going where most of its
+    stops lie, and planned again, so that tours cross the first borders wherever that is shorter.
 
     Returns one row per stop. ``bikes_loaded`` is negative where bikes are left, ``load_after``
     is what the truck then holds, and ``metres`` is the straight leg to the stop, at the last stop
@@ -38,83 +54,125 @@ def truck_tours(
     """
     ship_with_tasks(__name__)
     lat, lng = F.col("lat"), F.col("lng")
-    on_curve = imbalances.withColumn("curve", hilbert_index(lat, lng))
-    stations = with_position(on_curve, "place", ["curve", "stationcode"], within=["contract"])
-    depots = materialize(_central_depots(stations) if depots is None else depots)
+    served = _with_depot(materialize(imbalances), depots, truck_bikes)
+    on_curve = served.withColumn("curve", hilbert_index(lat, lng))
+    stations = with_position(on_curve, "place", ["curve", "stationcode"], within=_YARD)
 
     depot = cartesian(F.col("depot_lat"), F.col("depot_lng"))
-    visits = _visits(stations, truck_bikes).join(depots, "contract").withColumns(
-        {
-            "district": F.ceil(F.col("place") / district_stations),
-            **{axis: value - depot[axis] for axis, value in cartesian(lat, lng).items()},
-            "tour": F.lit(0),
-            "stop": F.lit(0),
-        }
-    )
+    offsets = {axis: value - depot[axis] for axis, value in cartesian(lat, lng).items()}
+    visits = _visits(stations).withColumns({**offsets, "tour": F.lit(0), "stop": F.lit(1)})
 
-    def plan(district: pd.DataFrame) -> pd.DataFrame:
-        return _plan_district(district, truck_bikes, tour_stops)
+    def improve(district: pd.DataFrame) -> pd.DataFrame:
+        return _improve(district, tour_stops)
 
-    return _itinerary(visits.groupBy("contract", "district").applyInPandas(plan, visits.schema))
+    def plan(stops: DataFrame, district: Column) -> DataFrame:
+        placed = stops.withColumns({"former_district": F.col("district"), "district": district})
+        return placed.groupBy(*_YARD, "district").applyInPandas(improve, placed.schema)
 
+    visits = visits.withColumn("district", F.ceil(F.col("place") / district_stations))
+    middle = F.median("place").over(Window.partitionBy(*_YARD, "district", "tour"))
+    drafted = plan(visits, F.col("district"))
+    return _itinerary(plan(drafted, F.ceil(middle / district_stations + 0.5)))
 
-def _central_depots(stations: DataFrame) -> DataFrame:
-    """Each contract's median point, which a few misplaced stations cannot drag away."""
-    axes = cartesian(F.col("lat"), F.col("lng")).values()
-    x, y, z = (F.percentile_approx(axis, 0.5) for axis in axes)
-    return stations.groupBy("contract").agg(
-        F.degrees(F.atan2(z, F.hypot(x, y))).alias("depot_lat"),
-        F.degrees(F.atan2(y, x)).alias("depot_lng"),
-    )
 
+def _with_depot(stations: DataFrame, depots: DataFrame | None, truck_bikes: int) -> DataFrame:
+    """Add ``depot_id``, ``depot_lat``, ``depot_lng`` and ``truck_bikes``."""
+
+    def depot(*values: Column) -> Column:
+        names = "depot_id", "depot_lat", "depot_lng", "truck_bikes"
+        return F.struct(*(value.alias(name) for name, value in zip(names, values)))
 
-def _visits(stations: DataFrame, truck_bikes: int) -> DataFrame:
+    # The median point, which a few misplaced stations cannot drag away.
+    lat, lng = F.col("lat"), F.col("lng")
+    x, y, z = (F.percentile_approx(axis, 0.5) for axis in cartesian(lat, lng).values())
+    centre = F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
+    central = depot(F.lit(CENTRAL_DEPOT).cast("bigint"), *centre, F.lit(truck_bikes))
+    choices = stations.groupBy("contract").agg(F.array(central).alias("depots"))
+    if depots is not None:
+        usable = depots.where(is_valid_position(F.col("position")) & (F.col("truck_capacity") > 0))
+        fields = map(F.col, ("depot_id", "position.lat", "position.lng", "truck_capacity"))
+        real = usable.groupBy("contract").agg(F.collect_list(depot(*fields)).alias("real"))
+        choices = choices.join(real, "contract", "left")
+        choices = choices.select("contract", F.coalesce("real", "depots").alias("depots"))
+
+    def ranked(it: Column) -> Column:
+        metres = great_circle_metres(lat, lng, it["depot_lat"], it["depot_lng"])
+        return F.struct(millimetres(metres), it.alias("depot"))
+
+    nearest = F.array_min(F.transform("depots", ranked))["depot"]
+    chosen = stations.join(materialize(choices), "contract").withColumn("depot", nearest)
+    return chosen.select(*stations.columns, "depot.*")
+
+
+def _visits(stations: DataFrame) -> DataFrame:
     """Split each imbalance into one visit that fits a truck, and whole truckloads beyond it."""
-    size, sign = F.abs("surplus"), F.signum("surplus").cast("bigint")
-    whole_loads = F.call_function("div", size - 1, F.lit(truck_bikes))
+    size, sign, truck = F.abs("surplus"), F.signum("surplus").cast("bigint"), F.col("truck_bikes")
+    whole_loads = F.call_function("div", size - 1, truck)
     parts = F.array(
-        F.struct(sign * (size - whole_loads * truck_bikes), F.lit(1).cast("bigint")),
-        F.struct(sign * truck_bikes, whole_loads),
+        F.struct(sign * (size - whole_loads * truck), F.lit(1).cast("bigint")),
+        F.struct(sign * truck, whole_loads),
     )
     return stations.select("*", F.inline(parts).alias("bikes_loaded", "trips")).where("trips > 0")
 
 
-def _plan_district(visits: pd.DataFrame, truck_bikes: int, tour_stops: int) -> pd.DataFrame:
+def _improve(visits: pd.DataFrame, tour_stops: int) -> pd.DataFrame:
+    """Chain up a district's tours further, or plan it afresh, whichever is shorter."""
+    order = ["former_district", "tour", "stop", "stationcode", "bikes_loaded", "trips"]
+    visits = visits.sort_values(order, ignore_index=True)
+    points = visits[["x", "y", "z"]].to_numpy()
+
+    def length(tours: list[list[int]]) -> float:
+        legs = (np.diff(points[tour], axis=0, prepend=0, append=0) for tour in tours)
+        return sum(np.linalg.norm(tour, axis=1).sum() for tour in legs)
+
+    present = np.split(np.arange(len(visits)), np.flatnonzero(visits["stop"] == 1)[1:])
+    starts = [[tour.tolist() for tour in present]]
+    if len(present) < len(visits):
+        starts.append([[visit] for visit in range(len(visits))])
+    best = min((_chain_up(tours, visits, tour_stops) for tours in starts), key=length)
+    return visits.iloc[np.concatenate(best)].assign(
+        tour=np.repeat(np.arange(len(best)) + 1, list(map(len, best))),
+        stop=np.concatenate([np.arange(len(tour)) + 1 for tour in best]),
+    )
+
+
+def _chain_up(tours: list[list[int]], visits: pd.DataFrame, tour_stops: int) -> list[list[int]]:
     """Clarke and Wright's savings method: chain tours end to end where that saves the most."""
-    visits = visits.sort_values(["stationcode", "bikes_loaded", "trips"], ignore_index=True)
-    points, loads = visits[["x", "y", "z"]].to_numpy(), visits["bikes_loaded"].tolist()
-    from_depot = np.linalg.norm(points, axis=1)
-    saving = from_depot[:, None] + from_depot - np.linalg.norm(points[:, None] - points, axis=2)
-    single = np.flatnonzero(visits["trips"] == 1).tolist()
-    joints = sorted(combinations(single, 2), key=lambda joint: -saving[joint])
+    loads, truck_bikes = visits["bikes_loaded"].tolist(), visits["truck_bikes"].iloc[0]
 
     def fits(tour: list[int]) -> bool:
         held = [0, *accumulate(loads[visit] for visit in tour)]
         return len(tour) <= tour_stops and max(held) - min(held) <= truck_bikes
 
-    tour_of = [[visit] for visit in range(len(visits))]
-    merged = True
+    ending_at = {end: tour for tour in tours for end in (tour[0], tour[-1])}
+    is_end = np.isin(visits.index, list(ending_at)) & (visits["trips"].to_numpy() == 1)
+    joints, merged = _joints_by_saving(visits[["x", "y", "z"]].to_numpy()), True
     while merged:
-        merged = False
-        for a, b in joints:
-            head, tail = tour_of[a], tour_of[b]
-            if head is tail or a not in (head[0], head[-1]) or b not in (tail[0], tail[-1]):
-                continue
-            tour = (head if head[-1] == a else head[::-1]) + (tail if tail[0] == b else tail[::-1])
-            if fits(tour):
-                merged = True
-                for visit in tour:
-                    tour_of[visit] = tour
-
-    return visits.assign(
-        tour=pd.factorize(np.array([tour[0] for tour in tour_of]))[0] + 1,
-        stop=[tour.index(visit) + 1 for visit, tour in enumerate(tour_of)],
-    )
+        joints, merged = joints[is_end[joints].all(axis=1)], False
+        for some in np.split(joints, range(_JOINTS_AT_ONCE, len(joints), _JOINTS_AT_ONCE)):
+            for a, b in some[is_end[some].all(axis=1)].tolist():
+                head, tail = ending_at.get(a), ending_at.get(b)
+                if not head or not tail or head is tail:
+                    continue
+                tour = head[:: 1 if head[-1] == a else -1] + tail[:: 1 if tail[0] == b else -1]
+                if fits(tour):
+                    del ending_at[a], ending_at[b]
+                    ending_at[tour[0]] = ending_at[tour[-1]] = tour
+                    is_end[tour[1:-1]], merged = False, True
+    return [tour for end, tour in sorted(ending_at.items()) if end == tour[0]]
+
+
+def _joints_by_saving(points: np.ndarray) -> np.ndarray:
+    """All pairs of a district's visits, by how much going direct saves over passing the depot."""
+    a, b = np.triu_indices(len(points), 1)
+    from_depot = np.linalg.norm(points, axis=1)
+    saving = from_depot[a] + from_depot[b] - np.linalg.norm(points[a] - points[b], axis=1)
+    return np.column_stack([a, b])[np.argsort(-saving, kind="stable")]
 
 
 def _itinerary(stops: DataFrame) -> DataFrame:
     """Add loads and distances. A truck leaves the depot with as few bikes as its tour allows."""
-    tour = Window.partitionBy("contract", "district", "tour")
+    tour = Window.partitionBy(*_YARD, "district", "tour")
     in_order = tour.orderBy("stop")
     here, depot = (F.col("lat"), F.col("lng")), (F.col("depot_lat"), F.col("depot_lng"))
     before = [F.coalesce(F.lag(axis).over(in_order), home) for axis, home in zip(here, depot)]
@@ -127,7 +185,7 @@ def _itinerary(stops: DataFrame) -> DataFrame:
     )
     load_after = F.col("gained") - F.least(F.min("gained").over(tour), F.lit(0))
     return legs.select(
-        "contract",
+        *_YARD,
         "district",
         "tour",
         "stop",

@@ -1,40 +1,41 @@
 """Short transfers from overfull to underfilled stations, nearest pairs first."""
 
-from collections import Counter
-from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions.columns import sum_where
 from dockpulse.functions.geo import hilbert_index, millimetres
+from dockpulse.operators.numbering import with_position
 from dockpulse.operators.proximity import SPOT, pairs_within
 from dockpulse.session import ship_with_tasks
 from dockpulse.sources.scratch import materialize
 
 TRANSFER_METRES = 1000
 
-# More stations than this on one spot are not paired up, but settled in a single merge.
-CROWD_STATIONS = 16
+# A task holds at most this many pairs at a time.
+STRETCH_PAIRS = 100_000
 
+_ENDS = ("from", "to")
+_ORDER = ("millimetres", "from_station", "to_station")
 
-def transfer_plan(imbalances: DataFrame, metres: float = TRANSFER_METRES) -> DataFrame:
+
+def transfer_plan(
+    imbalances: DataFrame, metres: float = TRANSFER_METRES, stretch_pairs: int = STRETCH_PAIRS
+) -> DataFrame:
     """Go through all surplus-need pairs in reach by distance, each moving as much as it can.
 
     The result is exactly that of one sequential sweep, but is found in parallel. A pair depends
-    only on the earlier pairs of its own two stations. So each task sweeps one stretch of the map
-    and settles every pair whose turn has come at both ends. Pairs that wait for another task go
-    into the next pass, with the stock that is left.
+    only on the earlier pairs of its own two stations. So each task takes a stretch of the map with
+    ``stretch_pairs`` pairs, and settles every pair whose turn has come at both ends. The few that
+    wait for another stretch go into the next pass, where a stretch therefore spans far more map.
     """
     ship_with_tasks(__name__)
-    stations, surplus, moves = materialize(imbalances), F.col("surplus"), []
-    crowds = stations.groupBy(*SPOT).count().where(F.col("count") > CROWD_STATIONS)
-    if not crowds.isEmpty():
-        on_the_spot, stations = _settle_crowds(stations, crowds)
-        moves.append(on_the_spot)
-
+    on_the_spot, stations = _settle_shared_spots(materialize(imbalances))
+    surplus = F.col("surplus")
     givers = stations.where(surplus > 0).select(
         *SPOT,
         F.col("stationcode").alias("from_station"),
@@ -46,20 +47,21 @@ def transfer_plan(imbalances: DataFrame, metres: float = TRANSFER_METRES) -> Dat
     )
     pairs = pairs_within(givers, takers, metres, ["contract"]).drop("lat", "lng")
 
-    moves.append(_sweep(pairs))
+    moves = [on_the_spot, _sweep(materialize(pairs), stretch_pairs)]
     while not moves[-1].where(F.col("bikes_moved").isNull()).isEmpty():
-        moves.append(_sweep(_still_open(moves[-1])))
+        moves.append(_sweep(_still_open(moves[-1]), stretch_pairs))
     columns = ["contract", "from_station", "to_station", "bikes_moved", "metres"]
     plan = reduce(DataFrame.union, (part.select(*columns) for part in moves))
     return plan.where(F.col("bikes_moved") > 0)
 
 
-def _settle_crowds(stations: DataFrame, crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The moves within crowded spots, and all stations with the surplus that those leave.
+def _settle_shared_spots(stations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The moves within shared spots, and all stations with the surplus that those leave.
 
     Such pairs come first and go by number. That is the same as laying a spot's spare bikes and
     its needs out in two queues, and cutting both wherever a station ends in either.
     """
+    crowds = stations.groupBy(*SPOT).count().where("count > 1")
     # Stations a hair's breadth away tie with the crowd's own, so such a spot is swept as usual.
     around = pairs_within(crowds, stations.select(*SPOT), 0.001, ["contract"])
     apart = around.groupBy(*SPOT, "count").agg(F.count("*").alias("found")).where("found = count")
@@ -83,39 +85,51 @@ def _settle_crowds(stations: DataFrame, crowds: DataFrame) -> tuple[DataFrame, D
     return moves.dropna(), materialize(settled.unionByName(others))
 
 
-def _sweep(pairs: DataFrame) -> DataFrame:
+def _sweep(pairs: DataFrame, stretch_pairs: int) -> DataFrame:
     """One pass. ``bikes_moved`` is null where a pair must wait; pairs that move none are gone."""
-    order = [millimetres(F.col("metres")), "from_station", "to_station"]
     turns = {
         f"{end}_turn": F.row_number().over(
-            Window.partitionBy("contract", f"{end}_station").orderBy(*order)
+            Window.partitionBy("contract", f"{end}_station").orderBy(*_ORDER)
         )
-        for end in ("from", "to")
+        for end in _ENDS
     }
-    queued = pairs.withColumns({**turns, "bikes_moved": F.lit(None).cast("bigint")})
-    stretches = queued.repartitionByRange("contract", "curve", "from_station")
-    return materialize(stretches.sortWithinPartitions(*order).mapInPandas(_settle, queued.schema))
-
-
-def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    moved, turns_taken = Counter(), Counter()
-
-    def settle(pair) -> int | None:
-        giver, taker = (pair.contract, pair.from_station), (pair.contract, pair.to_station)
-        bikes = min(pair.spare - moved[giver], pair.need - moved[taker])
-        turns = ((giver, pair.from_turn), (taker, pair.to_turn))
-        due = [station for station, turn in turns if turns_taken[station] == turn - 1]
-        if bikes and len(due) < 2:
-            return None
-        for station in due:
-            turns_taken[station] += 1
-            moved[station] += bikes
-        return bikes
-
-    for pairs in batches:
-        bikes = [settle(pair) for pair in pairs.itertuples(index=False)]
-        settled = pairs.assign(bikes_moved=pd.array(bikes, dtype="Int64"))
-        yield settled[[count != 0 for count in bikes]]
+    queued = pairs.withColumn("millimetres", millimetres(F.col("metres"))).withColumns(turns)
+    placed = with_position(queued, "stretch", ["curve", "from_station", "to_station"], ["contract"])
+    stretches = placed.withColumns(
+        {
+            "stretch": F.ceil(F.col("stretch") / stretch_pairs),
+            "bikes_moved": F.lit(None).cast("bigint"),
+        }
+    )
+    settled = stretches.groupBy("contract", "stretch").applyInPandas(_settle, stretches.schema)
+    return materialize(settled.drop("stretch"))
+
+
+def _settle(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Settle at once all pairs that head the queues of both their stations, again and again."""
+    pairs = pairs.sort_values(list(_ORDER), ignore_index=True)
+    numbers = pairs[[f"{end}_station" for end in _ENDS]].to_numpy()
+    stations = np.unique(numbers, return_inverse=True)[1].reshape(numbers.shape)
+    stock = np.zeros(stations.max() + 1, np.int64)
+    stock[stations] = pairs[["spare", "need"]].to_numpy()
+    # A pair whose place in a queue is later than the stretch shows comes after a foreign pair.
+    waits = np.any(
+        [pairs[f"{end}_turn"] > pairs.groupby(f"{end}_station").cumcount() + 1 for end in _ENDS],
+        axis=0,
+    )
+
+    moved, queued = np.zeros(len(pairs), np.int64), np.arange(len(pairs))
+    while True:
+        heads = np.full(len(stock), len(pairs))
+        np.minimum.at(heads, stations[queued].ravel(), queued.repeat(2))
+        due = queued[(heads[stations[queued]] == queued[:, None]).all(axis=1) & ~waits[queued]]
+        if not len(due):
+            break
+        moved[due] = stock[stations[due]].min(axis=1)
+        stock[stations[due]] -= moved[due, None]
+        queued = queued[stock[stations[queued]].all(axis=1)]
+    is_open = pairs.index.isin(queued)
+    return pairs.assign(bikes_moved=pd.arrays.IntegerArray(moved, is_open))[is_open | (moved > 0)]
 
 
 def _still_open(swept: DataFrame) -> DataFrame:

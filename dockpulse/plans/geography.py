@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockpulse.operators import neighbourhoods, proximity
+from dockpulse.operators import nearest, neighbourhoods
 from dockpulse.operators.readings import imbalances, positions, readings
 from dockpulse.operators.tours import truck_tours
 from dockpulse.operators.transfers import transfer_plan
 from dockpulse.plans import sql_terms as sql
-from dockpulse.sources.tables import read_snapshots
+from dockpulse.sources.tables import read_snapshots, read_table
 
 # The distance between every two stations of a contract: brute force, to test the grid against.
 _DISTANCES = f"""{sql.READINGS},
@@ -26,7 +26,7 @@ distances AS (
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other stations of every station."""
-    return proximity.nearest_stations(positions(read_snapshots(spark, data_dir)))
+    return nearest.nearest_stations(positions(read_snapshots(spark, data_dir)))
 
 
 NEAREST_STATIONS_SQL = f"""
@@ -143,6 +143,12 @@ def rebalancing_truck_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return truck_tours(imbalances(*_readings_and_positions(spark, data_dir)))
 
 
+def depot_truck_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same tours from each station's nearest real depot, with that depot's trucks."""
+    stations = imbalances(*_readings_and_positions(spark, data_dir))
+    return truck_tours(stations, read_table(spark, data_dir, "truck_depots"))
+
+
 def _readings_and_positions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     snapshots = read_snapshots(spark, data_dir)
     return readings(snapshots), positions(snapshots)

@@ -1,6 +1,7 @@
 """The fixed schemas of everything the jobs read."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -91,3 +92,24 @@ CITY_CONTRACT = StructType(
         StructField("time_zone", StringType()),
     ]
 )
+
+# One attempt to take or return a bike, as a terminal with a rider counter logs it.
+DOCK_ATTEMPT = StructType(
+    [
+        StructField("attempt_id", LongType()),
+        StructField("contract", StringType()),
+        StructField("number", LongType()),
+        StructField("attempted_at", TimestampType()),
+        StructField("action", StringType()),
+        StructField("served", BooleanType()),
+    ]
+)
+
+TRUCK_DEPOT = StructType(
+    [
+        StructField("depot_id", LongType()),
+        StructField("contract", StringType()),
+        StructField("position", POSITION),
+        StructField("truck_capacity", IntegerType()),
+    ]
+)

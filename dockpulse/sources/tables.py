@@ -11,6 +11,8 @@ SCHEMAS = {
     "poll_payloads": schemas.POLL,
     "window_docs": schemas.WINDOW_DOCUMENT,
     "city_contracts": schemas.CITY_CONTRACT,
+    "dock_attempts": schemas.DOCK_ATTEMPT,
+    "truck_depots": schemas.TRUCK_DEPOT,
 }
 
 

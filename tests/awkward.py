@@ -59,10 +59,20 @@ ODD_VALUES = {
 ODD_FIELDS = [2.0, 2.5, "2", "", True, None, 2**63, [1, {"number": 2}], {"lat": "1", "lng": 7}]
 DAMAGED_JSON = ["", " \t", "null", "7", '"{}"', "<html>", "{'number': 1}", '{"number": 1} x']
 MEASURES = [None, " 7.0 ", "1.200e+01", "7,5", "NaN", "inf", "1e999", "7d", "", ".5", "-2.", "+3"]
+DEPOTS = [
+    ("Brumevanne", {"lat": 0.0, "lng": 0.0}, 20),
+    ("Brumevanne", {"lat": 0.002, "lng": 0.0}, 3),
+    ("Brumevanne", {"lat": 0.002, "lng": 0.0}, 40),
+    ("Brumevanne", {"lat": -0.002, "lng": 0.0}, 16),
+    ("007", {"lat": -16.5, "lng": 180.0}, 0),
+    ("007", None, 20),
+    ("", {"lat": 45.0, "lng": None}, None),
+    ("Nowhere", {"lat": 1.0, "lng": 1.0}, 20),
+]
 
 
 def tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all five tables."""
+    """The rows of all tables."""
     rng = random.Random(seed)
     snapshots = [
         row
@@ -81,11 +91,16 @@ def tables(seed: int) -> dict[str, list[dict]]:
             {"contract": contract, "region_name": region, "time_zone": zone}
             for (contract, zone), region in zip(zones.items(), ["North", None, "North"])
         ],
+        "dock_attempts": [_attempt(rng, index, row) for index, row in enumerate(snapshots[:3000])],
+        "truck_depots": [
+            {"depot_id": index, "contract": contract, "position": spot, "truck_capacity": bikes}
+            for index, (contract, spot, bikes) in enumerate(DEPOTS)
+        ],
     }
 
 
 def write_tables(folder: Path, rows: dict[str, list[dict]]) -> str:
-    """Write all five tables; those without rows are empty."""
+    """Write all tables; those without rows are empty."""
     for name, schema in SCHEMAS.items():
         table = pa.Table.from_pylist(rows.get(name, []), to_arrow_schema(schema))
         pq.write_table(table, table_path(str(folder), name))
@@ -164,3 +179,16 @@ def _document(rng: random.Random, index: int) -> dict:
         "avg_available_bikes": measure(),
         "avg_available_stands": measure(),
     }
+
+
+def _attempt(rng: random.Random, index: int, row: dict) -> dict:
+    """Mostly at, or a hair beside, the second of a poll."""
+    at = row["landed_at"] + timedelta(seconds=rng.choice([-1, -1, -1.000001, -0.999999, -400]))
+    return {
+        "attempt_id": index,
+        "contract": row["contract"],
+        "number": None if row["number"] == 3 else row["number"],
+        "attempted_at": rng.choice([at] * 20 + [None]),
+        "action": rng.choice(["rent", "return"] * 5 + ["RENT", None]),
+        "served": row["number"] != 2 and rng.choice([True] * 8 + [False, None]),
+    }

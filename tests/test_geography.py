@@ -4,24 +4,28 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise, product
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from dockpulse.functions.geo import EARTH_RADIUS_METRES
+from dockpulse.operators import transfers
 from dockpulse.operators.components import with_component
+from dockpulse.operators.nearest import nearby_candidates, nearest_stations
 from dockpulse.operators.neighbourhoods import walkable_zones
-from dockpulse.operators.proximity import nearest_stations, pairs_within
-from dockpulse.operators.tours import TOUR_STOPS, TRUCK_BIKES, truck_tours
+from dockpulse.operators.proximity import pairs_within
+from dockpulse.operators.tours import CENTRAL_DEPOT, TOUR_STOPS, TRUCK_BIKES, truck_tours
 from dockpulse.operators.transfers import transfer_plan
 from dockpulse.plans import geography
+from dockpulse.schemas import TRUCK_DEPOT
+from tests import awkward
 from tests.compare import run_sql
 from tests.rows import PLACED, frame, tuples
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
 IMBALANCE = f"{PLACED}, surplus bigint"
-DEPOT = "contract string, depot_lat double, depot_lng double"
 
 
 def metres(a, b):
@@ -98,6 +102,17 @@ def test_the_nearest_stations_are_found_however_far_they_are(spark):
     assert tuples(nearest_stations(frame(spark, stations, PLACED)).drop("metres")) == expected
 
 
+def test_an_outpost_meets_only_the_near_edge_of_a_town_of_any_size(spark):
+    rng, stations = random.Random(5), []
+    for size in (500, 8000):
+        stations += [(str(size), n, rng.gauss(45, 0.02), rng.gauss(5, 0.02)) for n in range(size)]
+        stations.append((str(size), -1, 46.0, 6.0))
+    found = nearby_candidates(frame(spark, stations, PLACED), wanted=6)
+    counts = found.groupBy("contract", "lat").count().toArrow().to_pandas()
+    assert len(counts) == len(stations) and counts["count"].mean() < 100
+    assert counts[counts.lat == 46]["count"].max() < 200
+
+
 def test_components_are_joined_up_across_tasks_and_chunks(spark):
     ids = random.Random(7).sample(range(2**62), 900)
     chain, star, lonely = ids[:500], ids[500:800], ids[800:]
@@ -122,10 +137,18 @@ def test_zones_in_dense_crowds_equal_a_flood_fill(spark):
 
 def test_parallel_transfers_equal_one_sequential_sweep(spark):
     stations = town(250, seed=1)
-    planned = transfer_plan(frame(spark, stations, IMBALANCE)).drop("metres")
+    planned = transfer_plan(frame(spark, stations, IMBALANCE), stretch_pairs=200).drop("metres")
     assert tuples(planned) == sorted(transfers_one_by_one(stations))
 
 
+def test_a_chain_of_dependent_pairs_takes_one_pass_per_stretch(spark, monkeypatch):
+    monkeypatch.setattr(transfers, "_sweep", Mock(wraps=transfers._sweep))
+    chain = [("Aven", n, 0.006 * n + 1e-6 * n * n, 5.0, (-1) ** n * (1 + n)) for n in range(600)]
+    planned = transfer_plan(frame(spark, chain, IMBALANCE), stretch_pairs=200).drop("metres")
+    assert tuples(planned) == sorted(transfers_one_by_one(chain))
+    assert transfers._sweep.call_count <= 3
+
+
 def test_crowds_on_one_spot_are_settled_as_the_sweep_would_settle_them(spark):
     hair = 1e-9
     spots = [(45.0, 45.0), (45.002, 45.0), (45.02, 45.02), (45.02 + hair, 45.02)]
@@ -171,6 +194,27 @@ def test_tours_balance_every_station_within_the_truck_s_limits(spark):
         assert len(stops) <= TOUR_STOPS and min(loads) == 0 and max(loads) <= TRUCK_BIKES
 
 
+def test_stations_are_served_from_their_nearest_usable_depot(spark, awkward_tables):
+    stops = geography.depot_truck_routes(spark, awkward_tables)
+    moved = stops.groupBy("contract", "stationcode", "depot_id")
+    assert tuples(moved.agg(F.sum(stops.bikes_loaded * stops.trips))) == [
+        (contract, number, (1 if lat >= 0 else 3) if contract == "Brumevanne" else -1, surplus)
+        for contract, number, lat, _, surplus in imbalances(awkward_tables)
+        if surplus
+    ]
+    for depot, load in tuples(stops, "depot_id", "load_after"):
+        assert 0 <= load <= (TRUCK_BIKES if depot == CENTRAL_DEPOT else awkward.DEPOTS[depot][2])
+
+
+def test_districts_cost_little_more_driving_than_planning_a_large_town_at_once(spark):
+    stations = frame(spark, town(1000, seed=8), IMBALANCE)
+    divided, at_once = (
+        truck_tours(stations, district_stations=size).agg(F.sum("metres")).first()[0]
+        for size in (200, 2000)
+    )
+    assert divided < 1.15 * at_once
+
+
 def test_tours_drive_less_than_always_heading_for_the_nearest_station_that_fits(spark):
     stations, depot = town(150, seed=4), ("Aven", 0, 45.02, 45.02)
     waiting, greedy_metres = set(stations), 0
@@ -185,6 +229,6 @@ def test_tours_drive_less_than_always_heading_for_the_nearest_station_that_fits(
             waiting.remove(here)
         greedy_metres += metres(here, depot)
 
-    depots = frame(spark, [("Aven", *depot[2:])], DEPOT)
+    depots = frame(spark, [(1, "Aven", depot[2:], TRUCK_BIKES)], TRUCK_DEPOT)
     stops = truck_tours(frame(spark, stations, IMBALANCE), depots).collect()
     assert sum(stop.metres * stop.trips for stop in stops) < 0.9 * greedy_metres
