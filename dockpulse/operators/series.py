@@ -122,30 +122,39 @@ def rebalancing_events(readings: DataFrame, min_jump: int = TRUCK_JUMP) -> DataF
 def capacity_advice(readings: DataFrame, share_of_days: float = 0.9) -> DataFrame:
     """How many stands and bikes each station needs to get through a day without a truck.
 
-    Riders' net flow is followed from each UTC midnight, with truck visits taken out. Its lowest
-    point is the stock to start with, and its whole swing is the room required. The advice covers
-    ``share_of_days`` of the station's days. Riders who were turned away leave no trace in the
-    flow, so for a station that is often empty or full it is a lower bound.
+    Riders' net flow is followed from each UTC midnight, with truck visits taken out. A day holds
+    if the stock covers its deepest fall and the free stands its highest rise. The advice is the
+    one stock, with the fewest stands, under which ``share_of_days`` of the station's days hold.
+    Riders who were turned away leave no trace in the flow, so for a station that is often empty
+    or full it is a lower bound.
     """
     change = F.col("change")
     net_flow = sum_where(F.abs(change) < TRUCK_JUMP, change).over(within_block())
     by_day = _steps(readings).withColumn("net_flow", net_flow).groupBy(*STATION, "block")
-    lowest, highest = F.least(F.min("net_flow"), F.lit(0)), F.greatest(F.max("net_flow"), F.lit(0))
     days = by_day.agg(
-        (-lowest).alias("stock"),
-        (highest - lowest).alias("swing"),
+        F.greatest(-F.min("net_flow"), F.lit(0)).alias("fall"),
+        F.greatest(F.max("net_flow"), F.lit(0)).alias("rise"),
         F.max(F.try_add("bikes", "stands")).alias("working_stands"),
     )
-
-    def enough(column: str) -> Column:
-        quantile = f"percentile_disc({share_of_days}) WITHIN GROUP (ORDER BY {column})"
-        return F.expr(quantile).cast("bigint")
-
-    advice = days.groupBy(*STATION).agg(
+    stations = days.groupBy(*STATION).agg(
         F.count("*").alias("days"),
         F.max_by("working_stands", "block").alias("working_stands"),
-        enough("swing").alias("stands_needed"),
-        enough("stock").alias("bikes_at_midnight"),
+        F.sort_array(F.collect_list(F.struct("rise", "fall"))).alias("by_rise"),
+    )
+    must_hold = F.ceil(F.round(F.col("days") * share_of_days, 6)).cast("int")
+
+    def with_stands(stock: Column) -> Column:
+        stocked_days = F.filter("by_rise", lambda day: day.fall <= stock)
+        stands = stock + F.get(stocked_days, must_hold - 1)["rise"]
+        return F.when(stands.isNotNull(), F.struct(stands.alias("stands"), stock.alias("stock")))
+
+    best = F.array_min(F.transform(F.array_distinct("by_rise.fall"), with_stands))
+    advice = stations.withColumn("best", best).select(
+        *STATION,
+        "days",
+        "working_stands",
+        F.col("best.stands").alias("stands_needed"),
+        F.col("best.stock").alias("bikes_at_midnight"),
     )
     lacking = F.greatest(F.col("stands_needed") - F.col("working_stands"), F.lit(0))
     return advice.withColumn("stands_lacking", lacking)

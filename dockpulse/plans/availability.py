@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.operators import availability, series
 from dockpulse.operators.readings import readings
+from dockpulse.operators.trips import reconcile_flows
 from dockpulse.plans import sql_terms as sql
 from dockpulse.sources.tables import read_snapshots, read_table
 
@@ -206,15 +207,49 @@ flows AS (
   SELECT *, sum(if(abs(change) < 8, change, 0)) OVER (
     PARTITION BY contract, stationcode, ts::DATE ORDER BY ts) AS net_flow
   FROM steps),
-days AS (
-  SELECT contract, stationcode, ts::DATE AS day, -least(min(net_flow), 0) AS stock,
-         greatest(max(net_flow), 0) + stock AS swing, max(bikes + stands) AS room
-  FROM flows GROUP BY contract, stationcode, day)
+daily AS (
+  SELECT contract, stationcode, ts::DATE AS day, -least(min(net_flow), 0) AS fall,
+         greatest(max(net_flow), 0) AS rise, max(bikes + stands) AS room
+  FROM flows GROUP BY contract, stationcode, day),
+choices AS (
+  SELECT DISTINCT contract, stationcode, a.fall AS stock, a.fall + b.rise AS stands
+  FROM daily a JOIN daily b USING (contract, stationcode))
 SELECT contract, stationcode, count(*) AS days, arg_max(room, day) AS working_stands,
-       quantile_disc(swing, 0.9)::BIGINT AS stands_needed,
-       quantile_disc(stock, 0.9)::BIGINT AS bikes_at_midnight,
+       stands::BIGINT AS stands_needed, stock::BIGINT AS bikes_at_midnight,
        greatest(stands_needed - working_stands, 0) AS stands_lacking
-FROM days GROUP BY contract, stationcode"""
+FROM choices JOIN daily USING (contract, stationcode) GROUP BY contract, stationcode, stands, stock
+HAVING 10 * count_if(stock >= fall AND stock + rise <= stands) >= 9 * count(*)
+QUALIFY row_number() OVER (PARTITION BY contract, stationcode ORDER BY stands, stock) = 1"""
+
+
+def flow_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that the polls miss, and the bike movements that no logged rider explains."""
+    attempts = read_table(spark, data_dir, "dock_attempts")
+    return reconcile_flows(_readings(spark, data_dir), attempts)
+
+
+RECONCILED_FLOWS_SQL = f"""
+WITH {sql.READINGS},
+steps AS (
+  SELECT contract, stationcode, ts, lag(ts) OVER station AS since,
+         bikes - lag(bikes) OVER station AS change
+  FROM readings {sql.BY_STATION} QUALIFY ts <= since + INTERVAL 30 MINUTE),
+attempts AS (
+  SELECT *, number AS stationcode, make_timestamp(epoch_us(attempted_at)) AS moment
+  FROM dock_attempts),
+explained AS (
+  SELECT s.contract, s.stationcode, ts, change, count(*) FILTER (action = 'rent') AS taken,
+         count(*) FILTER (action = 'return') AS brought
+  FROM (FROM steps SEMI JOIN attempts USING (contract, stationcode)) s
+  LEFT JOIN (FROM attempts WHERE served) a
+    ON a.contract = s.contract AND a.stationcode = s.stationcode AND moment > since AND moment <= ts
+  GROUP BY ALL)
+SELECT contract, stationcode, ts::DATE AS poll_date, count(*) AS n_steps,
+       sum(greatest(-change, 0))::BIGINT AS polled_pickups,
+       sum(greatest(change, 0))::BIGINT AS polled_returns,
+       sum(taken)::BIGINT AS logged_pickups, sum(brought)::BIGINT AS logged_returns,
+       sum(abs(change - brought + taken))::BIGINT AS unexplained_bikes
+FROM explained GROUP BY ALL"""
 
 
 def rolling_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,15 @@
 """Worked examples of the time-series rules, at the edges of days and horizons."""
 
+import random
 from datetime import date
+from itertools import accumulate
 
 from dockpulse.operators import series
-from tests.rows import READING, at, frame, tuples
+from dockpulse.operators.history import closures
+from dockpulse.operators.quality import clock_faults
+from dockpulse.operators.trips import reconcile_flows
+from dockpulse.schemas import DOCK_ATTEMPT
+from tests.rows import READING, at, frame, snapshot, snapshots, tuples
 
 MONDAY, TUESDAY = date(2025, 3, 24), date(2025, 3, 25)
 MIDNIGHT = 1440
@@ -56,6 +62,66 @@ def test_capacity_advice_looks_through_truck_visits(spark):
     assert tuples(advice, "stands_needed", "bikes_at_midnight", "stands_lacking") == [(26, 26, 6)]
 
 
+def test_one_stock_must_serve_both_a_falling_and_a_rising_day(spark):
+    days = {600: 10, 615: 5, 630: 0, MIDNIGHT + 600: 5, MIDNIGHT + 615: 10, MIDNIGHT + 630: 15}
+    advice = series.capacity_advice(station(spark, days))
+    assert tuples(advice, "stands_needed", "bikes_at_midnight") == [(20, 10)]
+
+
+def test_the_advice_holds_on_nine_days_in_ten_and_no_smaller_station_would(spark):
+    rng = random.Random(1)
+    flows = [
+        [[0, *accumulate(rng.randint(-7, 7) for _ in range(12))] for _ in range(10 + number)]
+        for number in range(25)
+    ]
+    rows = [
+        ("Aven", number, at(day * MIDNIGHT + 15 * step), 100 + flow, 0)
+        for number, days in enumerate(flows)
+        for day, steps in enumerate(days)
+        for step, flow in enumerate(steps)
+    ]
+
+    def holds(days, stands, stock):
+        good = sum(all(0 <= stock + flow <= stands for flow in day) for day in days)
+        return 10 * good >= 9 * len(days)
+
+    advice = series.capacity_advice(frame(spark, rows, READING))
+    sizes = tuples(advice, "stationcode", "stands_needed", "bikes_at_midnight")
+    for days, (_, stands, stock) in zip(flows, sizes, strict=True):
+        assert holds(days, stands, stock)
+        assert not any(holds(days, stands - 1, other) for other in range(stands))
+
+
+def test_trips_count_in_the_step_that_ends_at_or_after_them(spark):
+    polls = station(spark, {MIDNIGHT - 10: 5, MIDNIGHT + 5: 4, MIDNIGHT + 20: 14, 2000: 0})
+    trips = [(-10, "rent"), (-9.999, "rent"), (1, "return"), (5, "rent"), (5.001, "return")]
+    attempts = [(0, "Aven", 1, at(MIDNIGHT + minutes), action, True) for minutes, action in trips]
+    attempts.append((0, "Aven", 1, at(MIDNIGHT), "rent", False))
+    attempts.append((0, "Aven", 1, at(1999), "rent", True))
+    days = reconcile_flows(polls, frame(spark, attempts, DOCK_ATTEMPT))
+    assert tuples(days) == [("Aven", 1, TUESDAY, 2, 1, 10, 2, 2, 9)]
+
+
+def test_a_closure_ends_with_an_open_report_or_a_gap(spark):
+    reports = [(0, "CLOSED"), (10, "UNKNOWN"), (20, "CLOSED"), (30, "CLOSED"), (30, "OPEN")]
+    reports += [(45, "CLOSED"), (76, "CLOSED")]
+    rows = snapshots(spark, *(snapshot(minutes, 0, status=status) for minutes, status in reports))
+    assert tuples(closures(rows), "start_ts", "seconds", "polls") == [
+        (at(0), 1200, 2),
+        (at(45), 0, 1),
+        (at(76), 0, 1),
+    ]
+
+
+def test_clocks_that_run_ahead_or_were_reset_are_told_from_late_files(spark):
+    polled = [(1, 70), (2, 100), (2, 70), (3, 10), (4, -2 * MIDNIGHT), (5, 10 - 31 * MIDNIGHT)]
+    rows = [snapshot(minutes, 0, number=number, landed_at=at(10)) for number, minutes in polled]
+    assert tuples(clock_faults(snapshots(spark, *rows))) == [
+        ("Aven", at(0), "ahead", 3, 2, 90 * 60),
+        ("Aven", at(0), "reset", 1, 1, -31 * 86_400),
+    ]
+
+
 def test_absurd_counts_give_null_totals_instead_of_an_error(spark):
     rows = [
         ("Aven", number, at(minute), minute % 2 * 2**62, 0)
