@@ -2,19 +2,20 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockpulse.jobs import batch, chain, collector, dashboard, upkeep
+from dockpulse.jobs import batch, chain, collector, dashboard, retention, upkeep
 from dockpulse.operators.panels import ALL_STATIONS
 from dockpulse.operators.quality import without_clocks_ahead
 from dockpulse.plans.catalog import PLANS
 from dockpulse.session import get_session
 from dockpulse.sources.keyed_table import KeyedTable
 from dockpulse.sources.lake import read_lake, read_lines, stream_lake
+from dockpulse.sources.loads import Load
 from dockpulse.sources.polls import RESPONSE_FILES, read_polls, stream_polls
 from dockpulse.sources.store import Store
 from dockpulse.streaming import aggregates, alerts, feeds, live_tables, signals
@@ -48,7 +49,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _collect(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land raw polls in the lake."""
-    return collector.land_polls(_polls(spark, args), args.lake).preview
+    load = Load(args.load_id, args.load_number) if args.load_id else None
+    return collector.land_polls(_polls(spark, args), args.lake, load).preview
 
 
 def _collect_stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -59,14 +61,15 @@ def _collect_stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _batch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the per-station and the global statistics."""
-    stats = batch.run_batch(spark, args.lake, _store(args), args.contract, strict=args.strict)
-    return stats.by_station
+    options = "station_collection", "capacity_collection", "strict"
+    settings = _settings(batch.run_batch, args, *options)
+    return batch.run_batch(spark, args.lake, _store(args), args.contract, **settings).by_station
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stream the lake into a collection: by default the dashboard's sliding windows."""
     start = STORE_STREAMS[args.job]
-    settings = _settings(start, args, "lateness", "length", "slide")
+    settings = _settings(start, args, "collection", "lateness", "length", "slide")
     return start(_arrivals(spark, args), _store(args), _run(args), **settings).result()
 
 
@@ -78,8 +81,9 @@ def _track(spark: SparkSession, args: Namespace) -> DataFrame:
 def _deviations(spark: SparkSession, args: Namespace) -> DataFrame:
     """Flag arriving snapshots that are far from the stored windows' hourly average."""
     arrivals, documents = _arrivals(spark, args), _documents(spark, args)
-    job = signals.start_baseline_deviations(arrivals, documents, _store(args), _run(args))
-    return job.result()
+    return signals.start_baseline_deviations(
+        arrivals, documents, _store(args), _run(args), collection=args.output_collection
+    ).result()
 
 
 def _heatmap(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -116,7 +120,12 @@ def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite the lake as Parquet by contract and day, without repeated records."""
-    return upkeep.compact(_records(spark, args), args.table)
+    return upkeep.compact(_records(spark, args), args.table, args.days)
+
+
+def _expire(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the old days of a typed lake by hourly summaries."""
+    return retention.expire(spark, args.lake, KeyedTable(spark, args.table), args.cutoff)
 
 
 def _upsert(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -133,7 +142,8 @@ def _check_store(spark: SparkSession, args: Namespace) -> DataFrame:
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a plan over a folder of archived tables, and store its result under the plan's name."""
     plan = PLANS[args.plan]
-    settings = _settings(plan, args, "contract", "station", "test_from")
+    options = "contract", "station", "test_from", "pace_seconds", "extra_fields"
+    settings = _settings(plan, args, *options)
     return _store(args).overwrite(plan(spark, args.tables, **settings), args.plan)
 
 
@@ -186,26 +196,33 @@ def _parser() -> ArgumentParser:
             add_options(options)
         return options
 
-    command(_collect, _polls_options)
+    command(_collect, _polls_options, _load_options)
     command(_collect_stream, _polls_options, _table_option, _stream_options)
     command(_chain, _polls_options, _store_options, _checkpoint_option)
-    for job in (_batch, _backfill, _quarantine):
+    command(_batch, _lake_options, _store_options, _statistics_options)
+    for job in (_backfill, _quarantine):
         command(job, _lake_options, _store_options)
     command(_check_store, _store_options)
-    command(_compact, _lake_options, _table_option)
+    command(_compact, _lake_options, _table_option).add_argument(
+        "--days", nargs=2, type=date.fromisoformat, help="first and last poll date to rebuild"
+    )
+    command(_expire, _retention_options, _table_option)
     command(_merge_stats, _lake_options, _table_option).add_argument(
         "days", nargs="+", type=date.fromisoformat, metavar="DAY", help="UTC date of arrival"
     )
 
     stream = command(_stream, _arrivals_options, _store_options, _stream_options)
     stream.add_argument("job", nargs="?", choices=STORE_STREAMS, default="windows")
+    stream.add_argument("--collection", help="the collection to append to, if not the job's own")
     stream.add_argument("--lateness", help="how long to wait for late rows, like '10 minutes'")
     stream.add_argument("--length", help="for windows: how long each lasts")
     stream.add_argument("--slide", help="for windows: how often one starts")
     command(_track, _arrivals_options, _table_option, _stream_options).add_argument(
         "job", choices=TABLE_STREAMS
     )
-    command(_deviations, _arrivals_options, _windows_options, _stream_options)
+    command(_deviations, _arrivals_options, _windows_options, _stream_options).add_argument(
+        "--output-collection", default=signals.BASELINE_DEVIATIONS, help="where to append"
+    )
     command(_heatmap, _windows_options, _table_option, _stream_options)
     command(_dashboard, _windows_options).add_argument(
         "--station", default=ALL_STATIONS, help="show this station name only"
@@ -220,9 +237,31 @@ def _parser() -> ArgumentParser:
     report.add_argument("--contract", help="for plans about one contract")
     report.add_argument("--station", help="for plans about one station name")
     report.add_argument("--test-from", type=_instant, help="for forecasts: the end of training")
+    report.add_argument("--pace-seconds", type=int, help="for the audit: time between batches")
+    report.add_argument("--extra-fields", help="for reading the lake, like 'card_reader boolean'")
     return parser
 
 
+def _load_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--load-id", help="a name for this run, which makes it safe to repeat")
+    parser.add_argument(
+        "--load-number", type=int, default=0, help="its rising number, if the name is used again"
+    )
+
+
+def _statistics_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--station-collection", help="the collection of per-station statistics")
+    parser.add_argument("--capacity-collection", help="the collection of global statistics")
+    parser.set_defaults(strict=True)
+
+
+def _retention_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--lake", required=True, help="Parquet lake by contract and arrival day")
+    parser.add_argument(
+        "--cutoff", required=True, type=date.fromisoformat, help="first UTC arrival date to keep"
+    )
+
+
 def _polls_options(parser: ArgumentParser) -> None:
     parser.add_argument("--polls", required=True, help="folder of raw poll responses")
     parser.add_argument(
@@ -234,7 +273,9 @@ def _polls_options(parser: ArgumentParser) -> None:
 def _lake_options(parser: ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, help="lake to read")
     parser.add_argument("--contract", help="read this contract's folder only")
-    parser.add_argument("--strict", action="store_true", help="take one JSON object per line only")
+    parser.add_argument(
+        "--strict", action=BooleanOptionalAction, default=False, help="one JSON object per line"
+    )
 
 
 def _arrivals_options(parser: ArgumentParser) -> None:

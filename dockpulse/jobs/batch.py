@@ -14,6 +14,7 @@ from dockpulse.operators.windows import sliding_means
 from dockpulse.session import side_by_side
 from dockpulse.sources.keyed_table import KeyedTable
 from dockpulse.sources.lake import read_lake
+from dockpulse.sources.loads import Load
 from dockpulse.sources.scratch import materialize, scratch_scope
 from dockpulse.sources.store import Store
 
@@ -36,16 +37,25 @@ def run_batch(
     store: Store,
     contract: str | None = None,
     *,
-    strict: bool = False,
+    station_collection: str = STATION_STATS,
+    capacity_collection: str = CAPACITY_STATS,
+    strict: bool = True,
 ) -> StoredStats:
-    """Replace the per-station and the global statistics, from one pass over the lake."""
+    """Replace the per-station and the global statistics, from one pass over the lake.
+
+    Only the two named collections are touched, so contracts can share a store. A line that is not
+    one JSON object counts as a record of nulls. A lake that only this library wrote has no such
+    line, and is read faster without ``strict``.
+    """
+    if station_collection == capacity_collection:
+        raise ValueError("The two collections need different names")
     clean = clean_table(read_lake(spark, lake, contract, strict=strict))
     with scratch_scope(spark):
         totals = materialize(station_totals(clean))
         stored = side_by_side(
             spark,
-            lambda: store.overwrite(station_stats(totals).drop("n_rows"), STATION_STATS),
-            lambda: store.overwrite(capacity_stats(totals), CAPACITY_STATS),
+            lambda: store.overwrite(station_stats(totals).drop("n_rows"), station_collection),
+            lambda: store.overwrite(capacity_stats(totals), capacity_collection),
         )
     return StoredStats(*stored)
 
@@ -67,13 +77,13 @@ def merge_arrivals(snapshots: DataFrame, days: Sequence[date], table: KeyedTable
     that are over. All others are totalled in one scan, through a range on ``landed_at`` that
     skips the files and row groups of earlier days, and are then merged one by one.
     """
-    due = sorted({day for day in days if not table.has_loaded(day.isoformat())})
+    due = sorted({day for day in days if not table.loads.has(Load(day.isoformat()))})
     if due:
         with scratch_scope(snapshots.sparkSession):
             increments = materialize(_daily_totals(snapshots, due[0], due[-1]))
             for day in due:
                 increment = increments.where(F.col("day") == day).drop("day")
-                table.merge(increment, day.isoformat(), add_totals)
+                table.merge(increment, Load(day.isoformat()), add_totals)
     return station_stats(table.read(station_totals(clean_table(snapshots)).schema))
 
 

@@ -1,6 +1,7 @@
 """The whole system in one run: collector, lake, streaming job, store and time series."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockpulse.jobs.collector import land_polls
 from dockpulse.operators.panels import occupancy_by_time, tally
@@ -9,20 +10,28 @@ from dockpulse.sources.lake import stream_lake
 from dockpulse.sources.scratch import ScratchFolder
 from dockpulse.sources.store import Store
 from dockpulse.streaming.aggregates import start_window_means
-from dockpulse.streaming.replay import replay_run
+from dockpulse.streaming.replay import bounded_deliveries, hold_deliveries, replay_run
 from dockpulse.streaming.run import StreamRun
 
+# A station's record takes at least about this much of a response.
+_RECORD_BYTES = 200
+
 
 def polls_to_series(
     polls: DataFrame, lake: str, store: Store, run: StreamRun | None = None
 ) -> DataFrame:
     """Land ``polls``, store the windows that became final, and return the dashboard's series.
 
-    With a finite ``run``, a later call with newer polls carries on where this one stopped.
-    Without, it is a one-off into a new lake and store, and the stream is sized to these polls.
+    The polls are landed in bounded parts, oldest first, and the stream takes each part before the
+    next one lands. With a finite ``run``, a later call with newer polls carries on where this one
+    stopped. Without, it is a one-off into a new lake and store.
     """
-    spark, landed = polls.sparkSession, land_polls(polls, lake).records_written
-    with ScratchFolder(spark) as checkpoint:
-        run = run or replay_run(spark, checkpoint.path, landed)
-        stored = start_window_means(stream_lake(spark, lake), store, run).result()
+    spark = polls.sparkSession
+    records = F.octet_length("body") / _RECORD_BYTES
+    delivery = bounded_deliveries(polls, F.unix_seconds("polled_at"), records)
+    with ScratchFolder(spark) as work:
+        run, held = run or replay_run(work / "checkpoint"), work / "held"
+        for part in hold_deliveries(polls, delivery, held) or [held]:
+            land_polls(spark.read.schema(polls.schema).parquet(part.path), lake)
+            stored = start_window_means(stream_lake(spark, lake), store, run).result()
     return occupancy_by_time(tally(load_windows(stored)), count_stations=True)

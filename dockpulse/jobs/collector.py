@@ -1,7 +1,6 @@
 """The collector: raw poll responses become time-stamped records in the lake."""
 
 import logging
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -9,7 +8,9 @@ from pyspark.sql import functions as F
 
 from dockpulse.operators.polls import check_polls, has_failed, stamped_lines
 from dockpulse.schemas import STATION_RECORD
+from dockpulse.sources.files import Folder
 from dockpulse.sources.lake import append_lines, by_folder
+from dockpulse.sources.loads import Load, was_appended
 
 logger = logging.getLogger(__name__)
 
@@ -22,18 +23,21 @@ PREVIEW_RECORDS = 5
 class Landing:
     """What one run of the collector did."""
 
-    polls: int
-    failed_polls: int
-    records_received: int
-    records_written: int
     preview: DataFrame
+    polls: int = 0
+    failed_polls: int = 0
+    records_received: int = 0
+    records_written: int = 0
 
 
-def land_polls(polls: DataFrame, lake: str) -> Landing:
+def land_polls(polls: DataFrame, lake: str, load: Load | None = None) -> Landing:
     """Append the records of every good poll to its contract's folder, in one pass.
 
     A failed poll lands nothing and stops nothing. The counts are taken in the tasks that write,
     each of which Spark counts once however often it is retried.
+
+    A run that names its ``load`` can be repeated after a crash without landing anything twice. If
+    the polls had all been read before, the repeat only completes the load, and counts nothing.
     """
     counts = Observation()
     lines = by_folder(stamped_lines(check_polls(polls))).observe(
@@ -43,11 +47,13 @@ def land_polls(polls: DataFrame, lake: str) -> Landing:
         F.count("record_no").alias("records_received"),
         F.count("line").alias("records_written"),
     )
-    files = append_lines(lines.dropna(subset="line"), lake, load_id=uuid.uuid4().hex)
+    is_repeat = load is not None and was_appended(Folder(polls.sparkSession, lake), load)
+    files = append_lines(lines.dropna(subset="line"), lake, load)
 
     # No landed file is empty, so this many files hold enough records.
     landed = polls.sparkSession.read.schema(STATION_RECORD).json(files[:PREVIEW_RECORDS])
-    landing = Landing(**counts.get, preview=landed.select(*PREVIEW_COLUMNS).limit(PREVIEW_RECORDS))
+    preview = landed.select(*PREVIEW_COLUMNS).limit(PREVIEW_RECORDS)
+    landing = Landing(preview) if is_repeat else Landing(preview, **counts.get)
     logger.info(
         "%(polls)d polls, %(failed_polls)d failed; "
         "%(records_received)d records received, %(records_written)d written",

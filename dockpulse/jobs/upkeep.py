@@ -1,5 +1,7 @@
 """Housekeeping for the lake and the store: quarantine, compaction and upserts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from dockpulse.operators.windows import flatten_windows
 from dockpulse.schemas import LAKE_RECORD
 from dockpulse.sources.keyed_table import KeyedTable, day_shard
 from dockpulse.sources.lake import with_folder_contract
+from dockpulse.sources.loads import Load
 from dockpulse.sources.scratch import cached
 from dockpulse.sources.store import Store
 
@@ -34,17 +37,20 @@ def quarantine_lines(lines: DataFrame, store: Store) -> DataFrame:
         return store.overwrite(quarantined, QUARANTINE)
 
 
-def compact(snapshots: DataFrame, target: str) -> DataFrame:
+def compact(snapshots: DataFrame, target: str, days: tuple[date, date] | None = None) -> DataFrame:
     """Rewrite snapshots as Parquet by contract and poll date, keeping each record once.
 
     A record keeps its earliest ``landed_at``, and ``copies`` says how often it came. Each folder
-    that gets records is replaced and the others stay, so give every day whole. Returns, per
-    folder of the written table, the rows that went in and the rows that were kept.
+    that gets records is replaced and the others stay. To take in late rows, pass all snapshots
+    with the first and last poll date to rebuild as ``days``: those days are then rewritten whole.
+    Returns, per folder of the table, the rows that went in and the rows that were kept.
     """
-    records = snapshots.groupBy(*LAKE_RECORD.names).agg(
+    dated = with_poll_time(snapshots).withColumn("poll_date", utc_date("ts"))
+    if days:
+        dated = dated.where(F.col("poll_date").between(*days))
+    dated = dated.groupBy(*LAKE_RECORD.names, "poll_date").agg(
         F.min("landed_at").alias("landed_at"), F.count("*").alias("copies")
     )
-    dated = with_poll_time(records).withColumn("poll_date", utc_date("ts")).drop("ts")
     # Rebalancing gives a small folder one file and cuts a large one into files of even size.
     writer = dated.hint("rebalance", *_FOLDERS).write.partitionBy(*_FOLDERS)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
@@ -73,7 +79,7 @@ def upsert_windows(documents: DataFrame, table: KeyedTable, load_id: str) -> Dat
         windows = windows.withColumn("object_id", F.lit(load_id))
     table.merge(
         windows,
-        load_id,
+        Load(load_id),
         lambda rows: keep_greatest(rows, ["window_start", "stationcode", "name"], ["object_id"]),
         shard=day_shard(period("window_start", DAY)),
     )

@@ -1,37 +1,69 @@
-"""Holding the windows that the stream stored against those that all rows would give."""
+"""Holding the windows that the stream stores against those that all rows would give."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockpulse.functions.times import utc_date
-from dockpulse.operators.windows import MEASURES
+from dockpulse.functions.times import MINUTE, period, utc_date, with_poll_time
+from dockpulse.operators.windows import LATENESS, WINDOW_LENGTH, WINDOW_SLIDE
+from dockpulse.sources.scratch import materialize
 
-_KEY = ("window_start", "stationcode", "name")
+VERDICTS = ("exact", "skewed", "missing", "open")
 
 
-def audit_windows(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
-    """Per UTC date, how the ``stored`` windows differ from the ``recomputed`` ones; both flat.
+def streamed_windows(
+    snapshots: DataFrame, pace_seconds: int = MINUTE, lateness: str = LATENESS
+) -> DataFrame:
+    """Every sliding window, as all rows give it and as a stream at this pace would store it.
 
-    A window is ``exact``, ``skewed`` because it was closed before some of its rows came,
-    ``missing`` because all came late or it is still open, or ``unfounded`` because its rows are
-    gone. ``worst_error`` is the greatest difference in mean bikes. Both sides must hold each
-    window once.
+    The stream takes a batch every ``pace_seconds``. It leaves a row out of a window that ended
+    ``lateness`` or more before the newest poll of earlier batches. ``truth`` and ``stored`` hold
+    the mean ``bikes`` and ``stands``; ``stored`` is null if all rows came late, or if the window
+    ``is_open`` after the last batch.
     """
-    same_window = [F.col(f"stored.{name}").eqNullSafe(F.col(f"truth.{name}")) for name in _KEY]
-    both = stored.alias("stored").join(recomputed.alias("truth"), same_window, "full")
-    bikes_agree, stands_agree = (
-        F.col(f"stored.{measure}").eqNullSafe(F.col(f"truth.{measure}")) for measure in MEASURES
+    timed = with_poll_time(snapshots.withColumnRenamed("number", "stationcode")).dropna(subset="ts")
+    rows = timed.withColumn("batch", period("landed_at", pace_seconds))
+    # One row per batch, so this window grows with the time covered and not with the stations.
+    mark = F.max("ts") - F.expr(f"INTERVAL {lateness}")
+    reached = rows.groupBy("batch").agg(mark.alias("mark"))
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    watermarks = reached.select(
+        "batch",
+        F.max("mark").over(earlier).alias("watermark"),
+        F.max("mark").over(Window.partitionBy()).alias("last_watermark"),
+    )
+    windowed = rows.join(materialize(watermarks), "batch").withColumn(
+        "window", F.window("ts", WINDOW_LENGTH, WINDOW_SLIDE)
+    )
+    in_time = F.col("watermark").isNull() | (F.col("window.end") > F.col("watermark"))
+    is_open = F.bool_or(F.col("window.end") > F.col("last_watermark"))
+    return windowed.groupBy(F.col("window.start").alias("window_start"), "stationcode", "name").agg(
+        _means(F.lit(True)).alias("truth"),
+        F.when(F.bool_or(in_time) & ~is_open, _means(in_time)).alias("stored"),
+        is_open.alias("is_open"),
     )
+
+
+def audit_windows(windows: DataFrame) -> DataFrame:
+    """Per UTC date, how many of the :func:`streamed_windows` get each verdict.
+
+    A window is ``exact``, ``skewed`` because it was closed before some of its rows came,
+    ``missing`` because all came late, or still ``open``. ``worst_error`` is the greatest
+    difference in mean bikes.
+    """
     verdict = (
-        F.when(F.col("stored.window_start").isNull(), "missing")
-        .when(F.col("truth.window_start").isNull(), "unfounded")
-        .when(bikes_agree & stands_agree, "exact")
+        F.when(F.col("is_open"), "open")
+        .when(F.col("stored").isNull(), "missing")
+        .when(F.col("stored") == F.col("truth"), "exact")
         .otherwise("skewed")
     )
-    verdicts = ("exact", "skewed", "missing", "unfounded")
-    error = F.col("stored.avg_available_bikes") - F.col("truth.avg_available_bikes")
-    date = utc_date(F.coalesce("truth.window_start", "stored.window_start"))
-    return both.groupBy(date.alias("window_date")).agg(
-        *(F.count_if(verdict == name).alias(name) for name in verdicts),
-        F.max(F.abs(error)).alias("worst_error"),
+    return windows.groupBy(utc_date("window_start").alias("window_date")).agg(
+        *(F.count_if(verdict == name).alias(name) for name in VERDICTS),
+        F.max(F.abs(F.col("stored.bikes") - F.col("truth.bikes"))).alias("worst_error"),
+    )
+
+
+def _means(counted: Column) -> Column:
+    return F.struct(
+        F.avg(F.when(counted, F.col("available_bikes"))).alias("bikes"),
+        F.avg(F.when(counted, F.col("available_bike_stands"))).alias("stands"),
     )

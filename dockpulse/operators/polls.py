@@ -1,12 +1,13 @@
 """From the vendor's raw responses to the lines that the collector lands."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from dockpulse.functions.columns import evaluated_once
-from dockpulse.functions.json_text import add_text_field, with_parsed
-from dockpulse.functions.times import HOUR, period_start, poll_stamp
+from dockpulse.functions.json_text import set_text_field, with_parsed
+from dockpulse.functions.times import HOUR, period, poll_stamp
+from dockpulse.sources.scratch import materialize
 
 FIRST_ERROR_STATUS = 400
 FAILURES = ("no_response", "http_error", "bad_body")
@@ -21,9 +22,11 @@ def check_polls(polls: DataFrame) -> DataFrame:
     """
     status, records = F.col("http_status"), F.col("records")
     body = F.when(status < FIRST_ERROR_STATUS, F.col("body"))
-    # Read as text, the string "{}" looks like an object. A skim that keeps no field tells.
-    skimmed = F.from_json("body", ArrayType(StructType()))
-    objects_only = records.isNotNull() & F.forall(skimmed, lambda item: item.isNotNull())
+    # Read as text, the string "{}" looks like an object. Only a body in which a string may begin
+    # with a brace is parsed a second time to tell them apart.
+    unmistakable = ~body.contains('"{') & ~body.contains(r'"\u007')
+    skimmed = F.forall(F.from_json("body", ArrayType(StructType())), F.isnotnull)
+    objects_only = F.forall(records, lambda item: item.startswith("{")) & (unmistakable | skimmed)
     outcome = (
         F.when(status.isNull(), "no_response")
         .when(status >= FIRST_ERROR_STATUS, "http_error")
@@ -50,10 +53,12 @@ def has_failed() -> Column:
 def stamped_lines(checked: DataFrame) -> DataFrame:
     """One JSON ``line`` per record, with the poll's time as its last field.
 
+    A stamp that the record already has is replaced. Records are minified, and numbers with a
+    fraction or an exponent are written as 64-bit floats print, so ``1e3`` lands as ``1000.0``.
     A poll without records keeps one row, in which ``record_no`` and ``line`` are null.
     """
     records = checked.select("*", F.posexplode_outer("records").alias("record_no", "json"))
-    line = add_text_field(F.col("json"), "collection_timestamp", F.col("collection_timestamp"))
+    line = set_text_field(F.col("json"), "collection_timestamp", F.col("collection_timestamp"))
     return records.select("contract", "outcome", "record_no", line.alias("line"))
 
 
@@ -69,12 +74,28 @@ def poll_ledger(checked: DataFrame) -> DataFrame:
 
 
 def hourly_health(checked: DataFrame) -> DataFrame:
-    """Per contract and UTC hour: the polls by outcome, and the records that they brought."""
+    """Per contract and UTC hour: the polls by outcome, and the records that they brought.
+
+    A contract has a row for every hour from its first poll to the last poll of any contract. An
+    hour without polls, the mark of a dead poller, has zero counts and no ``failed_share``.
+    """
     outcomes = (*FAILURES, "empty", "landed")
-    by_hour = checked.groupBy("contract", period_start("polled_at", HOUR).alias("hour_start"))
-    return by_hour.agg(
-        F.count("*").alias("polls"),
-        *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes),
-        F.sum(F.size("records")).alias("records"),
-        F.avg(has_failed().cast("int")).alias("failed_share"),
+    polled = materialize(
+        checked.groupBy("contract", period("polled_at", HOUR).alias("own")).agg(
+            F.count("*").alias("polls"),
+            *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes),
+            F.sum(F.size("records")).alias("records"),
+            F.avg(has_failed().cast("int")).alias("failed_share"),
+        )
+    )
+    following = F.lead("own").over(Window.partitionBy("contract").orderBy("own"))
+    until = F.coalesce(following - 1, F.lit(polled.agg(F.max("own")).first()[0]))
+    spans = polled.withColumn("until", until)
+    is_polled = F.col("hour") == F.col("own")
+    counts = ("polls", *outcomes, "records")
+    return spans.withColumn("hour", F.explode(F.sequence("own", "until"))).select(
+        "contract",
+        F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"),
+        *(F.when(is_polled, F.col(count)).otherwise(0).alias(count) for count in counts),
+        F.when(is_polled, F.col("failed_share")).alias("failed_share"),
     )

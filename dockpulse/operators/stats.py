@@ -23,19 +23,20 @@ def station_totals(clean: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
-def add_totals(totals: DataFrame) -> DataFrame:
+def add_totals(totals: DataFrame, *also_by: str) -> DataFrame:
     """Combine the totals of several loads into one row per station."""
-    return totals.groupBy(*_KEY).agg(*_added())
+    return totals.groupBy(*_KEY, *also_by).agg(*_added())
 
 
-def station_stats(totals: DataFrame) -> DataFrame:
-    """Each station's greatest capacity, mean availability and number of rows."""
+def station_stats(totals: DataFrame, *extra: Column | str) -> DataFrame:
+    """Each station's greatest capacity, mean availability and number of rows, and any ``extra``."""
     return totals.select(
         *_KEY,
         "max_capacity",
         _mean("bikes").alias("avg_available_bikes"),
         _mean("stands").alias("avg_available_stands"),
         "n_rows",
+        *extra,
     )
 
 

@@ -1,6 +1,9 @@
 """The batch statistics and the window backfill, over archived snapshots and lines."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockpulse.jobs.batch import (
     StoredStats,
@@ -12,6 +15,7 @@ from dockpulse.jobs.batch import (
 from dockpulse.operators.clean import clean_table
 from dockpulse.operators.windows import flatten_windows
 from dockpulse.plans import sql_terms as sql
+from dockpulse.session import side_by_side
 from dockpulse.sources.keyed_table import KeyedTable
 from dockpulse.sources.lake import append_lines, by_folder, restore_lake
 from dockpulse.sources.scratch import ScratchFolder
@@ -22,6 +26,12 @@ _STATION_STATS = """
   number AS stationcode, name, max(try_cast(bike_stands AS INTEGER)) AS max_capacity,
   avg(available_bikes) AS avg_available_bikes, avg(available_bike_stands) AS avg_available_stands"""
 
+_COLLECTION_ROW = (
+    "collection string, stationcode bigint, name string, max_capacity int, "
+    "avg_available_bikes double, avg_available_stands double, moyenne_capacity double, "
+    "min_capacity int"
+)
+
 
 def clean_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot as the eleven flat columns that the batch job works on."""
@@ -59,8 +69,8 @@ def batch_one_contract(
 ) -> DataFrame:
     """Run the batch job on one contract's folder of raw lines, damaged ones included."""
     with ScratchFolder(spark) as lake:
-        append_lines(by_folder(read_table(spark, data_dir, "lake_lines")), lake.path, "archive")
-        return run_batch(spark, lake.path, scratch_store(spark), contract, strict=True).by_station
+        append_lines(by_folder(read_table(spark, data_dir, "lake_lines")), lake.path)
+        return run_batch(spark, lake.path, scratch_store(spark), contract).by_station
 
 
 ONE_CONTRACT_STATS_SQL = f"""
@@ -70,6 +80,38 @@ FROM (SELECT {sql.RECORD_FIELDS} FROM documents WHERE NOT blank AND contract = '
 GROUP BY ALL"""
 
 
+def batch_named_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch job for each contract into one store, one of them twice; return the store."""
+    snapshots, store = read_snapshots(spark, data_dir), scratch_store(spark)
+    contracts = sorted(name for (name,) in snapshots.select("contract").distinct().collect())
+
+    def run(lake: str, contract: str) -> dict[str, DataFrame]:
+        by_station, capacity = f"{contract}_by_station", f"{contract}_stats"
+        names = {"station_collection": by_station, "capacity_collection": capacity}
+        stats = run_batch(spark, lake, store, contract, strict=False, **names)
+        return {by_station: stats.by_station, capacity: stats.capacity}
+
+    with ScratchFolder(spark) as lake:
+        restore_lake(snapshots, lake.path)
+        runs = side_by_side(spark, *(partial(run, lake.path, name) for name in contracts))
+        runs += [run(lake.path, name) for name in contracts[-1:]]
+    stored = {name: rows for collections in runs for name, rows in collections.items()}
+    return reduce(
+        lambda rows, more: rows.unionByName(more, allowMissingColumns=True),
+        (rows.withColumn("collection", F.lit(name)) for name, rows in stored.items()),
+        spark.createDataFrame([], _COLLECTION_ROW).limit(0),
+    )
+
+
+STATS_BY_CONTRACT_SQL = f"""
+SELECT contract || '_by_station' AS collection, {_STATION_STATS} FROM station_snapshots GROUP BY ALL
+UNION ALL BY NAME
+SELECT contract || '_stats' AS collection, avg(capacity) AS moyenne_capacity,
+       min(capacity) AS min_capacity, max(capacity) AS max_capacity
+FROM (SELECT contract, try_cast(bike_stands AS INTEGER) AS capacity FROM station_snapshots)
+GROUP BY ALL"""
+
+
 def station_stats_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the per-station statistics day by day, then offer the last day again as a retry."""
     snapshots = read_snapshots(spark, data_dir)
@@ -95,4 +137,4 @@ WITH {sql.SNAPSHOTS}, feed AS (FROM snapshots), {sql.IN_WINDOWS} {sql.WINDOW_MEA
 def _run_over_snapshot_lake(spark: SparkSession, data_dir: str) -> StoredStats:
     with ScratchFolder(spark) as lake:
         restore_lake(read_snapshots(spark, data_dir), lake.path)
-        return run_batch(spark, lake.path, scratch_store(spark))
+        return run_batch(spark, lake.path, scratch_store(spark), strict=False)

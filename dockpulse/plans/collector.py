@@ -14,7 +14,7 @@ from dockpulse.sources.scratch import ScratchFolder
 from dockpulse.sources.store import scratch_store
 from dockpulse.sources.tables import read_table
 from dockpulse.streaming.collector import start_collector
-from dockpulse.streaming.replay import replay_table
+from dockpulse.streaming.replay import replay_rows
 
 
 def collector_land_polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,13 +30,10 @@ LANDED_RECORDS_SQL = f"WITH {sql.POLL_RECORDS} SELECT {sql.RECORD_FIELDS} FROM d
 def collector_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the polls as a stream that is stopped half-way, and return the account of each."""
     lake, ledger = ScratchFolder(spark).path, ScratchFolder(spark).path
-    return replay_table(
-        spark,
-        data_dir,
-        "poll_payloads",
+    return replay_rows(
+        read_table(spark, data_dir, "poll_payloads"),
+        F.col("poll_id"),
         lambda polls, run: start_collector(polls, lake, ledger, run),
-        order=F.col("poll_id"),
-        restarts=1,
     )
 
 
@@ -53,15 +50,21 @@ def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 POLL_OUTCOMES_SQL = f"""
-WITH {sql.POLL_RECORDS}
-SELECT contract, date_trunc('hour', make_timestamp(epoch_us(polled_at))) AS hour_start,
-       count(*) AS polls, count(*) FILTER (outcome = 'no_response') AS no_response,
+WITH {sql.POLL_RECORDS},
+timed AS (
+  SELECT *, date_trunc('hour', make_timestamp(epoch_us(polled_at))) AS hour_start FROM polls),
+hours AS (
+  SELECT contract, unnest(generate_series(
+    min(t.hour_start), (SELECT max(hour_start) FROM timed), INTERVAL 1 HOUR)) AS hour_start
+  FROM timed t GROUP BY contract)
+SELECT contract, hour_start, count(outcome) AS polls,
+       count(*) FILTER (outcome = 'no_response') AS no_response,
        count(*) FILTER (outcome = 'http_error') AS http_error,
        count(*) FILTER (outcome = 'bad_body') AS bad_body,
        count(*) FILTER (outcome = 'empty') AS empty, count(*) FILTER (outcome = 'landed') AS landed,
        sum(if(outcome = 'landed', len(items), 0))::BIGINT AS records,
-       (no_response + http_error + bad_body) / count(*) AS failed_share
-FROM polls GROUP BY contract, hour_start"""
+       (no_response + http_error + bad_body) / nullif(count(outcome), 0) AS failed_share
+FROM hours LEFT JOIN timed USING (contract, hour_start) GROUP BY contract, hour_start"""
 
 
 def polls_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 Result = TypeVar("Result")
 
 _SETTINGS_LOCK = threading.RLock()
+_MOST_ACTIONS = 8
 
 
 def get_session(app_name: str) -> SparkSession:
@@ -45,9 +46,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that cores one leaves idle serve the others."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+
+    def in_session(action: Callable[[], Result]) -> Result:
+        # Connectors that are registered with a session are found only where it is active.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
+    with ThreadPoolExecutor(_MOST_ACTIONS) as pool:
         running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(in_session), action)
             for action in actions
         ]
         return [action.result() for action in running]
@@ -62,12 +69,6 @@ def on_all_cores(scan: DataFrame, *keep_together: Column | str) -> DataFrame:
     return scan.repartition(cores, *(keep_together or [F.monotonically_increasing_id()]))
 
 
-def cache_bytes(spark: SparkSession) -> int:
-    """How much the smallest executor can cache on its heap; 0 while none has reported."""
-    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
-    return min((executor.totalOnHeapStorageMemory() for executor in executors), default=0)
-
-
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

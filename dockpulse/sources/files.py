@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
+from itertools import islice
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_PARALLEL_MOVES = 16
+_MOVES_IN_HAND = 1024
+_SAMPLE_PATHS = 8
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Only names pass through it, never rows."""
@@ -21,6 +28,11 @@ class Folder:
             raise ValueError(f"{name!r} does not name an entry of {self.path}")
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._fs.exists(self._path)
@@ -44,16 +56,27 @@ class Folder:
             raise OSError(f"Could not move {self.path} to {target.path}")
 
     def publish_to(self, target: Folder, rename: Callable[[str], str] = str) -> list[str]:
-        """Move the data files into the same subfolders of ``target``; return their new paths."""
+        """Move the data files into the same subfolders of ``target``; return a few new paths.
+
+        Folders are listed one at a time as the moves proceed, and many files move at once.
+        """
+        moves, samples = self._moves(target, rename), []
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            while in_hand := list(islice(moves, _MOVES_IN_HAND)):
+                for move in [pool.submit(source.move_to, goal) for source, goal in in_hand]:
+                    move.result()
+                samples = samples or [goal.path for _, goal in in_hand[:_SAMPLE_PATHS]]
+        return samples
+
+    def _moves(
+        self, target: Folder, rename: Callable[[str], str]
+    ) -> Iterator[tuple[Folder, Folder]]:
         target.create()
-        published = []
         for name, is_folder in self._entries():
             if is_folder:
-                published += (self / name).publish_to(target / name, rename)
+                yield from (self / name)._moves(target / name, rename)
             else:
-                (self / name).move_to(target / rename(name))
-                published.append((target / rename(name)).path)
-        return published
+                yield self / name, target / rename(name)
 
     @cached_property
     def _path(self) -> JavaObject:
@@ -69,22 +92,13 @@ class Folder:
         return sorted(entry for entry in entries if not entry[0].startswith(("_", ".")))
 
 
-def append_once(
-    target: Folder,
-    load_id: str,
-    write: Callable[[str], None],
-    rename: Callable[[str], str] = str,
-) -> list[str]:
-    """Add a load's files to ``target`` exactly once, however often the load is attempted.
-
-    ``write`` overwrites the hidden folder whose path it is given. Its files are moved into place
-    only when all are written, so a later attempt either starts afresh or moves what is left.
-    Unlike Spark's streaming file sink this leaves no manifest that would hide the files of other
-    writers from readers. Returns the paths that this attempt added.
-    """
-    staged = target / "_loads" / load_id
-    complete = staged / "_complete"
-    if not complete.exists():
-        write(staged.path)
-        complete.create()
-    return staged.publish_to(target, rename)
+class OwnFolder(Folder):
+    """A new, empty folder with a name of its own: the only kind that the library ever removes."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, f"{parent.path}/dockpulse-{uuid.uuid4().hex}")
+        self.create()
+
+    def remove(self) -> None:
+        """Remove the folder with all that was put into it."""
+        self._fs.delete(self._path, True)

@@ -1,13 +1,14 @@
 """Upserts into a plain, partitioned Parquet table."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from dockpulse.sources.files import Folder
+from dockpulse.sources.loads import Load, LoadLog
 
 logger = logging.getLogger(__name__)
 
@@ -25,15 +26,21 @@ def day_shard(day_number: Column) -> Column:
     return F.pmod(day_number, DAY_SHARDS).cast("int")
 
 
-def read_shards(folder: Folder, schema: StructType) -> DataFrame:
-    """The rows below a folder that is partitioned by shard."""
+def read_shards(
+    folder: Folder, schema: StructType, shards: Sequence[int] | None = None
+) -> DataFrame:
+    """The rows below a folder that is partitioned by shard; with ``shards``, no other is listed."""
     columns = [column for column in schema if column.name != SHARD]
-    sharded = StructType([*columns, StructField(SHARD, IntegerType())])
-    return folder.spark.read.schema(sharded).parquet(folder.path)
+    reader = folder.spark.read.schema(StructType([*columns, StructField(SHARD, IntegerType())]))
+    if shards is None:
+        return reader.parquet(folder.path)
+    present = {f"{SHARD}={number}" for number in shards}.intersection(folder.subfolders())
+    paths = [(folder / name).path for name in sorted(present)]
+    return reader.option("basePath", folder.path).parquet(*paths)
 
 
 def touched_shards(changes: DataFrame, shard: Column) -> list[int]:
-    """The numbers of the shards, at most ``DAY_SHARDS``, in which ``changes`` fall."""
+    """The shards, of which a table has a fixed few thousand, in which ``changes`` fall."""
     return [number for (number,) in changes.select(shard).distinct().collect()]
 
 
@@ -47,52 +54,57 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str):
         root = Folder(spark, path)
-        self._spark = spark
         self._rows = (root / "rows").create()
         self._staged = root / "staged"
         self._staged_load = self._staged / "_load"
-        self._loads = root / "loads"
+        self.loads = LoadLog(root / "loads")
 
     def read(self, schema: StructType) -> DataFrame:
         """The table's rows; none before the first merge."""
         return read_shards(self._rows, schema).drop(SHARD)
 
-    def has_loaded(self, load_id: str) -> bool:
-        """Whether a load is already part of the table."""
-        return (self._loads / load_id).exists()
-
     def merge(
         self,
         changes: DataFrame,
-        load_id: str,
+        load: Load,
         combine: Callable[[DataFrame], DataFrame],
         shard: Column | None = None,
     ) -> None:
-        """Merge ``changes`` into the table, unless ``load_id`` has been merged before.
+        """Merge ``changes`` into the table, unless ``load`` has been merged before.
 
         ``combine`` reduces stored and new rows to one row per key. A large table derives a
         ``shard`` from its key, such as the :func:`day_shard`, so that a load reads and rewrites
         only the shards it touches.
         """
         self._publish_staged(changes.schema)
-        if self.has_loaded(load_id):
-            logger.info("Skipped load %s, which %s already holds", load_id, self._rows.path)
+        if self.loads.has(load):
+            logger.info("Skipped %s, which %s already holds", load, self._rows.path)
             return
         touched = [0] if shard is None else touched_shards(changes, shard)
-        stored = read_shards(self._rows, changes.schema).where(F.col(SHARD).isin(touched))
+        stored = read_shards(self._rows, changes.schema, touched)
         merged = combine(stored.drop(SHARD).unionByName(changes))
         merged = merged.withColumn(SHARD, F.lit(0) if shard is None else shard)
         if len(touched) > _SHARDS_PER_TASK:
             merged = merged.hint("rebalance", SHARD)
-        merged.write.mode("overwrite").parquet(self._staged.path)
-        (self._staged_load / load_id).create()
+        _overwrite(merged, self._staged, "static")
+        (self._staged_load / f"{load.number}-{load.name}").create()
         self._publish_staged(changes.schema)
 
     def _publish_staged(self, schema: StructType) -> None:
-        for load_id in self._staged_load.subfolders():
-            if not self.has_loaded(load_id):
-                writer = read_shards(self._staged, schema).write.partitionBy(SHARD)
-                writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                writer.parquet(self._rows.path)
-                (self._loads / load_id).create()
-                logger.info("Merged load %s into %s", load_id, self._rows.path)
+        """New shards are renamed into place. Replacing a stored one is left to Spark's writer."""
+        for marker in self._staged_load.subfolders():
+            number, _, name = marker.partition("-")
+            load = Load(name, int(number))
+            if self.loads.has(load):
+                continue
+            for new in set(self._staged.subfolders()).difference(self._rows.subfolders()):
+                (self._staged / new).move_to(self._rows / new)
+            if self._staged.subfolders():
+                _overwrite(read_shards(self._staged, schema), self._rows, "dynamic")
+            self.loads.record(load)
+            logger.info("Merged %s into %s", load, self._rows.path)
+
+
+def _overwrite(rows: DataFrame, folder: Folder, mode: str) -> None:
+    writer = rows.write.partitionBy(SHARD).option("partitionOverwriteMode", mode)
+    writer.mode("overwrite").parquet(folder.path)

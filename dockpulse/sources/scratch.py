@@ -12,27 +12,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.session import side_by_side
-from dockpulse.sources.files import Folder
+from dockpulse.sources.files import Folder, OwnFolder
 
 _SCOPE: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
 
-class ScratchFolder(Folder):
-    """A new, empty folder on shared storage: the only kind that the library ever removes.
+class ScratchFolder(OwnFolder):
+    """A new, empty folder on shared storage.
 
     It lasts until the application ends or, as a context manager, until the block ends.
     """
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{shared_root(spark)}/dockpulse-{uuid.uuid4().hex}")
-        self.create()
+        super().__init__(Folder(spark, shared_root(spark)))
         self._fs.deleteOnExit(self._path)
 
     def __enter__(self) -> ScratchFolder:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._fs.delete(self._path, True)
+        self.remove()
         self._fs.cancelDeleteOnExit(self._path)
 
 

@@ -9,8 +9,9 @@ from dockpulse.operators.latest import keep_greatest
 from dockpulse.operators.readings import READING_FIELDS, readings
 from dockpulse.operators.timeline import in_day_blocks, within_block
 from dockpulse.schemas import STATION
-from dockpulse.sources.files import Folder, append_once
+from dockpulse.sources.files import Folder
 from dockpulse.sources.keyed_table import KeyedTable
+from dockpulse.sources.loads import Load, append_once
 from dockpulse.sources.scratch import cached
 from dockpulse.streaming.run import StartedJob, StreamRun
 
@@ -38,7 +39,7 @@ def start_empty_alerts(
     stations = KeyedTable(spark, f"{path}/stations")
     state_schema = StructType.fromDDL(_ALERT_STATE)
 
-    def advance(batch: DataFrame, load_id: str) -> None:
+    def advance(batch: DataFrame, load: Load) -> None:
         carried = stations.read(state_schema)
         fresh = _newer_than(carried, readings(batch))
         turns = _turning_points(fresh, patience_seconds, restocked_bikes)
@@ -46,10 +47,10 @@ def start_empty_alerts(
         with cached(steps):
             new_events = steps.where("is_event").select(*STATION, "ts", "event", "bikes")
             # Events go first: once the stations have moved on, they cannot be derived again.
-            append_once(events, load_id, new_events.write.mode("overwrite").parquet)
+            append_once(events, load, new_events.write.parquet)
             stations.merge(
                 steps.select(*state_schema.names),
-                load_id,
+                load,
                 lambda rows: keep_greatest(rows, STATION, ["ts"]),
             )
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from dockpulse.operators.polls import check_polls, poll_ledger, stamped_lines
-from dockpulse.sources.files import Folder, append_once
+from dockpulse.sources.files import Folder
 from dockpulse.sources.lake import append_lines, by_folder
+from dockpulse.sources.loads import Load, append_once
 from dockpulse.sources.scratch import cached
 from dockpulse.streaming.run import StartedJob, StreamRun
 
@@ -18,10 +19,10 @@ def start_collector(polls: DataFrame, lake: str, ledger: str, run: StreamRun) ->
     spark = polls.sparkSession
     ledger_folder = Folder(spark, ledger).create()
 
-    def land(batch: DataFrame, load_id: str) -> None:
+    def land(batch: DataFrame, load: Load) -> None:
         with cached(batch):
-            append_lines(by_folder(stamped_lines(batch).dropna(subset="line")), lake, load_id)
-            append_once(ledger_folder, load_id, poll_ledger(batch).write.mode("overwrite").parquet)
+            append_lines(by_folder(stamped_lines(batch).dropna(subset="line")), lake, load)
+            append_once(ledger_folder, load, poll_ledger(batch).write.parquet)
 
     checked = check_polls(polls)
     return StartedJob(

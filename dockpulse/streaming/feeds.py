@@ -3,29 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.functions.times import DAY
+from dockpulse.functions.times import HOUR
 from dockpulse.operators.clean import clean_feed
-from dockpulse.sources.files import Folder, append_once
-from dockpulse.sources.keyed_table import SHARD, day_shard, read_shards, touched_shards
+from dockpulse.sources.files import Folder
+from dockpulse.sources.keyed_table import SHARD, read_shards, touched_shards
+from dockpulse.sources.loads import Load, append_once
+from dockpulse.sources.scratch import cached
 from dockpulse.sources.store import Store
 from dockpulse.streaming.run import StartedJob, StreamRun
 
 CLEAN_FEED = "clean_feed"
 
+# Hours share a folder only if they are nearly two years apart.
+_HOUR_SHARDS = 16_384
+# A report time under this is in seconds, as some terminals send it, and not in milliseconds.
+_MOST_SECONDS = 10**11
+# A batch is summed up in a bitmap of at most this many 64-bit words, whatever its size.
+_BITMAP_WORDS = 1 << 20
 
-def start_clean_feed(records: DataFrame, store: Store, run: StreamRun) -> StartedJob:
+
+def start_clean_feed(
+    records: DataFrame, store: Store, run: StreamRun, *, collection: str = CLEAN_FEED
+) -> StartedJob:
     """Append every record once, flat and with its event time. No row is too late."""
-    return run.append(clean_feed(records), store, CLEAN_FEED)
+    return run.append(clean_feed(records), store, collection)
 
 
 def start_terminal_updates(records: DataFrame, path: str, run: StreamRun) -> StartedJob:
     """Append each distinct terminal report to the Parquet table at ``path``, once.
 
     A report may be repeated at any later time, so streaming state could never be dropped.
-    The table itself is the memory instead: it is sharded by the day of the report, and each
-    batch is checked against just the days it mentions.
+    The table itself is the memory instead: it is sharded by the hour of the report, and each
+    batch is checked against just the hours it mentions.
     """
     table = Folder(records.sparkSession, path).create()
+    sent = F.col("last_update")
+    seconds = F.when(sent < _MOST_SECONDS, sent).otherwise(sent / 1000)
     reports = records.dropna(subset=["number", "last_update"]).select(
         "contract",
         F.col("number").alias("stationcode"),
@@ -33,23 +46,29 @@ def start_terminal_updates(records: DataFrame, path: str, run: StreamRun) -> Sta
         "status",
         "available_bikes",
         "available_bike_stands",
-        day_shard(F.floor(F.col("last_update") / (DAY * 1000))).alias(SHARD),
+        F.pmod(F.floor(seconds / HOUR), _HOUR_SHARDS).cast("int").alias(SHARD),
     )
 
-    def append_new(batch: DataFrame, load_id: str) -> None:
+    def append_new(batch: DataFrame, load: Load) -> None:
         def write(staging: str) -> None:
-            touched = F.col(SHARD).isin(touched_shards(batch, F.col(SHARD)))
-            known = read_shards(table, batch.schema).where(touched).withColumn("known", F.lit(True))
-            offered = known.unionByName(batch.withColumn("known", F.lit(False)))
-            # Grouping, unlike an anti join, folds a report's copies before the shuffle.
-            distinct = offered.groupBy(*batch.columns).agg(F.max("known").alias("known"))
-            new = distinct.where(~F.col("known")).drop("known").hint("rebalance", SHARD)
-            writer = new.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy(SHARD).parquet(staging)
+            with cached(batch.distinct()) as offered:
+                known = read_shards(table, batch.schema, touched_shards(offered, F.col(SHARD)))
+                new = offered.subtract(possible_matches(known, offered))
+                new.hint("rebalance", SHARD).write.partitionBy(SHARD).parquet(staging)
 
-        append_once(table, load_id, write)
+        append_once(table, load, write)
 
     return StartedJob(
         run.each_batch(reports, append_new),
         lambda: read_shards(table, reports.schema).drop(SHARD),
     )
+
+
+def possible_matches(known: DataFrame, offered: DataFrame) -> DataFrame:
+    """The ``known`` rows that equal an ``offered`` one, and a few more, without shuffling them."""
+    row_hash = F.xxhash64(*offered.columns)
+    place = {"word": F.pmod(F.shiftright(row_hash, 6), _BITMAP_WORDS), "bit": F.pmod(row_hash, 64)}
+    bits = F.bit_or(F.expr("shiftleft(1L, int(bit))")).alias("bits")
+    bitmap = offered.withColumns(place).groupBy("word").agg(bits)
+    screened = known.withColumns(place).join(F.broadcast(bitmap), "word")
+    return screened.where("getbit(bits, int(bit)) = 1").select(*offered.columns)

@@ -9,6 +9,7 @@ from dockpulse.operators.readings import sightings
 from dockpulse.operators.windows import load_windows
 from dockpulse.schemas import STATION
 from dockpulse.sources.keyed_table import KeyedTable
+from dockpulse.sources.loads import Load
 from dockpulse.sources.scratch import cached
 from dockpulse.streaming.run import StartedJob, StreamRun
 
@@ -25,8 +26,8 @@ def start_latest_state(records: DataFrame, path: str, run: StreamRun) -> Started
         *STATION, "ts", "name", "status", "available_bikes", "available_bike_stands", "last_update"
     )
 
-    def upsert(batch: DataFrame, load_id: str) -> None:
-        table.merge(batch, load_id, lambda rows: keep_greatest(rows, STATION, _NEWEST))
+    def upsert(batch: DataFrame, load: Load) -> None:
+        table.merge(batch, load, lambda rows: keep_greatest(rows, STATION, _NEWEST))
 
     return StartedJob(run.each_batch(states, upsert), lambda: table.read(states.schema))
 
@@ -40,9 +41,9 @@ def start_heatmap_cells(documents: DataFrame, path: str, run: StreamRun) -> Star
     table = KeyedTable(documents.sparkSession, path)
     tallies = tally(load_windows(documents))
 
-    def upsert(batch: DataFrame, load_id: str) -> None:
+    def upsert(batch: DataFrame, load: Load) -> None:
         with cached(hourly_tallies(batch)) as changes:
-            table.merge(changes, load_id, hourly_tallies, shard=F.col("hour"))
+            table.merge(changes, load, hourly_tallies, shard=F.col("hour"))
 
     return StartedJob(
         run.each_batch(tallies, upsert),

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dockpulse.functions.times import DAY
 from dockpulse.session import session_settings
+from dockpulse.sources.loads import Load
 from dockpulse.sources.store import Store
 
 STATE_ON_DISK = {
@@ -92,15 +93,15 @@ class StreamRun:
         return StartedJob(query, lambda: store.read(spark, collection, rows.schema))
 
     def each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame, str], None]
+        self, rows: DataFrame, handle: Callable[[DataFrame, Load], None]
     ) -> StreamingQuery:
-        """Call ``handle(batch, load_id)`` per micro-batch. A repeated batch has the same id."""
+        """Call ``handle(batch, load)`` per micro-batch. A repeated batch is the same load."""
         spark = rows.sparkSession
 
         def handle_load(batch: DataFrame, batch_id: int) -> None:
             # Batch numbers start anew with each checkpoint; the query's id tells them apart.
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, f"{query_id}-{batch_id}")
+            handle(batch, Load(query_id, batch_id))
 
         return self._start(spark, rows.writeStream.foreachBatch(handle_load), flush=False)
 

@@ -26,6 +26,7 @@ def start_baseline_deviations(
     store: Store,
     run: StreamRun,
     *,
+    collection: str = BASELINE_DEVIATIONS,
     threshold: float = 10,
 ) -> StartedJob:
     """Flag snapshots that are ``threshold`` bikes or more from the station's usual stock.
@@ -46,7 +47,7 @@ def start_baseline_deviations(
     flagged = matched.where(far).select(
         *STATION, "name", "ts", "available_bikes", "baseline", deviation.alias("deviation")
     )
-    return run.append(flagged, store, BASELINE_DEVIATIONS)
+    return run.append(flagged, store, collection)
 
 
 def start_full_empty_pairs(
@@ -54,6 +55,7 @@ def start_full_empty_pairs(
     store: Store,
     run: StreamRun,
     *,
+    collection: str = FULL_EMPTY_PAIRS,
     metres: float = 1000,
     seconds: int = 10 * MINUTE,
     lateness: str = LATENESS,
@@ -74,7 +76,8 @@ def start_full_empty_pairs(
             "position.*",
         )
         salted = rows.withColumn("salt", F.spark_partition_id() % _SALTS)
-        return run.watermarked(salted, f"{kind}_ts", lateness).dropDuplicates().drop("salt")
+        once_per_salt = run.watermarked(salted, f"{kind}_ts", lateness).dropDuplicates()
+        return once_per_salt.drop("salt").dropDuplicates()
 
     # One side is copied into the time slots it can reach, the other into the map cells.
     slot = 2 * seconds
@@ -88,7 +91,7 @@ def start_full_empty_pairs(
     near = pairs_within(full, empty, metres, ["contract", "slot"])
     key = ["contract", "empty_station", "empty_ts", "full_station", "full_ts"]
     matches = near.where(in_time & differ).select(*key)
-    # A row matches once per salt and position. Dropping those repeats needs a single event time.
+    # A station seen in two places matches twice. Dropping the repeat needs a single event time.
     distinct = matches.withColumn("full_ts", run.plain_time("full_ts")).dropDuplicates()
     pairs = distinct.withColumn("empty_ts", run.plain_time("empty_ts"))
-    return run.append(pairs, store, FULL_EMPTY_PAIRS, key, flush=False)
+    return run.append(pairs, store, collection, key, flush=False)

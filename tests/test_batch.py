@@ -1,14 +1,16 @@
 """The batch statistics and the window backfill."""
 
 from datetime import date
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from dockpulse.jobs.batch import backfill_windows, merge_arrivals, run_batch
-from dockpulse.operators.audit import audit_windows
+from dockpulse.operators.audit import audit_windows, streamed_windows
 from dockpulse.operators.windows import flatten_windows
 from dockpulse.sources.keyed_table import KeyedTable
-from tests.rows import at, frame, land, snapshot, snapshots, tuples
+from tests.rows import at, land, snapshot, snapshots, tuples
 
 MONDAY, TUESDAY = date(2025, 3, 24), date(2025, 3, 25)
 
@@ -57,14 +59,17 @@ def test_a_backfill_replaces_the_windows_of_an_earlier_one(spark, store):
     ]
 
 
-def test_the_audit_gives_every_window_one_verdict(spark):
-    def windows(bikes_by_minute):
-        return frame(
-            spark,
-            [(at(minute), None, "Quay", bikes, None) for minute, bikes in bikes_by_minute.items()],
-            "window_start timestamp, stationcode bigint, name string, "
-            "avg_available_bikes double, avg_available_stands double",
-        )
+def test_lines_that_are_not_one_object_count_as_records_of_nulls(spark, lake, store):
+    Path(lake, "contract=Aven").mkdir()
+    # Damaged lines, made up for the test.
+    Path(lake, "contract=Aven", "a.json").write_text('[{"number":1},{"number":2}]\n{"number":3} x')
+    assert tuples(run_batch(spark, lake, store).by_station, "stationcode") == [(None,)]
 
-    audit = audit_windows(windows({0: 1.0, 5: 2.0, 10: 3.0}), windows({0: 1.0, 5: 4.5, 15: 9.0}))
-    assert tuples(audit) == [(MONDAY, 1, 1, 1, 1, 2.5)]
+
+@pytest.mark.parametrize(
+    ("pace_seconds", "verdicts"), [(60, (0, 2, 2, 2, 2.0)), (86_400, (4, 0, 0, 2, 0.0))]
+)
+def test_the_audit_gives_every_window_one_verdict(spark, pace_seconds, verdicts):
+    late = [snapshot(11, 5, landed_at=at(70)), snapshot(30, 3, landed_at=at(70))]
+    rows = snapshots(spark, snapshot(10, 1), snapshot(60, 2), *late)
+    assert tuples(audit_windows(streamed_windows(rows, pace_seconds))) == [(MONDAY, *verdicts)]

@@ -7,9 +7,10 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from dockpulse.cli import STORE_STREAMS, TABLE_STREAMS, main
+from dockpulse.jobs.retention import append_typed
 from dockpulse.schemas import POLL
 from dockpulse.sources.store import Store
-from tests.rows import at, frame, snapshot, tuples
+from tests.rows import at, frame, snapshot, snapshots, tuples
 
 
 def body(minutes):
@@ -59,17 +60,18 @@ def test_polls_reach_the_dashboard(spark, home):
 @pytest.mark.parametrize(
     ("line", "rows"),
     [
-        ("collect POLLS", 5),
+        ("collect POLLS --load-id poller --load-number 7", 5),
         ("collect-stream POLLS TABLE CHECKPOINT", 4),
         ("chain POLLS STORE CHECKPOINT", 6),
-        ("batch LAKE STORE --contract Aven --strict", 2),
+        ("batch LAKE STORE --contract Aven --no-strict --station-collection aven", 2),
         ("batch LAKE STORE --store-format csv --store-option header=true", 2),
         ("backfill LAKE STORE", 16),
         ("quarantine LAKE STORE", 0),
         ("check-store STORE", 2),
         ("stream LAKE STORE CHECKPOINT --length '1 hour' --slide '1 hour'", 2),
-        ("stream totals LAKE STORE CHECKPOINT --lateness '100 minutes'", 1),
+        ("stream totals LAKE STORE CHECKPOINT --lateness '100 minutes' --collection slow", 1),
         ("compact LAKE TABLE", 1),
+        ("compact LAKE TABLE --days 2025-03-25 2025-03-26", 0),
         ("deviations LAKE WINDOWS CHECKPOINT --skip-clocks-ahead", 0),
         ("heatmap WINDOWS TABLE CHECKPOINT", 4),
         ("upsert WINDOWS TABLE --load-id first", 12),
@@ -96,6 +98,11 @@ def test_statistics_are_merged_by_the_day_on_which_files_landed(shown_rows):
     assert shown_rows(f"merge-stats LAKE TABLE {today - timedelta(days=1)} {today}") == 2
 
 
+def test_old_days_of_a_typed_lake_expire(spark, shown_rows, lake):
+    append_typed(snapshots(spark, snapshot(0, 1), snapshot(15, 2), snapshot(1440, 3)), lake)
+    assert shown_rows(f"expire --lake {lake} TABLE --cutoff 2025-03-25") == 2
+
+
 def test_a_report_takes_only_the_settings_of_its_plan(shown_rows, small_tables):
     assert shown_rows(f"report kpi_totals STORE --tables {small_tables}") == 1
     assert shown_rows(f"report station_filter STORE --tables {small_tables} --station None") == 0

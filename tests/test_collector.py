@@ -8,10 +8,11 @@ import pytest
 
 from dockpulse.jobs.chain import polls_to_series
 from dockpulse.jobs.collector import PREVIEW_COLUMNS, land_polls
-from dockpulse.operators.polls import check_polls
+from dockpulse.operators.polls import check_polls, hourly_health
 from dockpulse.schemas import POLL
 from dockpulse.sources.files import Folder
 from dockpulse.sources.lake import read_lake, read_lines
+from dockpulse.sources.loads import Load, LoadLog
 from dockpulse.sources.polls import RESPONSE_FILES, read_polls, stream_polls
 from dockpulse.streaming.collector import start_collector
 from tests.faults import crash_in, forget_last_commit
@@ -67,6 +68,36 @@ def test_lines_are_stamped_and_keep_fields_outside_the_schema(spark, lake):
     assert landed == [record | {"collection_timestamp": "20250324_000000"} for record in STATIONS]
 
 
+def test_a_stamp_that_a_record_brings_is_replaced(spark, lake):
+    body = '[{"collection_timestamp": "old", "number": 1}]'
+    land_polls(frame(spark, [(1, "Aven", at(0), 200, body)], POLL), lake)
+    stamped = '{"number":1,"collection_timestamp":"20250324_000000"}'
+    assert tuples(read_lines(spark, lake), "line") == [(stamped,)]
+
+
+@pytest.mark.parametrize(("owner", "step"), [(LoadLog, "record"), (Folder, "move_to")])
+def test_a_named_run_can_be_repeated_after_a_crash(spark, lake, owner, step):
+    polls, load = frame(spark, POLLS, POLL), Load("night")
+    with crash_in(owner, step):
+        land_polls(polls, lake, load)
+    land_polls(polls, lake, load)
+    assert land_polls(polls, lake, load).records_written == 0
+    assert read_lines(spark, lake).count() == 9
+
+
+def test_a_dead_poller_shows_as_hours_without_polls(spark):
+    polls = [*POLLS[:5], (8, "Aven", at(190), 200, "[]")]
+    health = hourly_health(check_polls(frame(spark, polls, POLL)))
+    assert tuples(health, "contract", "hour_start", "polls", "records", "failed_share") == [
+        ("Aven", at(0), 3, 7, 1 / 3),
+        ("Aven", at(60), 1, 0, 1),
+        ("Aven", at(120), 0, 0, None),
+        ("Aven", at(180), 1, 0, 0),
+        ("Brel", at(0), 1, 2, 0),
+        *(("Brel", at(minutes), 0, 0, None) for minutes in (60, 120, 180)),
+    ]
+
+
 def test_files_already_in_the_lake_stay_untouched(spark, lake):
     land_polls(frame(spark, POLLS, POLL), lake)
     before = lake_files(lake)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from dockpulse.functions.geo import METRES_PER_DEGREE, great_circle_metres, hilbert_index
-from dockpulse.functions.json_text import add_text_field, with_parsed
+from dockpulse.functions.json_text import set_text_field, with_parsed
 from dockpulse.functions.numbers import finite_number, percent_text, whole_units
 from dockpulse.functions.times import poll_stamp, with_poll_time
 from dockpulse.schemas import STATION_RECORD
@@ -88,11 +88,13 @@ def test_only_one_well_formed_object_parses(spark):
     assert tuples(parsed.dropna(subset="record"), "line") == sorted(zip(sound))
 
 
-def test_a_field_is_added_to_any_object(spark):
-    objects = frame(spark, zip(["{}", '{"a":{"é":[]}}']), "text string")
-    extended = objects.select("text", add_text_field(F.col("text"), "key", F.lit("value")))
+def test_a_field_is_set_once_in_any_object(spark):
+    with_key = ['{"key":1}', r'{"key":"old","a":{"key":"s\"["},"[b]":"2","c":2.0,"d":null,"key":3}']
+    objects = frame(spark, zip(["{}", '{"a":{"é":[]}}', *with_key]), "text string")
+    extended = objects.select("text", set_text_field(F.col("text"), "key", F.lit("value")))
     for before, after in tuples(extended):
         assert json.loads(after) == json.loads(before) | {"key": "value"}
+        assert len(json.loads(after, object_pairs_hook=list)) == len(json.loads(after))
 
 
 @pytest.mark.parametrize(

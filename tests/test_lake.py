@@ -1,5 +1,6 @@
 """Reading, appending to and tidying the lake. All damaged lines are made up for the tests."""
 
+import json
 from datetime import date
 from itertools import product
 from pathlib import Path
@@ -8,10 +9,20 @@ import pytest
 
 from dockpulse.jobs.upkeep import ACCEPTED, compact, quarantine_lines
 from dockpulse.operators.line_checks import schema_profile
+from dockpulse.plans import upkeep
 from dockpulse.schemas import LAKE_LINE
 from dockpulse.sources.files import Folder
-from dockpulse.sources.lake import append_lines, by_folder, read_lake, read_lines, stream_lake
+from dockpulse.sources.lake import (
+    append_lines,
+    by_folder,
+    read_all_fields,
+    read_lake,
+    read_lines,
+    stream_lake,
+)
+from dockpulse.sources.loads import Load, append_once
 from dockpulse.streaming.feeds import start_clean_feed
+from tests.compare import assert_same_table, run_sql
 from tests.faults import crash_in
 from tests.rows import at, frame, land, snapshot, snapshots, tuples
 
@@ -20,7 +31,7 @@ ODD_CONTRACTS = ["007", "7", "a/b = c%20", "x*y?[z]{1,2}", "L'Isle #1: été", "
 
 def put_lines(spark, lake, lines, contracts=("Aven",), load_id="load"):
     rows = frame(spark, product(contracts, lines), "contract string, line string")
-    return append_lines(by_folder(rows), lake, load_id)
+    return append_lines(by_folder(rows), lake, Load(load_id))
 
 
 @pytest.mark.parametrize("strict", [False, True])
@@ -69,11 +80,64 @@ def test_an_interrupted_append_is_completed_and_never_doubled(spark, lake):
     contracts = ["Aven", "Brel", "Corm"]
     with crash_in(Folder, "move_to", call=2):
         put_lines(spark, lake, ["{}"], contracts)
-    assert len(put_lines(spark, lake, ["{}"], contracts)) == 2
+    unmoved = len(contracts) - read_lake(spark, lake).count()
+    assert len(put_lines(spark, lake, ["{}"], contracts)) == unmoved > 0
     assert put_lines(spark, lake, ["{}"], contracts) == []
     assert tuples(read_lake(spark, lake), "contract") == list(zip(contracts))
 
 
+def test_the_bookkeeping_of_a_series_of_loads_does_not_grow(spark, lake):
+    def append(number):
+        def write(path):
+            Path(path, f"contract={number % 7}").mkdir(parents=True)
+            Path(path, f"contract={number % 7}", f"{number}.json").write_text("{}")
+
+        append_once(Folder(spark, lake), Load("poller", number), write)
+        return len(list(Path(lake).glob("_*/**/*")))
+
+    assert {append(number) for number in [*range(50), 49, 3]} == {2}
+    assert read_lake(spark, lake).count() == 50
+
+
+def test_fields_outside_the_schema_come_typed_or_as_json(spark, lake):
+    others = {"contract": "own", "Number": 2.0, "é": {"s": ["s", None, 'a"b']}, "none": None}
+    lines = [
+        json.dumps({"number": 1, "electric": 3, "card": True, **others}),
+        '{"number": 2, "electric": 2.0, "card": "true", "twice": 1, "twice": "2"}',
+        '{"number": 3}',
+        '{"number": 4, "extra": 1} x',
+    ]
+    put_lines(spark, lake, lines)
+    records = read_all_fields(spark, lake, extra_fields="electric bigint, card boolean")
+    found = tuples(records, "number", "electric", "card", "other_fields")
+    assert [(*typed, rest and json.loads(rest)) for *typed, rest in found] == [
+        (None, None, None, None),
+        (1, 3, True, others),
+        (2, None, None, {"twice": "2"}),
+        (3, None, None, None),
+    ]
+    with pytest.raises(ValueError, match="already has the columns name"):
+        read_all_fields(spark, lake, extra_fields="Name string")
+
+
+def test_asking_for_extra_fields_changes_no_fixed_column(spark, small_tables, awkward_tables):
+    for data_dir in (small_tables, awkward_tables):
+        records = upkeep.lake_read_extra_fields(spark, data_dir)
+        fixed = records.drop("electric_bikes", "card_reader", "other_fields")
+        assert_same_table(fixed, run_sql(upkeep.LAKE_RECORDS_SQL, data_dir))
+        rests = [json.loads(rest) for (rest,) in tuples(records, "other_fields") if rest]
+        assert rests and all(rest.keys().isdisjoint(records.columns) for rest in rests)
+
+
+def test_compacting_some_days_rebuilds_them_whole_and_spares_the_others(spark, table_path):
+    monday, tuesday = date(2025, 3, 24), date(2025, 3, 25)
+    archived = [snapshot(0, 1), snapshot(15, 2), snapshot(1440, 3)]
+    compact(snapshots(spark, *archived), table_path)
+    late = [snapshot(30, 4, landed_at=at(3000)), snapshot(1455, 5, landed_at=at(3000))]
+    folders = compact(snapshots(spark, *archived, *late), table_path, days=(monday, monday))
+    assert tuples(folders, "poll_date", "rows_kept") == [(monday, 3), (tuesday, 1)]
+
+
 def test_a_load_id_cannot_point_outside_the_lake(spark, lake):
     with pytest.raises(ValueError, match="does not name an entry"):
         put_lines(spark, lake, ["{}"], load_id="..")

@@ -31,9 +31,12 @@ STATEMENTS = {
     batch.batch_station_stats: batch.STATION_STATS_SQL,
     batch.batch_global_stats: batch.CAPACITY_STATS_SQL,
     batch.batch_one_contract: batch.ONE_CONTRACT_STATS_SQL,
+    batch.batch_named_collections: batch.STATS_BY_CONTRACT_SQL,
     batch.station_stats_incremental: batch.COUNTED_STATION_STATS_SQL,
     batch.window_avg_backfill: batch.ALL_WINDOWS_SQL,
     upkeep.lake_read_fixed_schema: upkeep.LAKE_RECORDS_SQL,
+    upkeep.lake_retention: upkeep.HOURLY_TIERS_SQL,
+    upkeep.window_station_linking: upkeep.LINKED_NAMES_SQL,
     upkeep.lake_schema_profile: upkeep.SCHEMA_PROFILE_SQL,
     upkeep.lake_quarantine: upkeep.QUARANTINE_SQL,
     upkeep.lake_compaction: upkeep.COMPACTED_FOLDERS_SQL,
@@ -72,6 +75,7 @@ STATEMENTS = {
     availability.station_flows: availability.HOURLY_FLOWS_SQL,
     availability.rebalancing_events: availability.TRUCK_VISITS_SQL,
     availability.station_capacity_advice: availability.CAPACITY_ADVICE_SQL,
+    availability.flow_log_reconciliation: availability.RECONCILED_FLOWS_SQL,
     availability.rolling_anomalies: availability.ANOMALIES_SQL,
     geography.nearest_stations: geography.NEAREST_STATIONS_SQL,
     geography.empty_station_alternatives: geography.ALTERNATIVES_SQL,

@@ -12,6 +12,7 @@ from dockpulse.plans import availability, dashboard, geography, quality, upkeep
 from dockpulse.schemas import SNAPSHOT, WINDOW_MEAN
 from dockpulse.session import on_all_cores, session_settings
 from dockpulse.sources.tables import read_snapshots
+from dockpulse.streaming.feeds import possible_matches
 from dockpulse.streaming.signals import start_baseline_deviations
 from tests.compare import assert_same_table, run_sql
 from tests.rows import at, frame, snapshot, snapshots
@@ -119,6 +120,12 @@ def test_a_baseline_too_large_to_broadcast_still_splits_a_hot_station(
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_the_known_updates_that_a_batch_shuffles_do_not_grow_with_the_store(spark):
+    batch = spark.range(100)
+    for stored in (1000, 1_000_000):
+        assert 100 <= possible_matches(spark.range(stored), batch).count() < 110
+
+
 def test_only_a_scan_with_too_few_splits_is_spread(spark, small_tables):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(100, numPartitions=cores)

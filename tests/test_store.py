@@ -15,10 +15,12 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from dockpulse.jobs.batch import run_batch
 from dockpulse.jobs.upkeep import check_store
 from dockpulse.sources.files import Folder
 from dockpulse.sources.keyed_table import KeyedTable
 from dockpulse.sources.lake import stream_lake
+from dockpulse.sources.loads import Load
 from dockpulse.sources.scratch import ScratchFolder, materialize, shared_root
 from dockpulse.sources.store import Store
 from tests.faults import crash_in, forget_last_commit
@@ -49,7 +51,13 @@ def document_store(spark, tmp_path):
                 yield tuple(json.loads(path.read_text()).values())
 
     class Writer(Collection, DataSourceWriter):
-        pass
+        def __init__(self, options, overwrite):
+            super().__init__(options)
+            self.replaced = list(self.folder.glob("*")) if overwrite else []
+
+        def commit(self, messages):
+            for path in self.replaced:
+                path.unlink()
 
     class StreamWriter(Collection, DataSourceStreamWriter):
         pass
@@ -62,7 +70,7 @@ def document_store(spark, tmp_path):
             return Reader(self.options)
 
         def writer(self, schema, overwrite):
-            return Writer(self.options)
+            return Writer(self.options, overwrite)
 
         def streamWriter(self, schema, overwrite):
             return StreamWriter(self.options)
@@ -91,6 +99,17 @@ def test_a_connector_gets_the_options_and_its_ids_stay_behind(spark, document_st
     assert "_id" in document_store.read(spark, "stock", keep_id=True).columns
 
 
+def test_the_batch_job_replaces_the_collections_it_names_in_a_connector(
+    spark, lake, document_store
+):
+    land(spark, lake, snapshot(0, 1, bike_stands=10), snapshot(0, 2, contract="Brel"))
+    run_batch(spark, lake, document_store, "Aven", capacity_collection="aven")
+    run_batch(spark, lake, document_store, "Brel")
+    documents = Path(document_store.options["database"]).glob("*/*")
+    found = [(path.parent.name, json.loads(path.read_text())["max_capacity"]) for path in documents]
+    assert sorted(found) == [("aven", 10), ("capacity_stats", 20), ("station_stats", 20)]
+
+
 def test_a_repeated_batch_replaces_its_documents(spark, lake, run, document_store):
     land(spark, lake, snapshot(0, 1), snapshot(0, 2, name=None))
     stock = stream_lake(spark, lake).select("name", F.col("available_bikes").alias("bikes"))
@@ -108,7 +127,7 @@ def test_options_stay_out_of_logs():
 def test_a_load_is_merged_once_whenever_it_is_offered_again(spark, table_path):
     stock = frame(spark, [("Quay", 1), (None, 2)], STOCK)
     for load_id in ("first", "second", "first"):
-        KeyedTable(spark, table_path).merge(stock, load_id, add_bikes)
+        KeyedTable(spark, table_path).merge(stock, Load(load_id), add_bikes)
     assert tuples(KeyedTable(spark, table_path).read(stock.schema)) == [(None, 4), ("Quay", 2)]
 
 
@@ -119,20 +138,20 @@ def test_a_load_is_merged_once_whenever_it_is_offered_again(spark, table_path):
 )
 def test_an_interrupted_merge_counts_once(spark, table_path, owner, step, call):
     table, stock = KeyedTable(spark, table_path), frame(spark, [("Quay", 1)], STOCK)
-    table.merge(stock, "first", add_bikes)
+    table.merge(stock, Load("first"), add_bikes)
     with crash_in(owner, step, call=call):
-        table.merge(stock, "second", add_bikes)
+        table.merge(stock, Load("second"), add_bikes)
     for load_id in ("third", "second"):
-        table.merge(stock, load_id, add_bikes)
+        table.merge(stock, Load(load_id), add_bikes)
     assert tuples(table.read(stock.schema)) == [("Quay", 3)]
 
 
 def test_a_merge_rewrites_only_the_shards_it_touches(spark, table_path):
     table, shard = KeyedTable(spark, table_path), F.length("name")
     stock = frame(spark, [("Quay", 1), ("Bridge", 2)], STOCK)
-    table.merge(stock, "first", add_bikes, shard)
+    table.merge(stock, Load("first"), add_bikes, shard)
     untouched = set(Path(table_path, "rows", "shard=6").iterdir())
-    table.merge(stock.where("bikes = 1"), "second", add_bikes, shard)
+    table.merge(stock.where("bikes = 1"), Load("second"), add_bikes, shard)
     assert set(Path(table_path, "rows", "shard=6").iterdir()) == untouched
     assert tuples(table.read(stock.schema)) == [("Bridge", 2), ("Quay", 2)]
 
