@@ -9,6 +9,8 @@ _GOLDEN = 0x9E3779B97F4A7C15
 _MIX_FIRST, _MIX_SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)
+# Winnowing takes this many windows at a time, so that a very long text needs no more memory.
+_WINDOWS_AT_ONCE = 1 << 20
 
 
 class Anchors(NamedTuple):
@@ -93,6 +95,20 @@ def winnow(symbols: np.ndarray, bounds: np.ndarray, gram: int, window: int) -> A
     The choice rests on a window's content alone, so equal windows choose the same gram at the
     same offset (Schleimer, Wilkerson and Aiken, 2003). Positions count from the stretch's start.
     """
+    parts = []
+    for skipped in range(0, max(len(symbols), 1), _WINDOWS_AT_ONCE):
+        part = symbols[skipped : skipped + _WINDOWS_AT_ONCE + window - 1]
+        parts.append(_winnow_part(part, bounds - skipped, gram, window))
+    return Anchors(*map(np.concatenate, zip(*parts)))
+
+
+def softmax(logits: np.ndarray) -> np.ndarray:
+    """Probabilities from the scores along the last axis."""
+    weights = np.exp(logits - logits.max(axis=-1, keepdims=True))
+    return weights / weights.sum(axis=-1, keepdims=True)
+
+
+def _winnow_part(symbols: np.ndarray, bounds: np.ndarray, gram: int, window: int) -> Anchors:
     hashes = gram_hashes(symbols, gram)
     least = (hashes & ~_LOW_HALF) | np.arange(len(hashes), dtype=np.uint64)
     reach, choices = 1, window - gram + 1
@@ -101,8 +117,9 @@ def winnow(symbols: np.ndarray, bounds: np.ndarray, gram: int, window: int) -> A
         least = np.minimum(least[:-step], least[step:])
         reach += step
 
+    least = least[:_WINDOWS_AT_ONCE]
     begins = changes(least)
-    begins[bounds[bounds < len(begins)]] = True
+    begins[bounds[(bounds >= 0) & (bounds < len(begins))]] = True
     start = np.flatnonzero(begins)
     row = owners(bounds, start)
     end = np.minimum(np.append(start[1:], len(least)), bounds[row + 1] - window + 1)
@@ -111,9 +128,3 @@ def winnow(symbols: np.ndarray, bounds: np.ndarray, gram: int, window: int) -> A
     origin = bounds[row]
     value = hashes[position].view(np.int64)
     return Anchors(row, value, position - origin, start - origin, end - origin)
-
-
-def softmax(logits: np.ndarray) -> np.ndarray:
-    """Probabilities from the scores along the last axis."""
-    weights = np.exp(logits - logits.max(axis=-1, keepdims=True))
-    return weights / weights.sum(axis=-1, keepdims=True)

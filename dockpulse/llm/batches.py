@@ -15,6 +15,8 @@ from dockpulse.llm.arrays import bounds_of, changes, expand
 # Array code needs some tens of bytes for each byte of text; slices of this size stay in the cache.
 SLICE_BYTES = 1 << 19
 
+_TEXT_TYPES = (pa.string(), pa.binary(), pa.large_string(), pa.large_binary())
+
 Columns = Mapping[str, object]
 
 
@@ -24,9 +26,9 @@ def map_slices(
     schema: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Apply ``compute`` to slices of about ``slice_bytes`` of the column ``text``.
+    """Apply ``compute`` to slices whose strings and binaries have about ``slice_bytes``.
 
-    A text is never divided, so a slice can exceed that size by its last text.
+    A row is never divided, so a slice can exceed that size by its last row.
     """
     task = partial(_map_slices, compute=compute, schema=arrow_schema(schema), size=slice_bytes)
     return rows.mapInArrow(task, schema)
@@ -44,9 +46,10 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches wherever another ``size`` bytes of their column ``text`` have passed."""
+    """Cut batches wherever another ``size`` bytes of their strings and binaries have passed."""
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        texts = (column for column in batch.columns if column.type in _TEXT_TYPES)
+        lengths = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in texts)
         cuts = np.flatnonzero(changes(bounds_of(lengths)[:-1] // size)).tolist()
         for start, end in zip(cuts, [*cuts[1:], len(batch)]):
             yield batch.slice(start, end - start)

@@ -119,8 +119,7 @@ def _links_to_leaders(
     members: DataFrame, candidates: DataFrame, percent: int, shingle: int
 ) -> DataFrame:
     pairs = members.where("node != leader").select("node", "leader").distinct()
-    sketches = candidates.select("node", "n_shingles", F.col("sketch").alias("text"))
-    sketched = _with_both(stored(pairs), sketches)
+    sketched = _with_both(stored(pairs), candidates.select("node", "n_shingles", "sketch"))
     promising = map_slices(sketched, partial(_promising, percent=percent), _PAIR)
     spelled = _with_both(stored(promising), candidates.select("node", "text"))
     return map_slices(spelled, partial(_confirm_pairs, percent=percent, shingle=shingle), _LINK)
@@ -211,7 +210,7 @@ def _sketch(batch: pa.RecordBatch, shingle: int) -> Columns:
 
 
 def _promising(batch: pa.RecordBatch, percent: int) -> Columns:
-    registers = (Texts.of(batch[name]).data.view(REGISTER) for name in ("text", "leader_text"))
+    registers = (Texts.of(batch[name]).data.view(REGISTER) for name in ("sketch", "leader_sketch"))
     sketches = (side.reshape(-1, BUCKETS) for side in registers)
     sizes = integers(batch, "n_shingles", "leader_n_shingles")
     estimate, buckets = hyperminhash.estimate_jaccard(*sketches, *sizes)

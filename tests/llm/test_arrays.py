@@ -2,13 +2,14 @@
 
 import re
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dockpulse.llm import hyperminhash
+from dockpulse.llm import arrays, hyperminhash
 from dockpulse.llm.arrays import bounds_of, gram_hashes, winnow
 from dockpulse.llm.hyperminhash import ShingleSets
 from dockpulse.llm.length_buckets import optimal_borders
@@ -37,10 +38,11 @@ def test_words_are_split_like_the_patterns_and_hash_alike_only_if_equal(column):
 
 
 @thorough
-@given(binaries, st.integers(1, 6), st.integers(0, 9))
-def test_winnowing_gives_every_window_its_leftmost_least_gram(column, gram, spare):
+@given(binaries, st.integers(1, 6), st.integers(0, 9), st.sampled_from([7, 1000]))
+def test_winnowing_gives_every_window_its_leftmost_least_gram(column, gram, spare, at_once):
     data, window = Texts.of(pa.array(column)), gram + spare
-    found = winnow(data.data, data.bounds, gram, window)
+    with patch.object(arrays, "_WINDOWS_AT_ONCE", at_once):
+        found = winnow(data.data, data.bounds, gram, window)
     chosen = [(row, at, place) for row, _, place, *run in zip(*found) for at in range(*run)]
     expected = []
     for row, text in enumerate(column):
