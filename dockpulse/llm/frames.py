@@ -31,9 +31,8 @@ def hashed_fraction(value: Column, seed: int) -> Column:
 
 def document_key(docs: DataFrame) -> Column:
     """What identifies a document. It sorts by id, and joins even where ids are null or repeated."""
-    return F.struct(
-        docs["doc_id"].cast("bigint").alias("id"), F.xxhash64(whole_text(docs)).alias("version")
-    )
+    # With the very type that stored keys have, a join needs no cast and can reuse a partitioning.
+    return F.struct(docs["doc_id"], F.xxhash64(whole_text(docs))).cast(DOC_TYPE)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
