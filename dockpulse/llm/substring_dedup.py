@@ -1,8 +1,9 @@
 """Removing repeated passages by seed and extend: the first occurrence stays, later ones go.
 
-1. Winnowing picks an anchor in every window of words, the same one for equal windows.
-2. Each anchor is joined with its earliest occurrence only, so a passage in a million documents
-   makes a million seeds. Neighbouring seeds that point into one source are chained.
+1. Winnowing picks an anchor in every window of words, the same one for equal windows. Where a
+   document repeats itself, the task that reads it extends those seeds at once.
+2. Every other anchor is joined with its earliest occurrence only, so a passage in a million
+   documents makes a million seeds. Neighbouring seeds that point into one source are chained.
 3. The source's words around each chain are fetched, and the match is extended both ways.
 4. A seeded window that differs from that source may still equal another such window. These few
    are seeded once more, with the whole window as the anchor, which leaves nothing undecided.
@@ -12,10 +13,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.llm.arrays import bounds_of, covered, owners, winnow
+from dockpulse.llm.arrays import Anchors, bounds_of, changes, covered, owners, winnow
 from dockpulse.llm.batches import Columns, flattened, integers, map_slices
 from dockpulse.llm.frames import (
     DOC_TYPE,
@@ -78,9 +80,9 @@ def find_repeats(
 def _repeated_windows(texts: DataFrame, window: int, anchor: int) -> DataFrame:
     if not 1 <= anchor <= window:
         raise ValueError("An anchor needs at least one word and must fit into the window")
-    schema = f"doc {DOC_TYPE}, anchor bigint, position int, start int, end int"
+    schema = f"doc {DOC_TYPE}, anchor bigint, position int, shift int, start int, end int"
     anchors = stored(map_slices(texts, partial(_anchors, window=window, anchor=anchor), schema))
-    chains = stored(merge_ranges(_seeds(anchors), *_DIAGONAL))
+    chains = stored(merge_ranges(_seeds(anchors.where("shift = 0").drop("shift")), *_DIAGONAL))
 
     schema = f"doc {DOC_TYPE}, source {DOC_TYPE}, shift int, start int, end int, unmatched binary"
     excerpts = _with_excerpts(chains, texts, window)
@@ -88,7 +90,8 @@ def _repeated_windows(texts: DataFrame, window: int, anchor: int) -> DataFrame:
     digest = F.unhex(F.sha2("unmatched", 256))
     extended = stored(extended.withColumn("anchor", digest).drop("unmatched"))
 
-    matched = extended.where("anchor IS NULL").drop("anchor")
+    inner = anchors.where("shift != 0").withColumn("source", F.col("doc")).drop("position")
+    matched = extended.where("anchor IS NULL").drop("anchor").unionByName(inner.drop("anchor"))
     unmatched = extended.where("anchor IS NOT NULL").withColumn("position", F.col("start"))
     return stored(merge_ranges(matched.unionByName(_seeds(unmatched)), *_DIAGONAL))
 
@@ -133,9 +136,32 @@ def _fetch(requests: DataFrame, key: str, texts: DataFrame) -> DataFrame:
 
 
 def _anchors(batch: pa.RecordBatch, window: int, anchor: int) -> Columns:
+    """Anchors, with a ``shift`` of 0, and the runs of windows that repeat their own document."""
     words = Words.of(batch["text"], VERBATIM_WORDS)
     found = winnow(words.hashes(), words.bounds, anchor, window)
-    return {"doc": batch["doc"].take(found.row), "anchor": found.value, **found._asdict()}
+    shift = _inner_shifts(words, found, window)
+    opens = (shift == 0) | changes(shift) | changes(found.row)
+    return {
+        "doc": batch["doc"].take(found.row[opens]),
+        "anchor": found.value[opens],
+        "position": found.position[opens],
+        "shift": shift[opens],
+        "start": found.start[opens],
+        "end": found.end[np.roll(opens, -1)],
+    }
+
+
+def _inner_shifts(words: Words, found: Anchors, window: int) -> np.ndarray:
+    """The way back to an anchor's last place in its text, if all its windows match there; or 0."""
+    order = np.argsort(found.value, kind="stable")
+    again = np.flatnonzero(~(changes(found.value[order]) | changes(found.row[order])))
+    later = order[again]
+    back = found.position[order[again - 1]] - found.position[later]
+    rows, low, high = found.row[later], found.start[later], found.end[later] + (window - 1)
+    equal = pc.equal(words.phrases(rows, low, high), words.phrases(rows, low + back, high + back))
+    shifts = np.zeros_like(found.position)
+    shifts[later] = back * equal.to_numpy(zero_copy_only=False)
+    return shifts
 
 
 def _excerpts(batch: pa.RecordBatch) -> Columns:
