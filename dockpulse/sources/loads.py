@@ -65,7 +65,11 @@ def append_once(
         return (attempts / attempt_name / "files").publish_to(target, rename)
 
     attempt = OwnFolder(attempts)
-    write((attempt / "files").path)
+    try:
+        write((attempt / "files").path)
+    except Exception:
+        attempt.remove()
+        raise
     if load:
         log.record(load, attempt.name)
     published = (attempt / "files").publish_to(target, rename)
