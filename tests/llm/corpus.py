@@ -7,6 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.rows import frame
+
 Rows = Sequence[tuple[int | None, str | None]]
 
 # Names that the operators use for their own columns.
@@ -42,7 +44,7 @@ def odd_rows(first_id: int) -> list[tuple[int, str | None]]:
 
 
 def documents(spark: SparkSession, rows: Rows) -> DataFrame:
-    return spark.createDataFrame(list(rows), "doc_id bigint, text string").coalesce(3)
+    return frame(spark, rows, "doc_id bigint, text string").coalesce(3)
 
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
