@@ -1,15 +1,17 @@
 """Finding what is near without comparing everything with everything.
 
 The globe is cut into bands of latitude, and each band into about square cells that wrap at
-the date line. A search becomes an equi-join on the four or so cells it can reach.
+the date line. A search becomes an equi-join on the four or so cells it can reach. A crowded cell
+is divided into blocks, so that its pairs are formed by many tasks.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.functions.geo import METRES_PER_DEGREE, great_circle_metres, longitude_reach
+from dockpulse.sources.scratch import materialize
 
 # Stations on one spot have the same surroundings, so they are searched for once.
 SPOT = ("contract", "lat", "lng")
@@ -17,12 +19,15 @@ SPOT = ("contract", "lat", "lng")
 # Added to every reach, to cover float error and distances that tie at the millimetre.
 SLACK_METRES = 0.01
 
+# Under one join key, a searching row meets about this many rows at most.
+_BLOCK_ROWS = 512
+
 
 def pairs_within(left: DataFrame, right: DataFrame, reach: float, on: Sequence[str]) -> DataFrame:
     """Join the rows that agree ``on`` these columns and lie at most ``reach`` metres apart.
 
     Both sides, tables or streams, have ``lat`` and ``lng``; the result keeps the left's and adds
-    the distance ``metres``.
+    the distance ``metres``. A table on the right is read twice, first to find its crowded cells.
     """
     lat, lng, band, cells = map(F.col, ("lat", "lng", "band", "band_cells"))
     arc = F.lit((reach + SLACK_METRES) / METRES_PER_DEGREE)
@@ -48,7 +53,23 @@ def pairs_within(left: DataFrame, right: DataFrame, reach: float, on: Sequence[s
         .withColumnsRenamed({"lat": "other_lat", "lng": "other_lng"})
     )
 
+    # The cells of a stream cannot be counted beforehand.
+    join = DataFrame.join if right.isStreaming else _join_by_block
+    pairs = join(searching, placed, [*on, "band", "cell"])
     metres = great_circle_metres(lat, lng, F.col("other_lat"), F.col("other_lng"))
-    pairs = searching.join(placed, [*on, "band", "cell"]).withColumn("metres", metres)
-    near = pairs.where(F.col("metres") <= reach)
+    near = pairs.withColumn("metres", metres).where(F.col("metres") <= reach)
     return near.drop("other_lat", "other_lng", "band", "cell", "band_cells")
+
+
+def _join_by_block(searching: DataFrame, placed: DataFrame, cell: list[str]) -> DataFrame:
+    """Join on ``cell``, with its placed rows dealt into blocks that every searching row visits."""
+    sizes = placed.groupBy(cell).agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("blocks"))
+    crowded = materialize(sizes.where("blocks > 1"))
+    blocks = F.coalesce("blocks", F.lit(1))
+
+    def with_block(rows: DataFrame, block: Column) -> DataFrame:
+        return rows.join(crowded, cell, "left").withColumn("cell_block", block).drop("blocks")
+
+    visiting = with_block(searching, F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = with_block(placed, F.pmod(F.xxhash64("other_lat", "other_lng"), blocks))
+    return visiting.join(dealt, [*cell, "cell_block"]).drop("cell_block")

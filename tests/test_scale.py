@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from dockpulse.operators import proximity
 from dockpulse.operators.readings import readings
 from dockpulse.operators.timeline import with_previous
 from dockpulse.plans import availability, dashboard, geography, quality, upkeep
@@ -102,6 +103,20 @@ def test_a_station_with_all_the_rows_is_spread_over_the_tasks(spark):
     assert tasks.value_counts(normalize=True).max() < 1 / 3
 
 
+def test_a_crowded_cell_is_paired_by_many_tasks_and_each_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "_BLOCK_ROWS", 8)
+    # 400 stations within five metres, and two more that are near only each other.
+    stations = spark.range(402).selectExpr(
+        "'Aven' AS contract", "45 + id div 400 + id * 1e-7 AS lat", "5d AS lng", "id"
+    )
+    pairs = proximity.pairs_within(
+        stations, stations.withColumnRenamed("id", "other"), 500, ["contract"]
+    )
+    found = pairs.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert len(found) == 400**2 + 2**2 and not found.duplicated(["id", "other"]).any()
+    assert found.task.value_counts(normalize=True).max() < 1 / 3
+
+
 def test_a_baseline_too_large_to_broadcast_still_splits_a_hot_station(
     spark, store, run, table_path, capsys
 ):
