@@ -14,17 +14,24 @@ from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
+# What the library's own sessions start with. No result depends on any of these.
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Noting the Python line behind a column takes several calls into the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream runs in a copy of the session. With a class loader for each copy, every restart
+    # would compile its generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 _SETTINGS_LOCK = threading.RLock()
 _MOST_ACTIONS = 8
 
 
 def get_session(app_name: str) -> SparkSession:
-    """The session of a command-line run. UTC is for display: no result depends on the zone."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+    """The session of a command-line run."""
+    return SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()
 
 
 @contextmanager
