@@ -1,8 +1,8 @@
-"""Numbering rows in order without sorting them in one task."""
+"""Numbering and accumulating rows in order without sorting them in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.sources.scratch import materialize
@@ -35,3 +35,29 @@ def with_position(
     return ranged.join(offsets, [*within, "range"]).select(
         *rows.columns, (F.col(name) + F.col("offset")).alias(name)
     )
+
+
+def accumulated(
+    rows: DataFrame,
+    folds: Mapping[str, Callable[[str], Column]],
+    order: Sequence[str],
+    within: Sequence[str],
+) -> DataFrame:
+    """Replace each column of ``folds`` by its running sum, minimum or maximum along ``order``.
+
+    It starts afresh for each key ``within``. A distributed sort cuts a key's rows into ranges,
+    and each range is led by one extra row that carries the result of all ranges before it.
+    """
+    ranged = with_ordered_id(rows, "serial", [*within, *order]).withColumn(
+        "range", F.shiftright("serial", _ROW_BITS)
+    )
+    totals = ranged.groupBy(*within, "range").agg(
+        *(fold(name).alias(name) for name, fold in folds.items())
+    )
+    before = Window.partitionBy(*within).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    leads = totals.withColumns({name: fold(name).over(before) for name, fold in folds.items()})
+    so_far = Window.partitionBy(*within, "range").orderBy(F.asc_nulls_first("serial"))
+    running = ranged.unionByName(leads, allowMissingColumns=True).withColumns(
+        {name: fold(name).over(so_far) for name, fold in folds.items()}
+    )
+    return running.where(F.col("serial").isNotNull()).select(rows.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockpulse.functions.columns import sum_where
 from dockpulse.functions.geo import hilbert_index, millimetres
-from dockpulse.operators.numbering import with_position
+from dockpulse.operators.numbering import accumulated, with_position
 from dockpulse.operators.proximity import SPOT, pairs_within
 from dockpulse.session import ship_with_tasks
 from dockpulse.sources.scratch import materialize
@@ -59,30 +59,41 @@ def _settle_shared_spots(stations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The moves within shared spots, and all stations with the surplus that those leave.
 
     Such pairs come first and go by number. That is the same as laying a spot's spare bikes and
-    its needs out in two queues, and cutting both wherever a station ends in either.
+    its needs out in two queues, and cutting both wherever a station ends in either. The queues
+    are running totals, so the stations of one spot are shared out over many tasks.
     """
     crowds = stations.groupBy(*SPOT).count().where("count > 1")
     # Stations a hair's breadth away tie with the crowd's own, so such a spot is swept as usual.
     around = pairs_within(crowds, stations.select(*SPOT), 0.001, ["contract"])
     apart = around.groupBy(*SPOT, "count").agg(F.count("*").alias("found")).where("found = count")
-
-    spot, size, gives = Window.partitionBy(*SPOT), F.abs("surplus"), F.col("surplus") > 0
-    in_queue = Window.partitionBy(*SPOT, gives).orderBy("stationcode")
-    queues = stations.join(apart, list(SPOT), "semi").withColumn("end", F.sum(size).over(in_queue))
-
-    from_behind = spot.orderBy(F.desc("end"))
-    moves = queues.select(
+    marked = stations.join(apart.select(*SPOT, F.lit(True).alias("shared")), list(SPOT), "left")
+    marked = materialize(marked)
+
+    size, gives = F.abs("surplus"), F.col("gives")
+    queues = marked.where("shared").withColumns({"gives": F.col("surplus") > 0, "end": size})
+    queues = accumulated(queues, {"end": F.sum}, ["stationcode"], [*SPOT, "gives"])
+    moved = F.least(sum_where(gives, size), sum_where(~gives, size)).alias("moved")
+    left = F.least(size, F.greatest(F.col("end") - F.col("moved"), F.lit(0)))
+    settled = queues.join(queues.groupBy(*SPOT).agg(moved), list(SPOT))
+    settled = settled.withColumn("surplus", F.when(gives, left).otherwise(-left))
+    others = marked.where(F.col("shared").isNull())
+    remaining = settled.select(stations.columns).union(others.select(stations.columns))
+    return _overlaps(queues.withColumn("start", F.col("end") - size)), materialize(remaining)
+
+
+def _overlaps(queues: DataFrame) -> DataFrame:
+    """A move wherever a station starts in either queue, between the two that then head them."""
+    station = F.struct("end", "stationcode")
+    heads = {"giver": F.when(F.col("gives"), station), "taker": F.when(~F.col("gives"), station)}
+    latest = dict.fromkeys(heads, F.max)
+    moves = accumulated(queues.withColumns(heads), latest, ["start", "end"], SPOT).select(
         "contract",
-        F.min(F.when(gives, F.col("stationcode"))).over(from_behind).alias("from_station"),
-        F.min(F.when(~gives, F.col("stationcode"))).over(from_behind).alias("to_station"),
-        (F.col("end") - F.lead("end", default=0).over(from_behind)).alias("bikes_moved"),
+        F.col("giver.stationcode").alias("from_station"),
+        F.col("taker.stationcode").alias("to_station"),
+        (F.least("giver.end", "taker.end") - F.col("start")).alias("bikes_moved"),
         F.lit(0.0).alias("metres"),
     )
-    moved = F.least(sum_where(gives, size).over(spot), sum_where(~gives, size).over(spot))
-    left = F.least(size, F.greatest(F.col("end") - moved, F.lit(0)))
-    settled = queues.withColumn("surplus", F.when(gives, left).otherwise(-left)).drop("end")
-    others = stations.join(apart, list(SPOT), "anti")
-    return moves.dropna(), materialize(settled.unionByName(others))
+    return moves.dropna()
 
 
 def _sweep(pairs: DataFrame, stretch_pairs: int) -> DataFrame:

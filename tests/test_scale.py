@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockpulse.operators import proximity
+from dockpulse.operators.numbering import accumulated
 from dockpulse.operators.readings import readings
 from dockpulse.operators.timeline import with_previous
 from dockpulse.plans import availability, dashboard, geography, quality, upkeep
@@ -103,6 +104,21 @@ def test_a_station_with_all_the_rows_is_spread_over_the_tasks(spark):
     assert tasks.value_counts(normalize=True).max() < 1 / 3
 
 
+def test_running_aggregates_carry_over_between_the_tasks_of_one_key(spark, many_tasks):
+    values = [None if place % 5 == 0 else place * 37 % 101 - 50 for place in range(600)]
+    rows = [(None if place % 50 == 1 else "hot", place, n, n) for place, n in enumerate(values)]
+    table = spark.createDataFrame(rows, "key string, place int, total bigint, top bigint")
+    running = accumulated(table, {"total": F.sum, "top": F.max}, ["place"], ["key"])
+
+    def expected(key, place):
+        seen = [row[2] for row in rows[: place + 1] if row[0] == key and row[2] is not None]
+        return key, place, sum(seen) if seen else None, max(seen, default=None)
+
+    found = running.withColumn("task", F.spark_partition_id()).orderBy("place").collect()
+    assert [row[:4] for row in found] == [expected(*row[:2]) for row in rows]
+    assert len({row.task for row in found if row.key == "hot"}) > 2
+
+
 def test_a_crowded_cell_is_paired_by_many_tasks_and_each_pair_once(spark, monkeypatch):
     monkeypatch.setattr(proximity, "_BLOCK_ROWS", 8)
     # 400 stations within five metres, and two more that are near only each other.
