@@ -9,8 +9,8 @@ _GOLDEN = 0x9E3779B97F4A7C15
 _MIX_FIRST, _MIX_SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)
-# Winnowing takes this many windows at a time, so that a very long text needs no more memory.
-_WINDOWS_AT_ONCE = 1 << 20
+# Winnowing takes this many windows at a time, so that its hashes stay in the processor's cache.
+_WINDOWS_AT_ONCE = 1 << 15
 
 
 class Anchors(NamedTuple):
