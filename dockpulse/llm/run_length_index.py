@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from dockpulse.llm.arrays import changes
 from dockpulse.llm.texts import Texts
@@ -21,6 +22,9 @@ MAX_SYMBOLS = 2**_POSITION_BITS - 1
 _SYMBOL_BITS = 9
 _SYMBOLS_PER_KEY = 4
 
+# Most neighbours differ within one machine word. The others are compared in long strides.
+_WORD_BYTES, _STRIDE_BYTES = 8, 128
+
 
 @dataclass(frozen=True)
 class RunLengthIndex:
@@ -53,8 +57,7 @@ class RunLengthIndex:
         heads = np.flatnonzero(changes(transform) | (transform == 0))
         lengths = np.diff(heads, append=len(symbols))
         first, last = suffixes[heads], suffixes[heads + lengths - 1]
-        spelled = Texts(symbols.astype(np.uint8), bounds)
-        overlap = _common_prefixes(spelled, first[1:], last[:-1], remaining)
+        overlap = _common_prefixes(symbols.astype(np.uint8), first[1:], last[:-1], remaining)
         return RunLengthIndex(transform[heads], lengths, first, last, np.append(0, overlap), bounds)
 
     def matching_statistics(self) -> np.ndarray:
@@ -100,16 +103,21 @@ def _suffix_array(symbols: np.ndarray, remaining: np.ndarray) -> np.ndarray:
 
 
 def _common_prefixes(
-    texts: Texts, left: np.ndarray, right: np.ndarray, remaining: np.ndarray
+    data: np.ndarray, left: np.ndarray, right: np.ndarray, remaining: np.ndarray
 ) -> np.ndarray:
-    """How many bytes agree from each pair of positions on, compared eight at a time."""
+    """How many bytes agree from each pair of positions on, up to the nearer end of a text."""
     limits = np.minimum(remaining[left], remaining[right])
-    lengths = np.zeros(len(left), np.int64)
-    going, done = np.arange(len(left)), 0
-    while len(going):
-        difference = texts.read(left[going] + done, 8) ^ texts.read(right[going] + done, 8)
-        equal_low_bits = np.bitwise_count(~difference & (difference - np.uint64(1)))
-        lengths[going] += equal_low_bits // 8
-        done += 8
-        going = going[(difference == 0) & (limits[going] > done)]
+    padded = np.concatenate([data, np.zeros(_STRIDE_BYTES, np.uint8)])
+    words = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    difference = words[left] ^ words[right]
+    equal_low_bits = np.bitwise_count(~difference & (difference - np.uint64(1)))
+    lengths = (equal_low_bits // 8).astype(np.int64)
+
+    strides = sliding_window_view(padded, _STRIDE_BYTES)
+    going, done = np.flatnonzero(difference == 0), _WORD_BYTES
+    while len(going := going[limits[going] > done]):
+        differs = strides[left[going] + done] != strides[right[going] + done]
+        ended = differs.any(axis=1)
+        lengths[going] += np.where(ended, differs.argmax(axis=1), _STRIDE_BYTES)
+        going, done = going[~ended], done + _STRIDE_BYTES
     return np.minimum(lengths, limits)

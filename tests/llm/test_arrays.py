@@ -67,6 +67,14 @@ def test_matching_statistics_are_the_longest_matches_elsewhere(column):
     assert index.matching_statistics().tolist() == [longest(at) for at in range(len(suffixes))]
 
 
+def test_matches_of_any_length_are_measured_to_the_byte():
+    text = np.random.default_rng(1).integers(0, 250, 400, np.uint8).tobytes()
+    for length in (7, 8, 9, 135, 136, 137, 263, 264, 265, 399):
+        for ending in (b"", b"\xff" + text[length + 1 :]):
+            index = RunLengthIndex.build(Texts.of(pa.array([text, text[:length] + ending])))
+            assert index.matching_statistics()[0] == length
+
+
 def test_the_index_holds_the_transform_in_runs_that_copies_hardly_add_to():
     index = RunLengthIndex.build(Texts.of(pa.array([b"banana"])))
     assert np.repeat(index.symbols - 1, index.lengths).tolist() == [*b"annb", -1, *b"aa"]
