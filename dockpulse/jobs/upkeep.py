@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions.times import DAY, period, utc_date, with_poll_time
@@ -10,6 +10,7 @@ from dockpulse.operators.latest import keep_greatest
 from dockpulse.operators.line_checks import check_lines
 from dockpulse.operators.windows import flatten_windows
 from dockpulse.schemas import LAKE_RECORD
+from dockpulse.session import ROWS_PER_TASK
 from dockpulse.sources.keyed_table import KeyedTable, day_shard
 from dockpulse.sources.lake import with_folder_contract
 from dockpulse.sources.loads import Load
@@ -21,6 +22,7 @@ QUARANTINE = "quarantine"
 STORE_CHECK = "store_check"
 
 _FOLDERS = ("contract", "poll_date")
+_FOLDERS_PER_TASK = 16
 
 
 def quarantine_lines(lines: DataFrame, store: Store) -> DataFrame:
@@ -37,25 +39,32 @@ def quarantine_lines(lines: DataFrame, store: Store) -> DataFrame:
         return store.overwrite(quarantined, QUARANTINE)
 
 
-def compact(snapshots: DataFrame, target: str, days: tuple[date, date] | None = None) -> DataFrame:
+def compact(
+    snapshots: DataFrame,
+    target: str,
+    days: tuple[date, date] | None = None,
+    *,
+    rows_per_file: int = ROWS_PER_TASK,
+) -> DataFrame:
     """Rewrite snapshots as Parquet by contract and poll date, keeping each record once.
 
     A record keeps its earliest ``landed_at``, and ``copies`` says how often it came. Each folder
     that gets records is replaced and the others stay. To take in late rows, pass all snapshots
     with the first and last poll date to rebuild as ``days``: those days are then rewritten whole.
+    A folder is cut into even files, each made from about ``rows_per_file`` snapshots at most.
     Returns, per folder of the table, the rows that went in and the rows that were kept.
     """
     dated = with_poll_time(snapshots).withColumn("poll_date", utc_date("ts"))
     if days:
         dated = dated.where(F.col("poll_date").between(*days))
-    dated = dated.groupBy(*LAKE_RECORD.names, "poll_date").agg(
-        F.min("landed_at").alias("landed_at"), F.count("*").alias("copies")
-    )
-    # Rebalancing gives a small folder one file and cuts a large one into files of even size.
-    writer = dated.hint("rebalance", *_FOLDERS).write.partitionBy(*_FOLDERS)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
-
-    written = snapshots.sparkSession.read.schema(dated.schema).parquet(target)
+    with cached(_folder_tasks(dated, rows_per_file)) as folders:
+        records = _dealt_out(dated, folders).groupBy("task", *LAKE_RECORD.names, "poll_date")
+        kept = records.agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("copies"))
+        kept = kept.drop("task")
+        writer = kept.write.partitionBy(*_FOLDERS)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
+
+    written = snapshots.sparkSession.read.schema(kept.schema).parquet(target)
     return (
         with_folder_contract(written)
         .groupBy(*_FOLDERS)
@@ -98,3 +107,24 @@ def probe_store(spark: SparkSession, store: Store) -> DataFrame:
     """Try a store's address and permissions with two made-up rows, before any lake exists."""
     rows = spark.createDataFrame([("Probe 1", 1), ("Probe 2", 2)], ["name", "available_bikes"])
     return check_store(rows, store, appends=1)
+
+
+def _folder_tasks(dated: DataFrame, rows_per_file: int) -> DataFrame:
+    """Per folder, its number of ``files`` and their ``first_task``. Small folders share a task."""
+    share = F.col("count") / rows_per_file
+    tasks = F.when(share > 1, F.ceil(share)).otherwise(
+        F.ceil(share * _FOLDERS_PER_TASK) / _FOLDERS_PER_TASK
+    )
+    sizes = dated.groupBy(F.struct(*_FOLDERS).alias("folder")).count()
+    # One row per folder, so this window stays small.
+    taken = F.sum(tasks).over(Window.orderBy("folder")) - tasks
+    return sizes.select("folder", F.ceil(share).alias("files"), F.floor(taken).alias("first_task"))
+
+
+def _dealt_out(dated: DataFrame, folders: DataFrame) -> DataFrame:
+    """Send all copies of a record to the ``task`` that writes it, so one shuffle is enough."""
+    tasks = folders.agg(F.max(F.col("first_task") + F.col("files"))).first()[0] or 1
+    file = F.pmod(F.xxhash64(*(name for name in LAKE_RECORD.names if name != "position")), "files")
+    placed = dated.withColumn("folder", F.struct(*_FOLDERS)).join(F.broadcast(folders), "folder")
+    placed = placed.withColumn("task", (F.col("first_task") + file).cast("int"))
+    return placed.repartitionById(tasks, F.col("task"))
