@@ -5,15 +5,25 @@ from pyspark.sql import functions as F
 
 from dockpulse.functions.numbers import finite_number
 from dockpulse.functions.times import utc_hour
+from dockpulse.session import tasks_for
 
 # The monitoring windows, and how long the streams wait for late rows.
 WINDOW_LENGTH = "10 minutes"
 WINDOW_SLIDE = "5 minutes"
+WINDOWS_PER_ROW = 2
 LATENESS = "10 minutes"
 
 MEASURES = ("avg_available_bikes", "avg_available_stands")
 
 
+def window_tasks(records: DataFrame) -> int:
+    """How many tasks should share the monitoring windows of a table.
+
+    Most windows hold a row or two, so grouping before the shuffle would only fill the memory.
+    """
+    return tasks_for(records.sparkSession, WINDOWS_PER_ROW * records.count())
+
+
 def sliding_means(
     feed: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE
 ) -> DataFrame:
