@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dockpulse.functions.times import utc_date
 from dockpulse.operators.clean import clean_feed, clean_table
 from dockpulse.operators.stats import add_totals, capacity_stats, station_stats, station_totals
-from dockpulse.operators.windows import sliding_means
+from dockpulse.operators.windows import sliding_means, window_tasks
 from dockpulse.session import side_by_side
 from dockpulse.sources.keyed_table import KeyedTable
 from dockpulse.sources.lake import read_lake
@@ -62,7 +62,8 @@ def run_batch(
 
 def backfill_windows(records: DataFrame, store: Store) -> DataFrame:
     """Recompute every window, with the late rows and open windows that the stream leaves out."""
-    return store.overwrite(sliding_means(clean_feed(records)), BACKFILLED_WINDOWS)
+    means = sliding_means(clean_feed(records), tasks=window_tasks(records))
+    return store.overwrite(means, BACKFILLED_WINDOWS)
 
 
 def arrival_days(snapshots: DataFrame) -> list[date]:

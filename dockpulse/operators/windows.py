@@ -25,13 +25,22 @@ def window_tasks(records: DataFrame) -> int:
 
 
 def sliding_means(
-    feed: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE
+    feed: DataFrame,
+    length: str = WINDOW_LENGTH,
+    slide: str = WINDOW_SLIDE,
+    *,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Mean bikes and free stands per window and (stationcode, name), for a table or a stream.
 
     Windows are aligned to the epoch and exclude their end. Rows without ``ts`` are in none.
+    With ``tasks``, the windows are dealt out over that many before any is summed up.
     """
-    means = feed.groupBy(F.window("ts", length, slide), "stationcode", "name").agg(
+    key = ["window", "stationcode", "name"]
+    windowed = feed.withColumn("window", F.window("ts", length, slide))
+    if tasks:
+        windowed = windowed.repartition(tasks, *key)
+    means = windowed.groupBy(*key).agg(
         F.avg("available_bikes").alias("avg_available_bikes"),
         F.avg("available_bike_stands").alias("avg_available_stands"),
     )
