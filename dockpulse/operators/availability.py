@@ -10,6 +10,7 @@ from dockpulse.functions.numbers import share
 from dockpulse.functions.times import HOUR, is_weekend, period_start, utc_date, utc_hour
 from dockpulse.operators.readings import has_counts, sightings
 from dockpulse.schemas import STATION
+from dockpulse.session import tasks_for
 from dockpulse.sources.scratch import materialize
 
 SPREAD_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -130,19 +131,17 @@ def map_cells(records: DataFrame, zooms: Sequence[int] = MAP_ZOOMS) -> DataFrame
     """Hourly stations and bikes per map cell and zoom level. Each station adds its mean once.
 
     The rows are reduced once at the finest level. The coarser cells are unions of those, and
-    all levels are finished within the partitions of the coarsest.
+    all levels are finished within the partitions of the coarsest. More rows make more tasks.
     """
     finest, coarsest = max(zooms), min(zooms)
     usable = (F.col("available_bikes") >= 0) & is_valid_position(F.col("position"))
-    by_fine_cell = sightings(records.where(usable)).groupBy(
+    placed = sightings(records.where(usable)).select(
         *STATION,
+        "available_bikes",
         period_start("ts", HOUR).alias("hour_start"),
         F.floor(F.col("position.lat") * 2**finest).cast("int").alias("y"),
         F.floor(F.col("position.lng") * 2**finest).cast("int").alias("x"),
     )
-    fine = by_fine_cell.agg(
-        F.sum(F.col("available_bikes").cast("double")).alias("total"), F.count("*").alias("rows")
-    )
 
     def cell(zoom: int) -> Column:
         return F.struct(
@@ -151,7 +150,13 @@ def map_cells(records: DataFrame, zooms: Sequence[int] = MAP_ZOOMS) -> DataFrame
             F.shiftright("x", finest - zoom).alias("cell_x"),
         )
 
-    tiled = fine.withColumn("tile", F.xxhash64(cell(coarsest), "hour_start")).repartition("tile")
+    tasks = tasks_for(records.sparkSession, records.count())
+    fine_key = [*STATION, "hour_start", "y", "x"]
+    fine = placed.repartition(tasks, *fine_key).groupBy(*fine_key).agg(
+        F.sum(F.col("available_bikes").cast("double")).alias("total"), F.count("*").alias("rows")
+    )
+    tile = F.xxhash64(cell(coarsest), "hour_start")
+    tiled = fine.withColumn("tile", tile).repartition(tasks, "tile")
     key = ["tile", "cells_per_degree", "cell_y", "cell_x", "hour_start"]
     zoomed = tiled.select("*", F.inline(F.array(*map(cell, zooms))))
     means = zoomed.groupBy(*key, *STATION).agg((F.sum("total") / F.sum("rows")).alias("bikes"))
