@@ -7,7 +7,7 @@ kept back to calibrate the probabilities and the two tests by which a text is re
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.llm.arrays import bounds_of, expand, mix, owners, softmax, stretch_sums
-from dockpulse.llm.batches import SLICE_BYTES, Columns, map_slices, slices
+from dockpulse.llm.batches import (
+    SLICE_BYTES,
+    Columns,
+    arrow_schema,
+    integers,
+    map_slices,
+    record_batch,
+    slices,
+)
 from dockpulse.llm.frames import hashed_fraction, stored
 from dockpulse.llm.texts import LETTER_WORDS, Texts, Words
 
@@ -37,6 +45,9 @@ _CALIBRATE_EVERY = 5
 # Calibration also sees random excerpts of this many subwords, as short texts are the hard ones.
 _EXCERPT_SUBWORDS = (8, 32, 128)
 
+# From the rows that ask for a text, its buckets and their counts: the values for each such row.
+_Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -85,14 +96,14 @@ def train_language_model(
 
     Only ``text`` and ``lang`` are read. The sample is drawn by hash, with an equal share for each
     language, so it does not depend on the order of rows. Rows without a language or a letter teach
-    nothing; if there are no others, the model calls every text undetermined.
+    nothing; if there are no others, the model calls every text undetermined. Tasks cut the
+    excerpts that the model learns from, so the memory for fitting it is the same for any texts.
     """
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    schema = "lang string, draw double, buckets array<int>, counts array<int>"
-    sample = map_slices(_balanced_sample(rows, sample_rows, seed), _count_subwords, schema)
-    table = stored(sample).orderBy("draw", "lang").limit(sample_rows).toArrow()
-    return _fit(table, np.random.default_rng(seed))
+    schema = "lang string, draw double, subwords bigint, buckets array<int>, counts array<int>"
+    counted = map_slices(_balanced_sample(rows, sample_rows, seed), _count_subwords, schema)
+    return _fit(_Sample(counted, sample_rows, np.random.default_rng(seed)))
 
 
 def identify_languages(
@@ -163,45 +174,86 @@ def _count_subwords(batch: pa.RecordBatch) -> Columns:
     return {
         "lang": batch["lang"],
         "draw": batch["draw"],
+        "subwords": stretch_sums(counts, offsets),
         "buckets": pa.ListArray.from_arrays(offsets, cells % (1 << _BUCKET_BITS)),
         "counts": pa.ListArray.from_arrays(offsets, counts),
     }
 
 
 class _Sample:
-    """The subword counts of the sampled texts, from which excerpts are drawn at random."""
-
-    def __init__(self, table: pa.Table, random: np.random.Generator):
-        self.buckets = pc.list_flatten(table["buckets"]).to_numpy()
-        self.counts = pc.list_flatten(table["counts"]).to_numpy()
-        self.bounds = bounds_of(pc.list_value_length(table["counts"]).to_numpy())
+    """The sampled texts. Their subword counts grow with their length, so only tasks read those."""
+
+    def __init__(self, counted: DataFrame, most_rows: int, random: np.random.Generator):
+        self._counted = stored(counted.withColumn("key", F.monotonically_increasing_id()))
+        in_order = self._counted.drop("buckets", "counts").orderBy("draw", "lang")
+        listed = in_order.limit(most_rows).toArrow()
+        self._keys, self._sizes = integers(listed, "key", "subwords")
+        self.langs = listed["lang"].to_numpy()
         self.random = random
-        self._running = bounds_of(self.counts)
 
-    def excerpts(self, texts: np.ndarray, size: int) -> np.ndarray:
-        """``size`` subwords from anywhere in each of these texts, drawn by their frequency."""
-        low, high = (self._running[self.bounds[at]][:, None] for at in (texts, texts + 1))
-        drawn = self.random.integers(low, high, (len(texts), size))
-        return self.buckets[owners(self._running, drawn)]
+    def places(self, texts: np.ndarray, size: int) -> np.ndarray:
+        """``size`` random places among all the subwords of each of these texts."""
+        return self.random.integers(0, self._sizes[texts][:, None], (len(texts), size))
+
+    def excerpts(self, texts: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The subwords at ``places``, which has a row for each of these texts."""
+        return self._measure(texts, partial(_subwords_at, places=places), "int")
+
+    def totals(self, texts: np.ndarray, model: LanguageModel) -> np.ndarray:
+        """For each whole text its summed logits, its known subwords and all its subwords."""
+        return self._measure(texts, partial(_totals, model=model), "double")
 
-    def whole(self, text: int) -> tuple[np.ndarray, np.ndarray]:
-        """All buckets of one text, and their counts."""
-        own = slice(self.bounds[text], self.bounds[text + 1])
-        return self.buckets[own], self.counts[own]
+    def buckets(self, texts: np.ndarray) -> np.ndarray:
+        """The buckets that occur in any of these texts."""
+        seen = self._counts_of(texts).select(F.explode("buckets").alias("bucket")).distinct()
+        return seen.toArrow()["bucket"].to_numpy()
 
+    def _counts_of(self, texts: np.ndarray) -> DataFrame:
+        keys = pa.table({"key": np.unique(self._keys[texts])})
+        wanted = F.broadcast(self._counted.sparkSession.createDataFrame(keys))
+        return self._counted.join(wanted, "key", "left_semi").select("key", "buckets", "counts")
+
+    def _measure(self, texts: np.ndarray, measure: _Measure, kind: str) -> np.ndarray:
+        schema = f"row bigint, values array<{kind}>"
+        keys = self._keys[texts]
+        task = partial(_measured, keys=keys, measure=measure, schema=arrow_schema(schema))
+        found = self._counts_of(texts).mapInArrow(task, schema).toArrow().sort_by("row")
+        return pc.list_flatten(found["values"]).to_numpy().reshape(len(texts), -1)
+
+
+def _measured(
+    batches: Iterator[pa.RecordBatch], keys: np.ndarray, measure: _Measure, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for key, buckets, counts in zip(*batch.columns):
+            rows = np.flatnonzero(keys == key.as_py())
+            values = measure(rows, buckets.values.to_numpy(), counts.values.to_numpy())
+            yield record_batch({"row": rows, "values": list(values)}, schema)
 
-def _fit(table: pa.Table, random: np.random.Generator) -> LanguageModel:
+
+def _subwords_at(
+    rows: np.ndarray, buckets: np.ndarray, counts: np.ndarray, places: np.ndarray
+) -> np.ndarray:
+    return buckets[owners(bounds_of(counts), places[rows])]
+
+
+def _totals(
+    rows: np.ndarray, buckets: np.ndarray, counts: np.ndarray, model: LanguageModel
+) -> np.ndarray:
+    known = counts[model.known[buckets]].sum()
+    return np.tile([*(counts @ model.logits[buckets]), known, counts.sum()], (len(rows), 1))
+
+
+def _fit(sample: _Sample) -> LanguageModel:
     known = np.zeros(1 << _BUCKET_BITS, bool)
-    if not len(table):
+    if not len(sample.langs):
         return LanguageModel((UNDETERMINED,), np.zeros((len(known), 1), np.float32), known)
-    languages, labels = np.unique(table["lang"].to_numpy(), return_inverse=True)
-    sample = _Sample(table, random)
+    languages, labels = np.unique(sample.langs, return_inverse=True)
     by_language = np.argsort(labels, kind="stable")
     kept_back = (expand(np.bincount(labels))[1] + 1) % _CALIBRATE_EVERY == 0
     fitted, held = by_language[~kept_back], by_language[kept_back]
 
-    for text in fitted:
-        known[sample.whole(text)[0]] = True
+    known[sample.buckets(fitted)] = True
     logits = _descend(sample, fitted, labels) * known[:, None]
     model = LanguageModel(tuple(languages), logits, known)
     return _calibrate(model, sample, held, labels[held]) if len(held) else model
@@ -212,9 +264,8 @@ def _descend(sample: _Sample, texts: np.ndarray, labels: np.ndarray) -> np.ndarr
     random, targets = sample.random, np.eye(labels.max() + 1)
     embeddings = random.uniform(-1, 1, (1 << _BUCKET_BITS, _DIMENSIONS)) / _DIMENSIONS
     weights = random.normal(size=(_DIMENSIONS, len(targets))) / np.sqrt(_DIMENSIONS)
-    for rate in np.linspace(_LEARNING_RATE, 0, _STEPS, endpoint=False):
-        batch = random.choice(texts, _STEP_TEXTS)
-        subwords = sample.excerpts(batch, _STEP_SUBWORDS)
+    rates = np.linspace(_LEARNING_RATE, 0, _STEPS, endpoint=False)
+    for rate, (batch, subwords) in zip(rates, _steps(sample, texts)):
         hidden = embeddings[subwords].mean(axis=1)
         error = softmax(hidden @ weights) - targets[labels[batch]]
         np.subtract.at(embeddings, subwords, (rate / _STEP_SUBWORDS * error @ weights.T)[:, None])
@@ -222,16 +273,26 @@ def _descend(sample: _Sample, texts: np.ndarray, labels: np.ndarray) -> np.ndarr
     return (embeddings @ weights).astype(np.float32)
 
 
+def _steps(sample: _Sample, texts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each step's random texts and an excerpt of each, all cut in one pass over the sample."""
+    batches, places = [], []
+    for _ in range(_STEPS):
+        batches.append(sample.random.choice(texts, _STEP_TEXTS))
+        places.append(sample.places(batches[-1], _STEP_SUBWORDS))
+    excerpts = sample.excerpts(np.concatenate(batches), np.concatenate(places))
+    return zip(batches, np.split(excerpts, _STEPS))
+
+
 def _calibrate(
     model: LanguageModel, sample: _Sample, texts: np.ndarray, labels: np.ndarray
 ) -> LanguageModel:
     """Choose the scaling with the least log loss on unseen texts, and ``min_known``."""
-    wholes = [sample.whole(text) for text in texts]
-    sums = [np.array([counts @ model.logits[buckets] for buckets, counts in wholes])]
-    sizes = [np.array([counts.sum() for _, counts in wholes])]
-    for size in _EXCERPT_SUBWORDS:
-        sums.append(model.logits[sample.excerpts(texts, size)].sum(axis=1))
-        sizes.append(np.full(len(texts), size))
+    totals = sample.totals(texts, model)
+    sums, sizes = [totals[:, :-2]], [totals[:, -1]]
+    places = np.hstack([sample.places(texts, size) for size in _EXCERPT_SUBWORDS])
+    for excerpts in np.hsplit(sample.excerpts(texts, places), np.cumsum(_EXCERPT_SUBWORDS[:-1])):
+        sums.append(model.logits[excerpts].sum(axis=1))
+        sizes.append(np.full(len(texts), excerpts.shape[1]))
     truth = np.tile(labels, len(sums))
     sums, sizes = np.concatenate(sums), np.concatenate(sizes)
 
@@ -239,7 +300,7 @@ def _calibrate(
         chances = scaled.probabilities(sums, sizes)[np.arange(len(truth)), truth]
         return -np.log(chances + 1e-12).mean()
 
-    shares = [np.average(model.known[buckets], weights=counts) for buckets, counts in wholes]
+    shares = totals[:, -2] / totals[:, -1]
     model = replace(model, min_known=float(np.quantile(shares, 0.01)) / 2)
     scalings = [
         replace(model, sharpness=float(sharpness), damping=damping)

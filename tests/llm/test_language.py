@@ -1,6 +1,7 @@
 """Language identification, judged on documents that the model has not seen."""
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -72,6 +73,29 @@ def test_a_bounded_sample_ignores_the_order_of_rows(spark, medium_tables):
     assert np.array_equal(first.logits, second.logits)
 
 
+def test_longer_texts_take_no_more_memory_to_fit(spark):
+    def peak_bytes(words: int) -> int:
+        # Two languages of random words, made up for this test.
+        draw, alphabets = random.Random(1), {"am": "abcdefghijklm", "nz": "nopqrstuvwxyz"}
+        rows = [
+            (lang, " ".join("".join(draw.choices(letters, k=9)) for _ in range(words)))
+            for lang, letters in alphabets.items()
+            for _ in range(100)
+        ]
+        labelled = spark.createDataFrame(rows, "lang string, text string")
+        tracemalloc.start()
+        try:
+            model = train_language_model(labelled)
+            _, peak = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        assert model.predict(pa.array(["black", "rusty"]), 0)["lang_pred"].tolist() == ["am", "nz"]
+        return peak
+
+    short, long = peak_bytes(10), peak_bytes(1000)
+    assert long < 1.2 * short
+
+
 def test_a_language_made_of_copies_is_still_learned(spark):
     rows = [("ba", "baba bibi bobo")] * 900 + [("zu", f"zuzu zaza {'z' * n}") for n in range(50)]
     model = train_language_model(spark.createDataFrame(rows, "lang string, text string"), 20)
