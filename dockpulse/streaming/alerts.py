@@ -94,7 +94,8 @@ def _alert_steps(
     in_order = Window.partitionBy(*STATION).orderBy("ts")
     is_carried, empty = F.col("event").isNotNull(), F.col("bikes") == 0
 
-    rows = carried.unionByName(fresh, allowMissingColumns=True)
+    # A union runs in the session of its left side, and only the batch's has the run's partitions.
+    rows = fresh.unionByName(carried, allowMissingColumns=True)
     run_start = F.coalesce("empty_since", _ran_empty_at(in_order))
     rows = rows.withColumn("empty_since", F.when(empty, F.max(run_start).over(in_order)))
 
