@@ -53,7 +53,7 @@ def start_terminal_updates(records: DataFrame, path: str, run: StreamRun) -> Sta
         def write(staging: str) -> None:
             with cached(batch.distinct()) as offered:
                 known = read_shards(table, batch.schema, touched_shards(offered, F.col(SHARD)))
-                new = offered.subtract(possible_matches(known, offered))
+                new = _without(offered, possible_matches(known, offered))
                 new.hint("rebalance", SHARD).write.partitionBy(SHARD).parquet(staging)
 
         append_once(table, load, write)
@@ -72,3 +72,9 @@ def possible_matches(known: DataFrame, offered: DataFrame) -> DataFrame:
     bitmap = offered.withColumns(place).groupBy("word").agg(bits)
     screened = known.withColumns(place).join(F.broadcast(bitmap), "word")
     return screened.where("getbit(bits, int(bit)) = 1").select(*offered.columns)
+
+
+def _without(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """Like ``subtract`` for distinct rows, which it would hash and shuffle once more."""
+    same = [F.col(f"offered.{name}").eqNullSafe(F.col(f"known.{name}")) for name in known.columns]
+    return offered.alias("offered").join(known.alias("known"), same, "left_anti")
